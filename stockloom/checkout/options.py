@@ -18,14 +18,14 @@ from stockloom.sources.tables import TableSet
 STOCK_CHECKS = "checkout_attempts"
 
 
-def _lines_with_holders(sources: Extracts) -> DataFrame:
+def lines_with_holders(sources: Extracts) -> DataFrame:
     """The open lines, each with the points that hold it. An item's shelves travel as one array, one per point."""
     points = point_table(sources).select("store_no", "point")
     stocked = sources["store_stock"].where(F.col("in_store_quantity") > 0)
     shelves = (
         lookup(stocked, points, ["store_no"], "inner", max_bytes=STORE_TABLE_BYTES)
         .groupBy("item_no")
-        .agg(F.collect_list(F.struct("point", "in_store_quantity")).alias("shelves"))
+        .agg(F.sort_array(F.collect_list(F.struct("point", "in_store_quantity"))).alias("shelves"))
     )
     enough = F.filter("shelves", lambda shelf: shelf["in_store_quantity"] >= F.col("quantity"))
     return lookup(bag_lines(sources["baskets"]), shelves, ["item_no"], spread_by=["basket_id"]).select(
@@ -36,7 +36,7 @@ def _lines_with_holders(sources: Extracts) -> DataFrame:
 def _ranked_bags(sources: Extracts) -> DataFrame:
     """One row per bag with its `lines` and all points as `options`: fewest lines from elsewhere, then nearest."""
     lines = F.collect_list(F.struct("item_no", "quantity", "holders")).alias("lines")
-    bags = _lines_with_holders(sources).groupBy(*BAG_COLUMNS).agg(lines).withColumn("points", point_array(sources))
+    bags = lines_with_holders(sources).groupBy(*BAG_COLUMNS).agg(lines).withColumn("points", point_array(sources))
 
     def option(site: Column, index: Column) -> Column:
         lacking = F.filter("lines", lambda line: ~F.array_contains(line["holders"], index))
@@ -57,8 +57,8 @@ def _site(point: Column) -> Column:
 
 def stores_with_stock(sources: Extracts) -> DataFrame:
     """Per open bag line, the codes of the points that could supply its whole quantity."""
-    lines = _lines_with_holders(sources).withColumn("points", point_array(sources))
-    codes = F.transform(F.sort_array("holders"), lambda point: _site(point)["cp_code"])
+    lines = lines_with_holders(sources).withColumn("points", point_array(sources))
+    codes = F.transform("holders", lambda point: _site(point)["cp_code"])
     return lines.select(
         "basket_id", "item_no", "quantity", F.size("holders").alias("points_holding"), codes.alias("cp_codes")
     )
@@ -66,7 +66,8 @@ def stores_with_stock(sources: Extracts) -> DataFrame:
 
 def pickup_options(sources: Extracts) -> DataFrame:
     """The points to offer for each bag, which are those that hold some of it, best first."""
-    options = _ranked_bags(sources).select("*", F.posexplode("options").alias("place", "option"))
+    bags = _ranked_bags(sources)
+    options = bags.select("*", F.posexplode("options").alias("place", "option"))
     site, items_here = _site(F.col("option.point")), F.size("lines") - F.col("option.lacking")
     return options.where(items_here > 0).select(
         "basket_id",

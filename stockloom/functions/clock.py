@@ -1,6 +1,6 @@
 """Instants, business dates and durations, independent of the session's time zone."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -51,11 +51,10 @@ def month_key(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def instant_from_utc(wall_clock: Column | str) -> Column:
+def instant_from_utc(column: str) -> Column:
     """Read a timestamp without a zone as UTC. A plain cast would read it in the session's zone."""
-    fields = (F.year, F.month, F.dayofmonth, F.hour, F.minute)
-    seconds = F.date_part(F.lit("SECOND"), wall_clock)
-    return F.make_timestamp(*(field(wall_clock) for field in fields), seconds, F.lit("UTC"))
+    fields = (f"extract({field} FROM {column})" for field in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND"))
+    return F.expr(f"make_timestamp({', '.join(fields)}, 'UTC')")
 
 
 def business_time_text(instant: Column | str) -> Column:
@@ -64,6 +63,11 @@ def business_time_text(instant: Column | str) -> Column:
     return F.when(F.isnotnull(instant), F.to_csv(F.struct(instant), options))
 
 
+def start_of_business_day(day: date) -> datetime:
+    """The instant at which a business date begins."""
+    return datetime.combine(day, time.min, ZoneInfo(BUSINESS_ZONE))
+
+
 def first_recent_date(as_of: datetime) -> date:
     """The first business date of "the last seven days", of which the date of `as_of` is the last."""
     return as_of.astimezone(ZoneInfo(BUSINESS_ZONE)).date() - timedelta(days=RECENT_DAYS - 1)

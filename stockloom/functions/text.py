@@ -23,10 +23,10 @@ def fill_in(template: str) -> Column:
     """Text in which each `{column}` is replaced by that column's value, or by `null`."""
     parts = []
     for words, column, _, _ in Formatter().parse(template):
-        parts.append(F.lit(words))
+        parts.append(repr(words))
         if column:
-            parts.append(F.coalesce(F.col(column).cast("string"), F.lit("null")))
-    return F.concat(*parts)
+            parts.append(f"coalesce(string({column}), 'null')")
+    return F.expr(f"concat({', '.join(parts)})")
 
 
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:

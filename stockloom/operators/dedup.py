@@ -16,12 +16,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def unseen(arrivals: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The arrivals whose key is not in the history.
+def overlapping(history: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
+    """The history inside the arrivals' range of a column.
 
-    Only history inside the arrivals' range of the first key column is read. Where that is a rising document
-    number, Parquet statistics skip all but the recent files; a very late copy just widens the range.
+    Where that is a rising document number, Parquet statistics skip all but the recent files of the history. A very
+    late copy just widens the range.
     """
-    lowest, highest = arrivals.agg(F.min(key[0]), F.max(key[0])).first()
-    in_range = history.where(F.col(key[0]).between(lowest, highest))
-    return arrivals.join(in_range, list(key), "left_anti").select(arrivals.columns)
+    lowest, highest = arrivals.agg(F.min(column), F.max(column)).first()
+    return history.where(F.col(column).between(lowest, highest))
+
+
+def unseen(arrivals: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The arrivals whose key, which should start with a rising number, is not in the history."""
+    return arrivals.join(overlapping(history, arrivals, key[0]), list(key), "left_anti").select(arrivals.columns)

@@ -14,25 +14,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def side_by_side(*frames: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Merge frames that each have at most one row per key. Without a key the result is always one row."""
+    """Merge frames into one row per key, or into one row in all. Rows that share a key in one frame are copies."""
     rows = stack(frames)
     return rows.groupBy(*key).agg(*(F.max(name).alias(name) for name in rows.columns if name not in key))
 
 
 def one_row(spark: SparkSession, values: Mapping[str, object], schema: str) -> DataFrame:
     """A single row of literals. Unlike `createDataFrame`, it needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in fields)
-    )
-
-
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Exactly the columns of the schema, in its order and types; null where the rows lack one."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    literals = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    return literals.to(StructType.fromDDL(schema))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).drop("id").to(StructType.fromDDL(schema))

@@ -45,6 +45,14 @@ def number_within(
     return with_start.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
+def bounded_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Cut each key's rows, in order, into blocks that one task can go through. Also says whether any key was cut."""
+    rows, limit = materialize(rows), rows_per_group(rows.sparkSession)
+    if rows.groupBy(*key).count().where(F.col("count") > limit).isEmpty():
+        return rows.withColumn(BLOCK, F.lit(0).cast("long")), False
+    return number_within(rows, key, order, BLOCK).withColumn(BLOCK, F.expr(f"({BLOCK} - 1) div {limit}")), True
+
+
 def blocks_by_number(rows: DataFrame, number: str) -> DataFrame:
     """Prepare rows for `running` in the order of a serial number, such as the event id. This costs nothing."""
     return rows.withColumn(BLOCK, F.call_function("div", F.col(number), F.lit(rows_per_group(rows.sparkSession))))
@@ -55,6 +63,17 @@ def blocks_by_range(rows: DataFrame, key: Sequence[str], order: Sequence[Column
     return materialize(rows.repartitionByRange(*key, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def sorted_lists(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, its rows as one sorted array of structs, `entries`. Only for results that are such lists themselves.
+
+    The rows are sorted range by range, so all that is left for a key's last task is to put finished pieces in a row.
+    """
+    blocks = blocks_by_range(rows.select(*key, *columns), key, columns)
+    pieces = blocks.groupBy(*key, BLOCK).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("piece"))
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "piece")))
+    return pieces.groupBy(*key).agg(F.flatten(in_order["piece"]).alias("entries"))
+
+
 def running(
     blocks: DataFrame,
     key: Sequence[str],

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit the actions at once, so that small ones fill the cores a large one leaves idle; return their results.
 
-    They inherit the caller's job group, and all have ended before a failure is raised.
+    They inherit the caller's job group and scratch folder, and all have ended before a failure is raised.
     """
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -54,13 +54,13 @@ def summarize(warehouse: StoredWarehouse) -> DataFrame:
     )
 
 
-def refresh_and_record(tables: TableSet, operations: Operations, run_at: datetime) -> DataFrame:
+def refresh_and_record(tables: TableSet, operations: Operations, as_of: datetime) -> DataFrame:
     """Refresh the website now and record that with all events loaded so far and a reconciliation; return the run.
 
     Should the job stop after the website has changed, the next `update` finds the refresh and records it.
     """
     update(tables, operations.sources, "refresh")
-    refresh_numbers(operations, run_at)
+    refresh_numbers(operations, as_of)
     warehouse = StoredWarehouse(tables, operations.sources)
     coverage = refreshes.cover_stored_events(
         tables, refreshes.finished_runs(warehouse.sources), warehouse.events, through=load.last_event_id(tables)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.quality import checks, overdraw, reconciliation, source_rules
+from stockloom.quality import checks, overdraw, reconciliation, replay, source_rules
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import load
@@ -54,6 +54,11 @@ def overdraw_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return overdraw.overdrawn_events(from_extracts(spark, source_dir))
 
 
+def replay_till_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The receipts that tills would really have refused for lack of stock, given that a refused one takes nothing."""
+    return replay.refused_receipts(from_extracts(spark, source_dir).numbered_events)
+
+
 def warehouse_checks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the PASS or FAIL checks on the warehouse in `output_dir`, loading it first if it is empty."""
     tables, sources = TableSet.open(spark, output_dir), Extracts(spark, source_dir)

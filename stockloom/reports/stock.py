@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.amounts import total
 from stockloom.functions.clock import SECOND, first_recent_date, micros_between, whole
 from stockloom.operators.joins import for_every_store, lookup
-from stockloom.operators.ordering import BLOCK, blocks_by_range, number_rows, running
+from stockloom.operators.ordering import blocks_by_range, number_rows, running, sorted_lists
 from stockloom.reports.sales import selling_store, units_sold
 from stockloom.settings import LOW_STOCK_UNITS
 from stockloom.warehouse.events import SHELF, dated, is_type, shelf_balances
@@ -67,21 +67,13 @@ def search_stock(
 def low_stock_lists(warehouse: Warehouse) -> DataFrame:
     """Per store, how many products run low and their codes as one sorted text; the neediest store first.
 
-    The codes are sorted and joined range by range, so only finished pieces of a store's text meet in one task.
     Where a text per store is too long to be of use, `search_stock` gives the same products as rows.
     """
-    low = stock_by_store(warehouse).where("low_stock").select(*SHELF)
-    pieces = (
-        blocks_by_range(low, ["store_code"], ["product_code"])
-        .groupBy("store_code", BLOCK)
-        .agg(F.count("*").alias("size"), F.array_join(F.sort_array(F.collect_list("product_code")), ", ").alias("text"))
-    )
-    lists = pieces.groupBy("store_code").agg(
-        F.sum("size").alias("low_stock_products"),
-        F.array_join(F.sort_array(F.collect_list(F.struct(BLOCK, "text")))["text"], ", ").alias("products"),
+    lists = sorted_lists(stock_by_store(warehouse).where("low_stock"), ["store_code"], ["product_code"]).selectExpr(
+        "store_code", "bigint(size(entries)) AS low_stock_products", "array_join(entries.product_code, ', ') products"
     )
     neediest_first = Window.orderBy(F.desc("low_stock_products"), "store_code")
-    per_store = warehouse.shops.join(lists, "store_code", "left").fillna(0)
+    per_store = warehouse.shops.where(warehouse.products.exists()).join(lists, "store_code", "left").fillna(0)
     ranks = per_store.select("store_code", F.row_number().over(neediest_first).alias("need_rank"))
     return per_store.join(ranks, "store_code")
 

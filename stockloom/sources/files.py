@@ -2,6 +2,9 @@
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,13 +21,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime | None:
+    """When a file was last written; None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside a folder."""
     file_system, location = _locate(spark, path)
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name inside `parent`. It goes, with its content, when the application ends."""
     path = f"{parent}/stockloom-{uuid4().hex}"
     file_system, location = _locate(spark, path)
@@ -33,6 +44,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside `parent`. It goes, with its content, when the block ends."""
+    path = f"{parent}/step-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,6 +13,9 @@ from stockloom.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may do without."""
@@ -22,14 +27,27 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
 
 
-@cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
+def _application_folder(spark: SparkSession) -> str:
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _application_folders:
+        _application_folders[place] = files.folder_until_exit(spark, place[1])
+    return _application_folders[place]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path that lasts until the enclosing `temporary_scratch` block, or else the application, ends."""
+    return f"{_step_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Drop the intermediate results made in the block when it ends, so that a long-lived job does not pile them up."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -79,32 +79,34 @@ def write_calendar(tables: TableSet) -> DataFrame:
 
 
 def upsert_products(tables: TableSet, sources: Extracts) -> DataFrame:
-    """Bring the stored product dimension up to date; return it with what this load did to each row."""
+    """Bring the stored product dimension up to date; return the rows that changed, with their `last_action`."""
     return _upsert_dimension(tables, DIM_PRODUCT, current_products(sources), "product_code", "product_key")
 
 
 def upsert_stores(tables: TableSet, sources: Extracts) -> DataFrame:
-    """Bring the stored store dimension up to date; return it with what this load did to each row."""
+    """Bring the stored store dimension up to date; return the rows that changed, with their `last_action`."""
     return _upsert_dimension(tables, DIM_STORE, current_stores(sources), "store_code", "store_key")
 
 
 def _upsert_dimension(tables: TableSet, table: str, current: DataFrame, code: str, key: str) -> DataFrame:
     """Overwrite the rows whose attributes differ and add the missing ones. A row keeps its key for good."""
     attributes = [name for name in current.columns if name != code]
-    stored = tables.read(table) if table in tables else current.withColumn(key, F.lit(0).cast("long")).limit(0)
-    before = stored.select(code, key, F.struct(*attributes).alias("stored"))
-    differing = current.join(before, code, "left").where(~F.struct(*attributes).eqNullSafe(F.col("stored")))
-
-    last_key = stored.agg(or_zero(F.max(key))).scalar()
-    changes = number_rows(differing, [F.asc_nulls_first(key), code], "place").select(
-        code,
-        F.coalesce(key, last_key + F.col("place")).alias(key),
-        *attributes,
-        F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("last_action"),
+    if table not in tables:
+        first_load = number_rows(current, [code], key).select(code, key, *attributes)
+        return tables.upsert(table, first_load, [code]).withColumn("last_action", F.lit("inserted"))
+
+    stored = tables.read(table)
+    changes = (
+        current.join(stored.select(code, key, F.struct(*attributes).alias("stored")), code, "left")
+        .where(~F.struct(*attributes).eqNullSafe(F.col("stored")))
+        .selectExpr(code, key, *attributes, "if(stored IS NULL, 'inserted', 'updated') AS last_action")
     )
-    if table not in tables or not changes.isEmpty():
-        tables.upsert(table, changes.drop("last_action"), [code])
-    return tables.read(table).join(changes.select(code, "last_action"), code, "left").fillna("unchanged", "last_action")
+    if changes.isEmpty():
+        return changes
+    new_first = number_rows(changes, [F.asc_nulls_first(key), code], "place")
+    changes = new_first.withColumn(key, F.coalesce(key, stored.agg(or_zero(F.max(key))).scalar() + F.col("place")))
+    tables.upsert(table, changes.select(stored.columns), [code])
+    return changes.drop("place")
 
 
 def product_versions(sources: Extracts) -> DataFrame:

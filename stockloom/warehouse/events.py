@@ -1,6 +1,7 @@
 """The stock event: one movement of one product in one store, with signed changes to shelf and reserved stock."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,7 @@ def dated(first: date | None = None, last: date | None = None) -> Column:
     return inside
 
 
+@cache
 def _signed_changes() -> dict[str, Column]:
     return {
         name: F.col("units") * translate_code("event_type", {kind: signs[side] for kind, signs in EFFECTS.items()})
@@ -66,17 +68,22 @@ def _signed_changes() -> dict[str, Column]:
     }
 
 
+@cache
+def _date_keys() -> dict[str, Column]:
+    return {"date_key": date_key("business_date"), "business_month": month_key("business_date")}
+
+
 def to_events(outcomes: DataFrame) -> DataFrame:
     """The validated records that load, as stock events."""
-    dates = {"date_key": date_key("business_date"), "business_month": month_key("business_date")}
     return (
         outcomes.where(has_status("loaded"))
-        .withColumns(_signed_changes() | dates)
+        .withColumns(_signed_changes() | _date_keys())
         .withColumnRenamed("item_no", "product_code")
         .drop("source_code", "pickup_source_code", "load_status", "reason", "note")
     )
 
 
+@cache
 def follows_event_rules() -> Column:
     """Whether an event has positive units, the changes of its type, and order details exactly if it is a web event."""
     from_web = ~is_type("store_sale", "supplier_delivery")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.clock import DAY, tick_at_or_before
 from stockloom.operators.dedup import first_per_key
-from stockloom.operators.frames import conform, one_row, stack
+from stockloom.operators.frames import no_rows, one_row, stack
 from stockloom.operators.ordering import number_rows
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
+from stockloom.sources.scratch import temporary_scratch
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import staging
 from stockloom.warehouse.dimensions import DIM_PRODUCT, DIM_STORE, upsert_products, upsert_stores, write_calendar
@@ -68,7 +69,7 @@ def last_event_id(tables: TableSet) -> int:
 
 def run_log(tables: TableSet) -> DataFrame:
     """One row per pass that had something to read."""
-    return tables.read(RUN_LOG) if RUN_LOG in tables else conform(tables.spark.range(0), RUN_SCHEMA)
+    return tables.read(RUN_LOG) if RUN_LOG in tables else no_rows(tables.spark, RUN_SCHEMA)
 
 
 def latest_outcomes(tables: TableSet) -> DataFrame:
@@ -90,13 +91,7 @@ def load_pass(tables: TableSet, sources: Extracts, triggered_by: str = "manual")
     Returns the line logged for the pass, or None if no record was waiting.
     """
     sources = with_added_items(tables, sources)
-    run_together(
-        tables.spark,
-        lambda: staging.stage_feeds(tables, sources),
-        lambda: upsert_products(tables, sources),
-        lambda: upsert_stores(tables, sources),
-        lambda: write_calendar(tables),
-    )
+    _prepare(tables, sources)
     return _load_waiting(tables, sources, triggered_by)
 
 
@@ -106,19 +101,14 @@ def load_week_by_week(tables: TableSet, sources: Extracts) -> None:
     Each pass knows only the items listed by the end of its week. A new call resumes at the first week not loaded.
     """
     sources = with_added_items(tables, sources)
-    run_together(
-        tables.spark,
-        lambda: staging.stage_feeds(tables, sources),
-        lambda: upsert_stores(tables, sources),
-        lambda: write_calendar(tables),
-    )
+    _prepare(tables, sources)
     tables.commit()
     monday = F.unix_seconds(tick_at_or_before("captured_at", WEEK.days * DAY, FIRST_MONDAY))
     for (week_start,) in sorted(staging.unread_records(tables).select(monday).distinct().collect()):
         week_end = datetime.fromtimestamp(week_start, UTC) + WEEK
         known_then = sources.replacing(item_list=sources["item_list"].where(F.col("added_at") < week_end))
-        upsert_products(tables, known_then)
-        _load_waiting(tables, known_then, "backfill", captured_before=week_end)
+        with temporary_scratch(tables.spark):
+            _load_waiting(tables, known_then, "backfill", captured_before=week_end)
         tables.commit()
 
 
@@ -149,6 +139,16 @@ def add_items(
     return run
 
 
+def _prepare(tables: TableSet, sources: Extracts) -> None:
+    run_together(
+        tables.spark,
+        lambda: staging.stage_feeds(tables, sources),
+        lambda: upsert_products(tables, sources),
+        lambda: upsert_stores(tables, sources),
+        lambda: write_calendar(tables),
+    )
+
+
 def _judge_waiting(tables: TableSet, sources: Extracts, captured_before: datetime | None) -> DataFrame:
     """Validate the unread and the rejected records, and give the valid ones the next event ids.
 

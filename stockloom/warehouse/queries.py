@@ -123,9 +123,9 @@ def load_dim_product(
         )
         dimensions.upsert_products(tables, earlier)
         tables.commit()
-    products = dimensions.upsert_products(tables, sources)
+    actions = dimensions.upsert_products(tables, sources).select("product_code", "last_action")
     tables.commit()
-    return products
+    return tables.read(dimensions.DIM_PRODUCT).join(actions, "product_code", "left").fillna("unchanged", "last_action")
 
 
 def load_dim_store(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.clock import instant_from_utc
-from stockloom.functions.text import fill_in, translate_code
-from stockloom.operators.dedup import first_per_key, unseen
-from stockloom.operators.frames import conform, stack
+from stockloom.operators.dedup import first_per_key, overlapping
+from stockloom.operators.frames import no_rows, stack
 from stockloom.operators.joins import lookup
 from stockloom.operators.parallel import run_together
 from stockloom.orders.lifecycle import STEP_TIMES
@@ -50,96 +49,100 @@ def first_copies(sources: Extracts, feed: str) -> DataFrame:
     return first_per_key(sources[feed], FEED_KEYS[feed], ["captured_at"])
 
 
-def _lineage(system: str, document: str) -> list[Column]:
-    return [fill_in(f"{system}:{document}").alias("source_ref"), F.lit(system).alias("source_system")]
-
-
 def till_records(sources: Extracts) -> DataFrame:
     """One record per receipt line."""
-    return first_copies(sources, "till_lines").select(
-        *_lineage("STORE", "receipt {sale_no} line {line_no}"),
-        F.lit("store_sale").alias("event_type"),
+    return first_copies(sources, "till_lines").selectExpr(
+        "concat('STORE:receipt ', sale_no, ' line ', line_no) AS source_ref",
+        "'STORE' AS source_system",
+        "'store_sale' AS event_type",
         "sale_no",
         "line_no",
-        F.col("store_no").alias("source_code"),
+        "store_no AS source_code",
         "item_no",
-        F.col("quantity").cast("long").alias("units"),
-        F.col("sold_at").alias("event_ts"),
+        "bigint(quantity) AS units",
+        "sold_at AS event_ts",
         "captured_at",
     )
 
 
-def _docket_fault() -> Column:
-    items, cartons = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("item_nos", "cartons"))
-    return F.when(items == 0, "no_items").when(cartons == 0, "no_cartons").when(items != cartons, "unequal_lists")
+def _judged_dockets(sources: Extracts) -> DataFrame:
+    fault = """
+        CASE WHEN item_nos IS NULL OR size(item_nos) = 0 THEN 'no_items'
+             WHEN cartons IS NULL OR size(cartons) = 0 THEN 'no_cartons'
+             WHEN size(item_nos) <> size(cartons) THEN 'unequal_lists' END"""
+    return first_copies(sources, "delivery_dockets").withColumn("reason", F.expr(fault))
 
 
 def refused_dockets(sources: Extracts) -> DataFrame:
     """The dockets whose items and cartons cannot be paired, with the reason."""
-    return first_copies(sources, "delivery_dockets").withColumn("reason", _docket_fault()).where("reason IS NOT NULL")
+    return _judged_dockets(sources).where("reason IS NOT NULL")
 
 
 def delivery_records(sources: Extracts) -> DataFrame:
     """One record per docket line, with cartons turned into units and the dock's UTC time into an instant."""
-    dockets = first_copies(sources, "delivery_dockets").where(_docket_fault().isNull())
-    lines = dockets.select("*", F.posexplode("item_nos").alias("place", "item_no")).withColumns(
-        {"line_no": F.col("place") + 1, "cartons": F.get("cartons", F.col("place"))}
+    dockets = _judged_dockets(sources).where("reason IS NULL")
+    lines = dockets.withColumn("event_ts", instant_from_utc("delivered_at_utc")).selectExpr(
+        "*", "posexplode(item_nos) AS (place, item_no)"
     )
     carton_sizes = current_catalogue(sources).select("item_no", "units_per_carton")
-    return lookup(lines, carton_sizes, ["item_no"], spread_by=[*FEED_KEYS["delivery_dockets"], "line_no"]).select(
-        *_lineage("SUPPLY", "supplier {supplier_id} order {supplier_order_no} line {line_no}"),
-        F.lit("supplier_delivery").alias("event_type"),
+    return lookup(lines, carton_sizes, ["item_no"], spread_by=[*FEED_KEYS["delivery_dockets"], "place"]).selectExpr(
+        "concat('SUPPLY:supplier ', supplier_id, ' order ', supplier_order_no, ' line ', place + 1) AS source_ref",
+        "'SUPPLY' AS source_system",
+        "'supplier_delivery' AS event_type",
         "delivery_no",
-        "line_no",
+        "place + 1 AS line_no",
         "supplier_id",
         "supplier_name",
         "supplier_order_no",
-        F.col("location_code").alias("source_code"),
+        "location_code AS source_code",
         "item_no",
-        "cartons",
+        "get(cartons, place) AS cartons",
         "units_per_carton",
-        (F.col("cartons").cast("long") * F.col("units_per_carton")).alias("units"),
-        instant_from_utc("delivered_at_utc").alias("event_ts"),
+        "bigint(get(cartons, place)) * units_per_carton AS units",
+        "event_ts",
         "captured_at",
     )
 
 
 def reservation_records(sources: Extracts) -> DataFrame:
     """One record per status of a web order line, at the store and the time at which that step moved stock."""
-    status = F.col("status")
-    at_pickup_store = status.isin("arrived", "collected") | ((status == "cancelled") & F.col("arrived_at").isNotNull())
-    return first_copies(sources, "reservation_changes").select(
-        *_lineage("STORE", "order {web_order_ref} line {web_line_no} {status}"),
-        translate_code("status", STEP_EVENTS).alias("event_type"),
+    at_pickup_store = "status IN ('arrived', 'collected') OR (status = 'cancelled' AND arrived_at IS NOT NULL)"
+    event_types = " ".join(f"WHEN '{status}' THEN '{event_type}'" for status, event_type in STEP_EVENTS.items())
+    event_times = " ".join(f"WHEN '{status}' THEN {column}" for status, column in STEP_TIMES.items())
+    return first_copies(sources, "reservation_changes").selectExpr(
+        "concat('STORE:order ', web_order_ref, ' line ', web_line_no, ' ', status) AS source_ref",
+        "'STORE' AS source_system",
+        f"CASE status {event_types} END AS event_type",
         "reservation_no",
-        F.col("web_order_ref").alias("order_ref"),
+        "web_order_ref AS order_ref",
         "web_line_no",
         "status",
-        F.when(at_pickup_store, F.col("pickup_store_no")).otherwise(F.col("store_no")).alias("source_code"),
-        F.col("pickup_store_no").alias("pickup_source_code"),
+        f"if({at_pickup_store}, pickup_store_no, store_no) AS source_code",
+        "pickup_store_no AS pickup_source_code",
         "item_no",
-        F.col("quantity").cast("long").alias("units"),
-        translate_code("status", {step: F.col(time) for step, time in STEP_TIMES.items()}).alias("event_ts"),
+        "bigint(quantity) AS units",
+        f"CASE status {event_times} END AS event_ts",
         "captured_at",
     )
 
 
 def checkout_records(sources: Extracts) -> DataFrame:
     """One record per stock check at checkout. Only an unavailable item is an event; paid ones load as holds."""
-    return first_copies(sources, "checkout_items").select(
-        *_lineage("ONLINE", "checkout attempt {attempt_no} item {item_no}"),
-        F.when(F.col("item_result") == "unavailable", "checkout_blocked").alias("event_type"),
+    return first_copies(sources, "checkout_items").selectExpr(
+        "concat('ONLINE:checkout attempt ', attempt_no, ' item ', item_no) AS source_ref",
+        "'ONLINE' AS source_system",
+        "if(item_result = 'unavailable', 'checkout_blocked', NULL) AS event_type",
         "attempt_no",
         "basket_id",
-        fill_in("basket {basket_id}").alias("order_ref"),
-        F.col("pickup_cp_code").alias("source_code"),
-        F.col("pickup_cp_code").alias("pickup_source_code"),
+        "concat('basket ', basket_id) AS order_ref",
+        "pickup_cp_code AS source_code",
+        "pickup_cp_code AS pickup_source_code",
         "item_no",
-        F.col("quantity").cast("long").alias("units"),
+        "bigint(quantity) AS units",
         "item_result",
         "outcome",
         "website_qty_shown",
-        F.col("attempted_at").alias("event_ts"),
+        "attempted_at AS event_ts",
         "captured_at",
     )
 
@@ -163,9 +166,14 @@ STAGING = {
 }
 
 
+def _in_shared_shape(spark: SparkSession, frames: Iterable[DataFrame]) -> DataFrame:
+    shape = no_rows(spark, RECORD_SCHEMA)
+    return stack([shape, *frames]).selectExpr(*shape.columns)
+
+
 def all_records(sources: Extracts) -> DataFrame:
     """The records of all four feeds in their shared shape, without storing them."""
-    return conform(stack(staging.records(sources) for staging in STAGING.values()), RECORD_SCHEMA)
+    return _in_shared_shape(sources.spark, (staging.records(sources) for staging in STAGING.values()))
 
 
 def stage_feeds(tables: TableSet, sources: Extracts, feeds: Iterable[str] = tuple(STAGING)) -> None:
@@ -181,7 +189,8 @@ def _stage_feed(tables: TableSet, sources: Extracts, feed: str) -> dict:
         seen = tables.read(staging.table).select(*staging.key).toDF(*key)
         if has_quarantine:
             seen = seen.union(tables.read(REFUSED_DOCKETS).select(*key))
-        sources = sources.replacing(**{feed: unseen(first_copies(sources, feed), seen, key)})
+        new = first_copies(sources, feed).join(overlapping(seen, sources[feed], key[0]), list(key), "left_anti")
+        sources = sources.replacing(**{feed: new})
     if has_quarantine:
         tables.append(REFUSED_DOCKETS, refused_dockets(sources))
     tables.append(staging.table, staging.records(sources).sortWithinPartitions("captured_at"))
@@ -190,13 +199,13 @@ def _stage_feed(tables: TableSet, sources: Extracts, feed: str) -> dict:
 
 def unread_records(tables: TableSet) -> DataFrame:
     """The staged records that no load pass has read yet, in their shared shape."""
-    frames = [conform(tables.spark.range(0), RECORD_SCHEMA)]
+    frames = []
     for batch in tables.marks.get(UNREAD, []):
         records = tables.read(batch["table"], [batch["folder"]])
         if batch["read_before"]:
             records = records.where(F.col("captured_at") >= datetime.fromisoformat(batch["read_before"]))
         frames.append(records)
-    return stack(frames).select(frames[0].columns)
+    return _in_shared_shape(tables.spark, frames)
 
 
 def take_unread_records(tables: TableSet, captured_before: datetime | None = None) -> DataFrame:

@@ -104,7 +104,9 @@ class DerivedWarehouse(Warehouse):
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every staged record with what becomes of it."""
-        return validate(staging.all_records(self.sources), self.sources, self.products, self.stores)
+        # A listed item is a product if it has any catalogue row, so there is no need to find its latest.
+        catalogued = self.sources["product_changes"].selectExpr("item_no AS product_code")
+        return validate(staging.all_records(self.sources), self.sources, catalogued, self.stores)
 
     @property
     def rejected(self) -> DataFrame:

@@ -4,11 +4,15 @@ A record that cannot be placed is rejected with the first reason that applies. N
 or guessed: the record waits until a steward has put the master data right.
 """
 
+from datetime import timedelta
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.clock import business_date
-from stockloom.functions.text import fill_in, first_match, translate_code
+from stockloom.functions.clock import business_date, start_of_business_day
+from stockloom.functions.text import fill_in, translate_code
 from stockloom.operators.frames import side_by_side
 from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
 from stockloom.sources.extracts import Extracts
@@ -17,44 +21,49 @@ from stockloom.warehouse.dimensions import FIRST_DATE, LAST_DATE, physical
 UNKNOWN_ITEM_NOTE = "Unknown item {item_no}: not on the warehouse product list"
 SKIP_NOTE = "The record moves no stock and is no blocked checkout"
 
-# What a steward is told for each reason, naming the offending value.
-REJECTION_NOTES = {
-    "unknown_item": UNKNOWN_ITEM_NOTE,
-    "unmapped_store": "{source_system} code {source_code} has no approved warehouse store",
-    "item_not_in_dimension": "Item {item_no} is listed but missing from the store catalogue",
-    "store_not_in_dimension": "Store {store_code} is not known to the store system",
-    "unmapped_pickup": "{source_system} pickup code {pickup_source_code} leads to no physical store",
-    "bad_quantity": "Quantity {units} is not a positive number",
-    "missing_time": "The record does not say when it happened",
-    "date_out_of_range": "Business date {business_date} is outside the calendar",
+CALENDAR_START = start_of_business_day(FIRST_DATE)
+CALENDAR_END = start_of_business_day(LAST_DATE + timedelta(days=1))
+
+
+class Rejection(NamedTuple):
+    """When a reason applies, as SQL, and what a steward is then told."""
+
+    applies: str
+    note: str
+
+
+# The reasons in the order in which they are tried.
+REJECTIONS = {
+    "unknown_item": Rejection("is_listed IS NULL", UNKNOWN_ITEM_NOTE),
+    "unmapped_store": Rejection(
+        "store_code IS NULL", "{source_system} code {source_code} has no approved warehouse store"
+    ),
+    "item_not_in_dimension": Rejection(
+        "is_product IS NULL", "Item {item_no} is listed but missing from the store catalogue"
+    ),
+    "store_not_in_dimension": Rejection("is_store IS NULL", "Store {store_code} is not known to the store system"),
+    "unmapped_pickup": Rejection(
+        "order_ref IS NOT NULL AND pickup_is_store IS NULL",
+        "{source_system} pickup code {pickup_source_code} leads to no physical store",
+    ),
+    "bad_quantity": Rejection("units IS NULL OR units < 1", "Quantity {units} is not a positive number"),
+    "missing_time": Rejection("event_ts IS NULL", "The record does not say when it happened"),
+    "date_out_of_range": Rejection(
+        f"event_ts < TIMESTAMP '{CALENDAR_START}' OR event_ts >= TIMESTAMP '{CALENDAR_END}'",
+        "Business date {business_date} is outside the calendar",
+    ),
 }
 
 
-def _rejection_reason() -> Column:
-    return first_match(
-        [
-            (F.isnull("is_listed"), "unknown_item"),
-            (F.isnull("store_code"), "unmapped_store"),
-            (F.isnull("is_product"), "item_not_in_dimension"),
-            (F.isnull("is_store"), "store_not_in_dimension"),
-            (F.isnotnull("order_ref") & F.isnull("pickup_is_store"), "unmapped_pickup"),
-            (F.isnull("units") | (F.col("units") < 1), "bad_quantity"),
-            (F.isnull("event_ts"), "missing_time"),
-            (~F.col("business_date").between(FIRST_DATE, LAST_DATE), "date_out_of_range"),
-        ]
-    )
-
-
 def _item_standing(item_list: DataFrame, products: DataFrame) -> DataFrame:
-    listed = item_list.select("item_no", F.lit(True).alias("is_listed"))
-    known = products.select(
-        F.col("product_code").alias("item_no"), F.lit(True).alias("is_product"), products.colRegex("`product_key`")
-    )
-    return side_by_side(listed, known, key=["item_no"])
+    key = {"product_key"}.intersection(products.columns)
+    known = products.selectExpr("product_code AS item_no", "true AS is_product", *key)
+    return side_by_side(item_list.selectExpr("item_no", "true AS is_listed"), known, key=["item_no"])
 
 
 def _store_standing(store_codes: DataFrame, stores: DataFrame) -> DataFrame:
-    known = physical(stores).select("store_code", F.lit(True).alias("is_store"), stores.colRegex("`store_key`"))
+    key = {"store_key"}.intersection(stores.columns)
+    known = physical(stores).selectExpr("store_code", "true AS is_store", *key)
     return store_codes.select("source_system", "source_code", "store_code").join(known, "store_code", "left")
 
 
@@ -70,15 +79,19 @@ def validate(records: DataFrame, sources: Extracts, products: DataFrame, stores:
     for codes, code in ((sites, "source_code"), (pickups, "pickup_source_code")):
         placed = lookup(placed, codes, ["source_system", code], spread_by=["source_ref"], max_bytes=STORE_TABLE_BYTES)
 
-    skipped = F.isnull("event_type")
-    notes = translate_code("reason", {reason: fill_in(note) for reason, note in REJECTION_NOTES.items()})
-    status = F.when(skipped, "skipped").when(F.isnotnull("reason"), "rejected").otherwise("loaded")
-    return (
-        placed.withColumn("business_date", business_date("event_ts"))
-        .withColumn("reason", F.when(~skipped, _rejection_reason()))
-        .withColumns({"load_status": status, "note": F.when(skipped, SKIP_NOTE).otherwise(notes)})
-        .drop("is_listed", "is_product", "is_store", "pickup_is_store")
+    reasons = " ".join(f"WHEN {rejection.applies} THEN '{reason}'" for reason, rejection in REJECTIONS.items())
+    judged = placed.selectExpr(
+        "* EXCEPT (is_listed, is_product, is_store, pickup_is_store)",
+        f"CASE WHEN event_type IS NULL THEN NULL {reasons} END AS reason",
+        "CASE WHEN event_type IS NULL THEN 'skipped' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END load_status",
     )
+    return judged.withColumn("business_date", business_date("event_ts")).withColumn("note", _note())
+
+
+@cache
+def _note() -> Column:
+    notes = translate_code("reason", {reason: fill_in(rejection.note) for reason, rejection in REJECTIONS.items()})
+    return F.when(has_status("skipped"), SKIP_NOTE).otherwise(notes)
 
 
 def has_status(status: str) -> Column:

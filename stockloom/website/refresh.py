@@ -24,14 +24,14 @@ def shelf_totals(sources: Extracts) -> DataFrame:
     )
 
 
-def refresh_numbers(operations: Operations, run_at: datetime, triggered_by: str = "manual") -> DataFrame:
+def refresh_numbers(operations: Operations, as_of: datetime, triggered_by: str = "manual") -> DataFrame:
     """Set every web item's number to its shelf total and log it before and after; return that log.
 
     The numbers, the log lines and the finished run are committed together, so a stop leaves the old numbers in force.
     """
     sources = operations.sources
     [sync_no] = sources["sync_runs"].agg(or_zero(F.max("sync_no")) + 1).first()
-    run = {"sync_no": F.lit(sync_no).cast("long"), "run_at": F.lit(run_at)}
+    run = {"sync_no": F.lit(sync_no).cast("long"), "run_at": F.lit(as_of)}
 
     refreshed = sources["web_products"].join(shelf_totals(sources), "item_no", "left")
     numbers = {"before_qty": F.col("available_quantity").cast("long"), "after_qty": or_zero("shelf_total")}
