@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero, total
+from stockloom.operators.joins import lookup
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.schemas import SOURCE_SCHEMAS
 from stockloom.sources.tables import TableSet
@@ -41,6 +42,10 @@ class Operations:
                 changed[table] = self.tables.read(table)
             elif f"new_{table}" in self.tables:
                 extracted = self.extracts[table]
+                if table == "sync_lines":
+                    # Stray lines under a number that a refresh here has taken since are not that refresh's.
+                    own_runs = self.tables.read("new_sync_runs").select("sync_no")
+                    extracted = lookup(extracted, own_runs, ["sync_no"], "left_anti")
                 changed[table] = extracted.union(self.tables.read(f"new_{table}").select(extracted.columns))
         return self.extracts.replacing(**changed)
 

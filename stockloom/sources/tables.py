@@ -88,11 +88,9 @@ class TableSet:
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Sequence[object]) -> None:
         """Replace the partitions with the given values of `column`, also where there is no new row for one."""
         replaced = {f"{column}={value}" for value in values}
-        kept = [folder for folder in self.folders(table) if folder.rpartition("/")[2] not in replaced]
+        kept = [folder for folder in self._partition_folders(table) if folder.rpartition("/")[2] not in replaced]
         self.replace(table, rows, partition_by=[column])
-        [batch] = self.folders(table)
-        written = [f"{batch}/{name}" for name in files.subfolders(self.spark, f"{self.root}/{batch}")]
-        self._tables[table]["folders"] = kept + written
+        self._tables[table]["folders"] = kept + self._partition_folders(table)
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends or upserts have scattered as a single batch."""
@@ -114,6 +112,15 @@ class TableSet:
             raise ConcurrentWriteError(f"Another job changed {self.root} after version {self.version}")
         self.version += 1
 
+    def _partition_folders(self, table: str) -> list[str]:
+        found = []
+        for folder in self.folders(table):
+            if folder.rpartition("/")[2].startswith("batch="):
+                found += [f"{folder}/{name}" for name in files.subfolders(self.spark, f"{self.root}/{folder}")]
+            else:
+                found.append(folder)
+        return found
+
     def _scan(self, table: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("batch", "string"))
         return reader.option("basePath", f"{self.root}/{table}").parquet(*(f"{self.root}/{name}" for name in folders))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
 from stockloom.functions.text import fill_in
-from stockloom.operators.dedup import unseen
+from stockloom.operators.dedup import overlapping, unseen
 from stockloom.operators.frames import stack
 from stockloom.operators.joins import join_intervals, lookup
 from stockloom.operators.parallel import run_together
@@ -193,10 +193,13 @@ def record(
     lines, runs = run_together(
         tables.spark, lambda: stage_lines(tables, sources, products), lambda: materialize(coverage.runs)
     )
-    changes = append_changes(tables, store_changes(coverage.movements).unionByName(website_changes(lines)))
-    for rows, name in ((lines, "products_changed"), (changes, "numbers_changed")):
-        counts = rows.groupBy("sync_no").agg(F.count_if("changed").alias(name))
-        runs = runs.join(counts, "sync_no", "left").fillna(0, name)
+    append_changes(tables, store_changes(coverage.movements).unionByName(website_changes(lines)))
+    changed = stack(
+        tables.read(table).where("changed").select("sync_no", F.lit(1).alias(name))
+        for table, name in ((REFRESH_LINES, "products_changed"), (REFRESH_CHANGES, "numbers_changed"))
+    )
+    counted = ["products_changed", "numbers_changed"]
+    counts = overlapping(changed, runs, "sync_no").groupBy("sync_no").agg(*(F.count(n).alias(n) for n in counted))
     mismatches = F.lit(store_mismatches).cast("long").alias("store_mismatches")
-    summary = runs.select(*RUN_COLUMNS, "products_changed", "numbers_changed", mismatches)
+    summary = runs.join(counts, "sync_no", "left").fillna(0, counted).select(*RUN_COLUMNS, *counted, mismatches)
     return _append_new(tables, REFRESH_RUNS, summary, ["sync_no"])
