@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.checkout.bags import bag_lines
 from stockloom.checkout.points import by_distance, point_array
-from stockloom.checkout.queues import TURN, UNSERVED, Network, sweep, with_point_codes
-from stockloom.operators.ordering import bounded_blocks
+from stockloom.checkout.queues import TURN, serve_in_turn
 from stockloom.sources.extracts import Extracts
 
 DECISION_COLUMNS = ("basket_id", "item_no", "quantity", "pickup_cp_code", "source_cp_code", "shelf_left")
@@ -17,14 +16,7 @@ def allocate(sources: Extracts) -> DataFrame:
 
     Returns the `DECISION_COLUMNS` and the store that the units were `taken_from`.
     """
-    nearest = F.slice(by_distance(F.col("points"), F.col("customer"))["point"], 1, 1)
-    lines = bag_lines(sources["baskets"]).withColumn("points", point_array(sources)).withColumn("candidates", nearest)
-    alone = ("array_repeat(0, size(candidates)) AS lines_held", "true AS others_available", "candidates AS holders")
-    requests = lines.selectExpr(*TURN, "item_no", "quantity", "candidates", *alone, *UNSERVED)
-
-    requests, is_cut = bounded_blocks(requests, ["item_no"], TURN)
-    network = Network.of(sources)
-    while True:
-        requests = sweep(requests, sources["store_stock"], network, is_cut)
-        if not is_cut or requests.where("taking_changed").isEmpty():
-            return with_point_codes(requests, sources).select(*DECISION_COLUMNS, "taken_from")
+    nearest = F.slice(by_distance(F.col("points"), F.col("customer"))["point"], 1, 1).alias("candidates")
+    lines = bag_lines(sources["baskets"]).withColumn("points", point_array(sources))
+    requests = lines.select(*TURN, "item_no", "quantity", nearest, F.array().cast("array<int>").alias("holders"))
+    return serve_in_turn(sources, requests).select(*DECISION_COLUMNS, "taken_from")

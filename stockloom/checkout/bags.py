@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.functions.geo import position
 from stockloom.operators.joins import lookup
 from stockloom.sources.extracts import Extracts
 
@@ -16,7 +17,7 @@ def bag_lines(baskets: DataFrame) -> DataFrame:
     """
     edits = (
         baskets.where(F.col("status") == "open")
-        .withColumn("customer", F.struct("latitude", "longitude"))
+        .withColumn("customer", position())
         .select(*BAG_COLUMNS, F.posexplode("bag_edits").alias("place", "edit"))
         .select(*BAG_COLUMNS, "place", "edit.item_no", "edit.quantity")
         .dropna(subset=["item_no", "quantity"])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stockloom.checkout.options import item_result, lines_with_holders
 from stockloom.checkout.points import by_distance, point_array
-from stockloom.checkout.queues import TURN, UNSERVED, Network, sweep, with_point_codes
+from stockloom.checkout.queues import TURN, serve_in_turn
 from stockloom.functions.amounts import or_zero
 from stockloom.operators.joins import lookup
-from stockloom.operators.ordering import bounded_blocks, number_rows
+from stockloom.operators.ordering import number_rows
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
@@ -20,23 +20,14 @@ def decide_in_turn(sources: Extracts) -> DataFrame:
     """What strictly serial checkouts would decide for every open bag line.
 
     A bag ties the queues of its items together: it takes nothing unless all its lines are available, and all of them
-    choose its pickup point. Each sweep serves the queues with what the previous one found for the other lines. The
-    earliest bag that was wrong is then right, so the sweeps end, and they end in the serial result. Their number is
-    that of the longest chain of bags that push each other's items out, which is small next to the number of bags.
+    choose its pickup point. Each sweep serves the queues with what the previous one found for the other lines. That
+    takes as many sweeps as the longest chain of bags that decide one another through different items.
     """
     lines = lines_with_holders(sources).withColumn("points", point_array(sources))
-    lines = lines.withColumn("candidates", by_distance(F.col("points"), F.col("customer"))["point"])
-    requests = lines.selectExpr(*TURN, "item_no", "quantity", "candidates", "holders", *UNSERVED)
-
-    requests, is_cut = bounded_blocks(requests, ["item_no"], TURN)
-    network = Network.of(sources)
-    unsettled = "holders_changed OR taking_changed" if is_cut else "holders_changed"
-    while True:
-        requests = sweep(_with_rest_of_bag(requests), sources["store_stock"], network, is_cut)
-        if requests.where(unsettled).isEmpty():
-            break
+    candidates = by_distance(F.col("points"), F.col("customer"))["point"].alias("candidates")
+    requests = lines.select(*TURN, "item_no", "quantity", candidates, "holders")
     outcome = F.when(F.isnull("taken_from"), "blocked").otherwise("paid")
-    return with_point_codes(requests, sources).select("*", item_result(), outcome.alias("outcome"))
+    return serve_in_turn(sources, requests, _with_rest_of_bag).select("*", item_result(), outcome.alias("outcome"))
 
 
 def _with_rest_of_bag(requests: DataFrame) -> DataFrame:

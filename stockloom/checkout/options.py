@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockloom.checkout.bags import BAG_COLUMNS, bag_lines
 from stockloom.checkout.points import point_array, point_table
-from stockloom.functions.geo import distance_km
+from stockloom.functions.geo import distance, in_kilometres
 from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.tables import TableSet
@@ -40,8 +40,8 @@ def _ranked_bags(sources: Extracts) -> DataFrame:
 
     def option(site: Column, index: Column) -> Column:
         lacking = F.filter("lines", lambda line: ~F.array_contains(line["holders"], index))
-        distance = distance_km(F.col("customer"), site)
-        return F.struct(F.size(lacking).alias("lacking"), distance.alias("distance_km"), index.alias("point"))
+        away = distance(F.col("customer"), site["position"]).alias("distance")
+        return F.struct(F.size(lacking).alias("lacking"), away, index.alias("point"), site.alias("site"))
 
     return bags.withColumns(
         {
@@ -66,15 +66,15 @@ def stores_with_stock(sources: Extracts) -> DataFrame:
 
 def pickup_options(sources: Extracts) -> DataFrame:
     """The points to offer for each bag, which are those that hold some of it, best first."""
-    bags = _ranked_bags(sources)
-    options = bags.select("*", F.posexplode("options").alias("place", "option"))
-    site, items_here = _site(F.col("option.point")), F.size("lines") - F.col("option.lacking")
+    options = _ranked_bags(sources).withColumn("line_count", F.size("lines"))
+    options = options.select("*", F.posexplode("options").alias("place", "option"))
+    items_here = F.col("line_count") - F.col("option.lacking")
     return options.where(items_here > 0).select(
         "basket_id",
-        site["cp_code"].alias("cp_code"),
-        site["cp_name"].alias("cp_name"),
+        "option.site.cp_code",
+        "option.site.cp_name",
         (F.col("place") + 1).alias("option_rank"),
-        "option.distance_km",
+        in_kilometres(F.col("option.distance")).alias("distance_km"),
         items_here.alias("items_here"),
         (F.col("option.lacking") - F.col("items_unavailable")).alias("items_transferred"),
         "items_unavailable",
@@ -89,7 +89,8 @@ def decide_bags(sources: Extracts) -> DataFrame:
     pickup = F.col("pickup")
 
     def asking_place(point: Column) -> Column:
-        return F.struct(point != pickup, distance_km(_site(pickup), _site(point)), point.alias("point"))
+        away = distance(_site(pickup)["position"], _site(point)["position"])
+        return F.struct(point != pickup, away, point.alias("point"))
 
     def sourced(line: Column) -> Column:
         source = _site(F.array_min(F.transform(line["holders"], asking_place))["point"])

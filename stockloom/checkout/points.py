@@ -1,9 +1,12 @@
 """The collection points, and the order in which customers and stores turn to them."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.geo import distance_km
+from stockloom.functions.geo import distance, in_kilometres, position
 from stockloom.operators.joins import store_array
 from stockloom.sources.extracts import Extracts
 
@@ -14,35 +17,49 @@ def point_array(sources: Extracts) -> Column:
     A point goes by its index in this array, so a tie that falls to the smaller index falls to the smaller code.
     """
     points = sources["store_codes"].where(F.col("source_system") == "ONLINE").dropna(subset=["latitude", "longitude"])
-    return store_array(
-        points.selectExpr("source_code AS cp_code", "site_name AS cp_name", "store_no", "latitude", "longitude")
-    )
+    placed = points.select("source_code", "site_name", "store_no", position())
+    return store_array(placed.toDF("cp_code", "cp_name", "store_no", "position"))
 
 
 def point_table(sources: Extracts) -> DataFrame:
-    """The points as rows, each with its index in `point_array` as `point`."""
+    """The points as rows, each with its index as `point`, and with the whole array as `points`."""
     packed = sources.spark.range(1, numPartitions=1).select(point_array(sources).alias("points"))
-    return packed.select(F.posexplode("points").alias("point", "details")).select("point", "details.*")
+    return packed.select("points", F.posexplode("points").alias("point", "own")).select("points", "point", "own.*")
 
 
-def by_distance(points: Column, position: Column) -> Column:
-    """Structs of `distance_km` and `point` for all points, the nearest to a position first."""
-    return F.sort_array(
-        F.transform(
-            points, lambda site, index: F.struct(distance_km(position, site).alias("distance_km"), index.alias("point"))
-        )
-    )
+def by_distance(points: Column, origin: Column) -> Column:
+    """Structs of `distance`, `point` and `cp_code` for all points, the nearest to a position first."""
+
+    def measured(site: Column, index: Column) -> Column:
+        away = distance(origin, site["position"])
+        return F.struct(away.alias("distance"), index.alias("point"), site["cp_code"].alias("cp_code"))
+
+    return F.sort_array(F.transform(points, measured))
+
+
+@dataclass(frozen=True)
+class Network:
+    """Per collection point, its store and the order in which it asks the points for stock, itself first."""
+
+    store_nos: list[str]
+    asking_orders: list[list[int]]
+
+    @classmethod
+    def of(cls, sources: Extracts) -> Self:
+        """Collect the points, whose number `point_array` has checked."""
+        asking_order = F.array_union(F.array("point"), by_distance(F.col("points"), F.col("position"))["point"])
+        rows = sorted(point_table(sources).select("point", "store_no", asking_order).collect())
+        return cls([store_no for _, store_no, _ in rows], [order for _, _, order in rows])
 
 
 def pickup_distances(sources: Extracts) -> DataFrame:
     """The distance from every area with customers to every point, numbered from the nearest."""
     area = ["customer_postcode", "latitude", "longitude"]
     areas = sources["baskets"].groupBy(*area).agg(F.count("*").alias("bags")).withColumn("points", point_array(sources))
-    ranking = by_distance(F.col("points"), F.struct("latitude", "longitude"))
-    return areas.select("*", F.posexplode(ranking).alias("place", "ranked")).select(
+    return areas.select("*", F.posexplode(by_distance(F.col("points"), position())).alias("place", "ranked")).select(
         *area,
-        F.col("points")[F.col("ranked.point")]["cp_code"].alias("cp_code"),
-        "ranked.distance_km",
+        "ranked.cp_code",
+        in_kilometres(F.col("ranked.distance")).alias("distance_km"),
         (F.col("place") + 1).alias("nearness"),
         "bags",
     )

@@ -2,101 +2,116 @@
 
 Requests for different items never meet on a shelf, so every item has a queue of its own and all queues are served
 at the same time. The queue of a very busy item is cut into blocks, which are served at the same time too: each
-starts from the stock that the blocks before it left in the previous sweep. Sweeps are repeated until nothing changes.
+starts from the stock that the blocks before it left in the previous sweep.
+
+Sweeps are repeated until one changes nothing. Each puts right at least the earliest request that was wrong, so they
+end, and they end in the strictly serial result.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.checkout.points import by_distance, point_array, point_table
+from stockloom.checkout.points import Network, point_array
 from stockloom.functions.amounts import or_zero
 from stockloom.operators.frames import stack
-from stockloom.operators.ordering import BLOCK
+from stockloom.operators.ordering import BLOCK, bounded_blocks
+from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize
 
 TURN = ["created_at", "basket_id"]
 
-# What a sweep works out for each request, before the first sweep.
-UNSERVED = (
-    "int(NULL) AS pickup",
-    "int(NULL) AS source",
-    "string(NULL) AS taken_from",
-    "bigint(NULL) AS shelf_left",
-    "false AS holders_changed",
-    "false AS taking_changed",
-)
-
-
-@dataclass(frozen=True)
-class Network:
-    """Per collection point, its store and the order in which it asks the points for stock, itself first."""
-
-    store_nos: list[str]
-    asking_orders: list[list[int]]
-
-    @classmethod
-    def of(cls, sources: Extracts) -> Self:
-        """Collect the points, whose number `point_array` has checked."""
-        points = point_table(sources).withColumn("points", point_array(sources))
-        nearest = by_distance(F.col("points"), F.struct("latitude", "longitude"))["point"]
-        rows = sorted(points.select("point", "store_no", F.array_union(F.array("point"), nearest)).collect())
-        return cls([store_no for _, store_no, _ in rows], [order for _, _, order in rows])
-
-
-def _opening_shelves(requests: DataFrame, stock: DataFrame, is_cut: bool) -> DataFrame:
-    """One row per item and block with the shelves that it starts from, as parallel arrays."""
-    shelves = stock.where("in_store_quantity > 0").selectExpr("item_no", "store_no", "bigint(in_store_quantity) units")
-    if is_cut:
-        shelf_block = ["item_no", "store_no", BLOCK]
-        taken = requests.withColumnRenamed("taken_from", "store_no").groupBy(*shelf_block).sum("quantity")
-        earlier = Window.partitionBy("item_no", "store_no").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        shelves = (
-            shelves.join(requests.select("item_no", BLOCK).distinct(), "item_no")
-            .join(taken, shelf_block, "left")
-            .withColumn("units", F.col("units") - or_zero(F.sum("sum(quantity)").over(earlier)))
-        )
-    else:
-        shelves = shelves.withColumn(BLOCK, F.lit(0))
-    packed = shelves.groupBy("item_no", BLOCK).agg(F.collect_list(F.struct("store_no", "units")).alias("shelves"))
-    return packed.selectExpr("item_no", BLOCK, "shelves.store_no AS shelf_stores", "shelves.units AS shelf_units")
-
-
-def sweep(requests: DataFrame, stock: DataFrame, network: Network, is_cut: bool) -> DataFrame:
-    """Serve every block of every item's queue once, and return the requests with the columns of `UNSERVED` set.
-
-    Besides its `quantity`, a request brings what the previous sweep found for its bag:
-
-    - `candidates`: the points at which the bag may be collected, nearest first;
-    - `lines_held`: how many of the bag's other lines each candidate holds;
-    - `others_available`: whether all the bag's other lines are held somewhere;
-    - `holders`: the points that held this line, to tell whether that changes.
+# What a sweep works out for each request, with its value before the first sweep.
+FINDINGS = {
+    "pickup": "int(NULL)",
+    "source": "int(NULL)",
+    "taken_from": "string(NULL)",
+    "shelf_left": "bigint(NULL)",
+    "holders_changed": "false",
+    "taking_changed": "false",
+}
+
+
+def serve_in_turn(
+    sources: Extracts, requests: DataFrame, with_rest_of_bag: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Serve requests from the stock in `sources`, and add the `FINDINGS` and the codes of the points chosen.
+
+    A request has its `TURN`, an `item_no`, a `quantity`, the `candidates` for its pickup point from the nearest on,
+    and a first guess of its `holders`, the points that hold it. If it is tied to others in a bag, `with_rest_of_bag`
+    adds before each sweep what is known of those: `lines_held`, how many of them each candidate holds, and
+    `others_available`, whether all of them are held somewhere.
     """
+    unserved = requests.selectExpr("*", *(f"{value} AS {name}" for name, value in FINDINGS.items()))
+    (requests, is_cut), network = run_together(
+        sources.spark, lambda: bounded_blocks(unserved, ["item_no"], TURN), lambda: Network.of(sources)
+    )
+    shelves = (
+        sources["store_stock"]
+        .where((F.col("in_store_quantity") > 0) & F.col("store_no").isin(network.store_nos))
+        .join(requests.select("item_no", BLOCK).distinct(), "item_no")
+        .selectExpr("item_no", BLOCK, "store_no", "bigint(in_store_quantity) AS units")
+    )
+    in_bags = with_rest_of_bag is not None
+    may_repeat = is_cut or in_bags
+    unsettled = (F.col("taking_changed") & is_cut) | (F.col("holders_changed") & in_bags)
+    if may_repeat:
+        shelves = materialize(shelves)
+    while True:
+        opening = _less_earlier_blocks(shelves, requests) if is_cut else shelves
+        requests = _sweep((with_rest_of_bag or _alone)(requests), opening, network)
+        if not may_repeat or requests.where(unsettled).isEmpty():
+            break
+    return requests.withColumn("points", point_array(sources)).selectExpr(
+        "* EXCEPT (points)",
+        "points[pickup].cp_code AS pickup_cp_code",
+        "points[pickup].store_no AS pickup_store_no",
+        "points[source].cp_code AS source_cp_code",
+    )
+
+
+def _alone(requests: DataFrame) -> DataFrame:
+    nothing_held = F.array_repeat(F.lit(0), F.size("candidates"))
+    return requests.withColumns({"lines_held": nothing_held, "others_available": F.lit(True)})
+
+
+def _less_earlier_blocks(shelves: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each block's shelves less what the item's earlier blocks took in the previous sweep."""
+    key = ["item_no", "store_no", BLOCK]
+    taken = requests.withColumnRenamed("taken_from", "store_no").groupBy(*key).agg(F.sum("quantity").alias("taken"))
+    earlier = Window.partitionBy("item_no", "store_no").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return shelves.join(taken, key, "left").withColumn("units", F.col("units") - or_zero(F.sum("taken").over(earlier)))
+
+
+def _sweep(requests: DataFrame, opening: DataFrame, network: Network) -> DataFrame:
+    """Serve every block of every queue once. A task keeps only the shelves of the block that it is in."""
     store_nos, asking_orders = network.store_nos, network.asking_orders
     inputs = ("quantity", "candidates", "lines_held", "others_available", "holders", "taken_from")
-    outputs = ("pickup", "source", "taken_from", "shelf_left", "holders", "holders_changed", "taking_changed")
 
     def serve(shelves, quantity, candidates, lines_held, others_available, held_before, taken_before) -> tuple:
         holds = [shelves.get(store_no, 0) >= quantity for store_no in store_nos]
+        holders = [point for point, held in enumerate(holds) if held]
         scores = [held + holds[point] for point, held in zip(candidates, lines_held, strict=True)]
         pickup = candidates[scores.index(max(scores))] if candidates else None
-        source = next(point for point in asking_orders[pickup] if holds[point]) if any(holds) else None
-        taken_from = store_nos[source] if source is not None and others_available else None
+        source = next(point for point in asking_orders[pickup] if holds[point]) if holders else None
+        taken_from = store_nos[source] if holders and others_available else None
         if taken_from is not None:
             shelves[taken_from] -= quantity
-        holders = [point for point, held in enumerate(holds) if held]
         changes = holders != held_before, taken_from != taken_before
-        return pickup, source, taken_from, shelves.get(taken_from), holders, *changes
+        return holders, pickup, source, taken_from, shelves.get(taken_from), *changes
+
+    def values(column: pa.Array) -> list:
+        if not pa.types.is_list(column.type):
+            return column.to_pylist()
+        return [None if entry is None else entry.tolist() for entry in column.to_numpy(zero_copy_only=False)]
 
     def serve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queue, shelves = None, {}
         for batch in batches:
-            columns = (batch[name].to_pylist() for name in ("item_no", BLOCK, "shelf_stores", "shelf_units", *inputs))
+            columns = (values(batch[name]) for name in ("item_no", BLOCK, "shelf_stores", "shelf_units", *inputs))
             results = []
             for item_no, block, stores, units, *request in zip(*columns, strict=True):
                 if (item_no, block) != queue:
@@ -106,22 +121,16 @@ def sweep(requests: DataFrame, stock: DataFrame, network: Network, is_cut: bool)
                 else:
                     shelves = dict(zip(stores, units, strict=True))
             served = batch.filter(batch["shelf_stores"].is_null()).drop_columns(["shelf_stores", "shelf_units"])
-            for name, values in zip(outputs, zip(*results, strict=True), strict=False):
+            for name, found in zip(("holders", *FINDINGS), zip(*results, strict=True), strict=False):
                 field = served.field(name)
-                served = served.set_column(served.schema.get_field_index(name), field, pa.array(values, field.type))
+                served = served.set_column(served.schema.get_field_index(name), field, pa.array(found, field.type))
             yield served
 
+    packed = opening.groupBy("item_no", BLOCK).agg(F.collect_list(F.struct("store_no", "units")).alias("shelves"))
+    heads = packed.selectExpr("item_no", BLOCK, "shelves.store_no AS shelf_stores", "shelves.units AS shelf_units")
+    # The number of partitions is given, or Spark would merge them by their bytes, which understate the work here.
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    queues = stack([requests, heads]).repartition(partitions, "item_no", BLOCK)
     # A block's row of shelves has no turn, so it sorts ahead of the block's requests.
-    queues = stack([requests, _opening_shelves(requests, stock, is_cut)])
-    in_turn = queues.repartition("item_no", BLOCK).sortWithinPartitions("item_no", BLOCK, *TURN)
+    in_turn = queues.sortWithinPartitions("item_no", BLOCK, *TURN)
     return materialize(in_turn.mapInArrow(serve_partition, queues.select(requests.columns).schema))
-
-
-def with_point_codes(requests: DataFrame, sources: Extracts) -> DataFrame:
-    """Add the codes of each request's pickup and source point, and the store of its pickup point."""
-    return requests.withColumn("points", point_array(sources)).selectExpr(
-        "* EXCEPT (points)",
-        "points[pickup].cp_code AS pickup_cp_code",
-        "points[pickup].store_no AS pickup_store_no",
-        "points[source].cp_code AS source_cp_code",
-    )

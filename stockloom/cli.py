@@ -15,12 +15,12 @@ from stockloom.session import build_session
 from stockloom.settings import REFRESH_SECONDS
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
-from stockloom.sources.tables import ConcurrentWriteError, TableSet
+from stockloom.sources.tables import ConcurrentWriteError, MissingTableError, TableSet
 from stockloom.streaming.runner import Stream
 from stockloom.streaming.schedule import AlreadyRunningError
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse, Warehouse
 
-REFUSALS = (ValueError, LookupError, ChecksFailedError, ConcurrentWriteError, AlreadyRunningError)
+REFUSALS = (ValueError, MissingTableError, ChecksFailedError, ConcurrentWriteError, AlreadyRunningError)
 
 
 def instant(text: str) -> datetime:

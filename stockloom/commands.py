@@ -81,9 +81,9 @@ def refresh_and_record(warehouse: TableSet, operations: Operations, as_of: datet
     return build.refresh_and_record(warehouse, operations, as_of)
 
 
-def ingest(output: TableSet, landing_dir: str) -> DataFrame:
+def ingest(operations: TableSet, landing_dir: str) -> DataFrame:
     """Read landed CSV and JSON feed files into typed tables, setting aside what does not parse."""
-    return landing.ingest_feeds(output, landing_dir)
+    return landing.ingest_feeds(operations, landing_dir)
 
 
 def forecast_demand(output: TableSet, warehouse: Warehouse, history_end: date) -> DataFrame:

@@ -6,13 +6,22 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371
 
 
-def distance_km(here: Column, there: Column) -> Column:
-    """Great-circle distance, to two decimals, between two structs with `latitude` and `longitude` in degrees."""
+def position() -> Column:
+    """The columns `latitude` and `longitude`, in degrees, as one value to measure distances with."""
+    return F.struct(F.radians("latitude").alias("north"), F.radians("longitude").alias("east"))
+
+
+def distance(here: Column, there: Column) -> Column:
+    """The great-circle distance between two positions in whole hundredths of a kilometre, halves going up."""
 
     def haversine(axis: str) -> Column:
-        return F.pow(F.sin(F.radians(there[axis] - here[axis]) / 2), 2)
+        return F.pow(F.sin((there[axis] - here[axis]) / 2), 2)
 
-    narrowing = F.cos(F.radians(here["latitude"])) * F.cos(F.radians(there["latitude"]))
-    squared_half_chord = haversine("latitude") + narrowing * haversine("longitude")
+    squared_half_chord = haversine("north") + F.cos(here["north"]) * F.cos(there["north"]) * haversine("east")
     in_range = F.least(F.greatest(squared_half_chord, F.lit(0.0)), F.lit(1.0))
-    return F.round(2 * EARTH_RADIUS_KM * F.asin(F.sqrt(in_range)), 2).cast("decimal(10,2)")
+    return F.floor(2 * EARTH_RADIUS_KM * 100 * F.asin(F.sqrt(in_range)) + 0.5)
+
+
+def in_kilometres(hundredths: Column) -> Column:
+    """A distance in kilometres with two decimals."""
+    return (hundredths.cast("decimal(10,0)") / 100).cast("decimal(10,2)")

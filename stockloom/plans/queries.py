@@ -37,7 +37,7 @@ def publish_reports(
     report: str = "all",
 ) -> DataFrame:
     """Write the ten warehouse reports from one state of the warehouse and return their manifest."""
-    return publish.publish(TableSet.open(spark, output_dir), from_extracts(spark, source_dir), as_of, report)
+    return publish.publish(TableSet.open(spark, output_dir), from_extracts(spark, source_dir).pinned(), as_of, report)
 
 
 def export_stock_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

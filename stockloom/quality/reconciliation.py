@@ -27,8 +27,9 @@ def _compare(sources: Extracts, balances: DataFrame) -> DataFrame:
     codes = sources["store_codes"].where("source_system = 'STORE'").selectExpr("source_code AS store_no", "store_code")
     listed = sources["item_list"].selectExpr("item_no", "item_no AS product_code")
     live = lookup(sources["store_stock"], codes, ["store_no"], max_bytes=STORE_TABLE_BYTES)
+    # The item number is part of the join only to spread the rows that have no product code.
     rebuilt = balances.selectExpr(
-        *SHELF, "in_store_quantity AS warehouse_in_store", "reserved_quantity AS warehouse_reserved"
+        *SHELF, "product_code item_no", "in_store_quantity warehouse_in_store", "reserved_quantity warehouse_reserved"
     )
     same_shelf = or_zero("warehouse_in_store") == F.col("in_store_quantity")
     same_reserved = or_zero("warehouse_reserved") == F.col("reserved_quantity")
@@ -40,7 +41,7 @@ def _compare(sources: Extracts, balances: DataFrame) -> DataFrame:
     )
     return (
         live.join(listed, "item_no", "left")
-        .join(rebuilt, SHELF, "left")
+        .join(rebuilt, [*SHELF, "item_no"], "left")
         .select(
             "store_no",
             "item_no",

@@ -5,36 +5,33 @@ Refusals only ever leave more on the shelves. So a receipt that is covered even
 certain to pass, and a running total finds those. Only the suspects that remain are replayed one by one.
 """
 
-from collections import Counter
+from collections import defaultdict
 from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero, total
+from stockloom.operators.frames import stack
 from stockloom.operators.joins import lookup
 from stockloom.operators.ordering import BLOCK, blocks_by_number, bounded_blocks, running
 from stockloom.sources.scratch import materialize
 from stockloom.warehouse.events import SHELF, is_type
 
 RECEIPT = ["store_code", "sale_no"]
+SHELF_BLOCK = [*SHELF, BLOCK]
 TURN = "first_event_id"
 
 
 def refused_receipts(events: DataFrame) -> DataFrame:
-    """The receipts that a strictly serial replay of the numbered events refuses, each handled at its first event.
-
-    The suspects are replayed in blocks of bounded size, all at once. If a store has several blocks, they are
-    replayed again with each other's refusals until nothing changes. The earliest wrong verdict is put right every
-    time, so this ends, and it ends in the serial result.
-    """
+    """The receipts that a strictly serial replay of the numbered events refuses, each handled at its first event."""
     lines, is_cut = bounded_blocks(_suspect_lines(events), ["store_code"], [TURN, "product_code"])
-    lines = _replay(lines.selectExpr("*", "0L AS spared_before", "false AS short_elsewhere", "false AS short"))
-    while is_cut and not lines.where("revised").isEmpty():
-        lines = _replay(_with_news_of_other_blocks(lines))
+    lines = lines.selectExpr("*", "0L AS spared_before", "false AS short_elsewhere", "false AS short")
     return (
-        lines.groupBy(*RECEIPT, TURN)
+        (_replay_until_settled(lines) if is_cut else _replay(lines))
+        .groupBy(*RECEIPT, TURN)
         .agg(
             F.sum("line_count").alias("line_count"),
             F.sum("units").alias("units"),
@@ -54,7 +51,7 @@ def _suspect_lines(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.sum("quantity_change").alias("quantity_change"))
     )
     others = events.where(~is_type("store_sale") & (F.col("quantity_change") != 0))
-    moves = lines.unionByName(others.select(*SHELF, F.col("event_id").alias(TURN), "quantity_change"), True)
+    moves = stack([materialize(lines), others.select(*SHELF, F.col("event_id").alias(TURN), "quantity_change")])
     levels = running(blocks_by_number(moves, TURN), SHELF, [TURN], totals={"shelf": F.col("quantity_change")})
     lines = materialize(
         levels.where("sale_no IS NOT NULL").selectExpr(
@@ -64,35 +61,76 @@ def _suspect_lines(events: DataFrame) -> DataFrame:
     return lookup(lines, lines.where("deficit > 0").select(TURN).distinct(), [TURN], "left_semi")
 
 
-def _with_news_of_other_blocks(lines: DataFrame) -> DataFrame:
-    """Tell each line what earlier blocks' refusals spared its shelf, and if its receipt is short in another block."""
-    short_in = lines.where("short").groupBy(TURN).agg(F.min(BLOCK).alias("first"), F.max(BLOCK).alias("last"))
-    judged = lookup(lines.drop("spared_before"), short_in, [TURN])
-    earlier = Window.partitionBy(*SHELF).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    spared = judged.groupBy(*SHELF, BLOCK).agg(total("units", where=F.isnotnull("first")).alias("spared"))
-    spared_before = spared.select(*SHELF, BLOCK, or_zero(F.sum("spared").over(earlier)).alias("spared_before"))
-    return (
-        judged.join(spared_before, [*SHELF, BLOCK])
-        .withColumn("short_elsewhere", F.expr(f"coalesce(first <> {BLOCK} OR last <> {BLOCK}, false)"))
-        .select(lines.columns)
-    )
-
-
 def _replay(lines: DataFrame) -> DataFrame:
-    """Go through each block's receipts in turn, marking the lines that are `short` and whether that is `revised`."""
+    """Go through each block's receipts in turn and mark the lines that are `short`.
+
+    Of the other blocks a line knows two things: the units that refusals there spared its shelf (`spared_before`),
+    and whether its own receipt, if that spans blocks, is refused there (`short_elsewhere`).
+    """
 
     def replay_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(TURN)
-        spared, verdicts = Counter(), []
+        spared, verdicts = defaultdict(int), []
         claims = zip(block[TURN], block.product_code, block.units, block.deficit - block.spared_before, strict=True)
         refused_elsewhere = set(block[TURN][block.short_elsewhere])
-        for turn, receipt in groupby(claims, key=lambda claim: claim[0]):
+        for turn, receipt in groupby(claims, key=itemgetter(0)):
             receipt = list(receipt)
             short = [deficit > spared[product] for _, product, _, deficit in receipt]
             if any(short) or turn in refused_elsewhere:
-                spared.update({product: units for _, product, units, _ in receipt})
+                for _, product, units, _ in receipt:
+                    spared[product] += units
             verdicts += short
-        return block.assign(revised=block.short != verdicts, short=verdicts)
+        return block.assign(short=verdicts)
+
+    return lines.groupBy("store_code", BLOCK).applyInPandas(replay_block, lines.schema)
 
-    lines = lines.withColumn("revised", F.lit(False))
-    return materialize(lines.groupBy("store_code", BLOCK).applyInPandas(replay_block, lines.schema))
+
+def _replay_until_settled(lines: DataFrame) -> DataFrame:
+    """Replay all blocks at once, again and again, until each store's blocks agree with one another.
+
+    The earliest wrong verdict is put right every time, so this ends, and it ends in the serial result. The first
+    guess is that refusals have spared each shelf just enough to cover its deepest deficit so far.
+    """
+    demand = lines.groupBy(*SHELF_BLOCK).agg(F.max("deficit").alias("deficit"), F.sum("units").alias("units"))
+    deepest, asked = (or_zero(so_far.over(_earlier_blocks())) for so_far in (F.max("deficit"), F.sum("units")))
+    guess = demand.select(*SHELF_BLOCK, F.least(F.greatest(deepest, F.lit(0)), asked).alias("spared_before"))
+    lines = materialize(_replay(lines.drop("spared_before").join(guess, SHELF_BLOCK)))
+
+    settled = []
+    while True:
+        lines = materialize(_with_news_of_other_blocks(lines))
+        stores = [row.store_code for row in lines.where("is_news").select("store_code").distinct().collect()]
+        settled.append(lines.where(~F.col("store_code").isin(stores)))
+        if not stores:
+            return stack(settled)
+        lines = materialize(_replay(lines.where(F.col("store_code").isin(stores))))
+
+
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy(*SHELF).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_news_of_other_blocks(lines: DataFrame) -> DataFrame:
+    """Bring what each line knows of the other blocks up to date, and flag where that `is_news`.
+
+    A block that sold a shelf out ends with it empty whatever it assumed at its start. Later blocks therefore go on
+    from that block's own figure, so that one wrong guess is not made up for again by every block after it.
+    """
+    short_in = lines.where("short").groupBy(TURN).agg(F.min(BLOCK).alias("first"), F.max(BLOCK).alias("last"))
+    judged = lookup(lines, short_in, [TURN], spread_by=["product_code"])
+    blocks = judged.groupBy(*SHELF_BLOCK).agg(
+        F.max("spared_before").alias("assumed"),
+        total("units", where=F.isnotnull("first")).alias("spared"),
+        F.expr(f"min({TURN}) FILTER (WHERE first IS NULL) < max({TURN}) FILTER (WHERE short)").alias("sold_out"),
+    )
+    blocks = blocks.withColumn("summed", or_zero(F.sum("spared").over(_earlier_blocks())))
+    absorbed = or_zero(F.last(F.expr("if(sold_out, assumed - summed, NULL)"), True).over(_earlier_blocks()))
+    spared_now = blocks.select(*SHELF_BLOCK, (F.col("summed") + absorbed).alias("spared_now"))
+
+    short_elsewhere = F.expr(f"coalesce(first <> {BLOCK} OR last <> {BLOCK}, false)")
+    is_news = (F.col("spared_now") != F.col("spared_before")) | (short_elsewhere != F.col("short_elsewhere"))
+    return (
+        judged.join(spared_now, SHELF_BLOCK)
+        .withColumns({"is_news": is_news, "spared_before": F.col("spared_now"), "short_elsewhere": short_elsewhere})
+        .drop("first", "last", "spared_now")
+    )

@@ -39,7 +39,9 @@ def _numbers_at_checkout(warehouse: Warehouse) -> DataFrame:
         F.col("item_no").alias("product_code"), "event_id", "sync_id", "after_qty"
     )
     key, order = ["product_code"], ["event_id", "sync_id"]
-    timeline = blocks_by_number(stack([events, refreshed]), "event_id")
+    ever_blocked = warehouse.numbered_events.where(blocked).select(*key).distinct()
+    timeline = lookup(stack([events, refreshed]), ever_blocked, key, "left_semi", spread_by=order)
+    timeline = blocks_by_number(timeline, "event_id")
     levels = running(timeline, key, order, totals={"shelves": F.col("quantity_change"), "held": F.col("held_units")})
     marks = materialize(levels.where("blocked OR sync_id IS NOT NULL"))
     return (
@@ -90,8 +92,10 @@ def trace_to_source(warehouse: Warehouse) -> DataFrame:
     """Each blocked item with its checkout record, flagged where the recorded and rebuilt website numbers differ."""
     records = warehouse.staged("checkout_items")
     baskets = warehouse.sources["baskets"].select("basket_id", F.col("status").alias("basket_status"))
-    attempts = lookup(bag_attempts(records), baskets, ["basket_id"], spread_by=["attempt_no"])
-    sources = records.where(is_type("checkout_blocked")).join(attempts, ["basket_id", "attempt_no"])
+    unavailable = records.where(is_type("checkout_blocked"))
+    of_blocked_bags = lookup(records, unavailable.select("basket_id").distinct(), ["basket_id"], "left_semi")
+    attempts = lookup(bag_attempts(of_blocked_bags), baskets, ["basket_id"], spread_by=["attempt_no"])
+    sources = lookup(unavailable, attempts, ["basket_id", "attempt_no"], spread_by=["item_no"])
     differ = F.coalesce(F.col("website_showed") != F.col("website_qty_shown"), F.lit(False))
     return (
         blocked_checkouts(warehouse)

@@ -1,6 +1,7 @@
 """Small control files on whatever file system Spark itself reads: local, HDFS or an object store."""
 
 import json
+import os
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -78,10 +79,19 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 def create_json(spark: SparkSession, path: str, content: dict) -> bool:
     """Make a JSON file appear whole under a name that is still free. False if the name is taken."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    write_json(spark, draft, content)
-    file_system, location = _locate(spark, path)
-    return not file_system.exists(location) and file_system.rename(_locate(spark, draft)[1], location)
+    draft_path = f"{path}.{uuid4().hex}.draft"
+    write_json(spark, draft_path, content)
+    (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, draft_path)
+    try:
+        if file_system.getUri().getScheme() != "file":
+            return not file_system.exists(location) and file_system.rename(draft, location)
+        # On a mounted file system a rename would replace a rival's file. A hard link never does.
+        os.link(draft.toUri().getPath(), location.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        file_system.delete(draft, False)
 
 
 def numbered_file(folder: str, number: int) -> str:

@@ -10,6 +10,7 @@ from stockloom.functions.amounts import total
 from stockloom.operators.frames import stack
 from stockloom.operators.joins import lookup
 from stockloom.operators.parallel import run_together
+from stockloom.sources.operations import new_rows_of
 from stockloom.sources.schemas import SOURCE_SCHEMAS
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import TableSet
@@ -51,8 +52,9 @@ def read_landed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
 
 
 def ingest_feeds(tables: TableSet, landing_dir: str) -> DataFrame:
-    """Append the records of files not ingested before to `landed_<feed>`, or to `unreadable_<feed>` with their text.
+    """Append the records of files not ingested before to `new_<feed>`, or to `unreadable_<feed>` with their text.
 
+    `Operations` lays the former over the extracts, which is how they reach the warehouse load.
     Returns how many records each feed had in those files and where they went.
     """
     summaries = run_together(tables.spark, *(partial(_ingest, tables, landing_dir, feed) for feed in FEED_FORMATS))
@@ -74,7 +76,7 @@ def _ingest(tables: TableSet, landing_dir: str, feed: str) -> DataFrame:
         F.count_if(~accepted).alias("quarantined"),
         F.max(F.when(accepted, F.col("captured_at"))).alias("last_captured_at"),
     )
-    tables.append(f"landed_{feed}", records.where(accepted).drop("raw_text", "file_name"))
+    tables.append(new_rows_of(feed), records.where(accepted).drop("raw_text", "file_name"))
     tables.append(f"unreadable_{feed}", records.where(~accepted).select("file_name", "raw_text"))
     return tables.append(file_log, per_file).select(
         F.lit(feed).alias("feed"),

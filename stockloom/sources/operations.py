@@ -17,6 +17,11 @@ from stockloom.sources.tables import TableSet
 STOCK_KEY = ["store_no", "item_no"]
 
 
+def new_rows_of(table: str) -> str:
+    """The name of the table that holds the rows added to a source table since its extract."""
+    return f"new_{table}"
+
+
 @dataclass(frozen=True)
 class Operations:
     """Read-only extracts with a set of tables laid over them that takes the changes.
@@ -40,18 +45,18 @@ class Operations:
         for table in SOURCE_SCHEMAS:
             if table in self.tables:
                 changed[table] = self.tables.read(table)
-            elif f"new_{table}" in self.tables:
+            elif new_rows_of(table) in self.tables:
                 extracted = self.extracts[table]
                 if table == "sync_lines":
                     # Stray lines under a number that a refresh here has taken since are not that refresh's.
-                    own_runs = self.tables.read("new_sync_runs").select("sync_no")
+                    own_runs = self.tables.read(new_rows_of("sync_runs")).select("sync_no")
                     extracted = lookup(extracted, own_runs, ["sync_no"], "left_anti")
-                changed[table] = extracted.union(self.tables.read(f"new_{table}").select(extracted.columns))
+                changed[table] = extracted.union(self.tables.read(new_rows_of(table)).select(extracted.columns))
         return self.extracts.replacing(**changed)
 
     def append(self, table: str, rows: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
         """Add rows to a log or change feed and return them as written."""
-        return self.tables.append(f"new_{table}", rows.select(*self.extracts[table].columns, *extra_columns))
+        return self.tables.append(new_rows_of(table), rows.select(*self.extracts[table].columns, *extra_columns))
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Overwrite or add rows in a table of current state."""

@@ -57,5 +57,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     reader take only the columns and row groups that it needs.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    # Without dictionaries the write is faster, and the size on disk is closer to that in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

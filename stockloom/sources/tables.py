@@ -26,6 +26,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing of this job's work took effect, and it can be run again."""
 
 
+class MissingTableError(LookupError):
+    """The job that writes the table has not run on this folder."""
+
+
 class TableSet:
     """The tables under `root` as last committed, plus the changes made through this object.
 
@@ -61,7 +65,7 @@ class TableSet:
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or those in some of its folders."""
         if table not in self:
-            raise LookupError(f"There is no table {table} in {self.root}")
+            raise MissingTableError(f"There is no table {table} in {self.root}")
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
         folders = entry["folders"] if folders is None else folders

@@ -11,7 +11,7 @@ from stockloom.settings import REFRESH_SECONDS
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.schemas import FEED_KEYS, SOURCE_SCHEMAS
 from stockloom.sources.scratch import materialize, temporary_scratch
-from stockloom.sources.tables import TableSet
+from stockloom.sources.tables import ConcurrentWriteError, TableSet
 from stockloom.streaming.schedule import HEARTBEAT_SECONDS, Schedule
 
 # Spark passes over files that are a week older than the newest it has seen. A late file must never be lost.
@@ -51,7 +51,7 @@ class Stream:
         """
         mark = f"last_batch_of_{name}"
 
-        def on_batch(batch: DataFrame, number: int) -> None:
+        def apply_once(batch: DataFrame, number: int) -> None:
             tables = self.tables()
             if number <= tables.marks.get(mark, -1):
                 # A stateful stream must still compute the batch, to bring its own state up to date.
@@ -62,6 +62,13 @@ class Stream:
             tables.marks[mark] = number
             tables.commit()
 
+        def on_batch(batch: DataFrame, number: int) -> None:
+            try:
+                apply_once(batch, number)
+            except ConcurrentWriteError:
+                # A batch job, such as a steward adding items, got in first. Go on from what it left.
+                apply_once(batch, number)
+
         trigger = {"availableNow": True} if self.once else {"processingTime": f"{self.interval_seconds} seconds"}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
         with Schedule(self.spark, self.output_dir).registered(self.interval_seconds) as beat:

@@ -82,6 +82,14 @@ def load_stock_events(spark: SparkSession, source_dir: str, output_dir: str | No
     return tables.read(load.FACT).select("event_id", *EVENT_COLUMNS, "date_key")
 
 
+def staging_status(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run one load pass and return where every staged record went: its event, or why it has none."""
+    tables = TableSet.open(spark, output_dir)
+    load.load_pass(tables, Extracts(spark, source_dir))
+    tables.commit()
+    return load.latest_outcomes(tables)
+
+
 def load_in_passes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill week by week, retrying rejected records in every pass, and return the log of those passes."""
     tables = TableSet.open(spark, output_dir)

@@ -84,6 +84,7 @@ def delivery_records(sources: Extracts) -> DataFrame:
     lines = dockets.withColumn("event_ts", instant_from_utc("delivered_at_utc")).selectExpr(
         "*", "posexplode(item_nos) AS (place, item_no)"
     )
+    lines = lines.withColumn("cartons", F.expr("get(cartons, place)"))
     carton_sizes = current_catalogue(sources).select("item_no", "units_per_carton")
     return lookup(lines, carton_sizes, ["item_no"], spread_by=[*FEED_KEYS["delivery_dockets"], "place"]).selectExpr(
         "concat('SUPPLY:supplier ', supplier_id, ' order ', supplier_order_no, ' line ', place + 1) AS source_ref",
@@ -96,9 +97,9 @@ def delivery_records(sources: Extracts) -> DataFrame:
         "supplier_order_no",
         "location_code AS source_code",
         "item_no",
-        "get(cartons, place) AS cartons",
+        "cartons",
         "units_per_carton",
-        "bigint(get(cartons, place)) * units_per_carton AS units",
+        "bigint(cartons) * units_per_carton AS units",
         "event_ts",
         "captured_at",
     )

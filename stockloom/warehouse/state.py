@@ -1,14 +1,17 @@
 """What reports read: one state of the warehouse, either as stored or worked out straight from the extracts."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
 from stockloom.operators.ordering import number_rows
+from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
+from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import dimensions, load, refreshes, staging
 from stockloom.warehouse.events import ARRIVAL_ORDER, to_events
@@ -69,10 +72,9 @@ class Warehouse(ABC):
     def refresh_lines(self) -> DataFrame:
         """The website numbers before and after each refresh, loaded or skipped."""
 
-    @property
     @abstractmethod
-    def refresh_changes(self) -> DataFrame:
-        """The store and website numbers before and after each refresh."""
+    def refresh_changes(self, sync_no: int) -> DataFrame:
+        """The store and website numbers before and after one refresh."""
 
     @property
     @abstractmethod
@@ -90,6 +92,20 @@ class DerivedWarehouse(Warehouse):
         self.sources = sources
         self._numbered: DataFrame | None = None
 
+    def pinned(self) -> Self:
+        """Compute the tables now, so that several reports share the work and read the very same state."""
+
+        def pin(table: str) -> None:
+            setattr(self, table, materialize(getattr(self, table)))
+
+        def pin_events_and_refreshes() -> None:
+            self._number_events()
+            pin("refresh_runs")
+
+        others = (partial(pin, table) for table in ("products", "stores", "rejected", "refresh_lines"))
+        run_together(self.sources.spark, pin_events_and_refreshes, *others)
+        return self
+
     @cached_property
     def products(self) -> DataFrame:
         return dimensions.current_products(self.sources)
@@ -108,7 +124,7 @@ class DerivedWarehouse(Warehouse):
         catalogued = self.sources["product_changes"].selectExpr("item_no AS product_code")
         return validate(staging.all_records(self.sources), self.sources, catalogued, self.stores)
 
-    @property
+    @cached_property
     def rejected(self) -> DataFrame:
         return self.outcomes.where(has_status("rejected"))
 
@@ -118,6 +134,9 @@ class DerivedWarehouse(Warehouse):
 
     @property
     def numbered_events(self) -> DataFrame:
+        return self._number_events()
+
+    def _number_events(self) -> DataFrame:
         if self._numbered is None:
             self._numbered = number_rows(self.events, ARRIVAL_ORDER, "event_id")
         return self._numbered
@@ -131,7 +150,7 @@ class DerivedWarehouse(Warehouse):
         """The finished refreshes and the movements that each covers."""
         return refreshes.cover_in_capture_order(refreshes.finished_runs(self.sources), self.events)
 
-    @property
+    @cached_property
     def refresh_runs(self) -> DataFrame:
         return self.coverage.runs
 
@@ -139,10 +158,14 @@ class DerivedWarehouse(Warehouse):
     def refresh_lines(self) -> DataFrame:
         return refreshes.judge_lines(refreshes.finished_lines(self.sources), self.products)
 
-    @property
-    def refresh_changes(self) -> DataFrame:
-        in_stores = refreshes.store_changes(self.coverage.movements)
-        return in_stores.unionByName(refreshes.website_changes(self.refresh_lines))
+    def refresh_changes(self, sync_no: int) -> DataFrame:
+        chosen = F.col("sync_no") == sync_no
+        [sync_id] = self.refresh_runs.where(chosen).agg(F.max("sync_id")).first()
+        # All earlier refreshes count as one, which leaves two sums per shelf.
+        movements = self.coverage.movements.where(F.col("sync_id") <= sync_id).withColumns(
+            {"sync_id": chosen.cast("int"), "sync_no": F.when(chosen, F.col("sync_no"))}
+        )
+        return refreshes.store_changes(movements).union(refreshes.website_changes(self.refresh_lines.where(chosen)))
 
     @property
     def since_last_refresh(self) -> Column:
@@ -192,9 +215,8 @@ class StoredWarehouse(Warehouse):
     def refresh_lines(self) -> DataFrame:
         return self.tables.read(refreshes.REFRESH_LINES)
 
-    @property
-    def refresh_changes(self) -> DataFrame:
-        return self.tables.read(refreshes.REFRESH_CHANGES)
+    def refresh_changes(self, sync_no: int) -> DataFrame:
+        return self.tables.read(refreshes.REFRESH_CHANGES).where(F.col("sync_no") == sync_no)
 
     @property
     def since_last_refresh(self) -> Column:

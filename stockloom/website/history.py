@@ -49,13 +49,13 @@ def refresh_history(warehouse: Warehouse, interval_seconds: int = REFRESH_SECOND
 def changed_numbers(warehouse: Warehouse, sync_id: int | None = None) -> DataFrame:
     """The website and store numbers that a refresh, by default the latest, changed; the largest change first."""
     runs = warehouse.refresh_runs.select("sync_no", "sync_id", "run_at", "events_processed")
-    if sync_id is not None:
-        runs = runs.where(F.col("sync_id") == sync_id)
-        if runs.isEmpty():
-            raise ValueError(f"No refresh with sync_id {sync_id} is recorded")
-    chosen = runs.orderBy(F.desc("sync_id")).limit(1)
+    chosen = runs.orderBy(F.desc("sync_id")) if sync_id is None else runs.where(F.col("sync_id") == sync_id)
+    found = chosen.select("sync_no").first()
+    if found is None and sync_id is not None:
+        raise ValueError(f"No refresh with sync_id {sync_id} is recorded")
 
-    changes = warehouse.refresh_changes.where("changed").join(F.broadcast(chosen), "sync_no")
+    changes = warehouse.refresh_changes(found.sync_no if found else 0).where("changed")
+    changes = changes.join(F.broadcast(chosen.limit(1)), "sync_no")
     changes = changes.withColumn("difference", F.col("after_qty") - F.col("before_qty"))
     order = [F.col("measure") != WEBSITE_MEASURE, F.abs("difference").desc(), "product_code", "store_code", "measure"]
     listed = number_rows(changes, order, "list_position").join(warehouse.products, "product_code")

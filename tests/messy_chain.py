@@ -37,7 +37,7 @@ FAR_OFF = [
     )
 ]
 ITEMS = [f"P{number:03d}" for number in range(1, 10)]
-NAMES = ['Say "AL", twice', " padded ", "line\nbreak", "two\r\nbreaks\r", "back\\slash\\", "", "Größe 猫 🐾", "null", "#1"]
+NAMES = ['Say "AL", twice', " padded ", "line\nbreak", "two\r\nbreaks\r", "a\\b\\", "", "Größe 猫 🐾", "null", "#1"]
 BARCODES = ["4006381333931", "4006381333932", "4006381333931\n", " 400638133393", "４００６３８１３３３９３１", "", None]
 
 

@@ -52,7 +52,8 @@ def allocations(source_dir):
         pickup = next(iter(shop.nearest_first(bag)), None)
         for line in shop.lines[bag["basket_id"]].items():
             source = shop.source(pickup, *line)
-            decisions.append((bag["basket_id"], *line, _code(pickup), _code(source), source and shop.take(source, *line)))
+            left = source and shop.take(source, *line)
+            decisions.append((bag["basket_id"], *line, _code(pickup), _code(source), left))
     return sorted(decisions)
 
 
@@ -75,8 +76,8 @@ def checkouts(source_dir):
 def refused_receipts(source_dir):
     turns = defaultdict(list)
     for event in sorted(defined_rows("load_stock_events", source_dir), key=lambda event: event["event_id"]):
-        is_sale = event["event_type"] == "store_sale"
-        turns[event["store_code"], int(event["source_ref"].split()[1]) if is_sale else event["source_ref"]].append(event)
+        document = int(event["source_ref"].split()[1]) if event["event_type"] == "store_sale" else event["source_ref"]
+        turns[event["store_code"], document].append(event)
 
     shelves, refused = Counter(), []
     for (store_code, document), events in turns.items():

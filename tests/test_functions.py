@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.functions import clock
-from stockloom.functions.geo import distance_km
+from stockloom.functions.geo import distance, in_kilometres, position
 from stockloom.functions.text import ean13_check_digit
 from tests.support import rows
 
@@ -46,8 +46,10 @@ def test_the_last_seven_days_go_by_the_stores_date():
     [((0, 0), (0, 1), "111.19"), ((-33.9, 151.2), (-33.9, 151.2), "0.00"), ((10, 20), (-10, -160), "20015.09")],
 )
 def test_distance_is_the_same_in_both_directions(spark, here, there, km):
-    ends = [F.struct(F.lit(north).alias("latitude"), F.lit(east).alias("longitude")) for north, east in (here, there)]
-    assert evaluate(spark, distance_km(*ends)) == evaluate(spark, distance_km(*reversed(ends))) == Decimal(km)
+    places = spark.createDataFrame([tuple(map(float, place)) for place in (here, there)], ["latitude", "longitude"])
+    ends = F.collect_list(position())
+    both_ways = places.agg(in_kilometres(distance(ends[0], ends[1])), in_kilometres(distance(ends[1], ends[0])))
+    assert rows(both_ways) == [(Decimal(km), Decimal(km))]
 
 
 # The barcodes are made up for the test.

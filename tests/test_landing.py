@@ -31,10 +31,10 @@ def test_landed_files_become_typed_tables_and_are_ingested_once(tmp_path, reopen
     assert rows(ingest_feeds(reopen(), str(tmp_path)), "records") == [(0,)] * 4
 
     tables = reopen()
-    assert rows(tables.read("landed_till_lines")) == [
+    assert rows(tables.read("new_till_lines")) == [
         (1, 1, "007", 1, ' P1, "big"\n猫 ', 2, None, datetime(2026, 4, 20, 0, 0, 0, 1, UTC)),
         (2, 1, "", None, None, 3, datetime(2026, 4, 20, tzinfo=UTC), datetime(2026, 4, 20, 1, tzinfo=UTC)),
     ]
-    assert rows(tables.read("landed_delivery_dockets"), "item_nos", "cartons") == [(("P2", None, "P1"), (3, 1, None))]
+    assert rows(tables.read("new_delivery_dockets"), "item_nos", "cartons") == [(("P2", None, "P1"), (3, 1, None))]
     unreadable = [(file.rpartition("/")[2], text.strip()) for file, text in rows(tables.read("unreadable_till_lines"))]
     assert unreadable == [("monday.csv", "3,1,007,1,P1,n/a,,2026-04-20T02:00:00Z"), ("monday.csv", "4,1,007")]

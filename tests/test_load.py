@@ -86,7 +86,7 @@ def test_records_of_an_unknown_item_wait_and_load_once_it_is_listed(spark, extra
         return load.add_items(reopen(), sources, items, "steward", at(10))
 
     assert load_and_commit(reopen(), sources).rows_rejected == 3
-    assert set(rows(reopen().read(load.REJECTED), "note")) == {("Unknown item P003: not on the warehouse product list",)}
+    assert rows(reopen().read(load.REJECTED), "note") == [("Unknown item P003: not on the warehouse product list",)] * 3
     with pytest.raises(ValueError, match="P777 is not in the store catalogue"):
         add("P003", "P777")
     assert add("P003").rows_loaded == 2
@@ -147,8 +147,9 @@ def test_a_batch_is_applied_to_the_balances_only_once(extracts, reopen):
     events = DerivedWarehouse(sources).numbered_events
     columns = "store_code", "in_store_before", "in_store_quantity", "last_action"
     balances.apply_events(reopen(), events.where("event_id <= 2"))
-    assert rows(balances.apply_events(reopen(), events), *columns) == [("SA", -1, -5, "updated"), ("SB", -1, -1, "kept")]
-    assert rows(balances.apply_events(reopen(), events), *columns) == [("SA", -5, -5, "kept"), ("SB", -1, -1, "kept")]
+    first, again = (rows(balances.apply_events(reopen(), events), *columns) for _ in range(2))
+    assert first == [("SA", -1, -5, "updated"), ("SB", -1, -1, "kept")]
+    assert again == [("SA", -5, -5, "kept"), ("SB", -1, -1, "kept")]
 
 
 def test_a_snapshot_replaces_its_own_dates_and_leaves_the_others(extracts, reopen):
