@@ -12,7 +12,7 @@ from stockloom.sources.scratch import materialize
 MAX_SALTED_KEYS = 10_000
 
 # Tables of stores do not grow with trade. They are checked against these bounds before every task gets a copy.
-MAX_STORES = 20_000
+MAX_STORES = 5_000
 STORE_TABLE_BYTES = 8 << 20
 
 BINS_PER_INTERVAL = 4

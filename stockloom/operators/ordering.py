@@ -17,14 +17,18 @@ PLACE_BITS = 33
 BLOCK = "_block"
 
 
+def _placed(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort by range and write each row with a place that rises in that order, so no later failure can change it."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps, from `after + 1`, in an order that has no ties.
 
-    The rows are sorted by range and written with their place in their partition, so no later failure can change
-    a number. Only one count per partition is collected, to turn those places into overall numbers.
+    The sort is distributed. Only one count per partition is collected, to close the gaps between the partitions.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+    placed = _placed(rows, order, name)
     partition = F.shiftright(name, PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
@@ -59,14 +63,14 @@ def blocks_by_number(rows: DataFrame, number: str) -> DataFrame:
 
 
 def blocks_by_range(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Prepare rows for `running` in any order, by cutting them into ranges of about equal size."""
-    return materialize(rows.repartitionByRange(*key, *order).withColumn(BLOCK, F.spark_partition_id()))
+    """Prepare rows for `running` in any order, at the cost of one distributed sort."""
+    return blocks_by_number(_placed(rows, [*key, *order], BLOCK), BLOCK)
 
 
 def sorted_lists(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, its rows as one sorted array of structs, `entries`. Only for results that are such lists themselves.
 
-    The rows are sorted range by range, so all that is left for a key's last task is to put finished pieces in a row.
+    The rows are sorted block by block, so all that is left for a key's last task is to put finished pieces in a row.
     """
     blocks = blocks_by_range(rows.select(*key, *columns), key, columns)
     pieces = blocks.groupBy(*key, BLOCK).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("piece"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.functions.amounts import or_zero
 from stockloom.functions.clock import business_time_text
 from stockloom.operators.frames import stack
 from stockloom.operators.parallel import run_together
@@ -14,6 +15,7 @@ from stockloom.orders.board import open_lines
 from stockloom.quality.reconciliation import reconcile_stock
 from stockloom.reports import blocked, sales, stock
 from stockloom.sources.landing import CSV_DIALECT, csv_read_options
+from stockloom.sources.scratch import temporary_scratch
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse.state import Warehouse
 from stockloom.website import accuracy, history
@@ -45,16 +47,18 @@ def publish(published: TableSet, warehouse: Warehouse, as_of: datetime, report:
     if report != "all" and report not in PUBLISHED_REPORTS:
         raise ValueError(f"Unknown report {report}; choose all or one of {', '.join(PUBLISHED_REPORTS)}")
     names = list(PUBLISHED_REPORTS) if report == "all" else [report]
-    [last_event_id] = warehouse.numbered_events.agg(F.max("event_id")).first()
 
-    def write(name: str) -> DataFrame:
+    def write(name: str, last_event_id: int) -> DataFrame:
         return published.replace(name, PUBLISHED_REPORTS[name](warehouse, as_of)).select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.lit(last_event_id or 0).cast("long").alias("last_event_id"),
+            F.lit(last_event_id).cast("long").alias("last_event_id"),
         )
 
-    entries = run_together(published.spark, *(partial(write, name) for name in names))
+    warehouse = warehouse.pinned()
+    [last_event_id] = warehouse.numbered_events.agg(or_zero(F.max("event_id"))).first()
+    with temporary_scratch(published.spark):
+        entries = run_together(published.spark, *(partial(write, name, last_event_id) for name in names))
     if MANIFEST in published:
         entries.append(published.read(MANIFEST).where(~F.col("report").isin(names)))
     manifest = published.replace(MANIFEST, stack(entries).hint("rebalance"))

@@ -1,6 +1,5 @@
 """The source systems' tables, as extracted to one folder."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -11,17 +10,25 @@ from stockloom.sources.schemas import SOURCE_SCHEMAS
 
 @dataclass(frozen=True)
 class Extracts:
-    """Gives `extracts["till_lines"]` from `<folder>/till_lines.parquet`, a Parquet file or a folder of them."""
+    """Gives `extracts["till_lines"]` from `<folder>/till_lines.parquet`, a Parquet file or a folder of them.
+
+    A table's files are listed when it is first asked for, so files that land later do not change it under a job.
+    """
 
     spark: SparkSession
     folder: str
-    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self.substitutes:
-            return self.substitutes[table]
-        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        if table not in self._tables:
+            reader = self.spark.read.schema(SOURCE_SCHEMAS[table])
+            self._tables.setdefault(table, reader.parquet(f"{self.folder}/{table}.parquet"))
+        return self._tables[table]
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same extracts with some tables taken from the given DataFrames instead."""
-        return replace(self, substitutes={**self.substitutes, **tables})
+        return replace(self, _tables=self._tables | tables)
+
+    def reread(self) -> Self:
+        """The extracts as they are in the folder now."""
+        return replace(self, _tables={})

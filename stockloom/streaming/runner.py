@@ -80,12 +80,12 @@ class Stream:
                 query.stop()
 
     def run_on_feeds(self, name: str, master_data: Extracts, apply: Callable[[TableSet, Extracts], object]) -> None:
-        """Like `run`, for all four feeds together. `apply` gets extracts whose feeds hold just the batch."""
+        """Like `run`, for all four feeds together. `apply` gets the current master data with the batch as feeds."""
 
         def apply_to_feeds(tables: TableSet, batch: DataFrame) -> None:
             batch = materialize(batch)
             feeds = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_KEYS}
-            apply(tables, master_data.replacing(**feeds))
+            apply(tables, master_data.reread().replacing(**feeds))
 
         wrapped = (self.read(feed).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed)) for feed in FEED_KEYS)
         self.run(name, stack(wrapped), apply_to_feeds)

@@ -3,6 +3,7 @@
 Everything that a pass writes becomes visible in one commit. After a stop the same records are simply still waiting.
 """
 
+from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -107,8 +108,7 @@ def load_week_by_week(tables: TableSet, sources: Extracts) -> None:
     for (week_start,) in sorted(staging.unread_records(tables).select(monday).distinct().collect()):
         week_end = datetime.fromtimestamp(week_start, UTC) + WEEK
         known_then = sources.replacing(item_list=sources["item_list"].where(F.col("added_at") < week_end))
-        with temporary_scratch(tables.spark):
-            _load_waiting(tables, known_then, "backfill", captured_before=week_end)
+        _load_waiting(tables, known_then, "backfill", captured_before=week_end)
         tables.commit()
 
 
@@ -167,30 +167,29 @@ def _judge_waiting(tables: TableSet, sources: Extracts, captured_before: datetim
 def _load_waiting(
     tables: TableSet, sources: Extracts, triggered_by: str, captured_before: datetime | None = None
 ) -> LoadRun | None:
-    started_at = datetime.now(UTC)
-    run_id = tables.marks.get("last_run_id", 0) + 1
-    judged = _judge_waiting(tables, sources, captured_before).withColumn("etl_run_id", F.lit(run_id))
-    counts = dict(judged.groupBy("load_status").count().collect())
+    started_at, run_id = datetime.now(UTC), tables.marks.get("last_run_id", 0) + 1
+    with temporary_scratch(tables.spark):
+        judged = _judge_waiting(tables, sources, captured_before).withColumn("etl_run_id", F.lit(run_id))
+        counts, *_ = run_together(
+            tables.spark,
+            lambda: Counter(dict(judged.groupBy("load_status").count().collect())),
+            lambda: tables.append(FACT, enforce_event_rules(to_events(judged)), partition_by=["business_month"]),
+            lambda: tables.append(SETTLED, judged.where(~has_status("rejected")).selectExpr(*OUTCOME_COLUMNS)),
+            lambda: tables.replace(REJECTED, judged.where(has_status("rejected"))),
+        )
+    if not counts:
+        return None
     run = LoadRun(
         etl_run_id=run_id,
         triggered_by=triggered_by,
         started_at=started_at,
         captured_before=captured_before,
-        rows_read=sum(counts.values()),
-        rows_loaded=counts.get("loaded", 0),
-        rows_rejected=counts.get("rejected", 0),
-        rows_skipped=counts.get("skipped", 0),
-        last_event_id=last_event_id(tables) + counts.get("loaded", 0),
+        rows_read=counts.total(),
+        rows_loaded=counts["loaded"],
+        rows_rejected=counts["rejected"],
+        rows_skipped=counts["skipped"],
+        last_event_id=last_event_id(tables) + counts["loaded"],
     )
-    writes = [
-        lambda: tables.append(FACT, enforce_event_rules(to_events(judged)), partition_by=["business_month"]),
-        lambda: tables.append(SETTLED, judged.where(~has_status("rejected")).select(*OUTCOME_COLUMNS)),
-        lambda: tables.replace(REJECTED, judged.where(has_status("rejected"))),
-    ]
-    if not counts:
-        if FACT not in tables:
-            run_together(tables.spark, *writes)
-        return None
-    run_together(tables.spark, *writes, lambda: tables.append(RUN_LOG, one_row(tables.spark, asdict(run), RUN_SCHEMA)))
+    tables.append(RUN_LOG, one_row(tables.spark, asdict(run), RUN_SCHEMA))
     tables.marks.update(last_run_id=run_id, last_event_id=run.last_event_id)
     return run

@@ -23,6 +23,10 @@ class Warehouse(ABC):
 
     sources: Extracts
 
+    def pinned(self) -> Self:
+        """This state, made ready for several reports to read without repeating each other's work."""
+        return self
+
     @property
     @abstractmethod
     def products(self) -> DataFrame:
@@ -93,8 +97,6 @@ class DerivedWarehouse(Warehouse):
         self._numbered: DataFrame | None = None
 
     def pinned(self) -> Self:
-        """Compute the tables now, so that several reports share the work and read the very same state."""
-
         def pin(table: str) -> None:
             setattr(self, table, materialize(getattr(self, table)))
 
