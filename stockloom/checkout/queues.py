@@ -19,6 +19,7 @@ from stockloom.functions.amounts import or_zero
 from stockloom.operators.frames import stack
 from stockloom.operators.ordering import BLOCK, bounded_blocks
 from stockloom.operators.parallel import run_together
+from stockloom.settings import rows_per_group
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize
 
@@ -46,8 +47,9 @@ def serve_in_turn(
     `others_available`, whether all of them are held somewhere.
     """
     unserved = requests.selectExpr("*", *(f"{value} AS {name}" for name, value in FINDINGS.items()))
+    limit = rows_per_group(sources.spark)
     (requests, is_cut), network = run_together(
-        sources.spark, lambda: bounded_blocks(unserved, ["item_no"], TURN), lambda: Network.of(sources)
+        sources.spark, lambda: bounded_blocks(unserved, ["item_no"], TURN, limit), lambda: Network.of(sources)
     )
     shelves = (
         sources["store_stock"]

@@ -49,9 +49,9 @@ def number_within(
     return with_start.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
-def bounded_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Cut each key's rows, in order, into blocks that one task can go through. Also says whether any key was cut."""
-    rows, limit = materialize(rows), rows_per_group(rows.sparkSession)
+def bounded_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str], limit: int) -> tuple[DataFrame, bool]:
+    """Cut each key's rows, in order, into blocks of at most `limit` rows. Also says whether any key was cut."""
+    rows = materialize(rows)
     if rows.groupBy(*key).count().where(F.col("count") > limit).isEmpty():
         return rows.withColumn(BLOCK, F.lit(0).cast("long")), False
     return number_within(rows, key, order, BLOCK).withColumn(BLOCK, F.expr(f"({BLOCK} - 1) div {limit}")), True

@@ -2,7 +2,8 @@
 
 Whether a receipt passes depends on all earlier ones in its store, yet no task has to go through a store's history.
 Refusals only ever leave more on the shelves. So a receipt that is covered even if every other is accepted is
-certain to pass, and a running total finds those. Only the suspects that remain are replayed one by one.
+certain to pass, and a running total finds those. Of the receipts that remain, only the lines on shelves that are
+ever in deficit are suspect, and only they are replayed one by one.
 """
 
 from collections import defaultdict
@@ -17,6 +18,7 @@ from stockloom.functions.amounts import or_zero, total
 from stockloom.operators.frames import stack
 from stockloom.operators.joins import lookup
 from stockloom.operators.ordering import BLOCK, blocks_by_number, bounded_blocks, running
+from stockloom.settings import rows_per_group
 from stockloom.sources.scratch import materialize
 from stockloom.warehouse.events import SHELF, is_type
 
@@ -24,25 +26,35 @@ RECEIPT = ["store_code", "sale_no"]
 SHELF_BLOCK = [*SHELF, BLOCK]
 TURN = "first_event_id"
 
+# Cutting a store costs further replays, and a suspect line is small, so blocks are larger here than elsewhere.
+GROUPS_PER_BLOCK = 5
+
 
 def refused_receipts(events: DataFrame) -> DataFrame:
     """The receipts that a strictly serial replay of the numbered events refuses, each handled at its first event."""
-    lines, is_cut = bounded_blocks(_suspect_lines(events), ["store_code"], [TURN, "product_code"])
-    lines = lines.selectExpr("*", "0L AS spared_before", "false AS short_elsewhere", "false AS short")
+    lines = _receipt_lines(events)
+    in_deficit = lines.where("deficit > 0")
+    suspects = lines.selectExpr(*SHELF, TURN, "units", "deficit", "0L AS spared_before", "false AS short_elsewhere")
+    for key in (SHELF, [TURN]):
+        suspects = lookup(suspects, in_deficit.select(*key).distinct(), key, "left_semi")
+
+    limit = GROUPS_PER_BLOCK * rows_per_group(events.sparkSession)
+    blocks, is_cut = bounded_blocks(suspects, ["store_code"], [TURN, "product_code"], limit)
+    verdicts = _replay_until_settled(blocks) if is_cut else _replay(blocks)
+    refusals = verdicts.where("short").groupBy(TURN).agg(F.count("*").alias("short_products"))
     return (
-        (_replay_until_settled(lines) if is_cut else _replay(lines))
+        lookup(lines, refusals, [TURN], "inner")
         .groupBy(*RECEIPT, TURN)
         .agg(
             F.sum("line_count").alias("line_count"),
             F.sum("units").alias("units"),
-            F.count_if("short").alias("short_products"),
+            F.max("short_products").alias("short_products"),
         )
-        .where("short_products > 0")
     )
 
 
-def _suspect_lines(events: DataFrame) -> DataFrame:
-    """Per product of each suspect receipt, its `deficit`: the units lacking if no earlier receipt is refused."""
+def _receipt_lines(events: DataFrame) -> DataFrame:
+    """One line per receipt and product, with its `deficit`: the units lacking if no earlier receipt is refused."""
     sales = events.where(is_type("store_sale"))
     receipts = sales.groupBy(*RECEIPT).agg(F.min("event_id").alias(TURN))
     lines = (
@@ -53,12 +65,11 @@ def _suspect_lines(events: DataFrame) -> DataFrame:
     others = events.where(~is_type("store_sale") & (F.col("quantity_change") != 0))
     moves = stack([materialize(lines), others.select(*SHELF, F.col("event_id").alias(TURN), "quantity_change")])
     levels = running(blocks_by_number(moves, TURN), SHELF, [TURN], totals={"shelf": F.col("quantity_change")})
-    lines = materialize(
+    return materialize(
         levels.where("sale_no IS NOT NULL").selectExpr(
             *RECEIPT, TURN, "product_code", "line_count", "-quantity_change AS units", "-shelf AS deficit"
         )
     )
-    return lookup(lines, lines.where("deficit > 0").select(TURN).distinct(), [TURN], "left_semi")
 
 
 def _replay(lines: DataFrame) -> DataFrame:
@@ -82,7 +93,8 @@ def _replay(lines: DataFrame) -> DataFrame:
             verdicts += short
         return block.assign(short=verdicts)
 
-    return lines.groupBy("store_code", BLOCK).applyInPandas(replay_block, lines.schema)
+    judged = lines.withColumn("short", F.lit(False)).schema
+    return lines.groupBy("store_code", BLOCK).applyInPandas(replay_block, judged)
 
 
 def _replay_until_settled(lines: DataFrame) -> DataFrame:

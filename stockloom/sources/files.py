@@ -31,6 +31,12 @@ def modified_at(spark: SparkSession, path: str) -> datetime | None:
     return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder and all below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside a folder."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ Nothing is overwritten or deleted.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from itertools import count
 from typing import Self
 from uuid import uuid4
@@ -19,7 +20,8 @@ from stockloom.operators.dedup import first_per_key
 from stockloom.sources import files
 from stockloom.sources.scratch import scratch_path
 
-UPSERTS_BEFORE_COMPACTION = 16
+BATCHES_BEFORE_COMPACTION = 16
+SMALL_FOLDER_BYTES = 256 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -30,10 +32,22 @@ class MissingTableError(LookupError):
     """The job that writes the table has not run on this folder."""
 
 
+@dataclass
+class _Table:
+    """A table's entry in the manifest. With a `key`, the rows of later folders supersede those of earlier ones."""
+
+    schema: dict
+    folders: list[str]
+    key: list[str]
+    partition_by: list[str]
+    loose_batches: int
+
+
 class TableSet:
     """The tables under `root` as last committed, plus the changes made through this object.
 
-    `marks` holds small JSON values, such as the last event id, that are committed along with the tables.
+    `marks` holds small JSON values, such as the last event id, that are committed along with the tables. Different
+    tables may be written from different threads.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,7 +57,7 @@ class TableSet:
         self._writes = count(1)
         self.version = files.last_file_number(spark, self._commits)
         manifest = files.read_json(spark, files.numbered_file(self._commits, self.version)) if self.version else {}
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
         self.marks: dict = manifest.get("marks", {})
 
     @classmethod
@@ -54,52 +68,50 @@ class TableSet:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def names(self) -> list[str]:
-        """The tables in the set."""
-        return sorted(self._tables)
-
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table, oldest first and relative to the root."""
-        return list(self._tables[table]["folders"]) if table in self else []
+        return list(self._tables[table].folders) if table in self else []
 
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or those in some of its folders."""
-        if table not in self:
-            raise MissingTableError(f"There is no table {table} in {self.root}")
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        folders = entry["folders"] if folders is None else folders
-        if not entry["key"] or len(folders) < 2:
-            return self._scan(table, schema, folders).select(schema.names)
-        newest = first_per_key(self._scan(table, schema, folders[1:]), entry["key"], [F.desc("batch")])
-        untouched = self._scan(table, schema, folders[:1]).join(newest, entry["key"], "left_anti")
-        return untouched.unionByName(newest).select(schema.names)
+        entry = self._entry(table)
+        folders = entry.folders if folders is None else folders
+        columns = StructType.fromJson(entry.schema).names
+        if not entry.key or len(folders) < 2:
+            return self._scan(table, folders).select(columns)
+        newest = first_per_key(self._scan(table, folders[1:]), entry.key, [F.desc("batch")])
+        untouched = self._scan(table, folders[:1]).join(newest, entry.key, "left_anti")
+        return untouched.unionByName(newest).select(columns)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table and return them as written."""
-        return self._write(table, rows, self.folders(table), partition_by=partition_by)
-
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the whole content of a table and return them as written."""
-        return self._write(table, rows, [], partition_by=partition_by)
+        return self._add_batch(table, rows, (), partition_by)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Write only these rows, one per non-null key, and return them. They supersede stored rows of their key."""
-        if len(self.folders(table)) > UPSERTS_BEFORE_COMPACTION:
-            self.compact(table)
-        return self._write(table, rows, self.folders(table), key=key)
+        return self._add_batch(table, rows, key, ())
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the whole content of a table and return them as written."""
+        return self._write(table, rows, [], (), partition_by)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Sequence[object]) -> None:
         """Replace the partitions with the given values of `column`, also where there is no new row for one."""
         replaced = {f"{column}={value}" for value in values}
         kept = [folder for folder in self._partition_folders(table) if folder.rpartition("/")[2] not in replaced]
         self.replace(table, rows, partition_by=[column])
-        self._tables[table]["folders"] = kept + self._partition_folders(table)
+        self._tables[table].folders = kept + self._partition_folders(table)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends or upserts have scattered as a single batch."""
-        entry = self._tables[table]
-        self._write(table, self.read(table), [], key=entry["key"], partition_by=entry["partition_by"])
+        """Merge a table's upserts into it, or its small appends with each other. This also happens by itself."""
+        entry = self._entry(table)
+        kept = [
+            folder
+            for folder in entry.folders
+            if not entry.key and files.size(self.spark, f"{self.root}/{folder}") >= SMALL_FOLDER_BYTES
+        ]
+        merged = self.read(table, [folder for folder in entry.folders if folder not in kept])
+        self._write(table, merged, kept, entry.key, entry.partition_by)
 
     def start_over(self) -> None:
         """Forget all tables and marks, so that the next commit replaces the set whole."""
@@ -111,11 +123,16 @@ class TableSet:
 
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
-        manifest = {"tables": self._tables, "marks": self.marks}
+        manifest = {"tables": {name: asdict(entry) for name, entry in self._tables.items()}, "marks": self.marks}
         if not files.create_json(self.spark, files.numbered_file(self._commits, self.version + 1), manifest):
             raise ConcurrentWriteError(f"Another job changed {self.root} after version {self.version}")
         self.version += 1
 
+    def _entry(self, table: str) -> _Table:
+        if table not in self:
+            raise MissingTableError(f"There is no table {table} in {self.root}")
+        return self._tables[table]
+
     def _partition_folders(self, table: str) -> list[str]:
         found = []
         for folder in self.folders(table):
@@ -125,19 +142,26 @@ class TableSet:
                 found.append(folder)
         return found
 
-    def _scan(self, table: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add("batch", "string"))
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[table].schema).add("batch", "string"))
         return reader.option("basePath", f"{self.root}/{table}").parquet(*(f"{self.root}/{name}" for name in folders))
 
+    def _add_batch(self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+        if table in self and self._tables[table].loose_batches >= BATCHES_BEFORE_COMPACTION:
+            self.compact(table)
+        loose_batches = self._tables[table].loose_batches + 1 if table in self else 0
+        return self._write(table, rows, self.folders(table), key, partition_by, loose_batches)
+
     def _write(
-        self, table: str, rows: DataFrame, kept: list[str], key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        kept: list[str],
+        key: Sequence[str],
+        partition_by: Sequence[str],
+        loose_batches: int = 0,
     ) -> DataFrame:
         folder = self.new_folder(table)
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        self._tables[table] = {
-            "folders": [*kept, folder],
-            "key": list(key),
-            "partition_by": list(partition_by),
-            "schema": rows.schema.jsonValue(),
-        }
+        self._tables[table] = _Table(rows.schema.jsonValue(), [*kept, folder], [*key], [*partition_by], loose_batches)
         return self.read(table, [folder])

@@ -55,7 +55,7 @@ class TestWithBusyKeys:
         assert largest_share(blocks, "key", ordering.BLOCK) < 0.2
 
     def test_blocks_never_exceed_the_bound(self, skewed):
-        blocks, is_cut = ordering.bounded_blocks(skewed, ["key"], ["time", "id"])
+        blocks, is_cut = ordering.bounded_blocks(skewed, ["key"], ["time", "id"], limit=20)
         assert is_cut
         assert largest_share(blocks, "key", ordering.BLOCK) == 20 / 600
 

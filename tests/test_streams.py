@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stockloom.definitions import definition
 from stockloom.sources.schemas import FEED_KEYS
+from stockloom.sources.tables import TableSet
 from stockloom.streaming import events, queries, website
 from stockloom.streaming.runner import Stream
 from stockloom.streaming.schedule import SILENCE_SECONDS, AlreadyRunningError, Schedule
@@ -107,6 +108,22 @@ def test_a_refresh_cut_by_a_batch_is_logged_once_and_a_straggler_counts_in_it(st
     assert rows(stream.tables().read(website.WEBSITE_NUMBERS)) == [("P001", 13, at(1.05))]
 
 
+def test_a_stream_goes_on_when_another_job_commits_during_its_batch(stream, monkeypatch):
+    commit = TableSet.commit
+
+    def commit_after_a_rival(tables):
+        monkeypatch.undo()
+        commit(stream.tables())
+        commit(tables)
+
+    monkeypatch.setattr(TableSet, "commit", commit_after_a_rival)
+    deliver(stream, "till_lines", sale(1, "A", "P001", 1, 0))
+    events.pass_on_till_lines(stream)
+    deliver(stream, "till_lines", sale(1, "A", "P001", 9, 1), sale(2, "A", "P001", 2, 1))
+    events.pass_on_till_lines(stream)
+    assert rows(stream.tables().read(events.UNIQUE_TILL_LINES), "sale_no", "quantity") == [(1, 1), (2, 2)]
+
+
 def test_a_live_stream_shows_its_status_refuses_a_twin_and_stops_on_request(spark, stream):
     schedule, live = Schedule(spark, stream.output_dir), Stream(spark, stream.inbox, stream.output_dir, 1)
     assert (schedule.status().state, schedule.request_stop()) == ("never started", False)

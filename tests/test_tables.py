@@ -47,7 +47,7 @@ def test_the_latest_of_any_number_of_commits_is_found(reopen):
 
 
 def test_the_newest_upsert_wins_also_across_compaction(spark, reopen, monkeypatch):
-    monkeypatch.setattr(table_sets, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(table_sets, "BATCHES_BEFORE_COMPACTION", 2)
     tables = reopen()
     for start in range(5):
         tables.upsert("a", numbers(spark, start, start + 2, f"v{start}"), ["id"])
@@ -56,6 +56,18 @@ def test_the_newest_upsert_wins_also_across_compaction(spark, reopen, monkeypatc
     assert len(tables.folders("a")) <= 3
 
 
+def test_small_appends_are_merged_and_large_ones_are_left_alone(spark, reopen, monkeypatch):
+    monkeypatch.setattr(table_sets, "BATCHES_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr(table_sets, "SMALL_FOLDER_BYTES", 5_000)
+    tables = reopen()
+    tables.append("a", numbers(spark, 0, 5_000, "large"))
+    [large] = tables.folders("a")
+    for start in range(5_000, 5_004):
+        tables.append("a", numbers(spark, start, start + 1, "small"))
+    assert rows(tables.read("a"), "id") == [(number,) for number in range(5_004)]
+    assert (tables.folders("a")[0], len(tables.folders("a"))) == (large, 3)
+
+
 def test_a_missing_table_is_named(reopen):
     with pytest.raises(LookupError, match="no table absent"):
         reopen().read("absent")

@@ -28,7 +28,7 @@ def test_equals_the_serial_run(spark, request, job, data):
 @pytest.mark.parametrize("job", JOBS)
 def test_equals_the_serial_run_when_busy_queues_are_cut(spark, messy_dir, job):
     query, brute_force = JOBS[job]
-    with settings(spark, {ROWS_PER_GROUP: "15"}):
+    with settings(spark, {ROWS_PER_GROUP: "3"}):
         assert rows(query(spark, messy_dir)) == brute_force(messy_dir)
 
 
