@@ -20,6 +20,7 @@ from stockloom.streaming.runner import Stream
 from stockloom.streaming.schedule import AlreadyRunningError
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse, Warehouse
 
+READ_THE_SOURCES = (Extracts, Operations, Warehouse, StoredWarehouse)
 REFUSALS = (ValueError, MissingTableError, ChecksFailedError, ConcurrentWriteError, AlreadyRunningError)
 
 
@@ -30,8 +31,11 @@ def instant(text: str) -> datetime:
 
 
 def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Add the options from which `_argument` makes a value of the parameter's type."""
     kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
-    if kind in (Extracts, Operations, Warehouse, StoredWarehouse):
+    if kind is SparkSession:
+        return
+    if kind in READ_THE_SOURCES:
         command.add_argument("--sources", required=True, metavar="FOLDER", help="the source systems' extracts")
         command.add_argument("--operations", required=kind is Operations, metavar="FOLDER", help="changes to them")
         if kind in (Warehouse, StoredWarehouse):
@@ -57,11 +61,13 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
 
 def _argument(spark: SparkSession, options: Namespace, parameter: inspect.Parameter) -> object:
     kind = parameter.annotation
+    if kind is SparkSession:
+        return spark
     if kind is Stream:
         return Stream(spark, options.inbox, options.output, options.interval, options.once)
     if kind is TableSet:
         return TableSet(spark, getattr(options, parameter.name))
-    if kind not in (Extracts, Operations, Warehouse, StoredWarehouse):
+    if kind not in READ_THE_SOURCES:
         return getattr(options, parameter.name)
     operations = Operations.open(spark, options.sources, options.operations)
     if kind is Operations:

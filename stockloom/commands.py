@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from stockloom.catalog import named_queries
 from stockloom.checkout import in_turn, options
 from stockloom.forecasting import block_risk, demand
 from stockloom.orders import actions, board
@@ -53,7 +54,7 @@ def add_items(warehouse: TableSet, sources: Extracts, items: Sequence[str], as_o
 
 def update_balances(warehouse: TableSet) -> DataFrame:
     """Apply the events loaded since the last run to the stored balances."""
-    return balances.apply_events(warehouse, warehouse.read(load.FACT))
+    return balances.apply_and_compare(warehouse, warehouse.read(load.FACT))
 
 
 def snapshot(warehouse: TableSet, first: date, last: date) -> DataFrame:
@@ -184,4 +185,5 @@ COMMANDS = {
         "items": directories.item_directory,
         "store-codes": directories.store_code_directory,
     },
+    ("query", "Run any named query by itself on a folder of extracts"): named_queries(),
 }

@@ -12,6 +12,7 @@ from stockloom.settings import COLLECTION_DAYS
 from stockloom.warehouse.events import ORDER_STEPS, is_type
 from stockloom.warehouse.state import Warehouse
 
+# Where an open line stands.
 TO_SEND = "waiting to be sent"
 IN_TRANSIT = "in transit"
 READY = "ready for collection"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import percentiles
 from stockloom.functions.clock import HOUR, micros_between
-from stockloom.operators.dedup import first_per_key
+from stockloom.operators.dedup import first_per_key, overlapping
 from stockloom.operators.parallel import run_together
 from stockloom.orders.lifecycle import LINE_KEY, has_known_status, progress
 from stockloom.sources.tables import TableSet
@@ -32,7 +32,8 @@ def merge_changes(tables: TableSet, changes: DataFrame) -> None:
     winners = current_lines(changes)
     unknown = changes.where(~has_known_status()).distinct()
     if ORDER_LINES in tables:
-        stored = tables.read(ORDER_LINES).select(*LINE_KEY, _precedence().alias("stored"))
+        stored = overlapping(tables.read(ORDER_LINES), changes, "web_order_ref")
+        stored = stored.select(*LINE_KEY, _precedence().alias("stored"))
         winners = winners.join(stored, LINE_KEY, "left").where(F.isnull("stored") | (_precedence() < F.col("stored")))
         unknown = unknown.join(tables.read(UNKNOWN_STATUSES), [*LINE_KEY, "status", "captured_at"], "left_anti")
     run_together(

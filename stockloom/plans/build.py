@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators.frames import stack
+from stockloom.operators.parallel import run_together
 from stockloom.quality.reconciliation import MATCH, reconcile_stock
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
+from stockloom.sources.scratch import temporary_scratch
 from stockloom.sources.tables import TableSet
-from stockloom.warehouse import load, refreshes
+from stockloom.warehouse import balances, load, refreshes
 from stockloom.warehouse.state import StoredWarehouse
 from stockloom.website.refresh import refresh_numbers
 
@@ -20,11 +22,16 @@ def _unreconciled(warehouse: StoredWarehouse) -> DataFrame:
 
 
 def update(tables: TableSet, sources: Extracts, triggered_by: str = "manual") -> StoredWarehouse:
-    """Load all waiting records and record the refreshes that have finished since the last run, in one commit."""
+    """Load all waiting records, add them to the balances and record newly finished refreshes, in one commit."""
     load.load_pass(tables, sources, triggered_by)
     warehouse = StoredWarehouse(tables, sources)
-    coverage = refreshes.cover_stored_events(tables, refreshes.finished_runs(sources), warehouse.events)
-    refreshes.record(tables, sources, warehouse.products, coverage)
+    with temporary_scratch(tables.spark):
+        coverage = refreshes.cover_stored_events(tables, refreshes.finished_runs(sources), warehouse.events)
+        run_together(
+            tables.spark,
+            lambda: refreshes.record(tables, sources, warehouse.products, coverage),
+            lambda: balances.apply_events(tables, warehouse.events),
+        )
     tables.commit()
     return warehouse
 

@@ -7,7 +7,7 @@ from stockloom.functions.amounts import or_zero, total
 from stockloom.operators.frames import side_by_side, stack
 from stockloom.quality.reconciliation import MATCH, reconcile_stock
 from stockloom.reports.sales import daily_sales, product_sales
-from stockloom.warehouse.events import follows_event_rules, is_type
+from stockloom.warehouse.events import follows_event_rules, is_type, shelf_balances
 from stockloom.warehouse.load import latest_outcomes
 from stockloom.warehouse.state import StoredWarehouse
 from stockloom.warehouse.validation import has_status
@@ -44,7 +44,7 @@ def run_checks(warehouse: StoredWarehouse) -> DataFrame:
             _check("delivery_conversion", deliveries, converted == F.col("as_staged")),
             _check("sales_totals", sales, F.col("by_category") == F.col("by_product")),
             _check("no_rejects", outcomes, ~has_status("rejected")),
-            _check("stock_reconciles", reconcile_stock(warehouse), F.col("status") == MATCH),
+            _check("stock_reconciles", reconcile_stock(warehouse, shelf_balances(events)), F.col("status") == MATCH),
             _check("website_matches", website_gaps(warehouse), F.col("overstated_by") == 0),
         ]
     )

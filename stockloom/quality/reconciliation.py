@@ -7,10 +7,13 @@ from stockloom.functions.amounts import or_zero, total
 from stockloom.functions.text import translate_code
 from stockloom.operators.frames import side_by_side
 from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
-from stockloom.sources.extracts import Extracts
-from stockloom.warehouse.events import SHELF, shelf_balances
+from stockloom.warehouse.events import SHELF
 from stockloom.warehouse.state import Warehouse
 
+# What the reconciliation says of a shelf.
+UNKNOWN_ITEM = "not in warehouse - unknown item"
+UNMAPPED_STORE = "not in warehouse - unmapped store code"
+DIFFERS = "quantity differs"
 MATCH = "match"
 
 # The column whose value a steward has to put right, for the reasons that master data can cure.
@@ -23,7 +26,9 @@ OFFENDING_COLUMNS = {
 }
 
 
-def _compare(sources: Extracts, balances: DataFrame) -> DataFrame:
+def reconcile_stock(warehouse: Warehouse, balances: DataFrame | None = None) -> DataFrame:
+    """The store system's live count of each item in each store next to the warehouse's, or the given, balances."""
+    sources, balances = warehouse.sources, warehouse.balances if balances is None else balances
     codes = sources["store_codes"].where("source_system = 'STORE'").selectExpr("source_code AS store_no", "store_code")
     listed = sources["item_list"].selectExpr("item_no", "item_no AS product_code")
     live = lookup(sources["store_stock"], codes, ["store_no"], max_bytes=STORE_TABLE_BYTES)
@@ -34,10 +39,10 @@ def _compare(sources: Extracts, balances: DataFrame) -> DataFrame:
     same_shelf = or_zero("warehouse_in_store") == F.col("in_store_quantity")
     same_reserved = or_zero("warehouse_reserved") == F.col("reserved_quantity")
     status = (
-        F.when(F.isnull("product_code"), "not in warehouse - unknown item")
-        .when(F.isnull("store_code"), "not in warehouse - unmapped store code")
+        F.when(F.isnull("product_code"), UNKNOWN_ITEM)
+        .when(F.isnull("store_code"), UNMAPPED_STORE)
         .when(same_shelf & same_reserved, MATCH)
-        .otherwise("quantity differs")
+        .otherwise(DIFFERS)
     )
     return (
         live.join(listed, "item_no", "left")
@@ -55,19 +60,13 @@ def _compare(sources: Extracts, balances: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_stock(warehouse: Warehouse) -> DataFrame:
-    """The store system's live count of each item in each store next to the sum of the warehouse's events."""
-    return _compare(warehouse.sources, shelf_balances(warehouse.events))
-
-
 def completeness(warehouse: Warehouse, balances: DataFrame | None = None) -> DataFrame:
     """One row that says whether reports can be trusted: rejected records and shelves that do not reconcile.
 
     A caller that already has the shelf balances can pass them.
     """
-    compared = reconcile_stock(warehouse) if balances is None else _compare(warehouse.sources, balances)
     matches = F.col("status") == MATCH
-    pairs = compared.agg(
+    pairs = reconcile_stock(warehouse, balances).agg(
         F.count("*").alias("compared_pairs"),
         F.count_if(matches).alias("matching_pairs"),
         F.count_if(~matches).alias("mismatched_pairs"),

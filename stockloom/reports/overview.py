@@ -12,7 +12,7 @@ from stockloom.orders.board import open_lines
 from stockloom.quality.reconciliation import completeness
 from stockloom.reports.stock import shelf_activity
 from stockloom.sources.scratch import materialize
-from stockloom.warehouse.events import dated, is_type, shelf_balances
+from stockloom.warehouse.events import dated, is_type
 from stockloom.warehouse.state import Warehouse
 
 BEST_SELLERS = 8
@@ -85,7 +85,7 @@ def store_attention(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     overdue = overdue_lines.groupBy(pickup_store).agg(F.count_distinct("order_ref").alias("overdue_orders"))
     counts = ["blocked", "out_of_stock", "overdue_orders"]
     return (
-        _empty_shelves(warehouse, shelf_balances(warehouse.events))
+        _empty_shelves(warehouse, warehouse.balances)
         .join(blocked, "store_code", "left")
         .join(overdue, "store_code", "left")
         .fillna(0, counts)

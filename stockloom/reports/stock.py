@@ -11,7 +11,7 @@ from stockloom.operators.joins import for_every_store, lookup
 from stockloom.operators.ordering import blocks_by_range, number_rows, running, sorted_lists
 from stockloom.reports.sales import selling_store, units_sold
 from stockloom.settings import LOW_STOCK_UNITS
-from stockloom.warehouse.events import SHELF, dated, is_type, shelf_balances
+from stockloom.warehouse.events import SHELF, dated, is_type
 from stockloom.warehouse.state import Warehouse
 
 QUANTITIES = ["in_store_quantity", "reserved_quantity"]
@@ -31,8 +31,7 @@ def on_every_shelf(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
 
 def stock_by_store(warehouse: Warehouse) -> DataFrame:
     """Current shelf and reserved stock of every product in every store."""
-    balances = shelf_balances(warehouse.events, F.max("event_ts").alias("last_event_at"))
-    return on_every_shelf(warehouse, balances).select(
+    return on_every_shelf(warehouse, warehouse.balances).select(
         "store_code",
         "store_name",
         "product_code",

@@ -4,6 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# The chain's policies: where it trades, when a shelf counts as low, how long a ready order waits for its customer,
+# how many days count as recent, and how often the website's numbers are refreshed.
 BUSINESS_ZONE = "Australia/Sydney"
 LOW_STOCK_UNITS = 2
 COLLECTION_DAYS = 3

@@ -9,6 +9,7 @@ from stockloom.sources.schemas import FEED_KEYS
 from stockloom.sources.tables import TableSet
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, staging
+from stockloom.warehouse.balances import add_to_stored
 from stockloom.warehouse.dimensions import current_products, current_stores
 from stockloom.warehouse.events import SHELF, shelf_balances, to_events
 from stockloom.warehouse.validation import validate
@@ -34,15 +35,8 @@ def keep_balances(stream: Stream, master_data: Extracts) -> None:
 
     def add_batch(tables: TableSet, sources: Extracts) -> None:
         activity = F.count("*").alias("event_count"), F.max("event_ts").alias("last_event_at")
-        balances = shelf_balances(new_events(tables, sources), *activity)
-        if LIVE_BALANCES in tables:
-            both = balances.alias("batch").join(tables.read(LIVE_BALANCES).alias("stored"), SHELF, "left")
-            sums = ("in_store_quantity", "reserved_quantity", "event_count")
-            balances = both.selectExpr(
-                *SHELF,
-                *(f"batch.{name} + coalesce(stored.{name}, 0) AS {name}" for name in sums),
-                "greatest(batch.last_event_at, stored.last_event_at) AS last_event_at",
-            )
+        batch = shelf_balances(new_events(tables, sources), *activity)
+        balances = add_to_stored(tables, LIVE_BALANCES, batch, latest=["last_event_at"])
         tables.upsert(LIVE_BALANCES, balances.withColumn("low_stock", is_low()), SHELF)
 
     stream.run_on_feeds("balances", master_data, add_batch)

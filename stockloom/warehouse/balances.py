@@ -1,11 +1,13 @@
 """Stored stock balances, so that readers need not add up the whole event history."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
+from stockloom.operators.frames import stack
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse.events import SHELF, dated, shelf_balances
 
@@ -16,26 +18,39 @@ DAILY_STOCK = "daily_stock"
 APPLIED_THROUGH = "balances_through_event_id"
 
 
-def apply_events(tables: TableSet, events: DataFrame) -> DataFrame:
-    """Add the numbered events that the stored balances do not contain yet, rewriting only the shelves they touch.
+def add_to_stored(tables: TableSet, table: str, batch: DataFrame, latest: Sequence[str]) -> DataFrame:
+    """A batch's figures per shelf plus the stored ones. Of the columns named in `latest` the greater value stays."""
+    if table not in tables:
+        return batch
+    figures = (
+        f"greatest(new.{name}, old.{name}) {name}" if name in latest else f"new.{name} + nvl(old.{name}, 0) {name}"
+        for name in batch.drop(*SHELF).columns
+    )
+    return batch.alias("new").join(tables.read(table).alias("old"), SHELF, "left").selectExpr(*SHELF, *figures)
+
+
+def _not_applied(tables: TableSet, events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_id") > tables.marks.get(APPLIED_THROUGH, 0))
+
 
-    Batches must come in id order. Returns every balance before and after, with what the batch did to it.
+def apply_events(tables: TableSet, events: DataFrame) -> None:
+    """Add the numbered events that the stored balances do not contain yet, writing only the shelves they touch.
+
+    Batches must come in id order. The caller commits.
     """
-    batch = events.where(F.col("event_id") > tables.marks.get(APPLIED_THROUGH, 0))
-    moved = shelf_balances(batch, F.max("event_id").alias("last_event_id"))
-    stored = tables.read(BALANCES) if BALANCES in tables else moved.limit(0)
-    before = stored.select(
-        *SHELF, F.col("in_store_quantity").alias("in_store_before"), F.col("reserved_quantity").alias("reserved_before")
-    )
-    updated = moved.join(before, SHELF, "left").select(
-        *SHELF,
-        (or_zero("in_store_before") + F.col("in_store_quantity")).alias("in_store_quantity"),
-        (or_zero("reserved_before") + F.col("reserved_quantity")).alias("reserved_quantity"),
-        "last_event_id",
-    )
+    latest = {"last_event_id": F.max("event_id"), "last_event_at": F.max("event_ts")}
+    batch = shelf_balances(_not_applied(tables, events), *(value.alias(name) for name, value in latest.items()))
+    written = tables.upsert(BALANCES, add_to_stored(tables, BALANCES, batch, list(latest)), SHELF)
+    if applied := written.agg(F.max("last_event_id")).first()[0]:
+        tables.marks[APPLIED_THROUGH] = applied
+
+
+def apply_and_compare(tables: TableSet, events: DataFrame) -> DataFrame:
+    """Apply a batch and commit; return every balance before and after, with what the batch did to it."""
     applied_before = tables.marks.get(APPLIED_THROUGH, 0)
-    [applied_now] = tables.upsert(BALANCES, updated, SHELF).agg(F.max("last_event_id")).first()
-    tables.marks[APPLIED_THROUGH] = applied_now or applied_before
+    stored = tables.read(BALANCES) if BALANCES in tables else shelf_balances(events).limit(0)
+    before = stored.selectExpr(*SHELF, "in_store_quantity AS in_store_before", "reserved_quantity AS reserved_before")
+    apply_events(tables, events)
     tables.commit()
 
     action = F.when(F.isnull("in_store_before"), "inserted").when(F.col("last_event_id") > applied_before, "updated")
@@ -54,6 +69,21 @@ def apply_events(tables: TableSet, events: DataFrame) -> DataFrame:
     )
 
 
+def current_balances(tables: TableSet, events: DataFrame) -> DataFrame:
+    """Each shelf's stock and last event time. Only events newer than the stored balances, if any, are read."""
+    movements = [_not_applied(tables, events)]
+    if BALANCES in tables:
+        movements.append(as_movements(tables.read(BALANCES)))
+    return shelf_balances(stack(movements), F.max("event_ts").alias("last_event_at"))
+
+
+def as_movements(balances: DataFrame) -> DataFrame:
+    """Each balance as one movement that stands for the shelf's whole history."""
+    return balances.selectExpr(
+        *SHELF, "in_store_quantity AS quantity_change", "reserved_quantity AS reserved_change", "last_event_at event_ts"
+    )
+
+
 def closing_stock(events: DataFrame, first: date, last: date) -> DataFrame:
     """Each shelf's stock at the close of every day of a period, from its first event on.
 

@@ -169,7 +169,8 @@ def maintain_stock_balances(
     """Store the balances of the events captured before `batch_from`, then apply the rest as a new batch."""
     tables, events = TableSet.open(spark, output_dir), from_extracts(spark, source_dir).numbered_events
     balances.apply_events(tables, events.where(F.col("captured_at") < batch_from))
-    return balances.apply_events(tables, events.where(F.col("captured_at") >= batch_from))
+    tables.commit()
+    return balances.apply_and_compare(tables, events.where(F.col("captured_at") >= batch_from))
 
 
 def daily_stock_snapshot(

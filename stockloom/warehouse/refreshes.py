@@ -18,6 +18,7 @@ from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import TableSet
+from stockloom.warehouse.balances import as_movements, current_balances
 from stockloom.warehouse.dimensions import ONLINE_STORE
 from stockloom.warehouse.events import SHELF
 from stockloom.warehouse.validation import UNKNOWN_ITEM_NOTE, has_status
@@ -140,9 +141,13 @@ def cover_stored_events(tables: TableSet, runs: DataFrame, events: DataFrame, th
     runs = materialize(_with_ranges(runs, F.max("reach").over(Window.orderBy("sync_id")), covered))
 
     ranges = runs.selectExpr("sync_id", "sync_no", "from_event_id AS above", "to_event_id AS up_to")
-    opening = events.where(F.col("event_id") <= covered).select(*MOVEMENT, F.lit(0).alias("sync_id"))
     movements = join_intervals(new_events.select(*MOVEMENT, "event_id"), F.col("event_id"), ranges)
-    return Coverage(runs, stack([opening, movements]))
+    if covered:
+        # Going back from the current balances reads only the new events, not the history before them.
+        undone = new_events.withColumns({name: -F.col(name) for name in ("quantity_change", "reserved_change")})
+        opening = stack([as_movements(current_balances(tables, events)), undone])
+        movements = stack([movements, opening.select(*MOVEMENT, F.lit(0).alias("sync_id"))])
+    return Coverage(runs, movements)
 
 
 def store_changes(movements: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import dimensions, load, refreshes, staging
-from stockloom.warehouse.events import ARRIVAL_ORDER, to_events
+from stockloom.warehouse.balances import current_balances
+from stockloom.warehouse.events import ARRIVAL_ORDER, shelf_balances, to_events
 from stockloom.warehouse.validation import has_status, validate
 
 
@@ -61,6 +62,11 @@ class Warehouse(ABC):
     def numbered_events(self) -> DataFrame:
         """The stock events with their `event_id`."""
 
+    @property
+    @abstractmethod
+    def balances(self) -> DataFrame:
+        """The shelf and reserved stock and the last event time of each shelf that has events."""
+
     @property
     @abstractmethod
     def load_order(self) -> Column:
@@ -143,6 +149,10 @@ class DerivedWarehouse(Warehouse):
             self._numbered = number_rows(self.events, ARRIVAL_ORDER, "event_id")
         return self._numbered
 
+    @property
+    def balances(self) -> DataFrame:
+        return shelf_balances(self.events, F.max("event_ts").alias("last_event_at"))
+
     @property
     def load_order(self) -> Column:
         return F.struct(*ARRIVAL_ORDER)
@@ -205,6 +215,10 @@ class StoredWarehouse(Warehouse):
     def numbered_events(self) -> DataFrame:
         return self.events
 
+    @property
+    def balances(self) -> DataFrame:
+        return current_balances(self.tables, self.events)
+
     @property
     def load_order(self) -> Column:
         return F.col("event_id")

@@ -20,15 +20,20 @@ from stockloom.warehouse.staging import checkout_records
 from stockloom.warehouse.state import Warehouse
 from stockloom.website.history import refresh_history
 
+# What the comparison says of a website number.
+OVERSTATED = "overstated - oversell risk"
+UNDERSTATED = "understated - lost sales risk"
+MATCHES = "matches"
+
 COMPARED_INTERVALS = (REFRESH_SECONDS, 900, 3600, 21600, 86400)
 
 
 def website_gaps(warehouse: Warehouse) -> DataFrame:
     """Each known web product's number next to its real shelf total over all stores."""
     shown = warehouse.sources["web_products"].withColumnRenamed("item_no", "product_code")
-    actual = warehouse.events.groupBy("product_code").agg(F.sum("quantity_change").alias("shelf_total"))
+    actual = warehouse.balances.groupBy("product_code").agg(F.sum("in_store_quantity").alias("shelf_total"))
     gap = F.col("available_quantity") - or_zero("shelf_total")
-    status = F.when(gap > 0, "overstated - oversell risk").when(gap < 0, "understated - lost sales risk")
+    status = F.when(gap > 0, OVERSTATED).when(gap < 0, UNDERSTATED).otherwise(MATCHES)
     return (
         warehouse.products.join(shown, "product_code")
         .join(actual, "product_code", "left")
@@ -39,7 +44,7 @@ def website_gaps(warehouse: Warehouse) -> DataFrame:
             F.col("available_quantity").cast("long").alias("online_shown"),
             or_zero("shelf_total").alias("actual_in_store"),
             gap.alias("overstated_by"),
-            status.otherwise("matches").alias("status"),
+            status.alias("status"),
             F.col("last_synced_at").alias("synced_at"),
         )
     )

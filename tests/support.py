@@ -2,13 +2,9 @@
 
 from collections import Counter
 from contextlib import contextmanager
-from importlib import import_module
-from inspect import getmembers, isfunction
-from pathlib import Path
 
 import duckdb
 
-import stockloom
 from stockloom.definitions import definition
 from stockloom.sources.schemas import SOURCE_SCHEMAS
 
@@ -17,18 +13,6 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
-def named_queries():
-    """Every public function of a `queries` module, by name."""
-    packages = sorted(path.parent.name for path in Path(stockloom.__file__).parent.glob("*/queries.py"))
-    modules = [import_module(f"stockloom.{package}.queries") for package in packages]
-    return {
-        name: function
-        for module in modules
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(statement, source_dir):
     """The result of a statement over the extracts in a folder, as an Arrow table."""
     with duckdb.connect() as connection:

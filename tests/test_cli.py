@@ -36,3 +36,9 @@ def test_a_working_day_from_the_command_line(spark, extracts, tmp_path, capsys):
     saved = str(tmp_path / "found")
     assert main(["report", "stock-search", *folders, "--text", "p003", "--store-code", "SA", "--save", saved]) == 0
     assert rows(spark.read.parquet(saved), "in_store_quantity", "reserved_quantity") == [(7, 0)]
+
+
+def test_a_named_query_takes_its_parameters_as_options(extracts, capsys):
+    source_dir = extracts(reservation_changes=order_line(77, "A", "A", "P001", 2, held=2)).folder
+    assert main(["query", "cancel_overdue_orders", "--source-dir", source_dir, "--days", "5"]) == 0
+    assert "Not collected within 5 days" in capsys.readouterr().out

@@ -2,10 +2,11 @@
 
 import pytest
 
+from stockloom.catalog import named_queries
 from stockloom.definitions import defined_names, definition
 from stockloom.sources.schemas import SOURCE_SCHEMAS
 from tests.chain import write_extracts
-from tests.support import assert_equals_sql, named_queries, plan_of
+from tests.support import assert_equals_sql, plan_of
 
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
 

@@ -146,8 +146,10 @@ def test_a_batch_is_applied_to_the_balances_only_once(extracts, reopen):
     sources = extracts(till_lines=[sale(1, "A", "P001", 1, 0), sale(2, "B", "P001", 1, 1), sale(3, "A", "P001", 4, 2)])
     events = DerivedWarehouse(sources).numbered_events
     columns = "store_code", "in_store_before", "in_store_quantity", "last_action"
-    balances.apply_events(reopen(), events.where("event_id <= 2"))
-    first, again = (rows(balances.apply_events(reopen(), events), *columns) for _ in range(2))
+    balances.apply_and_compare(reopen(), events.where("event_id <= 2"))
+    up_to_date = balances.current_balances(reopen(), events)
+    assert rows(up_to_date, "in_store_quantity", "last_event_at") == [(-5, at(2)), (-1, at(1))]
+    first, again = (rows(balances.apply_and_compare(reopen(), events), *columns) for _ in range(2))
     assert first == [("SA", -1, -5, "updated"), ("SB", -1, -1, "kept")]
     assert again == [("SA", -5, -5, "kept"), ("SB", -1, -1, "kept")]
 
