@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockloom.checkout.bags import BAG_COLUMNS, bag_lines
 from stockloom.checkout.points import point_array, point_table
 from stockloom.functions.geo import distance, in_kilometres
-from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.tables import TableSet
 
@@ -23,7 +23,7 @@ def lines_with_holders(sources: Extracts) -> DataFrame:
     points = point_table(sources).select("store_no", "point")
     stocked = sources["store_stock"].where(F.col("in_store_quantity") > 0)
     shelves = (
-        lookup(stocked, points, ["store_no"], "inner", max_bytes=STORE_TABLE_BYTES)
+        lookup(stocked, points, ["store_no"], "inner", max_bytes=FIXED_TABLE_BYTES)
         .groupBy("item_no")
         .agg(F.sort_array(F.collect_list(F.struct("point", "in_store_quantity"))).alias("shelves"))
     )

@@ -11,9 +11,9 @@ from stockloom.sources.scratch import materialize
 # Only this many of the busiest keys are salted. Any other holds under 1/10,000 of the rows and is joined as it is.
 MAX_SALTED_KEYS = 10_000
 
-# Tables of stores do not grow with trade. They are checked against these bounds before every task gets a copy.
+# Tables of stores or refreshes do not grow with trade. Still, every task gets a copy only within these bounds.
 MAX_STORES = 5_000
-STORE_TABLE_BYTES = 8 << 20
+FIXED_TABLE_BYTES = 8 << 20
 
 BINS_PER_INTERVAL = 4
 
@@ -36,7 +36,7 @@ def lookup(
 ) -> DataFrame:
     """Join rows, of which any share may have the same key, to a table with few rows per key.
 
-    The table is broadcast if it is small enough. Estimates for joins and aggregates run far too high, so a table
+    The table is broadcast if it `fits_broadcast`. Estimates for joins and aggregates run far too high, so a table
     that fails the check is written out and measured again. If it really is large, the join is shuffled, with the
     rows of each busy key spread over tasks by a hash of `spread_by` (all columns by default).
     """
@@ -93,7 +93,7 @@ def join_intervals(rows: DataFrame, point: Column, intervals: DataFrame) -> Data
     binned = intervals.where(above.isNull() | (above < up_to)).withColumn(
         "_bin", F.explode(F.sequence(bin_of(above), bin_of(up_to)))
     )
-    candidates = lookup(rows.withColumn("_bin", bin_of(point)), binned, ["_bin"], "inner")
+    candidates = lookup(rows.withColumn("_bin", bin_of(point)), binned, ["_bin"], "inner", max_bytes=FIXED_TABLE_BYTES)
     return candidates.where((above.isNull() | (point > above)) & (point <= up_to)).drop("_bin", "above", "up_to")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.clock import MINUTE, micros_between, whole
-from stockloom.operators.joins import STORE_TABLE_BYTES, lookup, with_group_totals
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup, with_group_totals
 from stockloom.operators.ordering import number_within
 from stockloom.settings import COLLECTION_DAYS
 from stockloom.warehouse.events import ORDER_STEPS, is_type
@@ -73,7 +73,7 @@ def open_lines(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 def _with_store_name(rows: DataFrame, warehouse: Warehouse, role: str) -> DataFrame:
     names = warehouse.shops.toDF(f"{role}_store_code", f"{role}_store")
-    return lookup(rows, names, [f"{role}_store_code"], max_bytes=STORE_TABLE_BYTES)
+    return lookup(rows, names, [f"{role}_store_code"], max_bytes=FIXED_TABLE_BYTES)
 
 
 def _waiting_minutes(as_of: datetime) -> Column:

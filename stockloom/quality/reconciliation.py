@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.amounts import or_zero, total
 from stockloom.functions.text import translate_code
 from stockloom.operators.frames import side_by_side
-from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.warehouse.events import SHELF
 from stockloom.warehouse.state import Warehouse
 
@@ -31,7 +31,7 @@ def reconcile_stock(warehouse: Warehouse, balances: DataFrame | None = None) ->
     sources, balances = warehouse.sources, warehouse.balances if balances is None else balances
     codes = sources["store_codes"].where("source_system = 'STORE'").selectExpr("source_code AS store_no", "store_code")
     listed = sources["item_list"].selectExpr("item_no", "item_no AS product_code")
-    live = lookup(sources["store_stock"], codes, ["store_no"], max_bytes=STORE_TABLE_BYTES)
+    live = lookup(sources["store_stock"], codes, ["store_no"], max_bytes=FIXED_TABLE_BYTES)
     # The item number is part of the join only to spread the rows that have no product code.
     rebuilt = balances.selectExpr(
         *SHELF, "product_code item_no", "in_store_quantity warehouse_in_store", "reserved_quantity warehouse_reserved"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.amounts import total, value_of
 from stockloom.functions.text import translate_code
 from stockloom.operators.frames import stack
-from stockloom.operators.joins import lookup, with_group_totals
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup, with_group_totals
 from stockloom.operators.ordering import blocks_by_number, number_within, running
 from stockloom.sources.scratch import materialize
 from stockloom.warehouse.events import is_type
@@ -35,7 +35,7 @@ def _numbers_at_checkout(warehouse: Warehouse) -> DataFrame:
         blocked.alias("blocked"),
     )
     runs = warehouse.refresh_runs.select("sync_no", "sync_id", F.col("to_event_id").alias("event_id"))
-    refreshed = lookup(warehouse.refresh_lines, runs, ["sync_no"], "inner", spread_by=["item_no"]).select(
+    refreshed = lookup(warehouse.refresh_lines, runs, ["sync_no"], "inner", max_bytes=FIXED_TABLE_BYTES).select(
         F.col("item_no").alias("product_code"), "event_id", "sync_id", "after_qty"
     )
     key, order = ["product_code"], ["event_id", "sync_id"]

@@ -13,7 +13,7 @@ from stockloom.functions.amounts import MONEY, total, value_of
 from stockloom.functions.clock import first_recent_date
 from stockloom.functions.text import translate_code
 from stockloom.operators.frames import stack
-from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.operators.ordering import blocks_by_range, running
 from stockloom.warehouse.dimensions import day_attributes
 from stockloom.warehouse.events import dated, is_type
@@ -58,7 +58,7 @@ def _valued_sales(warehouse: Warehouse, first: date | None, last: date | None) -
 def product_sales(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> DataFrame:
     """Units and value per day, store, product and channel."""
     sales = _valued_sales(warehouse, first, last)
-    return lookup(sales, warehouse.shops, ["store_code"], max_bytes=STORE_TABLE_BYTES).select(
+    return lookup(sales, warehouse.shops, ["store_code"], max_bytes=FIXED_TABLE_BYTES).select(
         "full_date",
         "store_code",
         "store_name",
@@ -78,7 +78,7 @@ def daily_sales(warehouse: Warehouse, first: date | None = None, last: date | No
         .groupBy("full_date", "store_code", "channel", "category")
         .agg(F.sum("units_sold").alias("units_sold"), F.sum("sales_value").alias("sales_value"))
     )
-    return lookup(sales, warehouse.shops, ["store_code"], max_bytes=STORE_TABLE_BYTES).select(
+    return lookup(sales, warehouse.shops, ["store_code"], max_bytes=FIXED_TABLE_BYTES).select(
         "full_date",
         *day_attributes("full_date"),
         "store_code",

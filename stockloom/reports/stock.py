@@ -116,15 +116,17 @@ def stock_with_recent_sales(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 def stock_vs_sold(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Each product's stock in the whole chain against its sales of the last seven days, least stock first."""
     chain = (
-        stock_with_recent_sales(warehouse, as_of)
-        .groupBy("product_code", "product_name")
+        shelf_activity(warehouse, as_of)
+        .groupBy("product_code")
         .agg(
             F.sum("in_store_quantity").alias("available"),
             F.sum("reserved_quantity").alias("reserved"),
-            F.sum("sold_7_days").alias("sold"),
+            F.sum(F.col("in_store_units") + F.col("online_units")).alias("sold"),
         )
     )
-    return number_rows(chain, ["available", F.desc("sold"), "product_code"], "list_position")
+    products = warehouse.products.where(warehouse.shops.exists()).select("product_code", "product_name")
+    every_product = products.join(chain, "product_code", "left").fillna(0)
+    return number_rows(every_product, ["available", F.desc("sold"), "product_code"], "list_position")
 
 
 def stock_as_of(warehouse: Warehouse, moment: datetime) -> DataFrame:

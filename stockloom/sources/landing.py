@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import total
 from stockloom.operators.frames import stack
-from stockloom.operators.joins import lookup
 from stockloom.operators.parallel import run_together
 from stockloom.sources.operations import new_rows_of
 from stockloom.sources.schemas import SOURCE_SCHEMAS
@@ -64,10 +63,13 @@ def ingest_feeds(tables: TableSet, landing_dir: str) -> DataFrame:
 
 def _ingest(tables: TableSet, landing_dir: str, feed: str) -> DataFrame:
     records, file_log = read_landed(tables.spark, landing_dir, feed), f"files_of_{feed}"
+    if file_log in tables:
+        # Choosing files by name takes effect when they are listed, so old files are not opened again.
+        listing = tables.spark.read.format("binaryFile").load(f"{landing_dir}/{feed}")
+        new = listing.selectExpr("_metadata.file_path file_name").join(tables.read(file_log), "file_name", "left_anti")
+        records = records.where(F.col("file_name").isin([file.file_name for file in new.collect()]))
     # Spark parses only the fields that a query reads, so every field is parsed once before anything is judged.
     records = materialize(records)
-    if file_log in tables:
-        records = lookup(records, tables.read(file_log).select("file_name"), ["file_name"], "left_anti")
 
     accepted = F.isnull("raw_text")
     per_file = records.groupBy("file_name").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.clock import business_date, utc_date
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.settings import EXTRACT_TIME
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.tables import TableSet
@@ -209,4 +209,5 @@ def refresh_store_changes(spark: SparkSession, source_dir: str, output_dir: str
     tables.commit()
     changes = tables.read(refreshes.REFRESH_CHANGES).where(F.col("measure") != refreshes.WEBSITE_MEASURE)
     ids = refreshes.number_runs(refreshes.finished_runs(warehouse.sources)).select("sync_no", "sync_id")
-    return lookup(changes, ids, ["sync_no"]).select("sync_id", *SHELF, "measure", "before_qty", "after_qty", "changed")
+    numbered = lookup(changes, ids, ["sync_no"], max_bytes=FIXED_TABLE_BYTES)
+    return numbered.select("sync_id", *SHELF, "measure", "before_qty", "after_qty", "changed")

@@ -13,7 +13,7 @@ from stockloom.functions.amounts import or_zero
 from stockloom.functions.text import fill_in
 from stockloom.operators.dedup import overlapping, unseen
 from stockloom.operators.frames import stack
-from stockloom.operators.joins import join_intervals, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, join_intervals, lookup
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize
@@ -55,7 +55,7 @@ def finished_runs(sources: Extracts) -> DataFrame:
 def finished_lines(sources: Extracts) -> DataFrame:
     """Each website number before and after each refresh that took effect."""
     lines = sources["sync_lines"].distinct()
-    return lookup(lines, finished_runs(sources), ["sync_no"], "inner").select(
+    return lookup(lines, finished_runs(sources), ["sync_no"], "inner", max_bytes=FIXED_TABLE_BYTES).select(
         "sync_no",
         "item_no",
         "run_at",

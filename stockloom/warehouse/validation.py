@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.clock import business_date, start_of_business_day
 from stockloom.functions.text import fill_in, translate_code
 from stockloom.operators.frames import side_by_side
-from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.sources.extracts import Extracts
 from stockloom.warehouse.dimensions import FIRST_DATE, LAST_DATE, physical
 
@@ -77,7 +77,7 @@ def validate(records: DataFrame, sources: Extracts, products: DataFrame, stores:
 
     placed = lookup(records, _item_standing(sources["item_list"], products), ["item_no"], spread_by=["source_ref"])
     for codes, code in ((sites, "source_code"), (pickups, "pickup_source_code")):
-        placed = lookup(placed, codes, ["source_system", code], spread_by=["source_ref"], max_bytes=STORE_TABLE_BYTES)
+        placed = lookup(placed, codes, ["source_system", code], spread_by=["source_ref"], max_bytes=FIXED_TABLE_BYTES)
 
     reasons = " ".join(f"WHEN {rejection.applies} THEN '{reason}'" for reason, rejection in REJECTIONS.items())
     judged = placed.selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import total
 from stockloom.functions.clock import SECOND, micros_between
-from stockloom.operators.joins import STORE_TABLE_BYTES, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.operators.ordering import number_rows
 from stockloom.settings import REFRESH_SECONDS
 from stockloom.warehouse.refreshes import WEBSITE_MEASURE
@@ -59,7 +59,7 @@ def changed_numbers(warehouse: Warehouse, sync_id: int | None = None) -> DataFra
     changes = changes.withColumn("difference", F.col("after_qty") - F.col("before_qty"))
     order = [F.col("measure") != WEBSITE_MEASURE, F.abs("difference").desc(), "product_code", "store_code", "measure"]
     listed = number_rows(changes, order, "list_position").join(warehouse.products, "product_code")
-    return lookup(listed, warehouse.stores, ["store_code"], max_bytes=STORE_TABLE_BYTES).select(
+    return lookup(listed, warehouse.stores, ["store_code"], max_bytes=FIXED_TABLE_BYTES).select(
         "sync_id",
         "run_at",
         "events_processed",

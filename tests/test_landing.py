@@ -28,7 +28,8 @@ def test_landed_files_become_typed_tables_and_are_ingested_once(tmp_path, reopen
         ("reservation_changes", 0, 0, 0, None),
         ("till_lines", 4, 2, 2, datetime(2026, 4, 20, 1, tzinfo=UTC)),
     ]
-    assert rows(ingest_feeds(reopen(), str(tmp_path)), "records") == [(0,)] * 4
+    (tmp_path / "checkout_items" / "next day.json").write_text('{"attempt_no": 1}', encoding="utf-8")
+    assert rows(ingest_feeds(reopen(), str(tmp_path)), "records") == [(0,), (0,), (0,), (1,)]
 
     tables = reopen()
     assert rows(tables.read("new_till_lines")) == [
