@@ -20,8 +20,7 @@ def decide_in_turn(sources: Extracts) -> DataFrame:
     """What strictly serial checkouts would decide for every open bag line.
 
     A bag ties the queues of its items together: it takes nothing unless all its lines are available, and all of them
-    choose its pickup point. Each sweep serves the queues with what the previous one found for the other lines. That
-    takes as many sweeps as the longest chain of bags that decide one another through different items.
+    choose its pickup point. Each sweep serves the queues with what the previous one found for the other lines.
     """
     lines = lines_with_holders(sources).withColumn("points", point_array(sources))
     candidates = by_distance(F.col("points"), F.col("customer"))["point"].alias("candidates")

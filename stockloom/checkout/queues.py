@@ -9,7 +9,10 @@ end, and they end in the strictly serial result.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import count, groupby
+from operator import attrgetter
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ from stockloom.sources.scratch import materialize
 
 TURN = ["created_at", "basket_id"]
 
+# Ordinary trade settles in fewer sweeps than this. More point to a long chain of bags that each decide the next.
+SWEEPS_BEFORE_SHORTCUT = 10
+
 # What a sweep works out for each request, with its value before the first sweep.
 FINDINGS = {
     "pickup": "int(NULL)",
@@ -62,11 +68,13 @@ def serve_in_turn(
     unsettled = (F.col("taking_changed") & is_cut) | (F.col("holders_changed") & in_bags)
     if may_repeat:
         shelves = materialize(shelves)
-    while True:
+    for sweeps in count(1):
         opening = _less_earlier_blocks(shelves, requests) if is_cut else shelves
         requests = _sweep((with_rest_of_bag or _alone)(requests), opening, network)
         if not may_repeat or requests.where(unsettled).isEmpty():
             break
+        if in_bags and sweeps % SWEEPS_BEFORE_SHORTCUT == 0:
+            requests = _settle_next_bags(requests, requests.where(unsettled), shelves, network, limit)
     return requests.withColumn("points", point_array(sources)).selectExpr(
         "* EXCEPT (points)",
         "points[pickup].cp_code AS pickup_cp_code",
@@ -136,3 +144,44 @@ def _sweep(requests: DataFrame, opening: DataFrame, network: Network) -> DataFra
     # A block's row of shelves has no turn, so it sorts ahead of the block's requests.
     in_turn = queues.sortWithinPartitions("item_no", BLOCK, *TURN)
     return materialize(in_turn.mapInArrow(serve_partition, queues.select(requests.columns).schema))
+
+
+def _settle_next_bags(
+    requests: DataFrame, unsettled: DataFrame, shelves: DataFrame, network: Network, limit: int
+) -> DataFrame:
+    """Cut a chain short: check out the next `limit` lines from the first unsettled bag on, in one task.
+
+    All bags before that one are right, so these then are too. The sweeps that follow confirm them and do the rest.
+    """
+    store_nos, asking_orders = network.store_nos, network.asking_orders
+
+    def check_out(lines: pd.DataFrame, stock: pd.DataFrame) -> pd.DataFrame:
+        left, settled = stock.set_index(["item_no", "store_no"]).units.to_dict(), []
+        for basket_id, bag in groupby(lines.sort_values("place").itertuples(), key=attrgetter("basket_id")):
+            bag = list(bag)
+            held_at = [
+                [point for point, store in enumerate(store_nos) if left.get((line.item_no, store), 0) >= line.quantity]
+                for line in bag
+            ]
+            pickup = max(bag[0].candidates, key=lambda point: sum(point in holders for holders in held_at))
+            for line, holders in zip(bag, held_at, strict=True):
+                store = None
+                if all(held_at):
+                    store = next(store_nos[point] for point in asking_orders[pickup] if point in holders)
+                    left[line.item_no, store] -= line.quantity
+                settled.append((basket_id, line.item_no, holders, store))
+        return pd.DataFrame(settled)
+
+    turn, shelf = F.struct(*TURN), ["item_no", "store_no"]
+    is_settled = turn < unsettled.agg(F.min(turn)).scalar()
+    next_lines = requests.where(~is_settled).orderBy(*TURN, "item_no").limit(limit)
+    next_lines = materialize(next_lines.withColumn("place", F.row_number().over(Window.orderBy(*TURN, "item_no"))))
+    taken = requests.where(is_settled).selectExpr("item_no", "taken_from AS store_no", "-quantity AS units")
+    stock = stack([shelves.where(F.col(BLOCK) == 0), taken]).groupBy(*shelf).agg(F.sum("units").alias("units"))
+    one_task = next_lines.groupBy().cogroup(stock.join(next_lines, "item_no", "left_semi").groupBy())
+    found = one_task.applyInPandas(check_out, "basket_id bigint, item_no string, held_at array<int>, store string")
+    return requests.join(found, ["basket_id", "item_no"], "left").selectExpr(
+        "* EXCEPT (holders, taken_from, held_at, store)",
+        "coalesce(held_at, holders) AS holders",
+        "if(held_at IS NULL, taken_from, store) AS taken_from",
+    )

@@ -21,6 +21,7 @@ from stockloom.streaming.schedule import AlreadyRunningError
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse, Warehouse
 
 READ_THE_SOURCES = (Extracts, Operations, Warehouse, StoredWarehouse)
+RANKS = ("list_position", "gap_rank", "seller_rank", "need_rank", "queue_position")
 REFUSALS = (ValueError, MissingTableError, ChecksFailedError, ConcurrentWriteError, AlreadyRunningError)
 
 
@@ -112,7 +113,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if isinstance(result, DataFrame) and options.save:
         result.write.parquet(options.save)
     elif isinstance(result, DataFrame):
-        result.show(options.show, truncate=60)
+        ranks = [name for name in result.columns if name in RANKS]
+        (result.orderBy(*ranks) if ranks else result).show(options.show, truncate=60)
     elif result is not None:
         print(result)
     return 0

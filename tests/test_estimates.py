@@ -146,3 +146,7 @@ def test_models_cope_with_next_to_no_history(spark, extracts, earlier):
     [(risk,)] = rows(checkout_block_risk(spark, source_dir), "risk")
     assert 0 <= risk <= 1
     assert [units >= 0 for (units,) in rows(demand_forecast(spark, source_dir), "forecast_units")] == [True] * earlier
+
+
+def test_without_sales_there_is_not_even_a_grand_total_of_receipts(spark, extracts):
+    assert rows(distinct_receipts_estimate(spark, extracts().folder)) == []

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockloom.checkout import in_turn, queries
+from stockloom.checkout import in_turn, queries, queues
 from stockloom.quality.queries import replay_till_receipts
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.operations import Operations
@@ -49,13 +49,20 @@ def test_a_large_request_fails_and_a_later_small_one_is_served(spark, extracts):
     assert decisions == [(1, "CP-B", 0), (2, None, None), (3, "CP-A", 0)]
 
 
-def test_a_chain_of_bags_that_each_decide_the_next(extracts):
+@pytest.mark.parametrize("length", [6, 500])
+def test_a_chain_of_bags_that_each_decide_the_next(extracts, length):
     sources = extracts(
-        store_stock=[shelf("A", f"P{number}", 1) for number in range(7)],
-        baskets=[bag(number, "A", {f"P{number}": 1, f"P{number + 1}": 1}) for number in range(6)],
+        store_stock=[shelf("A", f"P{number}", 1) for number in range(length + 1)],
+        baskets=[bag(number, "A", {f"P{number}": 1, f"P{number + 1}": 1}) for number in range(length)],
     )
     outcomes = rows(in_turn.decide_in_turn(sources).select("basket_id", "outcome").distinct())
-    assert outcomes == list(enumerate(["paid", "blocked"] * 3))
+    assert outcomes == list(enumerate(["paid", "blocked"] * (length // 2)))
+
+
+def test_cutting_chains_short_in_the_middle_of_bags_and_blocks_changes_nothing(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(queues, "SWEEPS_BEFORE_SHORTCUT", 1)
+    with settings(spark, {ROWS_PER_GROUP: "15"}):
+        assert rows(queries.checkout_bags_in_turn(spark, messy_dir)) == serial.checkouts(messy_dir)
 
 
 @pytest.mark.parametrize("job", ["allocation", "checkout"])
