@@ -1,9 +1,14 @@
 """Keeping one row per key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+MAX_RANGES = 48
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -17,13 +22,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def overlapping(history: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
-    """The history inside the arrivals' range of a column.
+    """The history inside the ranges of a column, a number or a code that ends in one, that the arrivals touch.
 
-    Where that is a rising document number, Parquet statistics skip all but the recent files of the history. A very
-    late copy just widens the range.
+    Where that is a rising document number, Parquet statistics skip all but the recent files of the history and those
+    that a late copy points into. Arrivals that are scattered over more than `MAX_RANGES` take one range around all.
     """
-    lowest, highest = arrivals.agg(F.min(column), F.max(column)).first()
-    return history.where(F.col(column).between(lowest, highest))
+    value = F.col(column)
+    is_code = isinstance(arrivals.schema[column].dataType, StringType)
+    thousands = F.left(value, F.length(value) - 3) if is_code else F.shiftright(value, 10)
+    touched = arrivals.groupBy(thousands).agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    ranges = touched.select("lowest", "highest").orderBy("lowest").take(MAX_RANGES + 1)
+    if len(ranges) > MAX_RANGES:
+        ranges = arrivals.agg(F.min(value), F.max(value)).collect()
+    return history.where(reduce(or_, (value.between(*bounds) for bounds in ranges), F.lit(False)))
 
 
 def unseen(arrivals: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins of a large table to a smaller one: broadcast behind a size check, salted beyond it."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from stockloom.settings import rows_per_group
 from stockloom.sources.scratch import materialize
 
-# Only this many of the busiest keys are salted. Any other holds under 1/10,000 of the rows and is joined as it is.
-MAX_SALTED_KEYS = 10_000
+# The list of busy keys is broadcast up to this size. Beyond it, the join that finds them is itself split so many ways.
+BUSY_KEYS_BYTES = 32 << 20
+BUSY_KEYS_COPIES = 256
 
 # Tables of stores or refreshes do not grow with trade. Still, every task gets a copy only within these bounds.
-MAX_STORES = 5_000
+MAX_STORES = 250_000
 FIXED_TABLE_BYTES = 8 << 20
 
+STORES_PER_BLOCK = 5_000
 BINS_PER_INTERVAL = 4
 
 
@@ -52,22 +55,28 @@ def _salted_join(
 ) -> DataFrame:
     """Give each busy key as many salts as it needs, and copy only those keys' table rows once per salt.
 
-    Keys go by their hash here, which gives the broadcast list a fixed width and covers null keys too. The salt is
+    Keys go by their hash here, which gives the list of busy ones a fixed width and covers null keys too. The salt is
     a hash rather than a random number, so a task that is run again sends every row to the same place.
     """
     key_hash = F.xxhash64(*key)
     salts_needed = F.ceil(F.count("*") / rows_per_group(rows.sparkSession))
     traffic = rows.groupBy(key_hash.alias("_key_hash")).agg(salts_needed.alias("_salts"))
-    busy = F.broadcast(materialize(traffic.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+    busy = materialize(traffic.where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def salted(side: DataFrame, row_hash: Column, salt: Column) -> DataFrame:
         typed = side.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
-        marked = typed.withColumn("_key_hash", key_hash).join(busy, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
-
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        hashed = typed.withColumn("_key_hash", key_hash)
+        if fits_broadcast(busy, BUSY_KEYS_BYTES):
+            marked = hashed.join(F.broadcast(busy), "_key_hash", "left")
+        else:
+            copies = busy.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(BUSY_KEYS_COPIES - 1))))
+            hashed = hashed.withColumn("_copy", F.pmod(row_hash, F.lit(BUSY_KEYS_COPIES)))
+            marked = hashed.join(copies, ["_key_hash", "_copy"], "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_copy", "_salts")
+
+    spread = salted(rows, F.xxhash64(*spread_by), F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(table, key_hash, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
@@ -105,5 +114,13 @@ def store_array(stores: DataFrame) -> Column:
 
 
 def for_every_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Repeat each row once per store, with the store's columns added. Nothing is shuffled."""
-    return rows.withColumn("_stores", store_array(stores)).select(*rows.columns, F.inline("_stores"))
+    """Repeat each row once per store, with the store's columns added.
+
+    One block of stores travels with the tasks, and nothing is shuffled. More are joined to the rows block by block.
+    """
+    blocks = ceil(stores.count() / STORES_PER_BLOCK)
+    if blocks <= 1:
+        return rows.withColumn("_stores", store_array(stores)).select(*rows.columns, F.inline("_stores"))
+    in_blocks = stores.withColumn("_stores", F.pmod(F.xxhash64(*stores.columns), F.lit(blocks)).cast("int"))
+    repeated = rows.withColumn("_stores", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return lookup(repeated, in_blocks, ["_stores"], "inner").drop("_stores")

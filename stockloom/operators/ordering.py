@@ -62,6 +62,13 @@ def blocks_by_number(rows: DataFrame, number: str) -> DataFrame:
     return rows.withColumn(BLOCK, F.call_function("div", F.col(number), F.lit(rows_per_group(rows.sparkSession))))
 
 
+def blocks_of_busy_keys(rows: DataFrame, key: Sequence[str], number: str) -> DataFrame:
+    """Like `blocks_by_number`, but only busy keys are cut. The others have a null block, and need no summary rows."""
+    counts = rows.groupBy(*key).count().where(F.col("count") > rows_per_group(rows.sparkSession))
+    marked = lookup(rows, counts.select(*key, F.lit(True).alias("_busy")), key, spread_by=[number])
+    return blocks_by_number(marked, number).withColumn(BLOCK, F.when(F.col("_busy"), F.col(BLOCK))).drop("_busy")
+
+
 def blocks_by_range(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Prepare rows for `running` in any order, at the cost of one distributed sort."""
     return blocks_by_number(_placed(rows, [*key, *order], BLOCK), BLOCK)
@@ -89,14 +96,14 @@ def running(
     """Add running values per non-null key, in ascending order, up to and including each row.
 
     `totals` are sums, 0 over nothing, and `latest` are the last values that were not null. The rows come from
-    `blocks_by_number` or `blocks_by_range`. A window runs only inside one block of a key; what the key's earlier
+    one of the `blocks_` functions. A window runs only inside one block of a key; what the key's earlier
     blocks hand on is worked out from one summary row per block.
     """
     totals, latest = totals or {}, latest or {}
     inside = Window.partitionBy(*key, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
-    summaries = blocks.groupBy(*key, BLOCK).agg(
+    summaries = blocks.where(F.isnotnull(BLOCK)).groupBy(*key, BLOCK).agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
         *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in latest.items()),
     )

@@ -15,6 +15,9 @@ REFRESH_SECONDS = 180
 # The moment that the named queries take as "now" unless they are given another.
 EXTRACT_TIME = datetime(2026, 4, 30, 8, tzinfo=UTC)
 
+# Spark's file stream passes over files that are a week older than the newest it has seen. None must ever be lost.
+MAX_FILE_AGE = "36500d"
+
 ROWS_PER_GROUP = "spark.stockloom.rowsPerGroup"
 
 

@@ -1,10 +1,12 @@
 """The source systems' tables, as extracted to one folder."""
 
 from dataclasses import dataclass, field, replace
+from hashlib import sha256
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.sources import files
 from stockloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -18,17 +20,28 @@ class Extracts:
     spark: SparkSession
     folder: str
     _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _changed_at: dict[str, object] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            reader = self.spark.read.schema(SOURCE_SCHEMAS[table])
-            self._tables.setdefault(table, reader.parquet(f"{self.folder}/{table}.parquet"))
+            path = f"{self.folder}/{table}.parquet"
+            self._changed_at.setdefault(table, files.modified_at(self.spark, path))
+            self._tables.setdefault(table, self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path))
         return self._tables[table]
 
+    def version(self, *tables: str) -> str | None:
+        """A text that stays the same as long as the tables' files do; None if one is taken from a DataFrame.
+
+        A folder of files may gain and lose files, but none of them may be rewritten under its old name.
+        """
+        listings = [(sorted(self[table].inputFiles()), self._changed_at.get(table)) for table in tables]
+        return sha256(repr(listings).encode()).hexdigest() if self._changed_at.keys() >= set(tables) else None
+
     def replacing(self, **tables: DataFrame) -> Self:
         """The same extracts with some tables taken from the given DataFrames instead."""
-        return replace(self, _tables=self._tables | tables)
+        from_files = {table: time for table, time in self._changed_at.copy().items() if table not in tables}
+        return replace(self, _tables=self._tables | tables, _changed_at=from_files)
 
     def reread(self) -> Self:
         """The extracts as they are in the folder now."""
-        return replace(self, _tables={})
+        return replace(self, _tables={}, _changed_at={})

@@ -33,6 +33,8 @@ SOURCE_SCHEMAS = {
     "store_codes": """
         source_code string, source_system string, store_code string, store_no string, site_name string,
         suburb string, postcode string, latitude decimal(9,6), longitude decimal(9,6)""",
+    "cancellation_requests": "request_no bigint, web_order_ref string, reason string, requested_at timestamp",
+    "pickup_choices": "basket_id bigint, cp_code string, chosen_at timestamp",
 }
 
 # The change feeds and the columns that identify a record in each. A record may be delivered many times.

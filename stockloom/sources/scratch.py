@@ -50,13 +50,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and go on from the written copy.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once and go on from the copy written to a `scratch_path`, by default a new one.
 
     This cuts the lineage as `checkpoint()` does. Being Parquet, the copy also has a known size and lets each
     reader take only the columns and row groups that it needs.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    path = path or scratch_path(rows.sparkSession, "rows")
     # Without dictionaries the write is faster, and the size on disk is closer to that in memory.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -113,6 +113,11 @@ class TableSet:
         merged = self.read(table, [folder for folder in entry.folders if folder not in kept])
         self._write(table, merged, kept, entry.key, entry.partition_by)
 
+    def is_new_version(self, name: str, version: str | None) -> bool:
+        """Whether an input differs from the one last taken in under this name, or may. It then counts as taken in."""
+        known, self.marks[f"version_of_{name}"] = self.marks.get(f"version_of_{name}"), version
+        return version is None or version != known
+
     def start_over(self) -> None:
         """Forget all tables and marks, so that the next commit replaces the set whole."""
         self._tables, self.marks = {}, {}
