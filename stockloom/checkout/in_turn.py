@@ -9,46 +9,38 @@ from stockloom.checkout.options import item_result, lines_with_holders
 from stockloom.checkout.points import by_distance, point_array
 from stockloom.checkout.queues import TURN, serve_in_turn
 from stockloom.functions.amounts import or_zero
+from stockloom.operators.dedup import first_per_key
+from stockloom.operators.frames import stack
 from stockloom.operators.joins import lookup
 from stockloom.operators.ordering import number_rows
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
+from stockloom.sources.scratch import materialize
 
+RESULT_COLUMNS = ("basket_id", "item_no", "quantity", "pickup_cp_code", "source_cp_code", "item_result", "outcome")
 
-def decide_in_turn(sources: Extracts) -> DataFrame:
+
+def decide_in_turn(sources: Extracts, choices: DataFrame | None = None) -> DataFrame:
     """What strictly serial checkouts would decide for every open bag line.
 
-    A bag ties the queues of its items together: it takes nothing unless all its lines are available, and all of them
-    choose its pickup point. Each sweep serves the queues with what the previous one found for the other lines.
+    With `choices` (`basket_id`, `chosen_cp_code`, `chosen_at`), only those bags check out, in the order of choosing.
+    A bag is `refused` if its chosen point holds none of it by then; without a code it gets the best point as usual.
     """
-    lines = lines_with_holders(sources).withColumn("points", point_array(sources))
-    candidates = by_distance(F.col("points"), F.col("customer"))["point"].alias("candidates")
-    requests = lines.select(*TURN, "item_no", "quantity", candidates, "holders")
-    outcome = F.when(F.isnull("taken_from"), "blocked").otherwise("paid")
-    return serve_in_turn(sources, requests, _with_rest_of_bag).select("*", item_result(), outcome.alias("outcome"))
-
-
-def _with_rest_of_bag(requests: DataFrame) -> DataFrame:
-    """Tell each line where the other lines of its bag are held."""
-    bag = [*TURN, "candidates"]
-    line = requests.drop(*bag, "lines_held", "others_available").columns
-    return (
-        requests.groupBy(*bag)
-        .agg(F.collect_list(F.struct(*line)).alias("lines"))
-        .selectExpr(
-            "*",
-            "transform(candidates, point -> size(filter(lines, line -> array_contains(line.holders, point)))) AS held",
-            "size(filter(lines, line -> size(line.holders) = 0)) AS unavailable",
-        )
-        .selectExpr(*bag, "held", "unavailable", "inline(lines)")
-        .selectExpr(
-            *bag,
-            *line,
-            "zip_with(candidates, held, (point, lines) -> lines - int(array_contains(holders, point))) AS lines_held",
-            "unavailable = int(size(holders) = 0) AS others_available",
-        )
+    lines = lines_with_holders(sources)
+    if choices is None:
+        lines = lines.withColumn("chosen_cp_code", F.lit(None).cast("string"))
+    else:
+        lines = lines.join(choices, "basket_id").withColumn("created_at", F.col("chosen_at"))
+    insists = F.isnotnull("chosen_cp_code")
+    nearest_first = by_distance(F.col("points"), F.col("customer"))
+    candidates = F.filter(nearest_first, lambda site: ~insists | (site["cp_code"] == F.col("chosen_cp_code")))["point"]
+    requests = lines.withColumn("points", point_array(sources)).select(
+        *TURN, "item_no", "quantity", candidates.alias("candidates"), insists.alias("insists"), "holders"
     )
+    outcome = F.when(F.col("insists") & F.isnull("pickup"), "refused").when(F.isnull("taken_from"), "blocked")
+    served = serve_in_turn(sources, requests, whole_bags=True)
+    return served.select("*", item_result(), outcome.otherwise("paid").alias("outcome"))
 
 
 def check_out(operations: Operations, as_of: datetime) -> DataFrame:
@@ -57,9 +49,35 @@ def check_out(operations: Operations, as_of: datetime) -> DataFrame:
     Every bag gets an attempt. A paid bag is closed and becomes an order with held lines, its units go from shelf to
     reserved, and the website's numbers go down by them. A blocked bag stays open and changes nothing.
     """
+    return _carry_out(operations, decide_in_turn(operations.sources), as_of)
+
+
+def check_out_as_chosen(operations: Operations, choices: DataFrame, as_of: datetime) -> DataFrame:
+    """Like `check_out`, for the bags in `choices` (`basket_id`, `cp_code`, `chosen_at`), each by its latest choice.
+
+    A bag that is not open, is empty, or is not offered its point gets one row with that `refusal`, and no attempt.
+    """
+    sources = operations.sources
+    latest = first_per_key(choices, ["basket_id"], [F.desc("chosen_at")])
+    latest = materialize(latest.selectExpr("basket_id", "cp_code AS chosen_cp_code", "chosen_at"))
+    decided = decide_in_turn(sources, latest)
+    results = _carry_out(operations, decided.where("outcome <> 'refused'"), as_of)
+
+    not_offered = decided.where("outcome = 'refused'").selectExpr("basket_id", "'not_offered' AS refusal").distinct()
+    bags = latest.join(sources["baskets"].select("basket_id", "status"), "basket_id", "left")
+    without_lines = F.when(F.col("status") == "open", "empty_bag").otherwise("not_open")
+    return bags.join(stack([results, not_offered]), "basket_id", "left").select(
+        *RESULT_COLUMNS[:3],
+        "chosen_cp_code",
+        *RESULT_COLUMNS[3:-1],
+        F.coalesce("outcome", F.lit("refused")).alias("outcome"),
+        F.when(F.isnull("item_no"), F.coalesce("refusal", without_lines)).alias("refusal"),
+    )
+
+
+def _carry_out(operations: Operations, decided: DataFrame, as_of: datetime) -> DataFrame:
     sources = operations.sources
-    result = ["basket_id", "item_no", "quantity", "pickup_cp_code", "source_cp_code", "item_result", "outcome"]
-    decided = decide_in_turn(sources).selectExpr(*result, "created_at", "taken_from AS store_no", "pickup_store_no")
+    decided = decided.selectExpr(*RESULT_COLUMNS, "created_at", "taken_from AS store_no", "pickup_store_no")
     lines = _with_document_numbers(decided, sources)
     paid = lines.where("outcome = 'paid'")
     now = F.lit(as_of)
@@ -87,7 +105,7 @@ def check_out(operations: Operations, as_of: datetime) -> DataFrame:
         lambda: operations.upsert("web_products", lowered, ["item_no"]),
     )
     operations.tables.commit()
-    return lines.select(*result)
+    return lines.select(*RESULT_COLUMNS)
 
 
 def _with_document_numbers(decided: DataFrame, sources: Extracts) -> DataFrame:

@@ -1,8 +1,5 @@
 """The collection points, and the order in which customers and stores turn to them."""
 
-from dataclasses import dataclass
-from typing import Self
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +34,6 @@ def by_distance(points: Column, origin: Column) -> Column:
     return F.sort_array(F.transform(points, measured))
 
 
-@dataclass(frozen=True)
-class Network:
-    """Per collection point, its store and the order in which it asks the points for stock, itself first."""
-
-    store_nos: list[str]
-    asking_orders: list[list[int]]
-
-    @classmethod
-    def of(cls, sources: Extracts) -> Self:
-        """Collect the points, whose number `point_array` has checked."""
-        asking_order = F.array_union(F.array("point"), by_distance(F.col("points"), F.col("position"))["point"])
-        rows = sorted(point_table(sources).select("point", "store_no", asking_order).collect())
-        return cls([store_no for _, store_no, _ in rows], [order for _, _, order in rows])
-
-
 def pickup_distances(sources: Extracts) -> DataFrame:
     """The distance from every area with customers to every point, numbered from the nearest."""
     area = ["customer_postcode", "latitude", "longitude"]

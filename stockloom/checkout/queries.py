@@ -48,3 +48,11 @@ def checkout_bags_in_turn(
 def allocate_first_come(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allocate scarce stock to single-item requests in time order, each from the nearest store with enough left."""
     return allocation.allocate(Extracts(spark, source_dir)).select(*allocation.DECISION_COLUMNS)
+
+
+def checkout_at_chosen_point(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Check bags out in turn at the pickup points that their customers chose, refusing a point that is not offered."""
+    operations = Operations.open(spark, source_dir, output_dir)
+    return in_turn.check_out_as_chosen(operations, operations.extracts["pickup_choices"], as_of)

@@ -1,81 +1,62 @@
 """Serving requests for stock strictly in turn, without putting them all in one queue.
 
-Requests for different items never meet on a shelf, so every item has a queue of its own and all queues are served
-at the same time. The queue of a very busy item is cut into blocks, which are served at the same time too: each
-starts from the stock that the blocks before it left in the previous sweep.
+Requests can affect each other only through an item that may run short, or through their bag. These ties split them
+into contests, which are settled at the same time. A contest that fits in a task is one queue, served once.
 
-Sweeps are repeated until one changes nothing. Each puts right at least the earliest request that was wrong, so they
-end, and they end in the strictly serial result.
+In a larger contest every item has a queue of its own, and that of a very busy item is cut into blocks. All are served
+at the same time, each from what the previous sweep found for the blocks before it and for the other lines of its
+bags. The bags ahead of a contest's first change are then right, and leave it with what they took; only the queues
+whose inputs changed are served again. Each sweep puts right at least one more bag, so the result is the serial one.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import count, groupby
-from operator import attrgetter
+from functools import partial
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.checkout.points import Network, point_array
+from stockloom.checkout.counter import Counter
+from stockloom.checkout.points import point_array, point_table
 from stockloom.functions.amounts import or_zero
 from stockloom.operators.frames import stack
+from stockloom.operators.graph import component_roots
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.operators.ordering import BLOCK, bounded_blocks
-from stockloom.operators.parallel import run_together
 from stockloom.settings import rows_per_group
 from stockloom.sources.extracts import Extracts
-from stockloom.sources.scratch import materialize
+from stockloom.sources.scratch import materialize, scratch_path, temporary_scratch
 
 TURN = ["created_at", "basket_id"]
+STOCK_KEY = ["item_no", "store_no"]
 
-# Ordinary trade settles in fewer sweeps than this. More point to a long chain of bags that each decide the next.
-SWEEPS_BEFORE_SHORTCUT = 10
-
-# What a sweep works out for each request, with its value before the first sweep.
+# What serving works out for each request, with its value before that.
 FINDINGS = {
     "pickup": "int(NULL)",
     "source": "int(NULL)",
     "taken_from": "string(NULL)",
     "shelf_left": "bigint(NULL)",
     "holders_changed": "false",
-    "taking_changed": "false",
+    "taking_changed": "true",
 }
 
 
-def serve_in_turn(
-    sources: Extracts, requests: DataFrame, with_rest_of_bag: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def serve_in_turn(sources: Extracts, requests: DataFrame, whole_bags: bool) -> DataFrame:
     """Serve requests from the stock in `sources`, and add the `FINDINGS` and the codes of the points chosen.
 
     A request has its `TURN`, an `item_no`, a `quantity`, the `candidates` for its pickup point from the nearest on,
-    and a first guess of its `holders`, the points that hold it. If it is tied to others in a bag, `with_rest_of_bag`
-    adds before each sweep what is known of those: `lines_held`, how many of them each candidate holds, and
-    `others_available`, whether all of them are held somewhere.
+    whether it `insists` that this point holds some of the bag, and a first guess of its `holders`, the points that
+    hold it. With `whole_bags`, the lines of a bag choose one pickup point together and take all or nothing.
     """
-    unserved = requests.selectExpr("*", *(f"{value} AS {name}" for name, value in FINDINGS.items()))
-    limit = rows_per_group(sources.spark)
-    (requests, is_cut), network = run_together(
-        sources.spark, lambda: bounded_blocks(unserved, ["item_no"], TURN, limit), lambda: Network.of(sources)
-    )
-    shelves = (
-        sources["store_stock"]
-        .where((F.col("in_store_quantity") > 0) & F.col("store_no").isin(network.store_nos))
-        .join(requests.select("item_no", BLOCK).distinct(), "item_no")
-        .selectExpr("item_no", BLOCK, "store_no", "bigint(in_store_quantity) AS units")
-    )
-    in_bags = with_rest_of_bag is not None
-    may_repeat = is_cut or in_bags
-    unsettled = (F.col("taking_changed") & is_cut) | (F.col("holders_changed") & in_bags)
-    if may_repeat:
-        shelves = materialize(shelves)
-    for sweeps in count(1):
-        opening = _less_earlier_blocks(shelves, requests) if is_cut else shelves
-        requests = _sweep((with_rest_of_bag or _alone)(requests), opening, network)
-        if not may_repeat or requests.where(unsettled).isEmpty():
-            break
-        if in_bags and sweeps % SWEEPS_BEFORE_SHORTCUT == 0:
-            requests = _settle_next_bags(requests, requests.where(unsettled), shelves, network, limit)
-    return requests.withColumn("points", point_array(sources)).selectExpr(
+    spark, result = sources.spark, scratch_path(sources.spark, "served")
+    with temporary_scratch(spark):
+        points = materialize(point_table(sources).select("point", "store_no", "position.*"))
+        counter = Counter([point[1:] for point in sorted(points.collect())])
+        waiting = materialize(requests.selectExpr("*", *(f"{value} AS {name}" for name, value in FINDINGS.items())))
+        stock = sources["store_stock"].where("in_store_quantity > 0").join(waiting.select("item_no").distinct(), "item_no")
+        stock = lookup(stock, points, ["store_no"], "left_semi", max_bytes=FIXED_TABLE_BYTES)
+        shelves = materialize(stock.selectExpr(*STOCK_KEY, "bigint(in_store_quantity) AS units"))
+        waiting = _with_contests(waiting, shelves) if whole_bags else waiting.withColumn("contest", F.col("item_no"))
+        settled = materialize(_settle(waiting, shelves, counter, whole_bags), result)
+    return settled.withColumn("points", point_array(sources)).selectExpr(
         "* EXCEPT (points)",
         "points[pickup].cp_code AS pickup_cp_code",
         "points[pickup].store_no AS pickup_store_no",
@@ -83,105 +64,99 @@ def serve_in_turn(
     )
 
 
+def _with_contests(requests: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Give the same `contest` to the bags that are connected by items of which a shelf may stop holding a line."""
+    demand = requests.groupBy("item_no").agg(F.sum("quantity").alias("wanted"), F.min("quantity").alias("least"))
+    scarce = shelves.join(demand, "item_no").where("least <= units AND units < wanted").select("item_no").distinct()
+    bag = F.xxhash64("basket_id")
+    ties = lookup(requests, scarce, ["item_no"], "left_semi", spread_by=["basket_id"])
+    roots = component_roots(ties.select(bag.alias("a"), F.xxhash64("item_no").alias("b")))
+    rooted = requests.withColumn("node", bag).join(roots, "node", "left")
+    return materialize(rooted.select(*requests.columns, F.coalesce("root", "node").alias("contest")))
+
+
+def _settle(waiting: DataFrame, shelves: DataFrame, counter: Counter, whole_bags: bool) -> DataFrame:
+    limit, settled = rows_per_group(waiting.sparkSession), []
+    serve = partial(_serve, counter, TURN if whole_bags else [*TURN, "item_no"])
+    while True:
+        large = materialize(waiting.groupBy("contest").count().where(F.col("count") > limit))
+        small = lookup(waiting, large, ["contest"], "left_anti", spread_by=["basket_id"])
+        opening = lookup(small.select("contest", "item_no").distinct(), shelves, ["item_no"], "inner")
+        settled.append(serve(_alone(small), opening, ["contest"]))
+        if large.isEmpty():
+            return stack(settled).select(waiting.columns)
+
+        waiting = lookup(waiting, large, ["contest"], "left_semi", spread_by=["basket_id"])
+        informed = _with_rest_of_bag(waiting) if whole_bags else _alone(waiting)
+        swept = materialize(_sweep(materialize(informed), shelves, serve, whole_bags).select(waiting.columns))
+        changed = swept.where("holders_changed OR taking_changed")
+        fronts = changed.groupBy("contest").agg(F.min(F.struct(*TURN)).alias("front"))
+        swept = lookup(swept, fronts, ["contest"], spread_by=["basket_id"])
+        is_right = F.coalesce(F.struct(*TURN) < F.col("front"), F.lit(True))
+        settled.append(swept.where(is_right))
+        waiting = swept.where(~is_right).drop("front")
+        taken = settled[-1].where("taken_from IS NOT NULL").selectExpr("item_no", "taken_from store_no", "-quantity units")
+        shelves = materialize(stack([shelves, taken]).groupBy(*STOCK_KEY).agg(F.sum("units").alias("units")))
+
+
 def _alone(requests: DataFrame) -> DataFrame:
+    """For bags that have no lines in other queues."""
     nothing_held = F.array_repeat(F.lit(0), F.size("candidates"))
-    return requests.withColumns({"lines_held": nothing_held, "others_available": F.lit(True)})
-
-
-def _less_earlier_blocks(shelves: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each block's shelves less what the item's earlier blocks took in the previous sweep."""
-    key = ["item_no", "store_no", BLOCK]
-    taken = requests.withColumnRenamed("taken_from", "store_no").groupBy(*key).agg(F.sum("quantity").alias("taken"))
-    earlier = Window.partitionBy("item_no", "store_no").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return shelves.join(taken, key, "left").withColumn("units", F.col("units") - or_zero(F.sum("taken").over(earlier)))
-
-
-def _sweep(requests: DataFrame, opening: DataFrame, network: Network) -> DataFrame:
-    """Serve every block of every queue once. A task keeps only the shelves of the block that it is in."""
-    store_nos, asking_orders = network.store_nos, network.asking_orders
-    inputs = ("quantity", "candidates", "lines_held", "others_available", "holders", "taken_from")
-
-    def serve(shelves, quantity, candidates, lines_held, others_available, held_before, taken_before) -> tuple:
-        holds = [shelves.get(store_no, 0) >= quantity for store_no in store_nos]
-        holders = [point for point, held in enumerate(holds) if held]
-        scores = [held + holds[point] for point, held in zip(candidates, lines_held, strict=True)]
-        pickup = candidates[scores.index(max(scores))] if candidates else None
-        source = next(point for point in asking_orders[pickup] if holds[point]) if holders else None
-        taken_from = store_nos[source] if holders and others_available else None
-        if taken_from is not None:
-            shelves[taken_from] -= quantity
-        changes = holders != held_before, taken_from != taken_before
-        return holders, pickup, source, taken_from, shelves.get(taken_from), *changes
-
-    def values(column: pa.Array) -> list:
-        if not pa.types.is_list(column.type):
-            return column.to_pylist()
-        return [None if entry is None else entry.tolist() for entry in column.to_numpy(zero_copy_only=False)]
-
-    def serve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queue, shelves = None, {}
-        for batch in batches:
-            columns = (values(batch[name]) for name in ("item_no", BLOCK, "shelf_stores", "shelf_units", *inputs))
-            results = []
-            for item_no, block, stores, units, *request in zip(*columns, strict=True):
-                if (item_no, block) != queue:
-                    queue, shelves = (item_no, block), {}
-                if stores is None:
-                    results.append(serve(shelves, *request))
-                else:
-                    shelves = dict(zip(stores, units, strict=True))
-            served = batch.filter(batch["shelf_stores"].is_null()).drop_columns(["shelf_stores", "shelf_units"])
-            for name, found in zip(("holders", *FINDINGS), zip(*results, strict=True), strict=False):
-                field = served.field(name)
-                served = served.set_column(served.schema.get_field_index(name), field, pa.array(found, field.type))
-            yield served
-
-    packed = opening.groupBy("item_no", BLOCK).agg(F.collect_list(F.struct("store_no", "units")).alias("shelves"))
-    heads = packed.selectExpr("item_no", BLOCK, "shelves.store_no AS shelf_stores", "shelves.units AS shelf_units")
-    # The number of partitions is given, or Spark would merge them by their bytes, which understate the work here.
-    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    queues = stack([requests, heads]).repartition(partitions, "item_no", BLOCK)
-    # A block's row of shelves has no turn, so it sorts ahead of the block's requests.
-    in_turn = queues.sortWithinPartitions("item_no", BLOCK, *TURN)
-    return materialize(in_turn.mapInArrow(serve_partition, queues.select(requests.columns).schema))
-
+    return requests.withColumns({"lines_held": nothing_held, "others_available": F.lit(True), "is_due": F.lit(False)})
+
+
+def _with_rest_of_bag(requests: DataFrame) -> DataFrame:
+    """Tell each line how many of its bag's other lines each candidate holds, if all are held, and if that is news."""
+    bag = [*TURN, "candidates"]
+    line = requests.drop(*bag).columns
+    return (
+        requests.groupBy(*bag)
+        .agg(F.collect_list(F.struct(*line)).alias("lines"), F.count_if("holders_changed").alias("changes"))
+        .selectExpr(
+            "*",
+            "transform(candidates, point -> size(filter(lines, line -> array_contains(line.holders, point)))) AS held",
+            "size(filter(lines, line -> size(line.holders) = 0)) AS unavailable",
+        )
+        .selectExpr(*bag, "held", "unavailable", "changes", "inline(lines)")
+        .selectExpr(
+            *bag,
+            *line,
+            "zip_with(candidates, held, (point, lines) -> lines - int(array_contains(holders, point))) AS lines_held",
+            "unavailable = int(size(holders) = 0) AS others_available",
+            "changes > int(holders_changed) AS is_due",
+        )
+    )
 
-def _settle_next_bags(
-    requests: DataFrame, unsettled: DataFrame, shelves: DataFrame, network: Network, limit: int
-) -> DataFrame:
-    """Cut a chain short: check out the next `limit` lines from the first unsettled bag on, in one task.
 
-    All bags before that one are right, so these then are too. The sweeps that follow confirm them and do the rest.
-    """
-    store_nos, asking_orders = network.store_nos, network.asking_orders
-
-    def check_out(lines: pd.DataFrame, stock: pd.DataFrame) -> pd.DataFrame:
-        left, settled = stock.set_index(["item_no", "store_no"]).units.to_dict(), []
-        for basket_id, bag in groupby(lines.sort_values("place").itertuples(), key=attrgetter("basket_id")):
-            bag = list(bag)
-            held_at = [
-                [point for point, store in enumerate(store_nos) if left.get((line.item_no, store), 0) >= line.quantity]
-                for line in bag
-            ]
-            pickup = max(bag[0].candidates, key=lambda point: sum(point in holders for holders in held_at))
-            for line, holders in zip(bag, held_at, strict=True):
-                store = None
-                if all(held_at):
-                    store = next(store_nos[point] for point in asking_orders[pickup] if point in holders)
-                    left[line.item_no, store] -= line.quantity
-                settled.append((basket_id, line.item_no, holders, store))
-        return pd.DataFrame(settled)
-
-    turn, shelf = F.struct(*TURN), ["item_no", "store_no"]
-    is_settled = turn < unsettled.agg(F.min(turn)).scalar()
-    next_lines = requests.where(~is_settled).orderBy(*TURN, "item_no").limit(limit)
-    next_lines = materialize(next_lines.withColumn("place", F.row_number().over(Window.orderBy(*TURN, "item_no"))))
-    taken = requests.where(is_settled).selectExpr("item_no", "taken_from AS store_no", "-quantity AS units")
-    stock = stack([shelves.where(F.col(BLOCK) == 0), taken]).groupBy(*shelf).agg(F.sum("units").alias("units"))
-    one_task = next_lines.groupBy().cogroup(stock.join(next_lines, "item_no", "left_semi").groupBy())
-    found = one_task.applyInPandas(check_out, "basket_id bigint, item_no string, held_at array<int>, store string")
-    return requests.join(found, ["basket_id", "item_no"], "left").selectExpr(
-        "* EXCEPT (holders, taken_from, held_at, store)",
-        "coalesce(held_at, holders) AS holders",
-        "if(held_at IS NULL, taken_from, store) AS taken_from",
-    )
+def _sweep(requests: DataFrame, shelves: DataFrame, serve: partial, whole_bags: bool) -> DataFrame:
+    """Serve the queues of the items whose inputs changed. Afterwards only changes that matter to others are flagged."""
+    due = materialize(requests.where("is_due OR taking_changed").select("item_no").distinct())
+    resting, queued = (lookup(requests, due, ["item_no"], how, spread_by=["basket_id"]) for how in ("anti", "semi"))
+    queued, _ = bounded_blocks(queued, ["item_no"], TURN, rows_per_group(requests.sparkSession))
+
+    key = [*STOCK_KEY, BLOCK]
+    blocks = queued.select("item_no", BLOCK).distinct()
+    taken = queued.withColumnRenamed("taken_from", "store_no").groupBy(*key).agg(F.sum("quantity").alias("taken"))
+    earlier = Window.partitionBy(*STOCK_KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    opening = shelves.join(blocks, "item_no").join(taken, key, "left")
+    opening = opening.withColumn("units", F.col("units") - or_zero(F.sum("taken").over(earlier)))
+
+    followed = blocks.where(F.col(BLOCK) > 0).withColumns({BLOCK: F.col(BLOCK) - 1, "is_followed": F.lit(True)})
+    served = serve(queued, opening, ["item_no", BLOCK]).join(followed, ["item_no", BLOCK], "left")
+    news = {
+        "holders_changed": F.col("holders_changed") & whole_bags,
+        "taking_changed": F.col("taking_changed") & F.isnotnull("is_followed"),
+    }
+    return stack([served.withColumns(news), resting.withColumns(dict.fromkeys(news, F.lit(False)))])
+
+
+def _serve(counter: Counter, bag: list[str], requests: DataFrame, opening: DataFrame, queue: list[str]) -> DataFrame:
+    """Serve every queue once from its opening shelves. A task keeps only the shelves of the queue that it is in."""
+    stock = F.map_from_entries(F.collect_list(F.struct("store_no", "units"))).alias("shelves")
+    heads = opening.groupBy(*dict.fromkeys([*queue, "item_no"])).agg(stock)
+    # The number of partitions is given, or Spark would merge them by their bytes, which understate the work here.
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    queues = stack([requests, heads]).repartition(partitions, *queue)
+    # A row of shelves has no turn, so it sorts ahead of its queue's requests.
+    in_turn = queues.sortWithinPartitions(*queue, *TURN)
+    return in_turn.mapInArrow(partial(counter.serve_queues, queue, bag), queues.drop("shelves").schema)
