@@ -1,7 +1,8 @@
 """Forecasting the units that each store will sell of each product in the week after a given date.
 
-One regression is learned over all shelves. It weighs a shelf's own recent weeks against how its product is moving in
-the whole chain, which is what steadies the forecast for the many shelves that sell only a few units a week.
+One regression is learned over all shelves and all weeks of the history. It weighs a shelf's recent and long-run rates
+against how its product is moving in the whole chain, which is what steadies the forecast for the many shelves that
+sell only a few units a week.
 """
 
 from datetime import date, timedelta
@@ -9,11 +10,12 @@ from datetime import date, timedelta
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.forecasting.models import load_model, save_model
 from stockloom.functions.amounts import total
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.reports.sales import SALE_SIGNS, selling_store, units_sold
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import TableSet
@@ -23,84 +25,97 @@ MODEL = "demand_model"
 FORECAST = "demand_forecast"
 FORECAST_ERROR = "demand_forecast_error"
 
-WEEKS_SEEN = 8
-WEEKS_LEARNED = 3
-
 # Units added to both sides of a product's trend, so that a few sales do not make one.
 TREND_DAMPING = 5
 
-# Each feature as SQL over `seen`, a shelf's weekly units with the latest week first.
-FEATURES = {
-    "last_week": "seen[0]",
-    "month_mean": "(seen[0] + seen[1] + seen[2] + seen[3]) / 4",
-    "mean": "mean",
-    "median": f"(sort_array(seen)[{WEEKS_SEEN // 2 - 1}] + sort_array(seen)[{WEEKS_SEEN // 2}]) / 2",
-    "mean_with_trend": f"mean * (chain_last_week + {TREND_DAMPING}) / (chain_mean + {TREND_DAMPING})",
-}
+# A shelf's rates of sale, and how many weeks each looks back from the latest.
+RATES = {"month_rate": 3, "season_rate": 7, "lifetime_rate": -Window.unboundedPreceding}
+FEATURES = ["last_week", *RATES, "season_median", "rate_with_trend"]
 
 
 def weekly_units(events: DataFrame, history_end: date) -> DataFrame:
-    """Per shelf with sales by `history_end`: `history`, its units per week going back, and those of the week after."""
-    weeks_back = F.floor(F.date_diff(F.lit(history_end), "business_date") / 7)
-    sales = events.where(is_type(*SALE_SIGNS) & dated(last=history_end + timedelta(days=7))).select(
-        selling_store().alias("store_code"), "product_code", weeks_back.alias("week"), units_sold().alias("sold")
-    )
-    weeks = [total("sold", where=F.col("week") == back) for back in range(-1, WEEKS_SEEN + WEEKS_LEARNED)]
-    return (
-        sales.groupBy(*SHELF)
-        .agg(F.array(*weeks[1:]).alias("history"), weeks[0].alias("actual_units"), F.max("week").alias("oldest"))
-        .where("oldest >= 0")
-        .drop("oldest")
-    )
+    """Per shelf with sales by `history_end`, its `units` in every `week` since its first sale.
+
+    Week 0 ends on that date, earlier ones count down from it, and week 1 is the one to forecast.
+    """
+    week = -F.floor(F.date_diff(F.lit(history_end), "business_date") / 7)
+    sales = events.where(is_type(*SALE_SIGNS) & dated(last=history_end + timedelta(days=7)))
+    sums = sales.groupBy(selling_store().alias("store_code"), "product_code", week.alias("week"))
+    sums = sums.agg(F.sum(units_sold()).alias("units"))
+
+    in_order = Window.partitionBy(*SHELF).orderBy("week")
+    quiet_until = F.coalesce(F.lead("week").over(in_order) - 1, F.lit(1))
+    spans = sums.select("*", F.first("week").over(in_order).alias("first"), quiet_until.alias("until"))
+    filled = spans.where("first <= 0").withColumn("each", F.explode(F.sequence("week", "until")))
+    return filled.selectExpr(*SHELF, "each AS week", "if(each = week, units, 0) AS units")
 
 
-def _features(shelves: DataFrame, weeks_ago: list[int]) -> DataFrame:
-    """Each shelf as it looked so many weeks ago. The window holds one product's shelves, which is one per store."""
-    chain = "OVER (PARTITION BY product_code, weeks_ago)"
-    return (
-        shelves.withColumn("weeks_ago", F.explode(F.lit(weeks_ago)))
-        .withColumn("seen", F.expr(f"transform(slice(history, weeks_ago + 1, {WEEKS_SEEN}), n -> greatest(n, 0))"))
-        .withColumn("mean", F.expr(f"aggregate(seen, 0L, (sum, units) -> sum + units) / {WEEKS_SEEN}"))
-        .selectExpr("*", f"sum(seen[0]) {chain} AS chain_last_week", f"sum(mean) {chain} AS chain_mean")
-        .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
+def _features(weeks: DataFrame) -> DataFrame:
+    """Each shelf as it looked at the end of each week of the history, with the `next_units` that followed.
+
+    A rate is units per usual week of the chain's trade, so that a part week, or a week that holds nothing but a sale
+    with a wrong date, counts for as little as it is worth. The windows hold one shelf's weeks or one product's stores.
+    """
+    sold = F.greatest("units", F.lit(0))
+    trade = weeks.where("week <= 0").groupBy("week").agg(F.sum(sold).cast("double").alias("trade"))
+    usual_week = F.try_divide(*(F.sum(F.pow("trade", power)).over(Window.partitionBy()) for power in (2, 1)))
+    chain_weeks = Window.orderBy("week")
+    worth = trade.withColumn("usual", usual_week).select(
+        "week",
+        *(
+            F.try_divide(F.sum("trade").over(chain_weeks.rowsBetween(-back, 0)), "usual").alias(f"{rate}_weeks")
+            for rate, back in RATES.items()
+        ),
+    )
+
+    own_weeks = Window.partitionBy(*SHELF).orderBy("week")
+    season = F.sort_array(F.collect_list(sold).over(own_weeks.rowsBetween(-RATES["season_rate"], 0)))
+    seen = weeks.withColumns(
+        {rate: F.sum(sold).over(own_weeks.rowsBetween(-back, 0)) for rate, back in RATES.items()}
+        | {"last_week": sold, "season": season, "next_units": F.lead("units").over(own_weeks)}
+    )
+    rated = lookup(seen, worth, ["week"], "inner", spread_by=SHELF, max_bytes=FIXED_TABLE_BYTES).withColumns(
+        {rate: F.col(rate) / F.greatest(f"{rate}_weeks", F.lit(1.0)) for rate in RATES}
+        | {"season_median": F.expr("(season[int((size(season) - 1) / 2)] + season[int(size(season) / 2)]) / 2")}
     )
+    chain = Window.partitionBy("product_code", "week")
+    now, usually = (F.sum(name).over(chain) + TREND_DAMPING for name in ("last_week", "season_rate"))
+    return rated.withColumn("rate_with_trend", F.col("season_rate") * now / usually)
 
 
-def train(tables: TableSet, shelves: DataFrame) -> None:
-    """Learn from each of the last weeks of the history, as seen from the weeks before it, and save the model.
+def train(tables: TableSet, features: DataFrame) -> None:
+    """Learn from every week of every shelf that has a week before it, and save the model, if there is such a week.
 
     The spread of sales grows with their level, so busy shelves are weighted down to keep them from setting the fit.
     """
-    examples = _features(shelves.select(*SHELF, "history"), list(range(1, WEEKS_LEARNED + 1))).selectExpr(
-        *FEATURES, "double(history[weeks_ago - 1]) AS label", "1 / (1 + mean) AS weight"
-    )
+    examples = features.where("week < 0").selectExpr(*FEATURES, "double(next_units) label", "1 / (1 + season_rate) weight")
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), regression])
-    save_model(tables, MODEL, pipeline.fit(materialize(examples)))
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
+    if not examples.isEmpty():
+        save_model(tables, MODEL, pipeline.fit(examples))
 
 
-def forecast(tables: TableSet, shelves: DataFrame) -> DataFrame:
+def forecast(tables: TableSet, features: DataFrame) -> DataFrame:
     """The saved model's forecast for each shelf, next to last week's units as a baseline and the actual units.
 
     The model gives a rate of sale. The forecast is the median count at that rate, which has the least absolute error.
     """
     model = load_model(tables, MODEL)
-    current = _features(shelves, [0])
-    rates = model.transform(current) if model else current.withColumn("prediction", F.col("mean"))
+    current = features.where("week = 0")
+    rates = model.transform(current) if model else current.withColumn("prediction", F.col("season_rate"))
     return rates.selectExpr(
         *SHELF,
         "double(floor(greatest(prediction, 0) + 1 / 3)) AS forecast_units",
-        "history[0] AS baseline_units",
-        "actual_units",
+        "units AS baseline_units",
+        "next_units AS actual_units",
     )
 
 
 def train_and_forecast(tables: TableSet, events: DataFrame, history_end: date) -> DataFrame:
     """Store a new model, its forecast and its error next to the baseline's in one commit; return the forecast."""
-    shelves = materialize(weekly_units(events, history_end))
-    if not shelves.isEmpty():
-        train(tables, shelves)
-    forecasts = tables.replace(FORECAST, forecast(tables, shelves))
+    features = materialize(_features(materialize(weekly_units(events, history_end))))
+    train(tables, features)
+    forecasts = tables.replace(FORECAST, forecast(tables, features))
     errors = forecasts.agg(
         F.count("*").alias("shelves"),
         total(F.expr("abs(forecast_units - actual_units)")).alias("forecast_error"),
