@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
@@ -15,14 +15,13 @@ from stockloom.orders.board import open_lines
 from stockloom.quality.reconciliation import reconcile_stock
 from stockloom.reports import blocked, sales, stock
 from stockloom.sources.landing import CSV_DIALECT, csv_read_options
+from stockloom.sources.publication import Publication
 from stockloom.sources.scratch import temporary_scratch
-from stockloom.sources.tables import TableSet
 from stockloom.warehouse.state import Warehouse
 from stockloom.website import accuracy, history
 
+REPORTS = "reports"
 MANIFEST = "manifest"
-
-# The mark that says where the current CSV export is.
 STOCK_CSV = "stock_csv"
 
 PUBLISHED_REPORTS: dict[str, Callable[[Warehouse, datetime], DataFrame]] = {
@@ -39,37 +38,45 @@ PUBLISHED_REPORTS: dict[str, Callable[[Warehouse, datetime], DataFrame]] = {
 }
 
 
-def publish(published: TableSet, warehouse: Warehouse, as_of: datetime, report: str = "all") -> DataFrame:
+def publish(published: str, warehouse: Warehouse, as_of: datetime, report: str = "all") -> DataFrame:
     """Write one report, or all, from one state of the warehouse, and return the manifest of what is published.
 
-    The reports and the manifest replace the earlier ones in a single commit.
+    The reports and the manifest replace the earlier ones in one step; those not asked for are carried over. Each is
+    plain Parquet at `<published>/<report>` (see `Publication`).
     """
     if report != "all" and report not in PUBLISHED_REPORTS:
         raise ValueError(f"Unknown report {report}; choose all or one of {', '.join(PUBLISHED_REPORTS)}")
-    names = list(PUBLISHED_REPORTS) if report == "all" else [report]
+    spark, names = warehouse.sources.spark, list(PUBLISHED_REPORTS) if report == "all" else [report]
+    publication = Publication(spark, published, REPORTS)
+    earlier = publication.current()
 
     def write(name: str, last_event_id: int) -> DataFrame:
-        return published.replace(name, PUBLISHED_REPORTS[name](warehouse, as_of)).select(
+        PUBLISHED_REPORTS[name](warehouse, as_of).write.parquet(publication.draft(name))
+        return spark.read.parquet(publication.draft(name)).select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             F.lit(last_event_id).cast("long").alias("last_event_id"),
         )
 
+    def carry_over(name: str) -> DataFrame:
+        spark.read.parquet(earlier[name]).write.parquet(publication.draft(name))
+        return spark.read.parquet(earlier[MANIFEST]).where(F.col("report") == name)
+
     warehouse = warehouse.pinned()
     [last_event_id] = warehouse.numbered_events.agg(or_zero(F.max("event_id"))).first()
-    with temporary_scratch(published.spark):
-        entries = run_together(published.spark, *(partial(write, name, last_event_id) for name in names))
-    if MANIFEST in published:
-        entries.append(published.read(MANIFEST).where(~F.col("report").isin(names)))
-    manifest = published.replace(MANIFEST, stack(entries).hint("rebalance"))
-    published.commit()
-    return manifest
+    jobs = {name: partial(carry_over, name) for name in earlier if name != MANIFEST}
+    jobs |= {name: partial(write, name, last_event_id) for name in names}
+    with temporary_scratch(spark):
+        entries = run_together(spark, *jobs.values())
+    stack(entries).hint("rebalance").write.parquet(publication.draft(MANIFEST))
+    publication.release([*jobs, MANIFEST])
+    return spark.read.parquet(publication.current()[MANIFEST])
 
 
-def export_stock(published: TableSet, warehouse: Warehouse) -> str:
+def export_stock(published: str, warehouse: Warehouse) -> str:
     """Write the stock report as CSV files whose names sort as their rows do, and return their folder.
 
-    The export takes the place of the earlier one when it is complete.
+    When it is complete, the export takes the place of the earlier one at `<published>/stock_csv` (see `Publication`).
     """
     report = stock.stock_by_store(warehouse).withColumns(
         {
@@ -77,15 +84,12 @@ def export_stock(published: TableSet, warehouse: Warehouse) -> str:
             "last_event_at": business_time_text("last_event_at"),
         }
     )
-    folder = published.new_folder(STOCK_CSV)
-    report.orderBy("store_code", "product_code").write.options(**CSV_DIALECT).csv(f"{published.root}/{folder}")
-    published.marks[STOCK_CSV] = {"folder": folder, "columns": report.columns}
-    published.commit()
-    return f"{published.root}/{folder}"
+    publication = Publication(warehouse.sources.spark, published, STOCK_CSV)
+    report.orderBy("store_code", "product_code").write.options(**CSV_DIALECT).csv(publication.draft(STOCK_CSV))
+    publication.release([STOCK_CSV])
+    return publication.current()[STOCK_CSV]
 
 
-def read_stock_export(published: TableSet) -> DataFrame:
+def read_stock_export(spark: SparkSession, published: str) -> DataFrame:
     """The current CSV export as a reader finds it, every field as text."""
-    export = published.marks[STOCK_CSV]
-    reader = published.spark.read.schema(", ".join(f"{name} string" for name in export["columns"]))
-    return reader.options(**csv_read_options()).csv(f"{published.root}/{export['folder']}")
+    return spark.read.options(**csv_read_options()).csv(Publication(spark, published, STOCK_CSV).current()[STOCK_CSV])

@@ -8,6 +8,7 @@ from stockloom.plans import build, publish
 from stockloom.settings import EXTRACT_TIME
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
+from stockloom.sources.scratch import scratch_path
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse.state import from_extracts
 
@@ -37,11 +38,12 @@ def publish_reports(
     report: str = "all",
 ) -> DataFrame:
     """Write the ten warehouse reports from one state of the warehouse and return their manifest."""
-    return publish.publish(TableSet.open(spark, output_dir), from_extracts(spark, source_dir), as_of, report)
+    published = output_dir or scratch_path(spark, "published")
+    return publish.publish(published, from_extracts(spark, source_dir), as_of, report)
 
 
 def export_stock_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stock report as CSV and return it as a reader finds it."""
-    published = TableSet.open(spark, output_dir)
+    published = output_dir or scratch_path(spark, "published")
     publish.export_stock(published, from_extracts(spark, source_dir))
-    return publish.read_stock_export(published)
+    return publish.read_stock_export(spark, published)

@@ -101,6 +101,21 @@ def create_json(spark: SparkSession, path: str, content: dict) -> bool:
         file_system.delete(draft, False)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a file system that this machine has mounted, as opposed to HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
+def point_link(spark: SparkSession, path: str, target: str) -> None:
+    """On a mounted file system, make a symbolic link or turn it to a new target, in one step."""
+    link = _locate(spark, path)[1].toUri().getPath()
+    if os.path.lexists(link) and not os.path.islink(link):
+        raise ValueError(f"{path} is taken by something that is not a link")
+    draft = f"{link}.{uuid4().hex}.draft"
+    os.symlink(target, draft)
+    os.replace(draft, link)
+
+
 def numbered_file(folder: str, number: int) -> str:
     """The path of a JSON file in a series numbered 1, 2, 3 without gaps."""
     return f"{folder}/{number:010d}.json"
