@@ -21,17 +21,22 @@ def _unreconciled(warehouse: StoredWarehouse) -> DataFrame:
     return reconcile_stock(warehouse).where(F.col("status") != MATCH)
 
 
+def record_refreshes(warehouse: StoredWarehouse) -> None:
+    """Record the newly finished refreshes, if any, and add the new events to the balances. The caller commits."""
+    tables, sources = warehouse.tables, warehouse.sources
+    steps = [lambda: balances.apply_events(tables, warehouse.events)]
+    with temporary_scratch(tables.spark):
+        if refreshes.has_unrecorded(tables, sources):
+            coverage = refreshes.cover_stored_events(tables, refreshes.finished_runs(sources), warehouse.events)
+            steps.append(lambda: refreshes.record(tables, sources, warehouse.products, coverage))
+        run_together(tables.spark, *steps)
+
+
 def update(tables: TableSet, sources: Extracts, triggered_by: str = "manual") -> StoredWarehouse:
     """Load all waiting records, add them to the balances and record newly finished refreshes, in one commit."""
     load.load_pass(tables, sources, triggered_by)
     warehouse = StoredWarehouse(tables, sources)
-    with temporary_scratch(tables.spark):
-        coverage = refreshes.cover_stored_events(tables, refreshes.finished_runs(sources), warehouse.events)
-        run_together(
-            tables.spark,
-            lambda: refreshes.record(tables, sources, warehouse.products, coverage),
-            lambda: balances.apply_events(tables, warehouse.events),
-        )
+    record_refreshes(warehouse)
     tables.commit()
     return warehouse
 

@@ -7,6 +7,7 @@ from stockloom.functions.amounts import or_zero, total
 from stockloom.operators.frames import side_by_side, stack
 from stockloom.quality.reconciliation import MATCH, reconcile_stock
 from stockloom.reports.sales import daily_sales, product_sales
+from stockloom.sources.schemas import FEED_KEYS
 from stockloom.warehouse.events import follows_event_rules, is_type, shelf_balances
 from stockloom.warehouse.load import latest_outcomes
 from stockloom.warehouse.state import StoredWarehouse
@@ -27,7 +28,8 @@ def _check(name: str, rows: DataFrame, passes: Column) -> DataFrame:
 def run_checks(warehouse: StoredWarehouse) -> DataFrame:
     """One PASS or FAIL row per check. The first four test the load itself; the last three depend on the data."""
     events, outcomes = warehouse.events, latest_outcomes(warehouse.tables)
-    events_per_record = outcomes.join(events.groupBy("source_ref").count(), "source_ref", "left")
+    records = stack(warehouse.staged(feed).select("source_ref", F.lit(1).alias("staged")) for feed in FEED_KEYS)
+    outcomes_per_record = records.join(outcomes.groupBy("source_ref").count(), "source_ref", "full")
 
     converted = F.struct("units", "event_ts")
     staged = warehouse.staged("delivery_dockets").select("source_ref", converted.alias("as_staged"))
@@ -40,7 +42,7 @@ def run_checks(warehouse: StoredWarehouse) -> DataFrame:
     return stack(
         [
             _check("sign_rules", events, follows_event_rules()),
-            _check("loaded_once", events_per_record, or_zero("count") == has_status("loaded").cast("long")),
+            _check("loaded_once", outcomes_per_record, or_zero("count") == or_zero("staged")),
             _check("delivery_conversion", deliveries, converted == F.col("as_staged")),
             _check("sales_totals", sales, F.col("by_category") == F.col("by_product")),
             _check("no_rejects", outcomes, ~has_status("rejected")),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.quality import checks, overdraw, reconciliation, replay, source_rules
+from stockloom.quality import checks, overdraw, reconciliation, replay, source_rules, web_orders
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import load
@@ -66,3 +66,8 @@ def warehouse_checks(spark: SparkSession, source_dir: str, output_dir: str | Non
         load.load_pass(tables, sources)
         tables.commit()
     return checks.run_checks(StoredWarehouse(tables, sources))
+
+
+def reconcile_web_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The web shop's paid order lines against the stores' reservations: goods paid for but not held, or held wrongly."""
+    return web_orders.reconcile_orders(Extracts(spark, source_dir))

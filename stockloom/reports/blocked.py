@@ -7,9 +7,10 @@ from stockloom.functions.amounts import total, value_of
 from stockloom.functions.text import translate_code
 from stockloom.operators.frames import stack
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup, with_group_totals
-from stockloom.operators.ordering import blocks_by_number, number_within, running
+from stockloom.operators.ordering import blocks_of_busy_keys, number_within, running
 from stockloom.sources.scratch import materialize
 from stockloom.warehouse.events import is_type
+from stockloom.warehouse.staging import first_copies
 from stockloom.warehouse.state import Warehouse
 
 # What the report says for each cause of a block.
@@ -41,7 +42,7 @@ def _numbers_at_checkout(warehouse: Warehouse) -> DataFrame:
     key, order = ["product_code"], ["event_id", "sync_id"]
     ever_blocked = warehouse.numbered_events.where(blocked).select(*key).distinct()
     timeline = lookup(stack([events, refreshed]), ever_blocked, key, "left_semi", spread_by=order)
-    timeline = blocks_by_number(timeline, "event_id")
+    timeline = blocks_of_busy_keys(materialize(timeline), key, "event_id")
     levels = running(timeline, key, order, totals={"shelves": F.col("quantity_change"), "held": F.col("held_units")})
     marks = materialize(levels.where("blocked OR sync_id IS NOT NULL"))
     return (
@@ -53,6 +54,7 @@ def _numbers_at_checkout(warehouse: Warehouse) -> DataFrame:
 
 def blocked_checkouts(warehouse: Warehouse) -> DataFrame:
     """Each blocked item with what the website showed then, what the stores really had, and why it failed."""
+    warehouse = warehouse.narrowed("event_type", "order_ref", "pickup_store_code", "units")
     blocked = warehouse.numbered_events.where(is_type("checkout_blocked"))
     prices = warehouse.products.select("product_code", "unit_price")
     return (
@@ -88,6 +90,47 @@ def bag_attempts(checkout_records: DataFrame) -> DataFrame:
     return number_within(attempts, ["basket_id"], ["attempt_no"], "attempt_position", count_name="basket_attempts")
 
 
+def attempt_detail(warehouse: Warehouse, attempt_no: int | None = None) -> DataFrame:
+    """Every item of one checkout attempt, or of all, with its stores, its order and what the warehouse did with it."""
+    sources, key = warehouse.sources, ["attempt_no", "item_no"]
+    items = all_items = first_copies(sources, "checkout_items")
+    if attempt_no is not None:
+        items = all_items.where(F.col("attempt_no") == attempt_no)
+        if items.isEmpty():
+            raise ValueError(f"There is no checkout attempt {attempt_no}")
+
+    ended_in = all_items.groupBy("basket_id").agg(F.max("order_no").alias("bag_order_no"))
+    bags = ended_in.join(sources["baskets"].selectExpr("basket_id", "status AS basket_status"), "basket_id", "left")
+    outcome = ["pickup_store_code", "load_status", "reason", "note", "event_id"]
+    records = warehouse.staged("checkout_items").select("source_ref", *key)
+    outcomes = records.join(warehouse.outcomes_of("ONLINE").select("source_ref", *outcome), "source_ref")
+
+    detail = lookup(items, bags, ["basket_id"], spread_by=key)
+    detail = lookup(detail, sources["web_products"].select("item_no", "title"), ["item_no"], spread_by=key)
+    points = sources["store_codes"].where("source_system = 'ONLINE'").select("source_code", "site_name")
+    for code, name in (("pickup_cp_code", "pickup_cp_name"), ("source_cp_code", "source_cp_name")):
+        detail = lookup(detail, points.toDF(code, name), [code], spread_by=key, max_bytes=FIXED_TABLE_BYTES)
+    return detail.join(outcomes, key, "left").select(
+        *key,
+        "basket_id",
+        "basket_status",
+        "attempted_at",
+        "outcome",
+        "order_no",
+        "bag_order_no",
+        "pickup_cp_code",
+        "pickup_cp_name",
+        "pickup_store_code",
+        "title",
+        "quantity",
+        "website_qty_shown",
+        "item_result",
+        "source_cp_code",
+        "source_cp_name",
+        *outcome[1:],
+    )
+
+
 def trace_to_source(warehouse: Warehouse) -> DataFrame:
     """Each blocked item with its checkout record, flagged where the recorded and rebuilt website numbers differ."""
     records = warehouse.staged("checkout_items")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import percentiles
@@ -11,7 +11,6 @@ from stockloom.functions.text import translate_code
 from stockloom.operators.dedup import first_per_key
 from stockloom.operators.frames import stack
 from stockloom.operators.joins import lookup
-from stockloom.operators.ordering import number_rows
 from stockloom.settings import REFRESH_SECONDS
 from stockloom.warehouse.events import dated, is_type
 from stockloom.warehouse.state import Warehouse
@@ -75,7 +74,7 @@ def history_page(
 ) -> DataFrame:
     """One page of the movements that pass the filters, newest first, with the number of all that do.
 
-    The matches are numbered by a distributed sort, so a page deep in the history costs no more than the first.
+    Every task keeps only its newest rows up to the end of the page. To reach far back, narrow the dates.
     """
     if event_type is not None and event_type not in EVENT_LABELS:
         raise ValueError(f"Unknown event type {event_type}; choose from {', '.join(EVENT_LABELS)}")
@@ -89,8 +88,9 @@ def history_page(
         if value is not None:
             wanted &= F.col(column) == value
     events = warehouse.numbered_events
-    matches = number_rows(events.where(wanted), [F.desc("event_ts"), F.desc("event_id")], "list_position")
-    page = matches.where(F.col("list_position").between(offset + 1, offset + limit))
+    matches, newest_first = events.where(wanted), [F.desc("event_ts"), F.desc("event_id")]
+    position = F.row_number().over(Window.orderBy(*newest_first)).cast("long") + offset
+    page = matches.orderBy(*newest_first).offset(offset).limit(limit).withColumn("list_position", position)
     return _described(page, events).select(
         "list_position",
         matches.agg(F.count("*")).scalar().alias("total_rows"),

@@ -150,3 +150,13 @@ def item_directory(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_code_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's code in all three source systems."""
     return directories.store_code_directory(from_extracts(spark, source_dir))
+
+
+def low_stock_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products that each store is running low on, one to a row, however many there are."""
+    return stock.low_stock_lines(from_extracts(spark, source_dir))
+
+
+def checkout_attempt_detail(spark: SparkSession, source_dir: str, attempt_no: int | None = None) -> DataFrame:
+    """Every item of every checkout attempt, or of one, with what the warehouse did with its record."""
+    return blocked.attempt_detail(from_extracts(spark, source_dir), attempt_no)

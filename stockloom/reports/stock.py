@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.amounts import total
 from stockloom.functions.clock import SECOND, first_recent_date, micros_between, whole
 from stockloom.operators.joins import for_every_store, lookup
-from stockloom.operators.ordering import blocks_by_range, number_rows, running, sorted_lists
+from stockloom.operators.ordering import blocks_by_range, number_rows, number_within, running, sorted_lists
 from stockloom.reports.sales import selling_store, units_sold
 from stockloom.settings import LOW_STOCK_UNITS
 from stockloom.warehouse.events import SHELF, dated, is_type
@@ -66,7 +66,7 @@ def search_stock(
 def low_stock_lists(warehouse: Warehouse) -> DataFrame:
     """Per store, how many products run low and their codes as one sorted text; the neediest store first.
 
-    Where a text per store is too long to be of use, `search_stock` gives the same products as rows.
+    Where a text per store is too long to be of use, `low_stock_lines` gives the same products as rows.
     """
     lists = sorted_lists(stock_by_store(warehouse).where("low_stock"), ["store_code"], ["product_code"]).selectExpr(
         "store_code", "bigint(size(entries)) AS low_stock_products", "array_join(entries.product_code, ', ') products"
@@ -77,6 +77,12 @@ def low_stock_lists(warehouse: Warehouse) -> DataFrame:
     return per_store.join(ranks, "store_code")
 
 
+def low_stock_lines(warehouse: Warehouse) -> DataFrame:
+    """Each low shelf, numbered by product within its store, with the store's number of `low_stock_products`."""
+    low = stock_by_store(warehouse).where("low_stock").select(*SHELF, "product_name", "in_store_quantity")
+    return number_within(low, ["store_code"], ["product_code"], "line_no", count_name="low_stock_products")
+
+
 def shelf_activity(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Per shelf, its stock and its units sold per channel in the last seven days, from one pass over the events.
 

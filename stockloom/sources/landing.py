@@ -1,17 +1,20 @@
 """Turning landed CSV and JSON files of the change feeds into typed tables."""
 
+from collections.abc import Callable
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import total
-from stockloom.operators.frames import stack
+from stockloom.operators.frames import no_rows, stack
+from stockloom.operators.joins import lookup
 from stockloom.operators.parallel import run_together
+from stockloom.settings import MAX_FILE_AGE
 from stockloom.sources.operations import new_rows_of
 from stockloom.sources.schemas import SOURCE_SCHEMAS
-from stockloom.sources.scratch import materialize
+from stockloom.sources.scratch import materialize, temporary_scratch
 from stockloom.sources.tables import TableSet
 
 # How each system delivers its feed. The files of a feed lie in `<landing folder>/<feed>`.
@@ -41,36 +44,57 @@ def csv_read_options() -> dict[str, object]:
 
 
 def read_landed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
-    """A feed's landed records with their `file_name`. `raw_text` is set where a field does not parse."""
+    """A stream of a feed's landed records with their `file_name`. `raw_text` is set where a field does not parse."""
     file_format = FEED_FORMATS[feed]
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_text", "timeZone": "UTC"}
     if file_format == "csv":
         options |= csv_read_options()
-    reader = spark.read.format(file_format).schema(f"{SOURCE_SCHEMAS[feed]}, raw_text string").options(**options)
-    return reader.load(f"{landing_dir}/{feed}").withColumn("file_name", F.col("_metadata.file_path"))
+    reader = spark.readStream.format(file_format).schema(_landed_schema(feed)).option("maxFileAge", MAX_FILE_AGE)
+    return reader.options(**options).load(f"{landing_dir}/{feed}").withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def ingest_feeds(tables: TableSet, landing_dir: str) -> DataFrame:
     """Append the records of files not ingested before to `new_<feed>`, or to `unreadable_<feed>` with their text.
 
-    `Operations` lays the former over the extracts, which is how they reach the warehouse load.
+    `Operations` lays the former over the extracts, which is how they reach the warehouse load. Spark's file stream
+    finds the new files; should it offer one again after a stop, the stored list of files keeps it out.
     Returns how many records each feed had in those files and where they went.
     """
-    summaries = run_together(tables.spark, *(partial(_ingest, tables, landing_dir, feed) for feed in FEED_FORMATS))
-    tables.commit()
-    return stack(summaries)
+    spark, new_files = tables.spark, []
 
+    def ingest_batch(batch: DataFrame, number: int | None = None) -> None:
+        with temporary_scratch(spark):
+            # Spark parses only the fields that a query reads, so every field is parsed once before anything is judged.
+            # A CSV file with line breaks in its fields cannot be split, so its records are dealt out after parsing.
+            batch = materialize(batch.hint("rebalance"))
+            feeds = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_FORMATS}
+            new_files.extend(run_together(spark, *(partial(_ingest, tables, *feed) for feed in feeds.items())))
+        tables.commit()
+
+    def all_feeds(read: Callable[[str], DataFrame]) -> DataFrame:
+        return stack(read(feed).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed)) for feed in FEED_FORMATS)
+
+    writer = all_feeds(partial(read_landed, spark, landing_dir)).writeStream.foreachBatch(ingest_batch)
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tables.root}/_checkpoints/ingest").awaitTermination()
+    if not new_files:
+        ingest_batch(all_feeds(lambda feed: no_rows(spark, f"{_landed_schema(feed)}, file_name string")))
+    return stack(new_files).groupBy("feed").agg(*_sums())
+
+
+def _landed_schema(feed: str) -> str:
+    return f"{SOURCE_SCHEMAS[feed]}, raw_text string"
 
-def _ingest(tables: TableSet, landing_dir: str, feed: str) -> DataFrame:
-    records, file_log = read_landed(tables.spark, landing_dir, feed), f"files_of_{feed}"
-    if file_log in tables:
-        # Choosing files by name takes effect when they are listed, so old files are not opened again.
-        listing = tables.spark.read.format("binaryFile").load(f"{landing_dir}/{feed}")
-        new = listing.selectExpr("_metadata.file_path file_name").join(tables.read(file_log), "file_name", "left_anti")
-        records = records.where(F.col("file_name").isin([file.file_name for file in new.collect()]))
-    # Spark parses only the fields that a query reads, so every field is parsed once before anything is judged.
-    records = materialize(records)
 
+def _sums() -> list[Column]:
+    counts = (total(name).alias(name) for name in ("records", "accepted", "quarantined"))
+    return [*counts, F.max("last_captured_at").alias("last_captured_at")]
+
+
+def _ingest(tables: TableSet, feed: str, records: DataFrame) -> DataFrame:
+    file_log = f"files_of_{feed}"
+    if file_log in tables:
+        again = tables.read(file_log).join(records.select("file_name").distinct(), "file_name").select("file_name")
+        records = lookup(records, again, ["file_name"], "left_anti")
     accepted = F.isnull("raw_text")
     per_file = records.groupBy("file_name").agg(
         F.count("*").alias("records"),
@@ -80,8 +104,4 @@ def _ingest(tables: TableSet, landing_dir: str, feed: str) -> DataFrame:
     )
     tables.append(new_rows_of(feed), records.where(accepted).drop("raw_text", "file_name"))
     tables.append(f"unreadable_{feed}", records.where(~accepted).select("file_name", "raw_text"))
-    return tables.append(file_log, per_file).select(
-        F.lit(feed).alias("feed"),
-        *(total(name).alias(name) for name in ("records", "accepted", "quarantined")),
-        F.max("last_captured_at").alias("last_captured_at"),
-    )
+    return tables.append(file_log, per_file).select(F.lit(feed).alias("feed"), *_sums())

@@ -85,9 +85,9 @@ def to_events(outcomes: DataFrame) -> DataFrame:
 
 @cache
 def follows_event_rules() -> Column:
-    """Whether an event has positive units, the changes of its type, and order details exactly if it is a web event."""
+    """Whether an event has a source, positive units, the changes of its type, and order details just if from the web."""
     from_web = ~is_type("store_sale", "supplier_delivery")
-    sound = (F.col("units") > 0) & (F.isnotnull("order_ref") == from_web)
+    sound = F.isnotnull("source_ref") & (F.col("units") > 0) & (F.isnotnull("order_ref") == from_web)
     sound &= F.isnotnull("pickup_store_code") == from_web
     for name, expected in _signed_changes().items():
         sound &= F.col(name) == expected
@@ -96,7 +96,7 @@ def follows_event_rules() -> Column:
 
 def enforce_event_rules(events: DataFrame) -> DataFrame:
     """The same events, but computing them fails at the first that breaks the rules."""
-    refusal = F.concat(F.lit("Event breaks the sign or order rules: "), F.col("source_ref"))
+    refusal = F.concat_ws(": ", F.lit("Event breaks the sign or order rules"), F.col("source_ref"))
     return events.where(F.assert_true(follows_event_rules(), refusal).isNull())
 
 

@@ -7,12 +7,13 @@ from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.clock import DAY, tick_at_or_before
 from stockloom.operators.dedup import first_per_key
 from stockloom.operators.frames import no_rows, one_row, stack
+from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.operators.ordering import number_rows
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
@@ -24,10 +25,14 @@ from stockloom.warehouse.events import enforce_event_rules, to_events
 from stockloom.warehouse.validation import has_status, validate
 
 FACT = "fact_stock_event"
-SETTLED = "settled_records"
+SKIPPED = "skipped_records"
 REJECTED = "rejected_records"
 RUN_LOG = "etl_runs"
 PRODUCT_LIST = "product_list"
+APPROVED_CODES = "approved_store_codes"
+
+# The mark that holds when the latest event entered the warehouse, in microseconds since 1970.
+ENTERED_THROUGH = "entered_through"
 
 OUTCOME_COLUMNS = (
     "source_ref",
@@ -73,17 +78,24 @@ def run_log(tables: TableSet) -> DataFrame:
     return tables.read(RUN_LOG) if RUN_LOG in tables else no_rows(tables.spark, RUN_SCHEMA)
 
 
-def latest_outcomes(tables: TableSet) -> DataFrame:
-    """What has become of each record that a pass has read."""
-    return tables.read(SETTLED).unionByName(tables.read(REJECTED).select(*OUTCOME_COLUMNS))
+def latest_outcomes(tables: TableSet, *more: str) -> DataFrame:
+    """What has become of each record that a pass has read. That a record was loaded is told by its event."""
+    loaded = tables.read(FACT).withColumnRenamed("product_code", "item_no").withColumn("load_status", F.lit("loaded"))
+    return stack([tables.read(SKIPPED), tables.read(REJECTED), loaded]).select(*OUTCOME_COLUMNS, *more)
 
 
-def with_added_items(tables: TableSet, sources: Extracts) -> Extracts:
-    """The extracts with the items that stewards added in this warehouse on the product list."""
-    if PRODUCT_LIST not in tables:
-        return sources
-    both = sources["item_list"].unionByName(tables.read(PRODUCT_LIST))
-    return sources.replacing(item_list=first_per_key(both, ["item_no"], ["added_at", "added_by"]))
+def with_steward_changes(tables: TableSet, sources: Extracts) -> Extracts:
+    """The extracts with the items that stewards listed, and the store codes that they approved, in this warehouse."""
+    if PRODUCT_LIST in tables:
+        both = sources["item_list"].unionByName(tables.read(PRODUCT_LIST))
+        sources = sources.replacing(item_list=first_per_key(both, ["item_no"], ["added_at", "added_by"]))
+    if APPROVED_CODES in tables:
+        codes, key = sources["store_codes"], ["source_system", "source_code"]
+        approved = tables.read(APPROVED_CODES).select(*key, F.col("store_code").alias("approved_code"))
+        completed = lookup(codes, approved, key, max_bytes=FIXED_TABLE_BYTES)
+        completed = completed.withColumn("store_code", F.coalesce("store_code", "approved_code"))
+        sources = sources.replacing(store_codes=completed.select(codes.columns))
+    return sources
 
 
 def load_pass(tables: TableSet, sources: Extracts, triggered_by: str = "manual") -> LoadRun | None:
@@ -91,9 +103,9 @@ def load_pass(tables: TableSet, sources: Extracts, triggered_by: str = "manual")
 
     Returns the line logged for the pass, or None if no record was waiting.
     """
-    sources = with_added_items(tables, sources)
+    sources = with_steward_changes(tables, sources)
     _prepare(tables, sources)
-    return _load_waiting(tables, sources, triggered_by)
+    return load_waiting(tables, sources, triggered_by)
 
 
 def load_week_by_week(tables: TableSet, sources: Extracts) -> None:
@@ -101,14 +113,14 @@ def load_week_by_week(tables: TableSet, sources: Extracts) -> None:
 
     Each pass knows only the items listed by the end of its week. A new call resumes at the first week not loaded.
     """
-    sources = with_added_items(tables, sources)
+    sources = with_steward_changes(tables, sources)
     _prepare(tables, sources)
     tables.commit()
     monday = F.unix_seconds(tick_at_or_before("captured_at", WEEK.days * DAY, FIRST_MONDAY))
     for (week_start,) in sorted(staging.unread_records(tables).select(monday).distinct().collect()):
         week_end = datetime.fromtimestamp(week_start, UTC) + WEEK
         known_then = sources.replacing(item_list=sources["item_list"].where(F.col("added_at") < week_end))
-        _load_waiting(tables, known_then, "backfill", captured_before=week_end)
+        load_waiting(tables, known_then, "backfill", starts_at=week_end - WEEK, captured_before=week_end)
         tables.commit()
 
 
@@ -124,7 +136,7 @@ def add_items(
 
     If one of the items is not in the catalogue, or is listed already, none is added.
     """
-    sources = with_added_items(tables, sources)
+    sources = with_steward_changes(tables, sources)
     items = items.select("item_no").distinct()
     refused = items.join(unlisted_items(sources), "item_no", "left_anti").join(sources["item_list"], "item_no", "left")
     if example := refused.first():
@@ -134,49 +146,66 @@ def add_items(
     entries = items.withColumns({"added_by": F.lit(added_by), "added_at": F.lit(added_at)})
     sources = sources.replacing(item_list=tables.replace(PRODUCT_LIST, sources["item_list"].unionByName(entries)))
     upsert_products(tables, sources)
-    run = _load_waiting(tables, sources, "new items")
+    run = load_waiting(tables, sources, "new items", starts_at=added_at)
     tables.commit()
     return run
 
 
 def _prepare(tables: TableSet, sources: Extracts) -> None:
-    run_together(
-        tables.spark,
-        lambda: staging.stage_feeds(tables, sources),
-        lambda: upsert_products(tables, sources),
-        lambda: upsert_stores(tables, sources),
-        lambda: write_calendar(tables),
-    )
+    steps = [lambda: staging.stage_feeds(tables, sources), lambda: write_calendar(tables)]
+    if tables.is_new_version(DIM_PRODUCT, sources.version("product_changes", "item_list")):
+        steps.append(lambda: upsert_products(tables, sources))
+    if tables.is_new_version(DIM_STORE, sources.version("store_codes")):
+        steps.append(lambda: upsert_stores(tables, sources))
+    run_together(tables.spark, *steps)
 
 
-def _judge_waiting(tables: TableSet, sources: Extracts, captured_before: datetime | None) -> DataFrame:
+def _judge_waiting(tables: TableSet, sources: Extracts, earliest: Column, captured_before: datetime | None) -> DataFrame:
     """Validate the unread and the rejected records, and give the valid ones the next event ids.
 
     Retried records all arrive as the pass starts, so they come first and go by their own time.
     """
     waiting = staging.take_unread_records(tables, captured_before)
     retried = [tables.read(REJECTED).select(waiting.columns)] if REJECTED in tables else []
-    waiting = stack([waiting.withColumn("arrived_at", F.col("captured_at")), *retried])
+    waiting = stack([waiting.withColumn("entered_at", F.col("captured_at")), *retried])
 
     judged = validate(waiting, sources, tables.read(DIM_PRODUCT), tables.read(DIM_STORE))
-    loaded_first = [~has_status("loaded"), F.asc_nulls_first("arrived_at"), "event_ts", "source_ref"]
-    numbered = number_rows(judged, loaded_first, "event_id", after=last_event_id(tables))
-    return numbered.withColumn("event_id", F.when(has_status("loaded"), F.col("event_id"))).drop("arrived_at")
+    loaded_first = [~has_status("loaded"), F.asc_nulls_first("entered_at"), "event_ts", "source_ref"]
+    return number_rows(judged, loaded_first, "event_id", after=last_event_id(tables)).withColumns(
+        {
+            "event_id": F.when(has_status("loaded"), F.col("event_id")),
+            "entered_at": F.when(has_status("loaded"), F.greatest("entered_at", earliest)),
+        }
+    )
 
 
-def _load_waiting(
-    tables: TableSet, sources: Extracts, triggered_by: str, captured_before: datetime | None = None
+def load_waiting(
+    tables: TableSet,
+    sources: Extracts,
+    triggered_by: str,
+    starts_at: datetime | None = None,
+    captured_before: datetime | None = None,
 ) -> LoadRun | None:
+    """Judge what is staged or rejected by the master data in `sources`, load it and log the pass. The caller commits.
+
+    An event's `entered_at` is when it was captured, but never before the pass `starts_at` or before an earlier event
+    entered. So it rises with the ids, also where a record was retried or delivered late.
+    """
     started_at, run_id = datetime.now(UTC), tables.marks.get("last_run_id", 0) + 1
+    previous = F.timestamp_micros(F.lit(tables.marks.get(ENTERED_THROUGH)).cast("long"))
     with temporary_scratch(tables.spark):
-        judged = _judge_waiting(tables, sources, captured_before).withColumn("etl_run_id", F.lit(run_id))
-        counts, *_ = run_together(
+        judged = _judge_waiting(tables, sources, F.greatest(previous, F.lit(starts_at)), captured_before)
+        judged = judged.withColumn("etl_run_id", F.lit(run_id))
+        per_status = judged.groupBy("load_status").agg(F.count("*"), F.unix_micros(F.max("entered_at")))
+        totals, *_ = run_together(
             tables.spark,
-            lambda: Counter(dict(judged.groupBy("load_status").count().collect())),
+            per_status.collect,
             lambda: tables.append(FACT, enforce_event_rules(to_events(judged)), partition_by=["business_month"]),
-            lambda: tables.append(SETTLED, judged.where(~has_status("rejected")).selectExpr(*OUTCOME_COLUMNS)),
+            lambda: tables.append(SKIPPED, judged.where(has_status("skipped"))),
             lambda: tables.replace(REJECTED, judged.where(has_status("rejected"))),
         )
+    counts = Counter({status: count for status, count, _ in totals})
+    tables.marks.update({ENTERED_THROUGH: latest for status, _, latest in totals if status == "loaded"})
     if not counts:
         return None
     run = LoadRun(

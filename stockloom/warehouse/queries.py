@@ -14,7 +14,7 @@ from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.settings import EXTRACT_TIME
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.tables import TableSet
-from stockloom.warehouse import balances, dimensions, load, refreshes, staging
+from stockloom.warehouse import balances, deliveries, dimensions, load, refreshes, staging
 from stockloom.warehouse.events import EVENT_COLUMNS, SHELF
 from stockloom.warehouse.state import from_extracts
 
@@ -110,7 +110,8 @@ def add_items_and_retry(
     load.load_pass(tables, sources)
     tables.commit()
     waiting = tables.read(load.REJECTED).select("source_ref", F.col("reason").alias("previous_reason"))
-    load.add_items(tables, sources, load.unlisted_items(load.with_added_items(tables, sources)), "steward", as_of)
+    missing = load.unlisted_items(load.with_steward_changes(tables, sources))
+    load.add_items(tables, sources, missing, "steward", as_of)
     return waiting.join(load.latest_outcomes(tables), "source_ref").select(
         "source_ref", "item_no", "previous_reason", "load_status", "reason", "event_id"
     )
@@ -166,11 +167,17 @@ def maintain_stock_balances(
     output_dir: str | None = None,
     batch_from: datetime = datetime(2026, 4, 24, tzinfo=UTC),
 ) -> DataFrame:
-    """Store the balances of the events captured before `batch_from`, then apply the rest as a new batch."""
-    tables, events = TableSet.open(spark, output_dir), from_extracts(spark, source_dir).numbered_events
-    balances.apply_events(tables, events.where(F.col("captured_at") < batch_from))
+    """Load what is new and apply it to the stored balances as one batch.
+
+    Balances that do not exist yet are first made of the events that entered before `batch_from`.
+    """
+    tables = TableSet.open(spark, output_dir)
+    load.load_pass(tables, Extracts(spark, source_dir))
+    events = tables.read(load.FACT)
+    if balances.BALANCES not in tables:
+        balances.apply_events(tables, events.where(F.col("entered_at") < batch_from))
     tables.commit()
-    return balances.apply_and_compare(tables, events.where(F.col("captured_at") >= batch_from))
+    return balances.apply_and_compare(tables, events)
 
 
 def daily_stock_snapshot(
@@ -211,3 +218,8 @@ def refresh_store_changes(spark: SparkSession, source_dir: str, output_dir: str
     ids = refreshes.number_runs(refreshes.finished_runs(warehouse.sources)).select("sync_no", "sync_id")
     numbered = lookup(changes, ids, ["sync_no"], max_bytes=FIXED_TABLE_BYTES)
     return numbered.select("sync_id", *SHELF, "measure", "before_qty", "after_qty", "changed")
+
+
+def receive_supplier_deliveries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Book supplier dockets onto the shelves in units, refusing a docket whole if it is bad or repeats an order."""
+    return deliveries.receive(TableSet.open(spark, output_dir), Extracts(spark, source_dir))

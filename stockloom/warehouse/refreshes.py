@@ -26,6 +26,7 @@ from stockloom.warehouse.validation import UNKNOWN_ITEM_NOTE, has_status
 REFRESH_RUNS = "refresh_runs"
 REFRESH_LINES = "staged_refresh_lines"
 REFRESH_CHANGES = "refresh_changes"
+STAGED_REFRESHES = "staged_refreshes"
 
 WEBSITE_MEASURE = "online_available"
 RUN_COLUMNS = ("sync_id", "sync_no", "run_at", "triggered_by", "from_event_id", "to_event_id", "events_processed")
@@ -94,13 +95,13 @@ def number_runs(runs: DataFrame, after: int = 0) -> DataFrame:
     return runs.withColumn("sync_id", F.row_number().over(Window.orderBy("run_at", "sync_no")) + after)
 
 
-def _at_first_refresh(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mark each event with the first refresh at or after its capture."""
+def _at_first_refresh(events: DataFrame, time: str, runs: DataFrame) -> DataFrame:
+    """Mark each event with the first refresh at or after one of its times."""
     run_at = F.unix_micros("run_at")
     periods = runs.select(
         "sync_id", "sync_no", F.lag(run_at).over(Window.orderBy("sync_id")).alias("above"), run_at.alias("up_to")
     )
-    return join_intervals(events, F.unix_micros("captured_at"), periods)
+    return join_intervals(events, F.unix_micros(time), periods)
 
 
 def _with_ranges(runs: DataFrame, to_event_id: Column, start: int = 0) -> DataFrame:
@@ -115,7 +116,7 @@ def _with_ranges(runs: DataFrame, to_event_id: Column, start: int = 0) -> DataFr
 def cover_in_capture_order(runs: DataFrame, events: DataFrame) -> Coverage:
     """Coverage of a history loaded in one pass. There ids follow capture time, so counting replaces numbering."""
     runs = number_runs(runs)
-    movements = _at_first_refresh(events.select(*MOVEMENT, "captured_at"), runs)
+    movements = _at_first_refresh(events.select(*MOVEMENT, "captured_at"), "captured_at", runs)
     counted = runs.join(movements.groupBy("sync_id").count(), "sync_id", "left")
     return Coverage(_with_ranges(counted, F.sum("count").over(Window.orderBy("sync_id"))), movements)
 
@@ -123,7 +124,7 @@ def cover_in_capture_order(runs: DataFrame, events: DataFrame) -> Coverage:
 def cover_stored_events(tables: TableSet, runs: DataFrame, events: DataFrame, through: int | None = None) -> Coverage:
     """Coverage by the refreshes not recorded yet, going on from the recorded ones.
 
-    Each reaches to the greatest id captured by its time, or to the id `through` if that is given.
+    Each reaches to the greatest id that had entered the warehouse by its time, or else to the id `through`.
     """
     last_sync_id, covered = 0, 0
     if REFRESH_RUNS in tables:
@@ -134,8 +135,8 @@ def cover_stored_events(tables: TableSet, runs: DataFrame, events: DataFrame, th
     new_events = events.where(F.col("event_id") > covered)
 
     if through is None:
-        captured = _at_first_refresh(new_events.select("event_id", "captured_at"), runs)
-        runs = runs.join(captured.groupBy("sync_id").agg(F.max("event_id").alias("reach")), "sync_id", "left")
+        entered = _at_first_refresh(new_events.select("event_id", "entered_at"), "entered_at", runs)
+        runs = runs.join(entered.groupBy("sync_id").agg(F.max("event_id").alias("reach")), "sync_id", "left")
     else:
         runs = runs.withColumn("reach", F.lit(through).cast("long"))
     runs = materialize(_with_ranges(runs, F.max("reach").over(Window.orderBy("sync_id")), covered))
@@ -179,8 +180,23 @@ def _append_new(tables: TableSet, table: str, rows: DataFrame, key: list[str]) -
 
 
 def stage_lines(tables: TableSet, sources: Extracts, products: DataFrame) -> DataFrame:
-    """Append the finished refreshes' lines that are not staged yet, with their outcomes, and return them."""
-    return _append_new(tables, REFRESH_LINES, judge_lines(finished_lines(sources), products), ["sync_no", "item_no"])
+    """Append the lines of the finished refreshes that are not staged yet, with their outcomes, and return them.
+
+    The lines of the other refreshes are skipped as they are read.
+    """
+    if STAGED_REFRESHES in tables:
+        sources = sources.replacing(sync_runs=sources["sync_runs"].join(tables.read(STAGED_REFRESHES), "sync_no", "anti"))
+        sources = sources.replacing(sync_lines=overlapping(sources["sync_lines"], finished_runs(sources), "sync_no"))
+    tables.append(STAGED_REFRESHES, finished_runs(sources).select("sync_no"))
+    lines = judge_lines(finished_lines(sources), products)
+    return tables.append(REFRESH_LINES, lines.sortWithinPartitions("sync_no"))
+
+
+def has_unrecorded(tables: TableSet, sources: Extracts) -> bool:
+    """Whether a finished refresh, or the record as a whole, is still missing."""
+    if REFRESH_RUNS not in tables:
+        return True
+    return not finished_runs(sources).join(tables.read(REFRESH_RUNS), "sync_no", "anti").isEmpty()
 
 
 def append_changes(tables: TableSet, changes: DataFrame) -> DataFrame:

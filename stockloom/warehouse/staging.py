@@ -1,15 +1,15 @@
 """Capturing each source record once, in its own system's codes, under a lineage reference.
 
-Nothing is cleaned or refused here except dockets that cannot be taken apart into lines. Of the copies of a record,
-the one captured first counts.
+Nothing is cleaned or refused here except records without a key and dockets that cannot be taken apart into lines. Of
+the copies of a record, the one captured first counts.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.clock import instant_from_utc
@@ -24,6 +24,7 @@ from stockloom.sources.tables import TableSet
 from stockloom.warehouse.dimensions import current_catalogue
 
 REFUSED_DOCKETS = "refused_dockets"
+KEYLESS = "keyless_records"
 
 # The mark that lists the staged batches which the load has not read to the end.
 UNREAD = "unread_batches"
@@ -44,9 +45,27 @@ STEP_EVENTS = {
 }
 
 
+def has_key(feed: str) -> Column:
+    """Whether a row of a feed says which record it is, and when it was captured."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*FEED_KEYS[feed], "captured_at")))
+
+
 def first_copies(sources: Extracts, feed: str) -> DataFrame:
     """The copy of each record of a feed that was captured first."""
-    return first_per_key(sources[feed], FEED_KEYS[feed], ["captured_at"])
+    return first_per_key(sources[feed].where(has_key(feed)), FEED_KEYS[feed], ["captured_at"])
+
+
+def set_aside_keyless(tables: TableSet, feeds: Mapping[str, DataFrame]) -> None:
+    """Keep each distinct row without a key once, as JSON with a reason. It could never be told from its copies."""
+
+    def keyless(feed: str, rows: DataFrame) -> DataFrame:
+        missing = (F.when(F.isnull(name), f"missing_{name}") for name in (*FEED_KEYS[feed], "captured_at"))
+        record = F.to_json(F.struct("*"), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"})
+        return rows.where(~has_key(feed)).select(F.lit(feed), F.coalesce(*missing), record).toDF("feed", "reason", "record")
+
+    found = stack(keyless(feed, rows) for feed, rows in feeds.items())
+    if found.count():
+        tables.append(KEYLESS, found.subtract(tables.read(KEYLESS)) if KEYLESS in tables else found.distinct())
 
 
 def till_records(sources: Extracts) -> DataFrame:
@@ -179,7 +198,9 @@ def all_records(sources: Extracts) -> DataFrame:
 
 def stage_feeds(tables: TableSet, sources: Extracts, feeds: Iterable[str] = tuple(STAGING)) -> None:
     """Append the records not staged before to their staging tables and queue them for the next load pass."""
-    batches = run_together(tables.spark, *(partial(_stage_feed, tables, sources, feed) for feed in feeds))
+    arrived = {feed: sources[feed] for feed in feeds}
+    staged = (partial(_stage_feed, tables, sources, feed) for feed in arrived)
+    *batches, _ = run_together(tables.spark, *staged, partial(set_aside_keyless, tables, arrived))
     tables.marks[UNREAD] = tables.marks.get(UNREAD, []) + batches
 
 

@@ -1,13 +1,14 @@
 """What reports read: one state of the warehouse, either as stored or worked out straight from the extracts."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockloom.functions.amounts import or_zero
+from stockloom.functions.amounts import or_zero, total
 from stockloom.operators.ordering import number_rows
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
@@ -15,7 +16,7 @@ from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import dimensions, load, refreshes, staging
 from stockloom.warehouse.balances import current_balances
-from stockloom.warehouse.events import ARRIVAL_ORDER, shelf_balances, to_events
+from stockloom.warehouse.events import ARRIVAL_ORDER, SHELF, shelf_balances, to_events
 from stockloom.warehouse.validation import has_status, validate
 
 
@@ -28,6 +29,10 @@ class Warehouse(ABC):
         """This state, made ready for several reports to read without repeating each other's work."""
         return self
 
+    def narrowed(self, *columns: str) -> Self:
+        """This state for a report that reads only these columns of the events, besides their ids and movements."""
+        return self
+
     @property
     @abstractmethod
     def products(self) -> DataFrame:
@@ -52,6 +57,10 @@ class Warehouse(ABC):
     def rejected(self) -> DataFrame:
         """The records that could not be loaded, with their reasons."""
 
+    @abstractmethod
+    def outcomes_of(self, source_system: str) -> DataFrame:
+        """What became of each record of one system: `load_status`, `reason`, `note`, `pickup_store_code`, `event_id`."""
+
     @property
     @abstractmethod
     def events(self) -> DataFrame:
@@ -82,9 +91,14 @@ class Warehouse(ABC):
     def refresh_lines(self) -> DataFrame:
         """The website numbers before and after each refresh, loaded or skipped."""
 
+    @property
+    def finished_refreshes(self) -> DataFrame:
+        """`sync_id`, `sync_no` and `run_at` of the finished refreshes, for readers that need none of their events."""
+        return self.refresh_runs
+
     @abstractmethod
     def refresh_changes(self, sync_no: int) -> DataFrame:
-        """The store and website numbers before and after one refresh."""
+        """The store and website numbers before and after one refresh, each with its number of `events_processed`."""
 
     @property
     @abstractmethod
@@ -98,10 +112,15 @@ class DerivedWarehouse(Warehouse):
     Only `numbered_events` has to sort the history. Once it has, `events` reads that result too.
     """
 
-    def __init__(self, sources: Extracts):
+    def __init__(self, sources: Extracts, event_columns: Sequence[str] = ("*",)):
         self.sources = sources
+        self._event_columns = event_columns
         self._numbered: DataFrame | None = None
 
+    def narrowed(self, *columns: str) -> Self:
+        needed = list(dict.fromkeys([*ARRIVAL_ORDER, *refreshes.MOVEMENT, *columns]))
+        return DerivedWarehouse(self.sources, needed) if self._numbered is None else self
+
     def pinned(self) -> Self:
         def pin(table: str) -> None:
             setattr(self, table, materialize(getattr(self, table)))
@@ -136,9 +155,14 @@ class DerivedWarehouse(Warehouse):
     def rejected(self) -> DataFrame:
         return self.outcomes.where(has_status("rejected"))
 
+    def outcomes_of(self, source_system: str) -> DataFrame:
+        own = F.col("source_system") == source_system
+        ids = self.narrowed("source_system").numbered_events.where(own).select("source_ref", "event_id")
+        return self.outcomes.where(own).join(ids, "source_ref", "left")
+
     @property
     def events(self) -> DataFrame:
-        return to_events(self.outcomes) if self._numbered is None else self._numbered
+        return to_events(self.outcomes).select(*self._event_columns) if self._numbered is None else self._numbered
 
     @property
     def numbered_events(self) -> DataFrame:
@@ -170,14 +194,23 @@ class DerivedWarehouse(Warehouse):
     def refresh_lines(self) -> DataFrame:
         return refreshes.judge_lines(refreshes.finished_lines(self.sources), self.products)
 
+    @property
+    def finished_refreshes(self) -> DataFrame:
+        return refreshes.number_runs(refreshes.finished_runs(self.sources))
+
     def refresh_changes(self, sync_no: int) -> DataFrame:
-        chosen = F.col("sync_no") == sync_no
-        [sync_id] = self.refresh_runs.where(chosen).agg(F.max("sync_id")).first()
-        # All earlier refreshes count as one, which leaves two sums per shelf.
-        movements = self.coverage.movements.where(F.col("sync_id") <= sync_id).withColumns(
-            {"sync_id": chosen.cast("int"), "sync_no": F.when(chosen, F.col("sync_no"))}
-        )
-        return refreshes.store_changes(movements).union(refreshes.website_changes(self.refresh_lines.where(chosen)))
+        chosen, run_at, captured_at = F.col("sync_no") == sync_no, F.unix_micros("run_at"), F.unix_micros("captured_at")
+        periods = self.finished_refreshes.withColumn("since", F.lag(run_at).over(Window.orderBy("sync_id")))
+        since, until = periods.where(chosen).agg(F.max("since"), F.max(run_at)).first()
+
+        # All earlier refreshes count as one, which leaves two sums per shelf from one pass over the events.
+        is_covered = F.coalesce(captured_at > F.lit(since), F.lit(True))
+        marks = is_covered.cast("int").alias("sync_id"), F.when(is_covered, sync_no).cast("long").alias("sync_no")
+        figures = (F.sum(name).alias(name) for name in ("quantity_change", "reserved_change"))
+        known = self.events.where(captured_at <= F.lit(until))
+        sums = materialize(known.groupBy(*SHELF, *marks).agg(*figures, F.count("*").alias("events")))
+        changes = refreshes.store_changes(sums).union(refreshes.website_changes(self.refresh_lines.where(chosen)))
+        return changes.withColumn("events_processed", sums.agg(total("events", where=chosen)).scalar())
 
     @property
     def since_last_refresh(self) -> Column:
@@ -190,7 +223,7 @@ class StoredWarehouse(Warehouse):
 
     def __init__(self, tables: TableSet, sources: Extracts):
         self.tables = tables
-        self.sources = load.with_added_items(tables, sources)
+        self.sources = load.with_steward_changes(tables, sources)
 
     @property
     def products(self) -> DataFrame:
@@ -207,6 +240,9 @@ class StoredWarehouse(Warehouse):
     def rejected(self) -> DataFrame:
         return self.tables.read(load.REJECTED)
 
+    def outcomes_of(self, source_system: str) -> DataFrame:
+        return load.latest_outcomes(self.tables, "pickup_store_code").where(F.col("source_system") == source_system)
+
     @property
     def events(self) -> DataFrame:
         return self.tables.read(load.FACT)
@@ -232,7 +268,9 @@ class StoredWarehouse(Warehouse):
         return self.tables.read(refreshes.REFRESH_LINES)
 
     def refresh_changes(self, sync_no: int) -> DataFrame:
-        return self.tables.read(refreshes.REFRESH_CHANGES).where(F.col("sync_no") == sync_no)
+        chosen = F.col("sync_no") == sync_no
+        processed = self.refresh_runs.where(chosen).select("events_processed").scalar()
+        return self.tables.read(refreshes.REFRESH_CHANGES).where(chosen).withColumn("events_processed", processed)
 
     @property
     def since_last_refresh(self) -> Column:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.operators.ordering import sorted_lists
+from stockloom.operators.ordering import number_within, sorted_lists
 
+DOCKET = ["location_code", "supplier_id"]
 
-def opening_dockets(sheet: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One docket per location and supplier, listing in item order every cell of the sheet that holds cartons.
+
+def _counted(sheet: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """A row for every cell of the sheet that holds cartons.
 
     The sheet's first column is the item number. Each other column holds the cartons counted at the location that it
     is named after. Columns are taken by position, so a location code may be any text.
@@ -18,8 +20,17 @@ def opening_dockets(sheet: DataFrame, catalogue: DataFrame) -> DataFrame:
     codes, cartons = F.lit(locations).cast("array<string>"), F.array(*cells).cast("array<int>")
     counts = F.arrays_zip(codes.alias("location_code"), cartons.alias("cartons"))
     lines = sheet.toDF("item_no", *cells).join(suppliers, "item_no").select("supplier_id", "item_no", F.inline(counts))
-    dockets = sorted_lists(lines.where("cartons > 0"), ["location_code", "supplier_id"], ["item_no", "cartons"])
-    return dockets.selectExpr(
+    return lines.where("cartons > 0").select(*DOCKET, "item_no", "cartons")
+
+
+def opening_lines(sheet: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The lines of the `opening_dockets`, one to a row with its `line_no`, which suits a docket of any length."""
+    return number_within(_counted(sheet, catalogue), DOCKET, ["item_no"], "line_no")
+
+
+def opening_dockets(sheet: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One docket per location and supplier, listing in item order every cell of the sheet that holds cartons."""
+    return sorted_lists(_counted(sheet, catalogue), DOCKET, ["item_no", "cartons"]).selectExpr(
         "location_code",
         "supplier_id",
         "entries.item_no AS item_nos",

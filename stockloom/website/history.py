@@ -48,7 +48,7 @@ def refresh_history(warehouse: Warehouse, interval_seconds: int = REFRESH_SECOND
 
 def changed_numbers(warehouse: Warehouse, sync_id: int | None = None) -> DataFrame:
     """The website and store numbers that a refresh, by default the latest, changed; the largest change first."""
-    runs = warehouse.refresh_runs.select("sync_no", "sync_id", "run_at", "events_processed")
+    runs = warehouse.finished_refreshes.select("sync_no", "sync_id", "run_at")
     chosen = runs.orderBy(F.desc("sync_id")) if sync_id is None else runs.where(F.col("sync_id") == sync_id)
     found = chosen.select("sync_no").first()
     if found is None and sync_id is not None:
