@@ -11,14 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import fill_in
-from stockloom.operators.joins import with_group_totals
+from stockloom.operators.dedup import overlapping
+from stockloom.operators.frames import stack
+from stockloom.operators.joins import lookup, with_group_totals
 from stockloom.operators.parallel import run_together
 from stockloom.orders.lifecycle import LINE_KEY, STEP_TIMES, is_local, is_open
 from stockloom.orders.lines import ORDER_LINES, merge_changes
 from stockloom.settings import COLLECTION_DAYS
-from stockloom.sources.operations import Operations
+from stockloom.sources.operations import STOCK_KEY, Operations, new_rows_of
 from stockloom.sources.scratch import materialize
 
+FEED = "reservation_changes"
+
+# The mark that lists the batches of added changes which the stored lines contain.
+MERGED_BATCHES = "merged_order_changes"
+
 
 def _is_ready() -> Column:
     return (F.col("status") == "arrived") | ((F.col("status") == "held") & is_local())
@@ -43,17 +50,33 @@ def order_readiness(lines: DataFrame, as_of: datetime, days: int = COLLECTION_DA
     return orders.agg(*counts, *_order_state()).withColumn("overdue", _is_overdue(as_of, days))
 
 
+def _stored_lines(operations: Operations) -> DataFrame:
+    """The current lines, after merging the extract if it has changed and the batches that were added since."""
+    tables, added = operations.tables, new_rows_of(FEED)
+    if tables.is_new_version(ORDER_LINES, operations.extracts.version(FEED)):
+        merge_changes(tables, operations.extracts[FEED])
+    if unmerged := [folder for folder in tables.folders(added) if folder not in tables.marks.get(MERGED_BATCHES, [])]:
+        merge_changes(tables, tables.read(added, unmerged))
+    tables.marks[MERGED_BATCHES] = tables.folders(added)
+    return tables.read(ORDER_LINES)
+
+
 def _open_lines(operations: Operations, orders: Sequence[str] | None = None) -> DataFrame:
     """The open lines, merged up to date, each with the state of its whole order."""
-    merge_changes(operations.tables, operations.sources["reservation_changes"])
-    lines = operations.tables.read(ORDER_LINES).where(is_open())
+    lines = _stored_lines(operations).where(is_open())
     if orders is not None:
         lines = lines.where(F.col("web_order_ref").isin(*orders))
     return with_group_totals(lines, ["web_order_ref"], *_order_state())
 
 
-def _take_steps(operations: Operations, lines: DataFrame, next_status: Column, at: datetime) -> DataFrame:
-    """Give lines their next status and commit all that follows; return them with the stock that each moved."""
+def _take_steps(
+    operations: Operations, lines: DataFrame, next_status: Column, at: datetime, step_at: Column | None = None
+) -> DataFrame:
+    """Give lines their next status and commit all that follows; return them with the stock that each moved.
+
+    The steps are recorded `at` a time, which is also when they happened unless `step_at` says otherwise.
+    """
+    step_at = F.lit(at) if step_at is None else step_at
     still_at_source = F.col("status") == "held"
     store = F.when(still_at_source, F.col("store_no")).otherwise(F.col("pickup_store_no"))
     has_stock = store.isNotNull() & F.isnotnull("item_no") & (F.col("quantity") > 0)
@@ -68,15 +91,16 @@ def _take_steps(operations: Operations, lines: DataFrame, next_status: Column, a
 
     records = steps.withColumns({"status": F.col("next_status"), "captured_at": F.lit(at)})
     for status, time in STEP_TIMES.items():
-        records = records.withColumn(time, F.when(F.col("status") == status, F.lit(at)).otherwise(F.col(time)))
-    records = records.select(operations.extracts["reservation_changes"].columns)
+        records = records.withColumn(time, F.when(F.col("status") == status, step_at).otherwise(F.col(time)))
+    records = records.select(operations.extracts[FEED].columns)
     moves = steps.where(F.col("reserved_change") != 0).withColumn("store_no", F.col("stock_store_no"))
     run_together(
         operations.tables.spark,
         lambda: operations.tables.upsert(ORDER_LINES, records, LINE_KEY),
-        lambda: operations.append("reservation_changes", records),
+        lambda: operations.append(FEED, records),
         lambda: operations.move_stock(moves, at),
     )
+    operations.tables.marks[MERGED_BATCHES] = operations.tables.folders(new_rows_of(FEED))
     operations.tables.commit()
     return steps
 
@@ -122,6 +146,45 @@ def cancel_orders(operations: Operations, orders: Sequence[str], reason: str, as
     return _cancel(operations, lines, reason, as_of)
 
 
+def handle_cancellations(operations: Operations, requests: DataFrame, as_of: datetime) -> DataFrame:
+    """Handle requests (`request_no`, `web_order_ref`, `reason`, `requested_at`) in time order, each by itself.
+
+    An order with no line in transit is cancelled by its first request that gives a reason, which returns a row for
+    each line with the shelf that it leaves after the run. Any other request returns one row with why it did nothing.
+    """
+    order, turn = ["web_order_ref"], F.struct("requested_at", "request_no")
+    requests = materialize(requests.select("request_no", *order, "reason", "requested_at").distinct())
+    lines = overlapping(_stored_lines(operations), requests, *order).where(is_open())
+    states = lines.groupBy(*order).agg(F.bool_or(F.col("status") == "in_transit").alias("is_moving"))
+    firsts = requests.where("reason IS NOT NULL").groupBy(*order).agg(F.min(turn).alias("cancelled_by"))
+    result = (
+        F.when(F.col("is_moving"), "in_transit")
+        .when(F.isnull("is_moving") | (turn > F.col("cancelled_by")), "nothing_to_cancel")
+        .when(F.isnull("reason"), "no_reason")
+        .otherwise("cancelled")
+    )
+    judged = lookup(requests, states.join(firsts, order, "left"), order).select(*requests.columns, result.alias("result"))
+
+    granted = judged.where("result = 'cancelled'").withColumnRenamed("reason", "cancel_reason")
+    lines = lookup(lines.drop("cancel_reason"), granted, order, "inner", spread_by=["web_line_no"])
+    steps = _take_steps(operations, lines, F.lit("cancelled"), as_of, F.col("requested_at"))
+    shelves = operations.sources["store_stock"].select(*STOCK_KEY, "in_store_quantity")
+    restocked = lookup(steps.withColumn("store_no", F.col("stock_store_no")), shelves, STOCK_KEY, spread_by=LINE_KEY)
+    cancelled = restocked.selectExpr(
+        "request_no",
+        *order,
+        "result",
+        "web_line_no",
+        "item_no",
+        "quantity",
+        "store_no AS restock_store_no",
+        "if(quantity_change > 0, bigint(in_store_quantity), NULL) AS shelf_after",
+        "requested_at AS closed_at",
+        "cancel_reason",
+    )
+    return stack([cancelled, judged.where("result <> 'cancelled'").select("request_no", *order, "result")])
+
+
 def _cancel(operations: Operations, lines: DataFrame, reason: str, at: datetime) -> DataFrame:
     return _take_steps(operations, lines.withColumn("cancel_reason", F.lit(reason)), F.lit("cancelled"), at).select(
         *LINE_KEY,

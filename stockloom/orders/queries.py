@@ -89,3 +89,11 @@ def order_urgency(spark: SparkSession, source_dir: str, as_of: datetime = EXTRAC
 def store_workload(spark: SparkSession, source_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """What each store has to send, receive and hand over for web orders."""
     return board.store_workload(from_extracts(spark, source_dir), as_of)
+
+
+def cancel_orders(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Cancel the requested orders, restocking each line where it is and refusing those with goods in transit."""
+    operations = Operations.open(spark, source_dir, output_dir)
+    return actions.handle_cancellations(operations, operations.extracts["cancellation_requests"], as_of)
