@@ -2,7 +2,7 @@
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
@@ -16,13 +16,20 @@ from stockloom.settings import REFRESH_SECONDS
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
 from stockloom.sources.tables import ConcurrentWriteError, MissingTableError, TableSet
-from stockloom.streaming.runner import Stream
+from stockloom.streaming.runner import LostCheckpointError, Stream
 from stockloom.streaming.schedule import AlreadyRunningError
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse, Warehouse
 
 READ_THE_SOURCES = (Extracts, Operations, Warehouse, StoredWarehouse)
 RANKS = ("list_position", "gap_rank", "seller_rank", "need_rank", "queue_position")
-REFUSALS = (ValueError, MissingTableError, ChecksFailedError, ConcurrentWriteError, AlreadyRunningError)
+REFUSALS = (
+    ValueError,
+    MissingTableError,
+    ChecksFailedError,
+    ConcurrentWriteError,
+    AlreadyRunningError,
+    LostCheckpointError,
+)
 
 
 def instant(text: str) -> datetime:
@@ -49,7 +56,7 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     elif kind is TableSet:
         command.add_argument(flag, required=True, metavar="FOLDER")
     elif kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action=BooleanOptionalAction, default=parameter.default is True)
     elif parameter.name == "as_of":
         command.add_argument(flag, type=instant, default=datetime.now(UTC), help="an ISO time; now by default")
     else:

@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame
 from stockloom.catalog import named_queries
 from stockloom.checkout import in_turn, options
 from stockloom.forecasting import block_risk, demand
+from stockloom.operators.frames import one_row
 from stockloom.orders import actions, board
-from stockloom.plans import build, publish
-from stockloom.quality import checks, overdraw, reconciliation, source_rules
+from stockloom.plans import build, onboarding, publish
+from stockloom.quality import checks, overdraw, reconciliation, source_rules, web_orders
 from stockloom.reports import blocked, directories, movements, overview, sales, stock
 from stockloom.sources import landing
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import TableSet
-from stockloom.streaming import events, orders, website
+from stockloom.streaming import events, orders, refreshes, website
+from stockloom.streaming.runner import Stream
 from stockloom.streaming.schedule import Schedule, ScheduleStatus
-from stockloom.warehouse import balances, load
+from stockloom.warehouse import balances, deliveries, load
 from stockloom.warehouse.state import StoredWarehouse, Warehouse
-from stockloom.website import accuracy, history, refresh
+from stockloom.website import accuracy, history, refresh, scheduler
 
 
 class ChecksFailedError(RuntimeError):
@@ -52,6 +54,33 @@ def add_items(warehouse: TableSet, sources: Extracts, items: Sequence[str], as_o
     return load.add_items(warehouse, sources, item_nos, getpass.getuser(), as_of)
 
 
+def approve_store(
+    warehouse: TableSet, sources: Extracts, source_system: str, source_code: str, store_code: str, as_of: datetime
+) -> DataFrame:
+    """Approve the warehouse code for one system's store code, and load the records that were waiting for it."""
+    asked = {"source_system": source_system, "source_code": source_code, "store_code": store_code}
+    approval = one_row(sources.spark, asked, ", ".join(f"{name} string" for name in asked))
+    codes = load.with_steward_changes(warehouse, sources)["store_codes"]
+    if refusal := onboarding.judge_approvals(codes, approval).first().refusal:
+        raise ValueError(f"Cannot approve {source_system} code {source_code} as {store_code}: {refusal}")
+    return onboarding.onboard_stores(warehouse, sources, approval, getpass.getuser(), as_of).where("released_events > 0")
+
+
+def check_out_as_chosen(operations: Operations, as_of: datetime) -> DataFrame:
+    """Check out the bags in the table `pickup_choices`, each at the point that its customer chose."""
+    return in_turn.check_out_as_chosen(operations, operations.sources["pickup_choices"], as_of)
+
+
+def cancel_as_requested(operations: Operations, as_of: datetime) -> DataFrame:
+    """Handle every request in the table `cancellation_requests`, and show what came of each."""
+    return actions.handle_cancellations(operations, operations.sources["cancellation_requests"], as_of)
+
+
+def schedule_refreshes(stream: Stream, operations: Operations) -> None:
+    """Load the feeds into a warehouse as they arrive, and refresh the website and record that at every interval."""
+    refreshes.run_schedule(stream, operations)
+
+
 def update_balances(warehouse: TableSet) -> DataFrame:
     """Apply the events loaded since the last run to the stored balances."""
     return balances.apply_and_compare(warehouse, warehouse.read(load.FACT))
@@ -117,6 +146,8 @@ COMMANDS = {
         "load": update_warehouse,
         "backfill": backfill,
         "add-items": add_items,
+        "approve-store": approve_store,
+        "receive": deliveries.receive,
         "balances": update_balances,
         "snapshot": snapshot,
         "check": check,
@@ -128,8 +159,10 @@ COMMANDS = {
     },
     ("orders", "Check out bags, and move or cancel orders"): {
         "checkout": in_turn.check_out,
+        "checkout-as-chosen": check_out_as_chosen,
         "advance": actions.advance_orders,
         "cancel": actions.cancel_orders,
+        "cancel-requested": cancel_as_requested,
         "cancel-overdue": actions.cancel_overdue,
     },
     ("publish", "Hand reports to their readers"): {"reports": publish.publish, "stock-csv": publish.export_stock},
@@ -141,6 +174,7 @@ COMMANDS = {
         "order-state": orders.track_order_lines,
         "allocate": orders.allocate_stock,
         "website": website.run_refreshes,
+        "schedule": schedule_refreshes,
         "status": stream_status,
         "stop": stop_stream,
     },
@@ -151,6 +185,7 @@ COMMANDS = {
         "stock": stock.stock_by_store,
         "stock-search": stock.search_stock,
         "low-stock": stock.low_stock_lists,
+        "low-stock-lines": stock.low_stock_lines,
         "stock-and-sales": stock.stock_with_recent_sales,
         "stock-vs-sold": stock.stock_vs_sold,
         "stock-as-of": stock.stock_as_of,
@@ -163,18 +198,21 @@ COMMANDS = {
         "receipts": sales.receipts_drawn,
         "blocked": blocked.blocked_checkouts,
         "blocked-trace": blocked.trace_to_source,
+        "attempt": blocked.attempt_detail,
         "pickup-options": options.pickup_options,
         "open-orders": board.order_board,
         "order-queue": board.order_queue,
         "store-workload": board.store_workload,
         "website": accuracy.ranked_gaps,
         "staleness": accuracy.staleness,
+        "scheduler": scheduler.current_status,
         "website-accuracy": accuracy.accuracy_summary,
         "website-audit": accuracy.audit_numbers,
         "refresh-intervals": accuracy.compare_intervals,
         "refresh-history": history.refresh_history,
         "refresh-changes": history.changed_numbers,
         "reconciliation": reconciliation.reconcile_stock,
+        "web-orders": web_orders.reconcile_orders,
         "rejected": reconciliation.rejected_records,
         "reject-backlog": reconciliation.reject_backlog,
         "overdrawn": overdraw.overdrawn_events,

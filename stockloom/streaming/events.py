@@ -1,8 +1,11 @@
 """Streams that turn the change feeds into events and balances as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.operators.dedup import first_per_key, unseen
 from stockloom.reports.stock import is_low
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.schemas import FEED_KEYS
@@ -20,7 +23,7 @@ LIVE_BALANCES = "live_balances"
 
 def load_warehouse(stream: Stream, master_data: Extracts) -> None:
     """Run a load pass on every batch. It can take over from a warehouse that was built or loaded in batch."""
-    stream.run_on_feeds("load", master_data, lambda tables, sources: load.load_pass(tables, sources, "stream"))
+    stream.run_on_feeds("load", master_data.reread, partial(load.load_pass, triggered_by="stream"))
 
 
 def new_events(tables: TableSet, sources: Extracts) -> DataFrame:
@@ -39,19 +42,21 @@ def keep_balances(stream: Stream, master_data: Extracts) -> None:
         balances = add_to_stored(tables, LIVE_BALANCES, batch, latest=["last_event_at"])
         tables.upsert(LIVE_BALANCES, balances.withColumn("low_stock", is_low()), SHELF)
 
-    stream.run_on_feeds("balances", master_data, add_batch)
+    stream.run_on_feeds("balances", master_data.reread, add_batch)
 
 
 def pass_on_till_lines(stream: Stream) -> None:
     """Append the first copy of each till line, however much later another comes.
 
     `dropDuplicates` would keep an arbitrary copy of those in one batch, and a watermark would forget lines. So the
-    state is an aggregate without a watermark. Its update is new exactly if all its copies came in the current batch,
-    which is told by the batch's own timestamp.
+    stream has no state: its memory is the key columns of its own output, read only in the ranges that a batch touches.
     """
-    copies = stream.read("till_lines").withColumns({"line": F.struct("*"), "batch_time": F.current_timestamp()})
-    seen = copies.groupBy(*FEED_KEYS["till_lines"]).agg(
-        F.min_by("line", "captured_at").alias("line"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    first_copies = seen.where("is_new").select("line.*")
-    stream.run("till_lines", first_copies, lambda tables, new: tables.append(UNIQUE_TILL_LINES, new), "update")
+    key = FEED_KEYS["till_lines"]
+
+    def pass_on(tables: TableSet, copies: DataFrame) -> None:
+        if UNIQUE_TILL_LINES in tables:
+            copies = unseen(copies, tables.read(UNIQUE_TILL_LINES), key)
+        staging.set_aside_keyless(tables, {"till_lines": copies})
+        tables.append(UNIQUE_TILL_LINES, first_per_key(copies.where(staging.has_key("till_lines")), key, ["captured_at"]))
+
+    stream.run("till_lines", stream.read("till_lines"), pass_on)

@@ -4,19 +4,23 @@ The stream is stopped and started again from its checkpoint between batches.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.settings import EXTRACT_TIME
 from stockloom.sources.extracts import Extracts
+from stockloom.sources.operations import Operations
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.sources.scratch import scratch_path
 from stockloom.sources.tables import TableSet
-from stockloom.streaming import events, orders, website
+from stockloom.streaming import events, orders, refreshes, website
 from stockloom.streaming.replay import REPLAY_BATCHES, replay
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse.events import EVENT_COLUMNS
 from stockloom.warehouse.load import FACT
+from stockloom.warehouse.state import StoredWarehouse
 
 FEEDS = tuple(FEED_KEYS)
 
@@ -80,3 +84,24 @@ def stream_allocate_stock(
     sources = Extracts(spark, source_dir)
     tables = _play(partial(orders.allocate_stock, sources=sources), sources, ["baskets"], output_dir, batches)
     return tables.read(orders.ALLOCATIONS)
+
+
+def stream_scheduled_refreshes(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    operations_dir: str | None = None,
+    as_of: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Load the feeds, refresh the website every 180 seconds up to `as_of`, and return those refreshes as recorded."""
+    operations = Operations.open(spark, source_dir, operations_dir)
+    # The stores' stock is that of `as_of`, which the feeds reach only with their last batch.
+    moments = iter([None] * (batches - 1) + [as_of])
+
+    def catch_up(stream: Stream) -> None:
+        moment = next(moments)
+        refreshes.run_schedule(stream, operations, clock=lambda: moment)
+
+    tables = _play(catch_up, operations.extracts, FEEDS, output_dir, batches)
+    return refreshes.recorded_after(StoredWarehouse(tables, operations.extracts), operations.extracts["sync_runs"])

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.operators.frames import stack
-from stockloom.settings import REFRESH_SECONDS
+from stockloom.settings import MAX_FILE_AGE, REFRESH_SECONDS
+from stockloom.sources import files
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.schemas import FEED_KEYS, SOURCE_SCHEMAS
 from stockloom.sources.scratch import materialize, temporary_scratch
 from stockloom.sources.tables import ConcurrentWriteError, TableSet
 from stockloom.streaming.schedule import HEARTBEAT_SECONDS, Schedule
 
-# Spark passes over files that are a week older than the newest it has seen. A late file must never be lost.
-MAX_FILE_AGE = "36500d"
+
+class LostCheckpointError(RuntimeError):
+    """The output was made by a stream whose state was in a checkpoint that is gone."""
 
 
 @dataclass(frozen=True)
@@ -46,20 +48,33 @@ class Stream:
     ) -> None:
         """Call `apply` with every batch until a stop is requested. A second instance on the output is refused.
 
-        What `apply` wrote is committed together with the batch's number. After a stop Spark may offer the last batch
-        again; its number then shows that it has been applied.
+        What `apply` wrote is committed together with the checkpoint's id and the batch's number. After a stop Spark may
+        offer the last batch again; these then show that it has been applied. With a new checkpoint the whole inbox is
+        offered again. That is safe for a stream in append mode, which has to look up what it has seen in the output.
+        A stream that keeps its state in the checkpoint is refused instead.
         """
-        mark = f"last_batch_of_{name}"
+        mark, checkpoint = f"progress_of_{name}", f"{self.output_dir}/_checkpoints/{name}"
+
+        def checkpoint_id() -> str | None:
+            metadata = f"{checkpoint}/metadata"
+            return files.read_json(self.spark, metadata)["id"] if files.exists(self.spark, metadata) else None
+
+        def last_batch(tables: TableSet) -> int | None:
+            progress = tables.marks.get(mark)
+            return progress["batch"] if progress and progress["checkpoint"] == checkpoint_id() else None
+
+        if output_mode != "append" and mark in (stored := self.tables()).marks and last_batch(stored) is None:
+            raise LostCheckpointError(f"{checkpoint} is not the one that made this output; restore it or start anew")
 
         def apply_once(batch: DataFrame, number: int) -> None:
             tables = self.tables()
-            if number <= tables.marks.get(mark, -1):
+            if (applied := last_batch(tables)) is not None and number <= applied:
                 # A stateful stream must still compute the batch, to bring its own state up to date.
                 batch.write.format("noop").mode("append").save()
                 return
             with temporary_scratch(self.spark):
                 apply(tables, batch)
-            tables.marks[mark] = number
+            tables.marks[mark] = {"checkpoint": checkpoint_id(), "batch": number}
             tables.commit()
 
         def on_batch(batch: DataFrame, number: int) -> None:
@@ -72,20 +87,31 @@ class Stream:
         trigger = {"availableNow": True} if self.once else {"processingTime": f"{self.interval_seconds} seconds"}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
         with Schedule(self.spark, self.output_dir).registered(self.interval_seconds) as beat:
-            query = writer.option("checkpointLocation", f"{self.output_dir}/_checkpoints/{name}").start()
+            query = writer.option("checkpointLocation", checkpoint).start()
             try:
                 while beat() and not query.awaitTermination(HEARTBEAT_SECONDS):
                     continue
             finally:
                 query.stop()
 
-    def run_on_feeds(self, name: str, master_data: Extracts, apply: Callable[[TableSet, Extracts], object]) -> None:
-        """Like `run`, for all four feeds together. `apply` gets the current master data with the batch as feeds."""
+    def run_on_feeds(
+        self,
+        name: str,
+        master_data: Callable[[], Extracts],
+        apply: Callable[[TableSet, Extracts], object],
+        even_if_idle: bool = False,
+    ) -> None:
+        """Like `run`, for all four feeds together. `apply` gets the current master data with the batch as feeds.
+
+        With `even_if_idle` a running stream has a batch at every trigger, whether or not anything has arrived.
+        """
 
         def apply_to_feeds(tables: TableSet, batch: DataFrame) -> None:
             batch = materialize(batch)
             feeds = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_KEYS}
-            apply(tables, master_data.reread().replacing(**feeds))
+            apply(tables, master_data().replacing(**feeds))
 
-        wrapped = (self.read(feed).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed)) for feed in FEED_KEYS)
+        wrapped = [self.read(feed).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed)) for feed in FEED_KEYS]
+        if even_if_idle:
+            wrapped.append(self.spark.readStream.format("rate").load().select(F.lit("clock").alias("feed")))
         self.run(name, stack(wrapped), apply_to_feeds)

@@ -30,9 +30,9 @@ class ScheduleStatus:
     next_due_at: datetime | None = None
 
 
-def _next_due(interval_seconds: int) -> datetime:
+def next_due(interval_seconds: int, after: float) -> datetime:
     """Spark's triggers fall on the multiples of their interval since 1970."""
-    return datetime.fromtimestamp((time.time() // interval_seconds + 1) * interval_seconds, UTC)
+    return datetime.fromtimestamp((after // interval_seconds + 1) * interval_seconds, UTC)
 
 
 class Schedule:
@@ -66,7 +66,8 @@ class Schedule:
             raise AlreadyRunningError(f"A running stream is registered in {self._folder}")
 
         def beat() -> bool:
-            times = {"heartbeat_at": str(datetime.now(UTC)), "next_due_at": str(_next_due(interval_seconds))}
+            now = datetime.now(UTC)
+            times = {"heartbeat_at": str(now), "next_due_at": str(next_due(interval_seconds, now.timestamp()))}
             files.write_json(self._spark, self._file(number, ".heartbeat"), times)
             reasons_to_stop = self._file(number, ".stop"), self._file(number + 1)
             return not any(files.exists(self._spark, path) for path in reasons_to_stop)
@@ -89,4 +90,4 @@ class Schedule:
             return ScheduleStatus("stopped", interval, heartbeat_at)
         if time.time() - heartbeat_at.timestamp() >= SILENCE_SECONDS:
             return ScheduleStatus("not running", interval, heartbeat_at)
-        return ScheduleStatus("running", interval, heartbeat_at, _next_due(interval))
+        return ScheduleStatus("running", interval, heartbeat_at, next_due(interval, time.time()))

@@ -28,7 +28,7 @@ LATEST_REFRESH_AT = "latest_refresh_at"
 
 def run_refreshes(stream: Stream, master_data: Extracts) -> None:
     """Refresh the website's numbers at the stream's interval, logging each change."""
-    stream.run_on_feeds("website", master_data, partial(_refresh, interval_seconds=stream.interval_seconds))
+    stream.run_on_feeds("website", master_data.reread, partial(_refresh, interval_seconds=stream.interval_seconds))
 
 
 def refresh_log(tables: TableSet) -> DataFrame:

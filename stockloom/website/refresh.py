@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
+from stockloom.operators.frames import one_row
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
 
+CHANGED = "before_qty <> after_qty"
+
 
 def shelf_totals(sources: Extracts) -> DataFrame:
     """Per item, the units on all shelves, how many stores have some, and the most that one store could supply."""
@@ -25,27 +28,39 @@ def shelf_totals(sources: Extracts) -> DataFrame:
 
 
 def refresh_numbers(operations: Operations, as_of: datetime, triggered_by: str = "manual") -> DataFrame:
-    """Set every web item's number to its shelf total and log it before and after; return that log.
-
-    The numbers, the log lines and the finished run are committed together, so a stop leaves the old numbers in force.
-    """
+    """Set every web item's number to its shelf total and log it before and after; return that log."""
     sources = operations.sources
     [sync_no] = sources["sync_runs"].agg(or_zero(F.max("sync_no")) + 1).first()
-    run = {"sync_no": F.lit(sync_no).cast("long"), "run_at": F.lit(as_of)}
-
-    refreshed = sources["web_products"].join(shelf_totals(sources), "item_no", "left")
-    numbers = {"before_qty": F.col("available_quantity").cast("long"), "after_qty": or_zero("shelf_total")}
-    website = refreshed.withColumns({"available_quantity": numbers["after_qty"], "last_synced_at": run["run_at"]})
-    lines, _ = run_together(
-        sources.spark,
-        lambda: operations.append("sync_lines", refreshed.withColumns(run | numbers)),
-        lambda: operations.tables.replace("web_products", website.select(sources["web_products"].columns)),
+    run = one_row(sources.spark, {"sync_no": sync_no, "run_at": as_of}, "sync_no bigint, run_at timestamp")
+    lines = sources["web_products"].join(shelf_totals(sources), "item_no", "left").select(
+        F.lit(sync_no).cast("long").alias("sync_no"),
+        "item_no",
+        F.col("available_quantity").cast("long").alias("before_qty"),
+        or_zero("shelf_total").alias("after_qty"),
     )
-    lines = lines.withColumns({"run_at": run["run_at"], "changed": F.col("before_qty") != F.col("after_qty")})
+    lines = put_in_force(operations, run, lines, triggered_by).withColumn("run_at", F.lit(as_of))
+    return lines.selectExpr("item_no", "sync_no", "run_at", "before_qty", "after_qty", f"{CHANGED} AS changed")
+
 
-    finished = lines.agg(F.count_if("changed").alias("products_changed")).withColumns(
-        run | {"triggered_by": F.lit(triggered_by), "status": F.lit("done")}
+def put_in_force(operations: Operations, runs: DataFrame, lines: DataFrame, triggered_by: str) -> DataFrame:
+    """Log refreshes (`sync_no`, `run_at`) with their lines, and give the website the last one's numbers.
+
+    All three are committed together, so a stop leaves the old numbers in force. Returns the lines as logged.
+    """
+    web_products = operations.sources["web_products"]
+    lines = operations.append("sync_lines", lines)
+    last_no, last_at = runs.agg(F.max("sync_no"), F.unix_micros(F.max("run_at"))).first()
+    website = web_products.join(lines.where(F.col("sync_no") == last_no), "item_no").withColumns(
+        {"available_quantity": F.col("after_qty"), "last_synced_at": F.timestamp_micros(F.lit(last_at))}
+    )
+    changes = lines.where(CHANGED).groupBy("sync_no").count()
+    finished = runs.join(changes, "sync_no", "left").withColumns(
+        {"triggered_by": F.lit(triggered_by), "status": F.lit("done"), "products_changed": or_zero("count")}
+    )
+    run_together(
+        runs.sparkSession,
+        lambda: operations.tables.replace("web_products", website.select(web_products.columns)),
+        lambda: operations.append("sync_runs", finished, extra_columns=["products_changed"]),
     )
-    operations.append("sync_runs", finished, extra_columns=["products_changed"])
     operations.tables.commit()
-    return lines.select("item_no", "sync_no", "run_at", "before_qty", "after_qty", "changed")
+    return lines
