@@ -94,6 +94,14 @@ def sync_line(sync_no, item_no, before, after):
     return {"sync_no": sync_no, "item_no": item_no, "before_qty": before, "after_qty": after}
 
 
+def cancellation(request_no, order, hours, reason="Changed mind"):
+    return {"request_no": request_no, "web_order_ref": order and str(order), "reason": reason, "requested_at": at(hours)}
+
+
+def choice(basket_id, store, hours):
+    return {"basket_id": basket_id, "cp_code": store and f"CP-{store}", "chosen_at": at(hours)}
+
+
 MASTER_DATA = {
     "store_codes": [row for letter in LATITUDES for row in store_rows(letter)],
     "product_changes": [product("P001"), product("P002", price="2.50"), product("P003")],

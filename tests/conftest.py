@@ -28,16 +28,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of the sample extracts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """Sample extracts with enough trade to learn and estimate from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

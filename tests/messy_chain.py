@@ -136,6 +136,20 @@ def _feeds(mess):
     }
 
 
+def _waiting_requests(mess):
+    cancellations = [
+        chain.cancellation(number, mess.mostly(mess.randint(1, 70), None, " 3"), 0, mess.choice(["Too late", "", None]))
+        | {"requested_at": mess.moment()}
+        for number in range(120)
+    ]
+    choices = [
+        chain.choice(basket_id, mess.choice([*"AABBCDEFa", None, None]), hours)
+        for basket_id in range(10, 125)
+        for hours in mess.sample(range(6), mess.randint(1, 2))
+    ]
+    return {"cancellation_requests": cancellations + cancellations[:9], "pickup_choices": choices + choices[:9]}
+
+
 def messy_tables(seed):
     """The rows of every source table."""
     mess = _Mess(seed)
@@ -170,4 +184,5 @@ def messy_tables(seed):
             for sync_no in range(1, 16)
         ],
         "sync_lines": sync_lines + sync_lines[:7],
+        **_waiting_requests(mess),
     }

@@ -57,19 +57,37 @@ def allocations(source_dir):
     return sorted(decisions)
 
 
+def _check_out(shop, bag, points):
+    lines = shop.lines[bag["basket_id"]].items()
+    held = [(sum(shop.holds(point, *line) for line in lines), point) for point in points]
+    _, pickup = max(held, key=lambda option: option[0], default=(0, None))
+    sources = {line: shop.source(pickup, *line) for line in lines}
+    outcome = "paid" if all(sources.values()) else "blocked"
+    for line, source in sources.items():
+        if outcome == "paid":
+            shop.take(source, *line)
+        yield bag["basket_id"], *line, _code(pickup), _code(source), "available" if source else "unavailable", outcome
+
+
 def checkouts(source_dir):
+    shop = Shop(source_dir)
+    return sorted(decision for bag in shop.bags for decision in _check_out(shop, bag, shop.nearest_first(bag)))
+
+
+def chosen_checkouts(source_dir):
     shop, decisions = Shop(source_dir), []
-    for bag in shop.bags:
-        lines = shop.lines[bag["basket_id"]].items()
-        held = [(sum(shop.holds(point, *line) for line in lines), point) for point in shop.nearest_first(bag)]
-        _, pickup = max(held, key=lambda option: option[0], default=(0, None))
-        sources = {line: shop.source(pickup, *line) for line in lines}
-        outcome = "paid" if all(sources.values()) else "blocked"
-        for line, source in sources.items():
-            if outcome == "paid":
-                shop.take(source, *line)
-            result = "available" if source else "unavailable"
-            decisions.append((bag["basket_id"], *line, _code(pickup), _code(source), result, outcome))
+    open_bags = {bag["basket_id"]: bag for bag in shop.bags if bag["status"] == "open"}
+    choices = pq.read_table(f"{source_dir}/pickup_choices.parquet").sort_by("chosen_at").to_pylist()
+    latest = {choice["basket_id"]: (choice["chosen_at"], choice["basket_id"], choice["cp_code"]) for choice in choices}
+    for _, basket_id, code in sorted(latest.values()):
+        bag, lines = open_bags.get(basket_id), shop.lines[basket_id].items()
+        offered = [point for point in shop.points if _code(point) == code and any(shop.holds(point, *x) for x in lines)]
+        if not (bag and lines) or code is not None and not offered:
+            refusal = "not_open" if not bag else "not_offered" if lines else "empty_bag"
+            decisions.append((basket_id, None, None, code, None, None, None, "refused", refusal))
+        else:
+            points = offered or shop.nearest_first(bag)
+            decisions += [(*line[:3], code, *line[3:], None) for line in _check_out(shop, bag, points)]
     return sorted(decisions)
 
 

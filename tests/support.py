@@ -1,9 +1,12 @@
 """Comparing results, and running the SQL definitions."""
 
 from collections import Counter
+from configparser import ConfigParser
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 from stockloom.definitions import definition
 from stockloom.sources.schemas import SOURCE_SCHEMAS
@@ -36,13 +39,35 @@ def rows(frame, *columns):
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def _kind(arrow_type):
+    """A type without its width, which DuckDB chooses differently. `assert_has_its_columns` pins the widths."""
+    if pa.types.is_list(arrow_type):
+        return "list", _kind(arrow_type.value_type)
+    if pa.types.is_timestamp(arrow_type):
+        return "instant" if arrow_type.tz else "local time"
+    if pa.types.is_integer(arrow_type) or pa.types.is_decimal(arrow_type):
+        return "exact number", getattr(arrow_type, "scale", 0)
+    return arrow_type
+
+
 def assert_equals_sql(frame, statement, source_dir):
-    """Same column names and the same rows, each as often."""
+    """Same column names, the same kinds of value, and the same rows, each as often."""
     actual, expected = frame.toArrow(), run_sql(statement, source_dir)
     assert actual.column_names == expected.column_names
+    assert {field.name: _kind(field.type) for field in actual.schema} == {
+        field.name: _kind(field.type) for field in expected.schema
+    }
     assert Counter(_tuples(actual)) == Counter(_tuples(expected.cast(actual.schema)))
 
 
+def assert_has_its_columns(frame, query):
+    """Exactly the columns and types in `schemas.ini`, if the query is listed there."""
+    schemas = ConfigParser()
+    schemas.read(Path(__file__).with_name("schemas.ini"))
+    if query in schemas["columns"]:
+        assert ", ".join(map(" ".join, frame.dtypes)) == " ".join(schemas["columns"][query].split())
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,6 @@
 import pytest
 
-from stockloom.cli import main
+from stockloom.cli import build_parser, main
 from stockloom.commands import COMMANDS
 from tests.chain import docket, order_line, sale, shelf, web_item
 from tests.support import rows
@@ -42,3 +42,10 @@ def test_a_named_query_takes_its_parameters_as_options(extracts, capsys):
     source_dir = extracts(reservation_changes=order_line(77, "A", "A", "P001", 2, held=2)).folder
     assert main(["query", "cancel_overdue_orders", "--source-dir", source_dir, "--days", "5"]) == 0
     assert "Not collected within 5 days" in capsys.readouterr().out
+
+
+def test_a_switch_has_the_default_of_its_job():
+    search = ["query", "stock_search", "--source-dir", "extracts"]
+    assert build_parser().parse_args(search).low_only is True
+    assert build_parser().parse_args([*search, "--no-low-only"]).low_only is False
+    assert build_parser().parse_args(["report", "stock-search", "--sources", "extracts"]).low_only is False

@@ -6,7 +6,7 @@ from stockloom.catalog import named_queries
 from stockloom.definitions import defined_names, definition
 from stockloom.sources.schemas import SOURCE_SCHEMAS
 from tests.chain import write_extracts
-from tests.support import assert_equals_sql, plan_of
+from tests.support import assert_equals_sql, assert_has_its_columns, plan_of
 
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
 
@@ -14,6 +14,7 @@ QUERIES = {name: query for name, query in named_queries().items() if name in def
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_messy_extracts(spark, messy_dir, name):
     result = QUERIES[name](spark, messy_dir)
+    assert_has_its_columns(result, name)
     assert_equals_sql(result, definition(name), messy_dir)
     assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 

@@ -15,6 +15,7 @@ from stockloom.reports.queries import capture_lag_quantiles, distinct_receipts_e
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse.state import from_extracts
 from tests.chain import sale, stock_check
+from tests.chain import sale
 from tests.support import defined_rows, rows
 
 HISTORY_END = date(2026, 4, 22)
@@ -111,6 +112,20 @@ def test_the_forecast_beats_last_week_without_looking_ahead(spark, larger_sample
     assert [row[:3] for row in blind] == [row[:3] for row in result]
 
 
+def test_sales_of_any_age_count_in_the_forecast(spark, extracts):
+    """Two shelves sold alike in the last twelve weeks. Only what they sold before tells them apart."""
+    weekly = {"A": [0] * 12 + [40] * 3, "B": [0] * 12 + [1] * 3, "C": ([40] * 3 + [0] * 12) * 3 + [40] * 3}
+    sales = [
+        sale(100 * weeks_ago + ord(store), store, item_no, units, -168 * weeks_ago, line_no)
+        for store, history in weekly.items()
+        for weeks_ago, sold in enumerate(history)
+        for line_no, (item_no, units) in enumerate([("P001", sold), ("P002", 1)])
+        if units
+    ]
+    forecasts = rows(demand_forecast(spark, extracts(till_lines=sales).folder).where("product_code = 'P001'"))
+    assert [row[0] for row in forecasts] == ["SA", "SB", "SC"] and forecasts[0][2] > forecasts[1][2]
+
+
 def test_block_risk_ranks_later_checks_without_seeing_their_results(spark, larger_sample_dir, reopen):
     records = from_extracts(spark, larger_sample_dir).staged("checkout_items")
     result = rows(block_risk.train_and_score(reopen(), records, TRAIN_BEFORE))

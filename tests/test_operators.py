@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockloom.operators import joins, ordering
-from stockloom.operators.dedup import first_per_key, unseen
+from stockloom.operators.dedup import first_per_key, overlapping, unseen
 from stockloom.operators.frames import side_by_side
+from stockloom.operators.graph import component_roots
 from stockloom.operators.parallel import run_together
 from stockloom.sources.scratch import materialize
 from tests.support import Stop, plan_of, rows
@@ -96,11 +97,44 @@ def test_intervals_hold_their_upper_bound_but_not_their_lower(spark):
     assert rows(joined) == [(-99, "a"), (0, "a"), (1, "b"), (2, "c"), (500, "c")]
 
 
-def test_too_many_stores_fail_the_query_rather_than_being_cut_off(spark, monkeypatch):
+@pytest.mark.parametrize("stores", [3, 10])
+def test_every_row_meets_every_store_however_many_there_are(spark, monkeypatch, stores):
+    monkeypatch.setattr(joins, "STORES_PER_BLOCK", 3)
+    grid = joins.for_every_store(spark.range(2), spark.range(stores).toDF("store"))
+    assert rows(grid) == [(row, store) for row in range(2) for store in range(stores)]
+
+
+def test_too_many_stores_for_one_array_fail_the_query_rather_than_being_cut_off(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_STORES", 3)
-    assert joins.for_every_store(spark.range(2), spark.range(3).toDF("store")).count() == 6
     with pytest.raises(Py4JJavaError, match="more than 3 rows"):
-        joins.for_every_store(spark.range(2), spark.range(4).toDF("store")).collect()
+        spark.range(1).select(joins.store_array(spark.range(4))).collect()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_busy_keys_are_split_also_when_their_list_is_too_long_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BUSY_KEYS_BYTES", 0)
+    busy = spark.range(1200).selectExpr("id", "if(id < 800, 0, id % 10) AS key")
+    joined = joins.lookup(busy, spark.range(9).selectExpr("id AS key", "-id AS value"), ["key"])
+    assert rows(joined, "id", "value") == [(n, 0 if n < 800 else None if n % 10 == 9 else -(n % 10)) for n in range(1200)]
+    assert "Broadcast" not in plan_of(joined)
+    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 400
+
+
+def test_a_late_arrival_adds_its_own_range_and_not_all_between(spark):
+    numbers, arrived = spark.range(10_000, 90_000), F.col("id").isin(10_007, 89_990, 89_992)
+    assert rows(overlapping(numbers, numbers.where(arrived), "id")) == [(10_007,), (89_990,), (89_991,), (89_992,)]
+    codes = numbers.withColumn("code", F.concat(F.lit("PO-"), "id"))
+    assert overlapping(codes, codes.where(arrived), "code").count() == 4
+    assert overlapping(numbers, numbers.where("id % 1000 = 0"), "id").count() == 79_001
+
+
+@pytest.mark.parametrize("edges_per_task", [10_000, 150])
+def test_components_of_a_chain_a_star_and_a_pair(spark, edges_per_task):
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    star = spark.range(1000, 1300).selectExpr("id AS a", "1150 AS b")
+    edges = chain.union(star).union(spark.range(2).selectExpr("-5 AS a", "-6 AS b"))
+    groups = component_roots(edges, edges_per_task).groupBy("root").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert rows(groups.drop("root")) == [(-6, -5, 2), (0, 300, 301), (1000, 1299, 300)]
 
 
 def test_side_by_side_gives_one_row_even_if_a_part_has_none(spark):

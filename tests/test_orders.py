@@ -8,7 +8,7 @@ from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
 from stockloom.warehouse.events import shelf_balances
 from stockloom.warehouse.state import DerivedWarehouse
-from tests.chain import at, docket, order_line, shelf
+from tests.chain import at, cancellation, docket, order_line, shelf
 from tests.support import Stop, rows
 
 
@@ -70,3 +70,33 @@ def test_merging_does_not_depend_on_how_the_feed_is_cut_or_repeated(spark, messy
         lines.merge_changes(tables, changes.where(F.pmod(F.hash("status", "captured_at"), F.lit(3)) == part))
     assert rows(tables.read(lines.ORDER_LINES)) == rows(lines.current_lines(changes))
     assert rows(tables.read(lines.UNKNOWN_STATUSES)) == rows(changes.where("status = 'HELD'").distinct())
+
+
+def test_each_cancellation_request_meets_what_the_earlier_ones_left(extracts, reopen):
+    sources = extracts(
+        reservation_changes=order_line(1, "A", "B", "P001", 2, held=0)
+        + order_line(1, "C", "B", "P001", 1, line_no=2, held=0, in_transit=1, arrived=2)
+        + order_line(1, "A", "B", None, 1, line_no=3, held=0)
+        + order_line(2, "A", "B", "P001", 1, held=0, in_transit=1)
+        + order_line(3, "A", "A", "P001", 4, held=0),
+        store_stock=[shelf("A", "P001", 10, reserved=6)],
+        cancellation_requests=[cancellation(9, 1, 3, reason=None), cancellation(5, 1, 4, ""), cancellation(6, 1, 4)]
+        + [cancellation(1, 2, 5, reason=None), cancellation(2, 3, 6), cancellation(2, 3, 6), cancellation(3, None, 7)],
+    )
+
+    def handle():
+        return actions.handle_cancellations(Operations(reopen(), sources), sources["cancellation_requests"], at(8))
+
+    nothing = (None,) * 7
+    assert rows(handle()) == [
+        (1, "2", "in_transit", *nothing),
+        (2, "3", "cancelled", 1, "P001", 4, "0A", 16, at(6), "Changed mind"),
+        (3, None, "nothing_to_cancel", *nothing),
+        (5, "1", "cancelled", 1, "P001", 2, "0A", 16, at(4), ""),
+        (5, "1", "cancelled", 2, "P001", 1, "0B", 1, at(4), ""),
+        (5, "1", "cancelled", 3, None, 1, "0A", None, at(4), ""),
+        (6, "1", "nothing_to_cancel", *nothing),
+        (9, "1", "no_reason", *nothing),
+    ]
+    assert handle().where("result = 'cancelled'").isEmpty()
+    assert live_stock(Operations(reopen(), sources)) == [("0A", "P001", 16, 0), ("0B", "P001", 1, -1)]

@@ -1,22 +1,28 @@
 """Streams give the same result wherever batches are cut and whenever they are stopped."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockloom.definitions import definition
+from stockloom.sources.operations import Operations
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.sources.tables import TableSet
-from stockloom.streaming import events, queries, website
-from stockloom.streaming.runner import Stream
+from stockloom.streaming import events, orders, queries, refreshes, website
+from stockloom.streaming.runner import LostCheckpointError, Stream
 from stockloom.streaming.schedule import SILENCE_SECONDS, AlreadyRunningError, Schedule
 from stockloom.warehouse import load
+from stockloom.warehouse.state import StoredWarehouse
+from stockloom.website import scheduler
 from tests import serial
-from tests.chain import at, docket, listed, sale, web_item, write_table
+from tests.chain import at, docket, listed, order_line, sale, shelf, sync_run, web_item, write_table
 from tests.support import assert_equals_sql, rows
 
 
@@ -158,3 +164,79 @@ def test_a_silent_instance_can_be_replaced_and_then_stands_down(spark, output_di
 def test_the_interval_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         Stream(spark, "inbox", "output", interval_seconds=0)
+
+
+def without_checkpoints(stream, folder):
+    shutil.copytree(stream.output_dir, folder, ignore=shutil.ignore_patterns("_checkpoints"))
+    return replace(stream, output_dir=str(folder))
+
+
+def test_a_new_checkpoint_on_an_old_output_loses_and_doubles_nothing(stream, tmp_path):
+    deliver(stream, "till_lines", sale(1, "A", "P001", 1, 0))
+    events.pass_on_till_lines(stream)
+    moved = without_checkpoints(stream, tmp_path / "moved")
+    deliver(moved, "till_lines", sale(2, "A", "P001", 1, 1))
+    events.pass_on_till_lines(moved)
+    assert rows(moved.tables().read(events.UNIQUE_TILL_LINES), "sale_no") == [(1,), (2,)]
+
+
+def test_a_stream_whose_state_was_lost_with_its_checkpoint_is_refused(stream, tmp_path):
+    deliver(stream, "reservation_changes", *order_line(1, "A", "A", "P001", 1, held=0))
+    orders.track_order_lines(stream)
+    with pytest.raises(LostCheckpointError):
+        orders.track_order_lines(without_checkpoints(stream, tmp_path / "moved"))
+
+
+def test_scheduled_refreshes_reach_website_and_warehouse_once_across_a_stop(
+    spark, stream, extracts, tmp_path, stop_at_commit
+):
+    sources = extracts(
+        sync_runs=[sync_run(7, 0)], web_products=[web_item("P001", 12)], store_stock=[shelf("A", "P001", 5)]
+    )
+
+    def operations():
+        return Operations(TableSet(spark, str(tmp_path / "operations")), sources)
+
+    def run_until(minutes):
+        refreshes.run_schedule(stream, operations(), clock=lambda: at(minutes / 60))
+
+    deliver(stream, "till_lines", sale(1, "A", "P001", 1, 3 / 60), sale(2, "A", "P001", 2, 8 / 60))
+    deliver(stream, "reservation_changes", *order_line(1, "A", "A", "P001", 3, held=4 / 60))
+    stop_at_commit(after=True)
+    with pytest.raises(StreamingQueryException):
+        run_until(4)
+    run_until(10)
+    run_until(11)
+
+    recorded = refreshes.recorded_after(StoredWarehouse(stream.tables(), sources), sources["sync_runs"])
+    assert rows(recorded) == [
+        (2, 8, at(3 / 60), "scheduled", 0, 1, 1, 1, 2, 12, 10),
+        (3, 9, at(6 / 60), "scheduled", 1, 2, 1, 0, 2, 7, 7),
+        (4, 10, at(9 / 60), "scheduled", 2, 3, 1, 1, 2, 7, 5),
+    ]
+    assert rows(operations().sources["web_products"], "available_quantity", "last_synced_at") == [(5, at(9 / 60))]
+    status = scheduler.current_status(operations().sources, stream.output_dir, at(1))
+    assert rows(status) == [(at(1), "stopped", 180, None, at(9 / 60), "scheduled")]
+
+
+def test_a_running_schedule_refreshes_although_nothing_arrives(spark, stream, extracts, tmp_path):
+    started = datetime.now(UTC)
+    sources = extracts(sync_runs=[sync_run(1, 0, run_at=started)], web_products=[web_item("P001", 3)])
+    operations, stream = str(tmp_path / "operations"), replace(stream, once=False, interval_seconds=1)
+
+    def status():
+        return scheduler.current_status(sources, stream.output_dir, datetime.now(UTC)).first()
+
+    assert status().scheduler_status == "never started"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(refreshes.run_schedule, stream, Operations(TableSet(spark, operations), sources))
+        try:
+            while stream.tables().version < 2 and not running.done():
+                time.sleep(0.5)
+            seen = status()
+        finally:
+            Schedule(spark, stream.output_dir).request_stop()
+    running.result()
+    assert (seen.scheduler_status, seen.interval_seconds) == ("running", 1) and seen.next_sync_at
+    times = [run_at for (run_at,) in rows(stream.tables().read("refresh_runs"), "run_at")]
+    assert len(times) > 2 and times == [started + timedelta(seconds=tick) for tick in range(len(times))]

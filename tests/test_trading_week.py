@@ -12,13 +12,14 @@ from stockloom.quality import checks, reconciliation
 from stockloom.reports import blocked, movements, overview, sales, stock
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
+from stockloom.sources.publication import Publication
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import load
 from stockloom.warehouse.state import StoredWarehouse
 from stockloom.website import accuracy, history
 from tests import chain
 from tests.chain import at, docket, order_line, sale, shelf, stock_check, sync_line, sync_run, web_item
-from tests.support import Stop, rows
+from tests.support import Stop, plan_of, rows
 
 NOW = at(150)
 WEEK = {
@@ -124,22 +125,41 @@ def test_the_checks_notice_the_stale_website_and_a_damaged_fact_table(spark, war
     assert failing(StoredWarehouse(damaged, warehouse.sources)) == expected
 
 
-def test_a_stopped_publication_leaves_the_earlier_set(warehouse, reopen, stop_at_commit):
-    manifest = rows(publish.publish(reopen(), warehouse, NOW))
-    assert [(name, reopen().read(name).count(), 11) for name in sorted(publish.PUBLISHED_REPORTS)] == manifest
+def test_publishing_replaces_the_reports_for_a_plain_reader_unless_it_stops(spark, warehouse, output_dir, monkeypatch):
+    def read(name):
+        return spark.read.parquet(f"{output_dir}/{name}")
 
-    stop_at_commit()
-    with pytest.raises(Stop):
-        publish.publish(reopen(), warehouse, at(41), "website_staleness")
-    assert rows(reopen().read("website_staleness"), "seconds_since_sync") == [(110 * 3600,)]
-    assert rows(publish.publish(reopen(), warehouse, at(41), "website_staleness")) == manifest
-    assert rows(reopen().read("website_staleness"), "seconds_since_sync") == [(3600,)]
+    def stop(*_):
+        raise Stop
+
+    manifest = rows(publish.publish(output_dir, warehouse, NOW))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Publication, "release", stop)
+        publish.publish(output_dir, warehouse, at(41), "website_staleness")
+    assert rows(read("website_staleness"), "seconds_since_sync") == [(110 * 3600,)]
+
+    assert rows(publish.publish(output_dir, warehouse, at(41), "website_staleness")) == manifest == rows(read("manifest"))
+    assert rows(read("website_staleness"), "seconds_since_sync") == [(3600,)]
+    assert [(name, read(name).count(), 11) for name in sorted(publish.PUBLISHED_REPORTS)] == manifest
+    assert read("stock_by_store").dtypes == stock.stock_by_store(warehouse).dtypes
+
+
+def test_a_second_export_replaces_the_first_for_a_plain_reader(spark, warehouse, output_dir):
+    publish.export_stock(output_dir, warehouse)
+    publish.export_stock(output_dir, warehouse)
+    exported = spark.read.csv(f"{output_dir}/stock_csv", header=True)
+    assert (exported.count(), exported.columns) == (6, stock.stock_by_store(warehouse).columns)
+
+
+def test_a_page_of_movements_does_not_sort_the_history(warehouse):
+    plan = plan_of(movements.history_page(warehouse, offset=2, limit=3))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_csv_export_is_in_order_across_its_files(warehouse, reopen):
+def test_the_csv_export_is_in_order_across_its_files(warehouse, output_dir):
     records = []
-    for path in sorted(Path(publish.export_stock(reopen(), warehouse)).glob("*.csv")):
+    for path in sorted(Path(publish.export_stock(output_dir, warehouse)).glob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             records += csv.DictReader(file)
     assert [(row["store_code"], row["product_code"], row["low_stock"], row["last_event_at"]) for row in records] == [

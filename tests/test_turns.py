@@ -2,17 +2,18 @@
 
 import pytest
 
-from stockloom.checkout import in_turn, queries, queues
+from stockloom.checkout import in_turn, queries
 from stockloom.quality.queries import replay_till_receipts
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.operations import Operations
 from tests import serial
-from tests.chain import at, bag, docket, order_line, sale, shelf, stock_check, web_item
-from tests.support import rows, settings
+from tests.chain import at, bag, choice, docket, order_line, sale, shelf, stock_check, web_item
+from tests.support import Stop, assert_has_its_columns, rows, settings
 
 JOBS = {
     "allocation": (queries.allocate_first_come, serial.allocations),
     "checkout": (queries.checkout_bags_in_turn, serial.checkouts),
+    "chosen": (queries.checkout_at_chosen_point, serial.chosen_checkouts),
     "tills": (replay_till_receipts, serial.refused_receipts),
 }
 
@@ -22,7 +23,9 @@ JOBS = {
 def test_equals_the_serial_run(spark, request, job, data):
     query, brute_force = JOBS[job]
     source_dir = request.getfixturevalue(data)
-    assert rows(query(spark, source_dir)) == brute_force(source_dir) != []
+    result = query(spark, source_dir)
+    assert_has_its_columns(result, query.__name__)
+    assert rows(result) == brute_force(source_dir) != []
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -59,12 +62,52 @@ def test_a_chain_of_bags_that_each_decide_the_next(extracts, length):
     assert outcomes == list(enumerate(["paid", "blocked"] * (length // 2)))
 
 
-def test_cutting_chains_short_in_the_middle_of_bags_and_blocks_changes_nothing(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(queues, "SWEEPS_BEFORE_SHORTCUT", 1)
+def test_a_large_contest_that_shrinks_to_one_queue_on_the_way_changes_nothing(spark, messy_dir):
     with settings(spark, {ROWS_PER_GROUP: "15"}):
         assert rows(queries.checkout_bags_in_turn(spark, messy_dir)) == serial.checkouts(messy_dir)
 
 
+def test_long_chains_that_share_only_a_plentiful_item_are_settled_side_by_side(spark, extracts):
+    numbers = [100 * chain + link for chain in range(30) for link in range(40)]
+    sources = extracts(
+        store_stock=[shelf("A", "plenty", 5000), *(shelf("A", f"P{number}", 1) for number in range(3000))],
+        baskets=[bag(number, "A", {"plenty": 1, f"P{number}": 1, f"P{number + 1}": 1}) for number in numbers],
+    )
+    with settings(spark, {ROWS_PER_GROUP: "120"}):
+        outcomes = rows(in_turn.decide_in_turn(sources).select("basket_id", "outcome", "contest").distinct())
+    assert [row[:2] for row in outcomes] == [(number, "blocked" if number % 2 else "paid") for number in numbers]
+    assert len({contest for *_, contest in outcomes}) == 30
+
+
+def test_a_chosen_point_must_still_hold_some_of_the_bag_when_its_turn_comes(extracts, reopen, stop_at_commit):
+    sources = extracts(
+        store_stock=[shelf("A", "P001", 5), shelf("C", "P001", 1), shelf("B", "P002", 1)],
+        baskets=[bag(1, "A", {"P001": 1}), bag(2, "A", {"P001": 1, "P002": 1}), bag(3, "A", {"P001": 1, "P002": 1})]
+        + [bag(4, "A", {"P001": 0}), bag(5, "A", {"P001": 1}, status="checked_out"), bag(6, "A", {"P001": 1})],
+        pickup_choices=[choice(1, "A", 0), choice(1, "C", 2), choice(2, "C", 1), choice(3, None, 3)]
+        + [choice(4, "A", 0), choice(5, "A", 0)],
+    )
+
+    def check_out():
+        return rows(in_turn.check_out_as_chosen(Operations(reopen(), sources), sources["pickup_choices"], at(9)))
+
+    stop_at_commit()
+    with pytest.raises(Stop):
+        check_out()
+    assert check_out() == [
+        (1, None, None, "CP-C", None, None, None, "refused", "not_offered"),
+        (2, "P001", 1, "CP-C", "CP-C", "CP-C", "available", "paid", None),
+        (2, "P002", 1, "CP-C", "CP-C", "CP-B", "available", "paid", None),
+        (3, "P001", 1, None, "CP-A", "CP-A", "available", "blocked", None),
+        (3, "P002", 1, None, "CP-A", None, "unavailable", "blocked", None),
+        (4, None, None, "CP-A", None, None, None, "refused", "empty_bag"),
+        (5, None, None, "CP-A", None, None, None, "refused", "not_open"),
+    ]
+    after = Operations(reopen(), sources).sources
+    assert rows(after["baskets"].where("status = 'open'"), "basket_id") == [(1,), (3,), (4,), (6,)]
+    assert rows(after["checkout_items"].select("basket_id", "outcome").distinct()) == [(2, "paid"), (3, "blocked")]
+
+
 @pytest.mark.parametrize("job", ["allocation", "checkout"])
 def test_without_collection_points_nothing_is_served(spark, extracts, job):
     sources = extracts(store_codes=[], store_stock=[shelf("A", "P001", 5)], baskets=[bag(1, "A", {"P001": 1})])
