@@ -1,62 +1,16 @@
-"""Connected components of a graph of any size and shape."""
+"""Naming each group of linked rows after its smallest id."""
 
-from math import ceil
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.arrays import mix
 from stockloom.llm.corpus import stored
+from stockloom.operators.graph import component_roots
 from stockloom.operators.joins import lookup
 
-EDGES_PER_TASK = 1_000_000
-
-
-def local_roots(a: np.ndarray, b: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ends of some edges, and for each the member of its component that a seeded hash puts first."""
-    ends = np.concatenate([a, b])
-    _, first, numbers = np.unique(mix(mix(ends.view(np.uint64)) + seed), return_index=True, return_inverse=True)
-    parent, a, b = np.arange(len(first)), numbers[: len(a)], numbers[len(a) :]
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while ((grandparent := parent[parent]) != parent).any():
-            parent = grandparent
-        a, b = parent[a], parent[b]
-    return ends[first], ends[first][parent]
 
-
-def with_component_ids(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give nodes (`node`, `least_id`, ...) the `component_id`: the smallest `least_id` that edges (`a`, `b`) reach."""
-    roots = _roots(edges, edges_per_task)
-    linked = stored(roots.join(nodes.select("node", "least_id"), "node"))
+    linked = stored(component_roots(edges).join(nodes.select("node", "least_id"), "node"))
     smallest = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
     labelled = lookup(linked, smallest, ["root"], "inner").select("node", "component_id")
     return nodes.join(labelled, "node", "left").withColumn("component_id", F.coalesce("component_id", "least_id"))
-
-
-def _roots(edges: DataFrame, edges_per_task: int, level: int = 0) -> DataFrame:
-    """One `root` per component for every `node` with an edge.
-
-    The edges are dealt evenly into parts, so a hub is in many, and each part is contracted to its own roots. A node
-    that has several roots joins them by edges of a smaller graph. Roots are drawn anew at each level, so even a chain
-    shrinks by a constant share.
-    """
-    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = stored(edges.where("a <> b").distinct())
-    parts = max(1, ceil(edges.count() / edges_per_task))
-    dealt = edges.withColumn("part", F.pmod(F.xxhash64("a", "b", F.lit(level)), F.lit(parts))).groupBy("part")
-    contracted = dealt.applyInArrow(lambda part: _contract(level, part), "node long, root long")
-    if parts == 1:
-        return contracted
-
-    found = stored(contracted.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots")))
-    above = _roots(found.select(F.col("parent").alias("a"), F.explode("roots").alias("b")), edges_per_task, level + 1)
-    resolved = lookup(found.select("node", "parent"), stored(above.withColumnRenamed("node", "parent")), ["parent"])
-    return resolved.select("node", F.coalesce("root", "parent").alias("root"))
-
-
-def _contract(level: int, edges: pa.Table) -> pa.Table:
-    return pa.table(local_roots(edges["a"].to_numpy(), edges["b"].to_numpy(), level), names=["node", "root"])

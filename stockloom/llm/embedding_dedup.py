@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import even_slices, flat, list_array, offsets_of, runs
-from stockloom.llm.components import local_roots, with_component_ids
+from stockloom.llm.components import with_component_ids
 from stockloom.llm.corpus import spread, stored
 from stockloom.llm.cross_polytope import CrossPolytopeHash, reaches, unit_rows
 from stockloom.llm.tiles import TILE_ROWS, tiles
+from stockloom.operators.graph import local_roots
 from stockloom.operators.joins import lookup
 
 NUMBERS_AT_ONCE = 1 << 17
@@ -129,10 +130,9 @@ def _verify_tiles(hashing: CrossPolytopeHash, min_cosine: float, rows: pa.Record
     a, b = _first_meetings(visitors, residents, *map(np.concatenate, zip(*close)))
 
     nodes, roots = local_roots(visitors.nodes[a], residents.nodes[b])
-    by_node = np.argsort(nodes)
-    ends = np.searchsorted(nodes[by_node], np.append(visitors.nodes[a], residents.nodes[b]))
+    ends = np.searchsorted(nodes, np.append(visitors.nodes[a], residents.nodes[b]))
     links = np.bincount(ends, np.append(residents.copies[b], visitors.copies[a])).astype(np.int64)
-    return pa.record_batch({"node": nodes[by_node], "root": roots[by_node], "links": links})
+    return pa.record_batch({"node": nodes, "root": roots, "links": links})
 
 
 def _first_meetings(

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import even_slices, flat, offsets_of, ranges
-from stockloom.llm.components import local_roots, with_component_ids
+from stockloom.llm.components import with_component_ids
 from stockloom.llm.corpus import ascii_lower, indexes, keyed_rows_without, spread, stored, text_key, texts
 from stockloom.llm.tiles import TILE_ROWS, tiles
 from stockloom.operators.dedup import first_per_key
+from stockloom.operators.graph import local_roots
 from stockloom.operators.joins import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
