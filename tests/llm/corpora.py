@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -68,6 +69,13 @@ def table_rows(folder, name, *columns):
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def sql_rows(statement, folder, table):
+    """The sorted result of a DuckDB statement over one sample table."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return sorted(connection.sql(statement).fetchall())
+
+
 def smallest_reachable(ids, links):
     """For each row, the smallest id that links between row numbers lead to."""
     labels = list(ids)

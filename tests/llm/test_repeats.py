@@ -13,11 +13,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockloom.llm import queries, substring_dedup, suffix_array_dedup
+from stockloom.llm.definitions import REPEATED_WORDS_SQL
 from stockloom.llm.lyndon_sort import suffix_array
 from stockloom.llm.repeats import Repeats, Windows, removed_units
 from stockloom.llm.suffix_automaton import SuffixAutomaton
 from stockloom.llm.units import Bytes, Words
-from tests.llm.corpora import CLASHING, documents, edited, odd_rows, prose, table_rows, with_clashing_columns, with_ids
+from tests.llm.corpora import (
+    CLASHING,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    sql_rows,
+    table_rows,
+    with_clashing_columns,
+    with_ids,
+)
 from tests.support import rows
 
 EXAMPLES = settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -141,4 +152,5 @@ def test_queries_on_the_sample_documents(spark, sample_dir):
     by_words = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in without_repeated_words(docs, 35)]
     by_bytes = [(*counts, sha256(kept).hexdigest()) for *counts, kept in without_earlier_bytes(docs, 50)]
     assert rows(queries.repeated_word_spans(spark, sample_dir)) == sorted(by_words)
+    assert sql_rows(REPEATED_WORDS_SQL, sample_dir, "documents") == sorted(by_words)
     assert rows(queries.repeated_byte_spans(spark, sample_dir)) == sorted(by_bytes)
