@@ -168,13 +168,14 @@ class _Tokenizers:
 
 
 class _SentencePiece:
-    """The model puts a space before every text. Here that is done before the split, not once per piece."""
+    """The model puts a space before every text, which must happen once per text and not once per piece.
+
+    So the space is added before the split, and a piece is encoded after a line break, whose ids are dropped again.
+    """
 
     def __init__(self, content: bytes):
-        self.whole_ids = SentencePieceProcessor(model_proto=content).encode
-        self.processor = SentencePieceProcessor(model_proto=content)
-        self.processor.override_normalizer_spec(add_dummy_prefix=False)
-        self.size = self.processor.vocab_size()
+        processor = SentencePieceProcessor(model_proto=content, num_threads=1)
+        self.whole_ids, self.size, self.lead = processor.encode, processor.vocab_size(), len(processor.encode("\n"))
 
     def prepared(self, texts: pa.Array) -> pa.Array:
         return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
@@ -183,4 +184,4 @@ class _SentencePiece:
         return list(map(len, self.ids(pieces)))
 
     def ids(self, pieces: list[str]) -> list[list[int]]:
-        return self.processor.encode(pieces, num_threads=1)
+        return [ids[self.lead :] for ids in self.whole_ids([f"\n{piece}" for piece in pieces])]
