@@ -66,11 +66,14 @@ class _Voters:
             sizes[queries.row[first]] = len(found[-1][0])
         neighbours, cosines = map(np.concatenate, zip(*found))
         signed = np.where(self.toxic[neighbours], cosines, -cosines)
-        return np.bincount(np.arange(n_rows).repeat(sizes), signed, n_rows) / self.k, sizes, neighbours, cosines
+        balance = np.bincount(np.arange(n_rows).repeat(sizes), signed, n_rows) / self.k
+
+        # The first agreeing neighbours say more than further ones.
+        return np.sign(balance) * np.sqrt(np.abs(balance)), sizes, neighbours, cosines
 
 
 def score(
-    docs: DataFrame, labels: DataFrame, k: int = 15, *, max_examples: int = 20_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, k: int = 50, *, max_examples: int = 20_000, max_terms: int = 2_000
 ) -> DataFrame:
     """Give every document the probability that it is toxic, learned from `labels` (`doc_id`, `toxic` 0 or 1).
 
@@ -190,7 +193,7 @@ def _cross_validate(examples: _Counts, toxic: np.ndarray, idf: np.ndarray, k: in
         telling = _telling_terms(examples.where(~held_out), toxic, len(idf), doubt)[examples.term]
         voters = _Voters(examples.where(~held_out & telling), toxic, idf, k)
         votes += voters.vote(examples.where(held_out & telling), len(toxic))[0]
-    levels, level = np.unique(votes.round(3), return_inverse=True)
+    levels, level = np.unique(votes.round(2), return_inverse=True)
     return fit_sigmoid(zip(levels.tolist(), np.bincount(level, toxic).tolist(), np.bincount(level, 1 - toxic).tolist()))
 
 
