@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.llm import decontamination, queries, simhash, suffix_array_dedup, toxicity
 from stockloom.llm.corpus import read_table, stored
+from stockloom.sources.scratch import scratch_path, temporary_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
+
+    What a stage stored on the way is dropped as soon as its result is there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        with temporary_scratch(spark):
+            docs = stored(stage(spark, docs, sf_dir), result)
     return docs

@@ -73,13 +73,13 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
     return spread(rows).coalesce(waves * cores)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows to the shared checkpoint folder, and have Spark free the shuffle files that led to them."""
     conf = rows.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
