@@ -36,6 +36,9 @@ def merge_changes(tables: TableSet, changes: DataFrame) -> None:
         stored = stored.select(*LINE_KEY, _precedence().alias("stored"))
         winners = winners.join(stored, LINE_KEY, "left").where(F.isnull("stored") | (_precedence() < F.col("stored")))
         unknown = unknown.join(tables.read(UNKNOWN_STATUSES), [*LINE_KEY, "status", "captured_at"], "left_anti")
+    else:
+        # In order of their numbers, the lines of a few orders can be read without the rest.
+        winners = winners.orderBy(*LINE_KEY)
     run_together(
         tables.spark,
         lambda: tables.upsert(ORDER_LINES, winners.select(changes.columns), LINE_KEY),

@@ -197,8 +197,13 @@ def all_records(sources: Extracts) -> DataFrame:
 
 
 def stage_feeds(tables: TableSet, sources: Extracts, feeds: Iterable[str] = tuple(STAGING)) -> None:
-    """Append the records not staged before to their staging tables and queue them for the next load pass."""
-    arrived = {feed: sources[feed] for feed in feeds}
+    """Append the records not staged before to their staging tables and queue them for the next load pass.
+
+    A feed whose files are as they were in the last pass is not read.
+    """
+    arrived = {feed: sources[feed] for feed in feeds if tables.is_new_version(feed, sources.version(feed))}
+    if not arrived:
+        return
     staged = (partial(_stage_feed, tables, sources, feed) for feed in arrived)
     *batches, _ = run_together(tables.spark, *staged, partial(set_aside_keyless, tables, arrived))
     tables.marks[UNREAD] = tables.marks.get(UNREAD, []) + batches
