@@ -51,7 +51,8 @@ def serve_in_turn(sources: Extracts, requests: DataFrame, whole_bags: bool) -> D
         points = materialize(point_table(sources).select("point", "store_no", "position.*"))
         counter = Counter([point[1:] for point in sorted(points.collect())])
         waiting = materialize(requests.selectExpr("*", *(f"{value} AS {name}" for name, value in FINDINGS.items())))
-        stock = sources["store_stock"].where("in_store_quantity > 0").join(waiting.select("item_no").distinct(), "item_no")
+        items = waiting.select("item_no").distinct()
+        stock = sources["store_stock"].where("in_store_quantity > 0").join(items, "item_no")
         stock = lookup(stock, points, ["store_no"], "left_semi", max_bytes=FIXED_TABLE_BYTES)
         shelves = materialize(stock.selectExpr(*STOCK_KEY, "bigint(in_store_quantity) AS units"))
         waiting = _with_contests(waiting, shelves) if whole_bags else waiting.withColumn("contest", F.col("item_no"))
@@ -95,7 +96,7 @@ def _settle(waiting: DataFrame, shelves: DataFrame, counter: Counter, whole_bags
         is_right = F.coalesce(F.struct(*TURN) < F.col("front"), F.lit(True))
         settled.append(swept.where(is_right))
         waiting = swept.where(~is_right).drop("front")
-        taken = settled[-1].where("taken_from IS NOT NULL").selectExpr("item_no", "taken_from store_no", "-quantity units")
+        taken = swept.where(is_right).selectExpr("item_no", "taken_from AS store_no", "-quantity AS units").dropna()
         shelves = materialize(stack([shelves, taken]).groupBy(*STOCK_KEY).agg(F.sum("units").alias("units")))
 
 

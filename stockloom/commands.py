@@ -63,7 +63,8 @@ def approve_store(
     codes = load.with_steward_changes(warehouse, sources)["store_codes"]
     if refusal := onboarding.judge_approvals(codes, approval).first().refusal:
         raise ValueError(f"Cannot approve {source_system} code {source_code} as {store_code}: {refusal}")
-    return onboarding.onboard_stores(warehouse, sources, approval, getpass.getuser(), as_of).where("released_events > 0")
+    shelves = onboarding.onboard_stores(warehouse, sources, approval, getpass.getuser(), as_of)
+    return shelves.where("released_events > 0")
 
 
 def check_out_as_chosen(operations: Operations, as_of: datetime) -> DataFrame:

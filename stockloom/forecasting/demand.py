@@ -88,7 +88,9 @@ def train(tables: TableSet, features: DataFrame) -> None:
 
     The spread of sales grows with their level, so busy shelves are weighted down to keep them from setting the fit.
     """
-    examples = features.where("week < 0").selectExpr(*FEATURES, "double(next_units) label", "1 / (1 + season_rate) weight")
+    examples = features.where("week < 0").selectExpr(
+        *FEATURES, "double(next_units) AS label", "1 / (1 + season_rate) AS weight"
+    )
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
     if not examples.isEmpty():

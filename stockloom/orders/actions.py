@@ -163,7 +163,8 @@ def handle_cancellations(operations: Operations, requests: DataFrame, as_of: dat
         .when(F.isnull("reason"), "no_reason")
         .otherwise("cancelled")
     )
-    judged = lookup(requests, states.join(firsts, order, "left"), order).select(*requests.columns, result.alias("result"))
+    orders = states.join(firsts, order, "left")
+    judged = lookup(requests, orders, order).select(*requests.columns, result.alias("result"))
 
     granted = judged.where("result = 'cancelled'").withColumnRenamed("reason", "cancel_reason")
     lines = lookup(lines.drop("cancel_reason"), granted, order, "inner", spread_by=["web_line_no"])

@@ -69,5 +69,5 @@ def warehouse_checks(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def reconcile_web_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The web shop's paid order lines against the stores' reservations: goods paid for but not held, or held wrongly."""
+    """Paid web order lines against the stores' reservations: goods paid for but not held, or held wrongly."""
     return web_orders.reconcile_orders(Extracts(spark, source_dir))

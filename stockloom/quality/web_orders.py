@@ -35,7 +35,8 @@ def reconcile_orders(sources: Extracts) -> DataFrame:
     """Each order line as paid for and as held, with the first thing that is wrong. A null agrees with nothing."""
 
     def side(lines: DataFrame, name: str, own: str) -> DataFrame:
-        return lines.selectExpr(*LINE_KEY, own, *(f"{value} AS {name}_{value}" for value in COMPARED), f"true is_{name}")
+        values = (f"{value} AS {name}_{value}" for value in COMPARED)
+        return lines.selectExpr(*LINE_KEY, own, *values, f"true AS is_{name}")
 
     paid = side(paid_lines(sources), "paid", "basket_id")
     held = side(current_lines(sources["reservation_changes"]), "held", "status")

@@ -57,6 +57,7 @@ def pass_on_till_lines(stream: Stream) -> None:
         if UNIQUE_TILL_LINES in tables:
             copies = unseen(copies, tables.read(UNIQUE_TILL_LINES), key)
         staging.set_aside_keyless(tables, {"till_lines": copies})
-        tables.append(UNIQUE_TILL_LINES, first_per_key(copies.where(staging.has_key("till_lines")), key, ["captured_at"]))
+        keyed = copies.where(staging.has_key("till_lines"))
+        tables.append(UNIQUE_TILL_LINES, first_per_key(keyed, key, ["captured_at"]))
 
     stream.run("till_lines", stream.read("till_lines"), pass_on)

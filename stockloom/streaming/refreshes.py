@@ -31,7 +31,7 @@ LAST_SCHEDULED = "last_scheduled_sync_no"
 def run_schedule(
     stream: Stream, operations: Operations, clock: Callable[[], datetime | None] = lambda: datetime.now(UTC)
 ) -> None:
-    """At every trigger, load what has arrived into the stream's output, then make and record the refreshes that are due.
+    """At every trigger, load what has arrived into the stream's output, then make and record the due refreshes.
 
     `clock` tells the moment for which the stores' live stock holds, or None while the feeds still lag behind it.
     """
@@ -71,7 +71,8 @@ def refresh_until(operations: Operations, events: DataFrame, now: datetime, inte
 
     # Between two of the schedule's own refreshes only paid orders lower a number. Else the website says what it shows.
     goes_on = operations.tables.marks.get(LAST_SCHEDULED) == last_no
-    logged = sources["sync_lines"].where((F.col("sync_no") == last_no) & goes_on).selectExpr("item_no", "after_qty logged")
+    last_lines = sources["sync_lines"].where((F.col("sync_no") == last_no) & goes_on)
+    logged = last_lines.selectExpr("item_no", "after_qty AS logged")
     items = sources["web_products"].join(shelf_totals(sources), "item_no", "left").join(logged, "item_no", "left")
 
     since = F.unix_micros("captured_at") - last_at

@@ -85,7 +85,7 @@ def to_events(outcomes: DataFrame) -> DataFrame:
 
 @cache
 def follows_event_rules() -> Column:
-    """Whether an event has a source, positive units, the changes of its type, and order details just if from the web."""
+    """Whether an event has a source, positive units, its type's changes, and order details just if from the web."""
     from_web = ~is_type("store_sale", "supplier_delivery")
     sound = F.isnotnull("source_ref") & (F.col("units") > 0) & (F.isnotnull("order_ref") == from_web)
     sound &= F.isnotnull("pickup_store_code") == from_web

@@ -160,7 +160,9 @@ def _prepare(tables: TableSet, sources: Extracts) -> None:
     run_together(tables.spark, *steps)
 
 
-def _judge_waiting(tables: TableSet, sources: Extracts, earliest: Column, captured_before: datetime | None) -> DataFrame:
+def _judge_waiting(
+    tables: TableSet, sources: Extracts, earliest: Column, captured_before: datetime | None
+) -> DataFrame:
     """Validate the unread and the rejected records, and give the valid ones the next event ids.
 
     Retried records all arrive as the pass starts, so they come first and go by their own time.

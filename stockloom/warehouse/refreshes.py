@@ -185,7 +185,8 @@ def stage_lines(tables: TableSet, sources: Extracts, products: DataFrame) -> Dat
     The lines of the other refreshes are skipped as they are read.
     """
     if STAGED_REFRESHES in tables:
-        sources = sources.replacing(sync_runs=sources["sync_runs"].join(tables.read(STAGED_REFRESHES), "sync_no", "anti"))
+        unstaged = sources["sync_runs"].join(tables.read(STAGED_REFRESHES), "sync_no", "left_anti")
+        sources = sources.replacing(sync_runs=unstaged)
         sources = sources.replacing(sync_lines=overlapping(sources["sync_lines"], finished_runs(sources), "sync_no"))
     tables.append(STAGED_REFRESHES, finished_runs(sources).select("sync_no"))
     lines = judge_lines(finished_lines(sources), products)

@@ -61,7 +61,8 @@ def set_aside_keyless(tables: TableSet, feeds: Mapping[str, DataFrame]) -> None:
     def keyless(feed: str, rows: DataFrame) -> DataFrame:
         missing = (F.when(F.isnull(name), f"missing_{name}") for name in (*FEED_KEYS[feed], "captured_at"))
         record = F.to_json(F.struct("*"), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"})
-        return rows.where(~has_key(feed)).select(F.lit(feed), F.coalesce(*missing), record).toDF("feed", "reason", "record")
+        columns = F.lit(feed).alias("feed"), F.coalesce(*missing).alias("reason"), record.alias("record")
+        return rows.where(~has_key(feed)).select(*columns)
 
     found = stack(keyless(feed, rows) for feed, rows in feeds.items())
     if found.count():

@@ -59,7 +59,7 @@ class Warehouse(ABC):
 
     @abstractmethod
     def outcomes_of(self, source_system: str) -> DataFrame:
-        """What became of each record of one system: `load_status`, `reason`, `note`, `pickup_store_code`, `event_id`."""
+        """What became of one system's records: `load_status`, `reason`, `note`, `pickup_store_code`, `event_id`."""
 
     @property
     @abstractmethod

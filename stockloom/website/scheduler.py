@@ -10,13 +10,14 @@ from stockloom.operators.ordering import blocks_by_number, running
 from stockloom.sources.extracts import Extracts
 from stockloom.streaming.schedule import SILENCE_SECONDS, Schedule, next_due
 
-REGISTRATION_SCHEMA = "as_of timestamp, interval_seconds int, heartbeat_at timestamp, due_at timestamp, is_stopped boolean"
+REGISTRATION_SCHEMA = """
+    as_of timestamp, interval_seconds int, heartbeat_at timestamp, due_at timestamp, is_stopped boolean"""
 
 
 def with_latest_runs(moments: DataFrame, runs: DataFrame, **kinds: Column) -> DataFrame:
     """Give each `as_of` the `run_at` and `triggered_by`, as a struct per kind, of the latest such run by then."""
-    run = F.struct("run_at", "triggered_by")
-    marks = runs.select(F.col("run_at").alias("as_of"), "sync_no", *(F.when(kind, run).alias(n) for n, kind in kinds.items()))
+    of_kind = (F.when(kind, F.struct("run_at", "triggered_by")).alias(name) for name, kind in kinds.items())
+    marks = runs.select(F.col("run_at").alias("as_of"), "sync_no", *of_kind)
     timeline = stack([moments, marks]).withColumn("second", F.unix_seconds("as_of"))
     order = ["as_of", F.isnull("sync_no"), "sync_no"]
     known = running(blocks_by_number(timeline, "second"), [], order, latest={name: F.col(name) for name in kinds})

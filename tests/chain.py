@@ -95,7 +95,8 @@ def sync_line(sync_no, item_no, before, after):
 
 
 def cancellation(request_no, order, hours, reason="Changed mind"):
-    return {"request_no": request_no, "web_order_ref": order and str(order), "reason": reason, "requested_at": at(hours)}
+    row = {"request_no": request_no, "web_order_ref": order and str(order)}
+    return row | {"reason": reason, "requested_at": at(hours)}
 
 
 def choice(basket_id, store, hours):

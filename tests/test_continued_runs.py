@@ -74,7 +74,8 @@ def test_a_new_store_gets_its_waiting_history_once(spark, extracts, reopen, stop
     assert refused == [("0Z", "unknown_code"), ("CP-A", "store_code_in_use")]
     assert [row[3] for row in onboard()] == [0, 0]
     assert stored_balances(reopen()) == [("SA", "P001", 5, 0), ("SB", "P001", 3, 1)]
-    assert rows(reopen().read("dim_store"), "store_key", "store_code") == [(1, "ONLINE"), (2, "SB"), (3, "SC"), (4, "SA")]
+    keys = rows(reopen().read("dim_store"), "store_key", "store_code")
+    assert keys == [(1, "ONLINE"), (2, "SB"), (3, "SC"), (4, "SA")]
 
 
 def test_a_refused_docket_leaves_its_order_free_and_none_is_booked_twice(extracts, reopen):

@@ -115,7 +115,7 @@ def test_busy_keys_are_split_also_when_their_list_is_too_long_to_broadcast(spark
     monkeypatch.setattr(joins, "BUSY_KEYS_BYTES", 0)
     busy = spark.range(1200).selectExpr("id", "if(id < 800, 0, id % 10) AS key")
     joined = joins.lookup(busy, spark.range(9).selectExpr("id AS key", "-id AS value"), ["key"])
-    assert rows(joined, "id", "value") == [(n, 0 if n < 800 else None if n % 10 == 9 else -(n % 10)) for n in range(1200)]
+    assert rows(joined, "id", "value") == list(enumerate([0] * 800 + [*range(0, -9, -1), None] * 40))
     assert "Broadcast" not in plan_of(joined)
     assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 400
 

@@ -138,7 +138,8 @@ def test_publishing_replaces_the_reports_for_a_plain_reader_unless_it_stops(spar
         publish.publish(output_dir, warehouse, at(41), "website_staleness")
     assert rows(read("website_staleness"), "seconds_since_sync") == [(110 * 3600,)]
 
-    assert rows(publish.publish(output_dir, warehouse, at(41), "website_staleness")) == manifest == rows(read("manifest"))
+    assert rows(publish.publish(output_dir, warehouse, at(41), "website_staleness")) == manifest
+    assert rows(read("manifest")) == manifest
     assert rows(read("website_staleness"), "seconds_since_sync") == [(3600,)]
     assert [(name, read(name).count(), 11) for name in sorted(publish.PUBLISHED_REPORTS)] == manifest
     assert read("stock_by_store").dtypes == stock.stock_by_store(warehouse).dtypes

@@ -52,7 +52,8 @@ def test_a_receipt_takes_the_prices_of_its_moment_and_is_refused_whole(given):
 def test_past_stock_as_it_was_and_as_it_was_known(given):
     query = given(
         delivery_dockets=[docket(1, "A", {"P001": 2, "P002": 1}, 0)],
-        till_lines=[sale(1, "A", "P001", 3, 9, captured_at=at(11)), sale(2, "A", "P002", 1, 10), sale(3, "B", "P001", 1, 10)],
+        till_lines=[sale(1, "A", "P001", 3, 9, captured_at=at(11))]
+        + [sale(2, "A", "P002", 1, 10), sale(3, "B", "P001", 1, 10)],
     )
     assert query("stock_as_of", moment=at(10)) == [("SA", "P001", 5, 0, 8, 0, True), ("SA", "P002", 4, 0, 4, 0, False)]
 
@@ -63,7 +64,8 @@ def test_spells_go_by_when_things_happened_and_overdraws_by_when_they_were_loade
         till_lines=[sale(1, "A", "P001", 4, 2), sale(2, "A", "P001", 5, 5), sale(2, "A", "P002", 1, 5, line_no=2)],
         checkout_items=[stock_check(1, "A", "P001", 1, 0), stock_check(2, "A", "P001", 1, 3)],
     )
-    assert query("stockout_spells") == [(4, "SA", "P001", at(2), at(4), 7200, 1), (6, "SA", "P001", at(5), None, None, 0)]
+    spells = query("stockout_spells")
+    assert spells == [(4, "SA", "P001", at(2), at(4), 7200, 1), (6, "SA", "P001", at(5), None, None, 0)]
     overdrawn = query("overdraw_events", "event_id", "sale_no", "product_code", "shelf_after", "overdrawn")
     assert overdrawn == [(6, 2, "P001", -5, True), (7, 2, "P002", 3, False)]
 
@@ -93,7 +95,8 @@ def test_empty_low_and_negative_shelves_with_the_sales_of_the_last_seven_days(gi
     ]
     assert query("low_stock_lines")[:2] == [("SB", "P001", "Item P001", 0, 1, 2), ("SB", "P002", "Item P002", -2, 2, 2)]
     assert query("owner_overview") == [(3, Decimal("15.00"), 3, Decimal("30.00"), 3, 3, 2, 1, 2, 1, 1, True)]
-    assert query("store_attention") == [("SA", "Store A", 0, 0, 1), ("SB", "Store B", 0, 1, 0), ("SC", "Store C", 1, 2, 0)]
+    attention = query("store_attention")
+    assert attention == [("SA", "Store A", 0, 0, 1), ("SB", "Store B", 0, 1, 0), ("SC", "Store C", 1, 2, 0)]
 
 
 def test_bags_that_are_blocked_and_then_reduced_recovered_or_abandoned(given):
@@ -200,7 +203,8 @@ def test_steps_out_of_order_are_illegal_and_never_move_a_line_back(given):
     )
     illegal = [row[:5] for row in query("status_step_violations") if row[3] == "illegal_step"]
     assert illegal == [("1", 1, "arrived", "illegal_step", "held"), ("1", 1, "in_transit", "illegal_step", "arrived")]
-    assert query("stream_order_state") == [("1", 1, "arrived", True, 3, 2, at(2)), ("2", 1, "collected", False, 2, 0, at(3))]
+    states = query("stream_order_state")
+    assert states == [("1", 1, "arrived", True, 3, 2, at(2)), ("2", 1, "collected", False, 2, 0, at(3))]
 
 
 def test_paid_lines_against_held_lines(given):
@@ -210,7 +214,8 @@ def test_paid_lines_against_held_lines(given):
     held = [(1, "A", "A", "P001", 1), (2, "B", "A", "P002", 9), (3, "B", "A", "P001", 9), (4, "A", "A", "P001", 1)]
     held += [(5, "A", "B", "P001", 1), (6, "A", "A", "P001", 1)]
     query = given(
-        checkout_items=[paid(1, "P002", 1), paid(4, "P001", 1, source=None), *(paid(n, "P001", 1) for n in (1, 2, 3, 5))],
+        checkout_items=[paid(1, "P002", 1), paid(4, "P001", 1, source=None)]
+        + [paid(order, "P001", 1) for order in (1, 2, 3, 5)],
         reservation_changes=[change for line in held for change in order_line(*line, held=0)],
     )
     assert query("reconcile_web_orders", "web_order_ref", "web_line_no", "finding") == [
@@ -269,7 +274,8 @@ def test_open_bags_their_options_and_their_checkout(given):
             bag(4, "A", {"P001": 1}, status="checked_out"),
         ],
         web_products=[web_item("P001", 3), web_item("P002", 0)],
-        store_stock=[shelf("A", "P001", 2, reserved=9), shelf("B", "P002", 1), shelf("C", "P001", 3), shelf("C", "P002", 1)],
+        store_stock=[shelf("A", "P001", 2, reserved=9), shelf("B", "P002", 1)]
+        + [shelf("C", "P001", 3), shelf("C", "P002", 1)],
     )
     assert query("open_bag_lines") == [
         (1, "P001", 2, 3, "ok"),
