@@ -52,8 +52,9 @@ def leaks(
     `similarity` is the best local alignment score (match 2, mismatch and gap -1) as a share of the item's score
     against itself. A pair counts from `min_similarity`, but it needs the score of `min_words` exact words, or of the
     whole item if that is shorter, and the score of `enough_words` always suffices. A seed is rare from `seed_bits` of
-    information. Returns `doc_id`, `text_key`, `item_id`, `similarity`, and the `start` and `end` in the document's words.
+    information.
 
+    Returns `doc_id`, `text_key`, `item_id`, `similarity`, and the `start` and `end` in the document's words.
     Null and empty texts and items of one word match nothing. Identical rows count once. Rows without an id are left
     out.
     """

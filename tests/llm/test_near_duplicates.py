@@ -34,7 +34,8 @@ def fingerprint(text):
 
 def components(ids, fingerprints, distance=4):
     pairs = combinations(range(len(ids)), 2)
-    return smallest_reachable(ids, [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance]
+    return smallest_reachable(ids, links)
 
 
 def embeddings(spark, pairs):
@@ -65,7 +66,8 @@ def test_close_fingerprints_share_a_block_at_any_corpus_size(count):
 def test_chains_and_crowds_of_fingerprints_are_linked_whole(spark, distance, tile_rows):
     rng, prints = random.Random(5), [2**64 - 1, 12345]
     for _ in range(400):
-        prints.append(rng.choice([prints[0], prints[-1]]) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))))
+        flipped = sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5)))
+        prints.append(rng.choice([prints[0], prints[-1]]) ^ flipped)
     ids = rng.sample(range(-500, 500), len(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     table = frame(spark, list(zip(ids, signed)), doc_id=pa.int64(), fingerprint=pa.int64())

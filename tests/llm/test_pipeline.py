@@ -25,7 +25,8 @@ def as_table(spark, docs):
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     # "wazzock" is made up for the test, and stands for an insult.
     docs = [(n, prose(n, 60) + " wazzock" * (n < 20 or n == 80)) for n in range(81)]
-    docs += [(81, prose(30, 60).replace(" ", "\n")), (82, f"{prose(82, 90)}\n{PASSAGE}"), (83, f"{PASSAGE}|{prose(83, 90)}")]
+    docs += [(81, prose(30, 60).replace(" ", "\n"))]
+    docs += [(82, f"{prose(82, 90)}\n{PASSAGE}"), (83, f"{PASSAGE}|{prose(83, 90)}")]
     docs = with_clashing_columns(as_table(spark, [*docs, (84, f"{prose(84, 90)} {edited(ITEM, 8)}"), *odd_rows()]))
 
     left, dropped = docs, []
@@ -35,7 +36,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
         dropped.append([doc_id for (doc_id,) in rows(left.select("doc_id").exceptAll(kept.select("doc_id")))])
         left = kept
     assert dropped == [[*range(20), 80, None], [81, 901, 902, 905], [], [84]]
-    assert rows(left.exceptAll(docs), "doc_id", "text", "n_chars") == [(83, f"|{prose(83, 90)}", len(prose(83, 90)) + 1)]
+    rest = f"|{prose(83, 90)}"
+    assert rows(left.exceptAll(docs), "doc_id", "text", "n_chars") == [(83, rest, len(rest))]
     pieces = corpus_pipeline.STAGES[-1][1](spark, left, folder)
     assert rows(pieces.where("start = 0"), "doc_id") == rows(left, "doc_id")
 

@@ -23,7 +23,8 @@ from tests.support import rows
 BYTE_BPE, WORD_BPE, PIECE_BPE = TOKENIZERS = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # Scraps that meet at the boundaries where texts are split.
-SCRAPS = [*" \t\n\r\v\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301.,!?'aZ7éßÿİΣ日🙂▁", "  ", "'s", "word", "<|endoftext|>", "<s>"]
+SCRAPS = [*" \t\n\r\v\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301.,!?'aZ7éßÿİΣ日🙂▁"]
+SCRAPS += ["  ", "'s", "word", "<|endoftext|>", "<s>"]
 
 
 @cache

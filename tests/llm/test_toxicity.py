@@ -49,7 +49,8 @@ def test_one_telling_word_in_a_long_text_counts_and_names_its_evidence(spark):
     known = [(n, f"{prose(n, 80)} {INSULTS[n % 3] * (n < 30)}") for n in range(120)]
     unknown = [(200, f"{prose(200, 20_000)} WAZZOCK!"), (201, f"snurfed {prose(201, 80)}"), (202, prose(202, 80))]
     docs = with_clashing_columns(documents(spark, [*known, *unknown, *odd_rows()]))
-    marks = labels(spark, [*((n, int(n < 30)) for n in range(120)), (0, 0), (202, None), (None, 1), (906, 0), (5000, 1)])
+    odd_marks = [(0, 0), (202, None), (None, 1), (906, 0), (5000, 1)]
+    marks = labels(spark, [*((n, int(n < 30)) for n in range(120)), *odd_marks])
 
     scored = toxicity.score(docs, with_clashing_columns(marks)).where("doc_id NOT BETWEEN 0 AND 119").collect()
     assert sorted(row.doc_id for row in scored) == sorted(doc_id for doc_id, _ in with_ids(unknown + odd_rows()))
