@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.operators.joins import fits_broadcast
 from stockloom.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,6 +16,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SMALL_TABLE_BYTES = 24 << 20
 SMALL_TASK_BYTES = 256 << 10
 
+FINDINGS_BROADCAST_BYTES = 8 << 20
 LONG_TASK_BYTES = 64 << 20
 MAX_PARTITIONS = 1 << 30
 
@@ -84,10 +86,17 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def join_by_document(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join on `doc_id` and `text_key`. The texts stay where they are if the findings, once stored, prove small."""
+    findings = stored(findings)
+    is_small = fits_broadcast(findings, FINDINGS_BROADCAST_BYTES)
+    return docs.join(F.broadcast(findings) if is_small else findings, ["doc_id", "text_key"], how)
+
+
 def keyed_rows_without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`doc_id`, `text_key` and the whole `document` of every row whose id and text key are not among the rejected."""
     keyed = texts(docs, text_key(), F.struct("*").alias("document")).drop("text")
-    return keyed.join(stored(rejected.select("doc_id", "text_key")), ["doc_id", "text_key"], "left_anti")
+    return join_by_document(keyed, rejected.select("doc_id", "text_key"), "left_anti")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
