@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 
 from stockloom.definitions import definition
-from stockloom.sources.schemas import SOURCE_SCHEMAS
 
 
 class Stop(Exception):
@@ -19,8 +18,8 @@ class Stop(Exception):
 def run_sql(statement, source_dir):
     """The result of a statement over the extracts in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in SOURCE_SCHEMAS:
-            connection.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
+        for table in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
