@@ -20,7 +20,6 @@ from stockloom.llm.arrays import binary_array, even_slices, flat, offsets_of, ra
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-BATCH_BYTES = 8 << 20
 CALL_BYTES = 32 << 10
 MEMO_BYTES = 32 << 20
 

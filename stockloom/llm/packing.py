@@ -18,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.arrays import binary_array, by_bytes, flat, list_array, ranges, raw_bytes
+from stockloom.llm.arrays import binary_array, by_bytes, flat, offsets_of, ranges, raw_bytes
 from stockloom.llm.corpus import in_long_tasks, literal_table, stored, text_key, texts
-from stockloom.llm.encoding import BATCH_BYTES, Encoder, TokenizerFile
+from stockloom.llm.encoding import Encoder, TokenizerFile
 from stockloom.operators.joins import lookup
 from stockloom.operators.ordering import BLOCK, running
 from stockloom.settings import rows_per_group
@@ -45,8 +45,10 @@ def pack(
     proportions. Only the last window is not full. A source whose quantum is under `min_piece` tokens saves up its
     deficit until it can send that many, so that its documents are not shredded.
 
-    Returns per piece `doc_id`, `source`, its `start` and `length` in the document's `doc_tokens`, its `ids`, and its
-    `sequence_id` and `offset` there. A null or empty text is the end id alone, and a null source is the source "".
+    Returns per piece `doc_id`, `source`, its `start` and `length` in the document's `doc_tokens`, its `ids` as
+    little-endian unsigned 32-bit numbers, and its `sequence_id` and `offset` there.
+
+    A null or empty text is the end id alone, and a null source is the source "".
     Repeated rows are packed as often as they come; those without an id are left out.
     """
     if window < 1 or min_piece < 1:
@@ -62,7 +64,7 @@ def pack(
     plans = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "position")).alias("pieces"))
     cut = encoded.join(stored(plans), "row").select("doc_id", "source", "doc_tokens", "tokens", "pieces").mapInArrow(
         partial(_cut, id_type),
-        "doc_id long, source string, doc_tokens long, start long, length long, position long, ids array<int>",
+        "doc_id long, source string, doc_tokens long, start long, length long, position long, ids binary",
     )
     position = F.col("position")
     return cut.withColumns({"sequence_id": _div(position, F.lit(window)), "offset": position % window}).drop("position")
@@ -75,9 +77,10 @@ def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFra
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
-    padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(window - F.col("n_tokens")).cast("int")
-    input_ids = F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding))
-    return joined.select("sequence_id", "n_tokens", input_ids.alias("input_ids"), F.col("pieces.offset").alias("offsets"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window).cast("int")
+    input_ids = F.rpad(ids, 4 * size, F.lit(pad_id.to_bytes(4, "little"))).alias("input_ids")
+    return joined.select("sequence_id", "n_tokens", input_ids, F.col("pieces.offset").alias("offsets"))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -137,7 +140,7 @@ def _encode(
     file: Broadcast, end_id: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in by_bytes(batches, "text", BATCH_BYTES):
+    for batch in by_bytes(batches, "text"):
         encoder = encoder or Encoder(TokenizerFile(*file.value))
         ids, offsets = encoder.ids(batch["text"])
         tokens = binary_array(np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets)))
@@ -151,9 +154,9 @@ def _cut(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         pieces, counts = flat(batch["pieces"])
         row = np.arange(len(batch)).repeat(counts)
         start, length = pieces.field("start").to_numpy(), pieces.field("length").to_numpy()
-        ids = data.view(id_type)[ranges(offsets[row] // id_type.itemsize + start, length)].astype(np.int32)
+        ids = data.view(id_type)[ranges(offsets[row] // id_type.itemsize + start, length)].astype("<u4")
         own = batch.drop_columns(["tokens", "pieces"]).take(row)
         yield pa.record_batch(
-            [*own.columns, *pieces.flatten(), list_array(ids, length)],
+            [*own.columns, *pieces.flatten(), binary_array(ids, offsets_of(length))],
             names=[*own.schema.names, "start", "length", "position", "ids"],
         )

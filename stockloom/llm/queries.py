@@ -1,9 +1,5 @@
-"""The corpus operators as named queries, each over its whole table in a folder, with the settings used in production."""
+"""The corpus operators as named queries, each over its whole table in a folder, with production settings."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +14,6 @@ from stockloom.llm import (
     toxicity,
     urls,
 )
-from stockloom.llm.arrays import flat, offsets_of
 from stockloom.llm.corpus import read_table
 from stockloom.llm.repeats import removed_units
 from stockloom.llm.token_counts import count_tokens
@@ -109,7 +104,7 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of these documents, with a checksum in place of their ids."""
     pieces = packing.pack(docs, PACKING_TOKENIZER, END_ID, WINDOW_TOKENS)
-    checksum = F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
@@ -120,9 +115,3 @@ def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    ids, lengths = flat(lists)
-    data, bounds = memoryview(np.asarray(ids, "<u4")), offsets_of(lengths).tolist()
-    return pa.array([zlib.crc32(data[low:high]) for low, high in zip(bounds, bounds[1:])], pa.int64())
