@@ -120,14 +120,15 @@ class Repeats:
     def cut(self, matched: DataFrame, finish: Callable[..., dict[str, pa.Array]], schema: str) -> DataFrame:
         """Remove the `matches` of passages, given with `slab` and `places`, from the documents.
 
-        Returns per document `doc_id`, its `fields` other than the text, `n_units`, the maximal removed `spans`, and
-        the columns of `schema`, which `finish(kept, counts)` makes of the kept stretches and their number per text.
+        Returns per document `doc_id`, its `fields`, of which `text` only says whether it had one, `n_units`, the
+        maximal removed `spans`, and the columns of `schema`, which `finish(kept, counts)` makes of the kept stretches
+        and their number per text.
         """
         cuts = matched.select("slab", "places", "matches")
         if self._crowded is not None:
             cuts = cuts.unionByName(self._single_window_matches())
         cuts = stored(cuts.select(F.col("slab").alias("to_slab"), "places", F.inline("matches")))
-        slabs = texts(self.docs, self.slab, F.struct("*").dropFields("text").alias("fields"))
+        slabs = texts(self.docs, self.slab, F.struct("*").withField("text", F.isnotnull("text")).alias("fields"))
         added = StructType.fromDDL(f"n_units long, spans array<struct<start: long, end: long>>, {schema}")
         result = StructType([slabs.schema["doc_id"], slabs.schema["fields"], *added])
         windows, together = self.windows, slabs.groupBy("slab").cogroup(cuts.groupBy("to_slab"))
@@ -156,7 +157,8 @@ def remaining_documents(docs: DataFrame, cut: DataFrame) -> DataFrame:
     The text is the `kept_text`, and a column `n_chars` is brought up to date where something was removed.
     """
     changed = F.size("spans") > 0
-    columns = {name: F.col("fields")[name] for name in docs.columns} | {"text": F.col("kept_text")}
+    columns = {name: F.col("fields")[name] for name in docs.columns}
+    columns["text"] = F.when(columns["text"], F.col("kept_text"))
     if "n_chars" in columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])

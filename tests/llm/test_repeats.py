@@ -131,7 +131,8 @@ def test_deduplicated_documents_keep_their_columns_and_stay_readable(spark):
     docs = with_clashing_columns(docs.withColumn("n_chars", F.lit(99)))
     kept = suffix_array_dedup.deduplicate(docs, min_bytes=10)
     assert kept.dtypes == docs.dtypes
-    assert rows(kept, "doc_id", "text", "n_chars") == [(1, "0123456789é", 99), (2, "<>", 2), (4, "", 99), (5, " ", 99)]
+    found = rows(kept, "doc_id", "text", "n_chars")
+    assert found == [(1, "0123456789é", 99), (2, "<>", 2), (4, None, 99), (5, " ", 99)]
     assert rows(kept.select(CLASHING).distinct()) == [tuple(f"my {name}" for name in CLASHING)]
 
 
