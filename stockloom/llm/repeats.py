@@ -12,7 +12,7 @@ Hashes only route text. What repeats is decided on the text itself, by the index
 Documents are handled in slabs of a few megabytes, and a position is the number of units before it in its slab.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -28,7 +28,6 @@ from stockloom.llm.arrays import (
     GOLDEN,
     MIX_A,
     binary_array,
-    by_bytes,
     flat,
     list_array,
     mix,
@@ -98,7 +97,7 @@ class Repeats:
             crowded = stored(sizes.where(too_large).select("shard"))
             self.passages = lookup(found, crowded, ["shard"], "left_anti", spread_by=["slab", "digest"])
             self.reference = lookup(distinct, crowded, ["shard"], "left_anti", spread_by=["digest"])
-            self._crowded = lookup(found, crowded, ["shard"], "left_semi", spread_by=["slab", "digest"])
+            self._crowded = stored(lookup(found, crowded, ["shard"], "left_semi", spread_by=["slab", "digest"]))
 
     def _passages(self, buckets: int) -> DataFrame:
         windows, slabs = self.windows, texts(self.docs, self.slab)
@@ -135,15 +134,32 @@ class Repeats:
         return together.applyInArrow(lambda slab, found: _cut_documents(windows, finish, slab, found), result)
 
     def _single_window_matches(self) -> DataFrame:
-        singles = self._crowded.select("slab", "passage", "first_doc", "places").mapInArrow(
-            partial(_single_windows, self.windows), "slab long, passage binary, first_doc long, places array<long>"
+        """Each part of the crowded passages lists its distinct windows once, and is told which of them repeat."""
+        windows, units = self.windows, F.col("units")
+        spelled_out = F.sum((units - windows.length + 1) * windows.length * F.length("passage") / units)
+        parts = ceil(self._crowded.agg(spelled_out).first()[0] / TEXT_BYTES_PER_BUCKET)
+        dealt = self._crowded.withColumn("part", F.pmod(F.xxhash64("slab", "digest"), F.lit(parts))).groupBy("part")
+        entries = "entries array<struct<window: binary, copies: long, first_doc: long>>"
+        listed = dealt.applyInArrow(
+            lambda part: _list_windows(windows, parts, part), f"bucket long, from_part long, {entries}"
         )
-        singles = stored(singles.withColumn("digest", _digest("passage")).drop("passage"))
-        repeated = singles.groupBy("digest").agg(*_occurrences()).where("copies > 1")
-        kept_by = F.col("first_doc") if self.windows.keep_first else F.lit(None)
-        match = F.struct(F.lit(0).alias("start"), F.lit(self.windows.length).alias("end"), kept_by.alias("kept_by"))
-        matched = repeated.select("digest", F.array(match).alias("matches"))
-        return lookup(singles, matched, ["digest"], "inner").select("slab", "places", "matches")
+        repeated = listed.groupBy("bucket").applyInArrow(_repeated_windows, f"to_part long, {entries}")
+        return dealt.cogroup(repeated.groupBy("to_part")).applyInArrow(
+            lambda part, found: _match_windows(windows, part, found), f"slab long, places array<long>, {MATCHES}"
+        )
+
+
+def as_matches(
+    starts: np.ndarray, first: np.ndarray, length: int, kept_by: np.ndarray | None
+) -> tuple[np.ndarray, pa.Array]:
+    """Join the repeated windows that begin at `first`, in order, into `MATCHES`; and say which passages have them."""
+    passage = owners(starts, first)
+    opens, count = runs(passage, first - np.arange(len(first)), *([] if kept_by is None else [kept_by]))
+    start = first[opens] - starts[passage[opens]]
+    kept_by = pa.nulls(len(opens), pa.int64()) if kept_by is None else kept_by[opens]
+    rows, sizes = runs(passage[opens])
+    matches = struct_array(start=start, end=start + count + length - 1, kept_by=kept_by)
+    return passage[opens[rows]], list_array(matches, sizes)
 
 
 def removed_units(spans: str = "spans") -> Column:
@@ -295,22 +311,51 @@ def _cut_passages(windows: Windows, buckets: int, slab: pa.Table, routes: pa.Tab
     )
 
 
-def _single_windows(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make every window of the passages a passage of its own."""
-    for batch in by_bytes(batches, "passage", SLAB_BYTES // windows.length + 1):
-        units = windows.units(batch["passage"])
-        counts = np.diff(units.starts) - windows.length + 1
-        first = ranges(units.starts[:-1], counts)
-        parents = batch.drop_columns("passage").take(np.arange(len(batch)).repeat(counts))
-        places, copies = flat(parents["places"])
-        yield pa.record_batch(
-            {
-                "slab": parents["slab"],
-                "passage": units.excerpts(first, first + windows.length),
-                "first_doc": parents["first_doc"],
-                "places": list_array(places.to_numpy() + ranges(0, counts).repeat(copies), copies),
-            }
-        )
+def _every_window(windows: Windows, passages: pa.Table) -> tuple[Bytes | Words, np.ndarray, pa.Array]:
+    units = windows.units(passages["passage"])
+    first = ranges(units.starts[:-1], np.diff(units.starts) - windows.length + 1)
+    return units, first, units.excerpts(first, first + windows.length)
+
+
+def _tally(spelled: pa.Array, copies: np.ndarray, first_doc: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """An entry per distinct window with all its copies and its first document, and the entry of each given window."""
+    encoded = spelled.dictionary_encode()
+    entry, least = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, entry, first_doc)
+    total = np.bincount(entry, copies).astype(np.int64)
+    return struct_array(window=encoded.dictionary, copies=total, first_doc=least), entry
+
+
+def _list_windows(windows: Windows, buckets: int, passages: pa.Table) -> pa.Table:
+    units, first, spelled = _every_window(windows, passages)
+    passage = owners(units.starts, first)
+    entries, entry = _tally(spelled, flat(passages["places"])[1][passage], passages["first_doc"].to_numpy()[passage])
+    half = 1 << windows.length.bit_length() - 1
+    hashes, bucket = _gram_hashes(units.codes(), half), np.empty(len(entries), np.int64)
+    bucket[entry] = mix(mix(hashes[first]) + hashes[first + windows.length - half]) % buckets
+    order = np.argsort(bucket, kind="stable")
+    rows, sizes = runs(bucket[order])
+    part, listed = np.full(len(rows), passages["part"][0].as_py()), list_array(entries.take(order), sizes)
+    return pa.table({"bucket": bucket[order[rows]], "from_part": part, "entries": listed})
+
+
+def _repeated_windows(bucket: pa.Table) -> pa.Table:
+    listed, sizes = flat(bucket["entries"])
+    spelled, copies, first_doc = listed.flatten()
+    entries, entry = _tally(spelled, copies.to_numpy(), first_doc.to_numpy())
+    repeated = entries.field("copies").to_numpy()[entry] > 1
+    parts = bucket["from_part"].to_numpy().repeat(sizes)[repeated]
+    rows, sizes = runs(parts)
+    return pa.table({"to_part": parts[rows], "entries": list_array(entries.take(entry[repeated]), sizes)})
+
+
+def _match_windows(windows: Windows, passages: pa.Table, found: pa.Table) -> pa.Table:
+    units, first, spelled = _every_window(windows, passages)
+    entries, _ = flat(found["entries"])
+    entry = pc.index_in(spelled, entries.field("window")).fill_null(-1).to_numpy()
+    kept_by = entries.field("first_doc").to_numpy()[entry[entry >= 0]] if windows.keep_first else None
+    matched, matches = as_matches(units.starts, first[entry >= 0], windows.length, kept_by)
+    return passages.select(["slab", "places"]).take(matched).append_column("matches", matches)
 
 
 def _cut_documents(windows: Windows, finish: Callable, slab: pa.Table, cuts: pa.Table) -> pa.Table:

@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.arrays import eight_bytes, even_slices, list_array, owners, ranges, raw_bytes, runs, struct_array
+from stockloom.llm.arrays import eight_bytes, even_slices, list_array, ranges, raw_bytes, runs
 from stockloom.llm.lyndon_sort import suffix_array
-from stockloom.llm.repeats import MATCHES, SLAB_BYTES, Repeats, Windows, remaining_documents
+from stockloom.llm.repeats import MATCHES, SLAB_BYTES, Repeats, Windows, as_matches, remaining_documents
 from stockloom.llm.units import Bytes
 
 SHARD_BYTES = 16 << 10
@@ -74,13 +74,8 @@ def _match_passages(length: int, passages: pa.Table, shard_sizes: np.ndarray) ->
     first_doc[suffixes] = np.minimum.reduceat(passages["first_doc"].to_numpy()[passage], same).repeat(count)
     repeated[suffixes] = (np.add.reduceat(passages["copies"].to_numpy()[passage], same) > 1).repeat(count)
 
-    first, count = runs(repeated, first_doc, np.arange(len(passages)).repeat(sizes))
-    first, count = first[repeated[first]], count[repeated[first]]
-    passage = owners(offsets, first)
-    start = first - offsets[passage]
-    matches = struct_array(start=start, end=start + count + length - 1, kept_by=first_doc[first])
-    rows, lengths = runs(passage)
-    return pa.table({"digest": passages["digest"].take(passage[rows]), "matches": list_array(matches, lengths)})
+    matched, matches = as_matches(offsets, np.flatnonzero(repeated), length, first_doc[repeated])
+    return pa.table({"digest": passages["digest"].take(matched), "matches": matches})
 
 
 def _shares_prefix_with_previous(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
