@@ -2,15 +2,22 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.llm.arrays import BATCH_BYTES
 from stockloom.operators.joins import fits_broadcast
 from stockloom.sources.scratch import materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # A step's shuffle files are of no more use once its result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 
 # A table this small may be a single Parquet row group, which one task would have to read alone.
 SMALL_TABLE_BYTES = 24 << 20
@@ -76,14 +83,13 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to the shared checkpoint folder, and have Spark free the shuffle files that led to them."""
+    """Compute the rows under the `STEP_SETTINGS`, and go on from their copy in the shared checkpoint folder."""
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as afterwards:
+        for name, value in STEP_SETTINGS.items():
+            afterwards.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         return materialize(rows, path)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def join_by_document(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:

@@ -122,6 +122,9 @@ class _Memo:
         values = pa.concat_arrays([self.values, *results])
         if self.keys.nbytes + self.values.nbytes < MEMO_BYTES:
             self.keys, self.values = pa.concat_arrays([self.keys, new]), values
+
+        # The memo's arrays never have the same size twice, so Arrow's pool would keep the old ones to no purpose.
+        pa.default_memory_pool().release_unused()
         return values.take(place).take(encoded.indices)
 
 
