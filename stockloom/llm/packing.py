@@ -102,8 +102,9 @@ def _quanta(sizes: DataFrame, window: int, weights: Mapping[str, float]) -> Data
 def _schedule(sizes: DataFrame, window: int, weights: Mapping[str, float], min_piece: int) -> DataFrame:
     """The pieces of each document `row`: `start`, `length`, and `position` in the stream of all windows."""
     block_rows = rows_per_group(sizes.sparkSession)
+    n_blocks = max(sizes.count() // block_rows, int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     drawn = sizes.withColumn("lot", F.xxhash64("doc_id", "text_key"))
-    drawn = drawn.withColumn(BLOCK, F.shiftright("lot", 63 - (sizes.count() // block_rows).bit_length()))
+    drawn = drawn.withColumn(BLOCK, F.shiftright("lot", 63 - n_blocks.bit_length()))
     queued = running(drawn, ["source"], ["lot", "doc_id", "row"], totals={"queue_end": F.col("doc_tokens")})
     queued = stored(queued.select("row", "source", "doc_tokens", "queue_end"))
     quanta = _quanta(sizes, window, weights)
