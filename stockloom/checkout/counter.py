@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from stockloom.functions.geo import EARTH_RADIUS_KM
 
 ROWS_PER_BATCH = 2_000
+REMEMBERED_DISTANCES = 1_000_000
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,6 +24,7 @@ class Counter:
     def __init__(self, points: Sequence[tuple[str, float, float]]):
         self.store_nos = [store_no for store_no, _, _ in points]
         self.north, self.east = np.array([position for _, *position in points]).reshape(-1, 2).T
+        self._distances: dict[int, list[float]] = {}
 
     def serve_queues(self, queue: Sequence[str], bag: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator:
         """Serve rows that are sorted by the `queue` columns, with each queue's shelves ahead of its bags in turn."""
@@ -81,10 +83,16 @@ class Counter:
         """The point itself, or else the first of the nearest by `geo.distance`."""
         if point in holders:
             return point
-        north, east = self.north[holders], self.east[holders]
-        across = np.cos(self.north[point]) * np.cos(north) * np.sin((east - self.east[point]) / 2) ** 2
-        half_chord = np.sqrt(np.minimum(np.sin((north - self.north[point]) / 2) ** 2 + across, 1))
-        return holders[np.floor(2 * EARTH_RADIUS_KM * 100 * np.arcsin(half_chord) + 0.5).argmin()]
+        distances = self._distances.get(point) or self._distances_from(point)
+        return min(holders, key=distances.__getitem__)
+
+    def _distances_from(self, point: int) -> list[float]:
+        across = np.cos(self.north[point]) * np.cos(self.north) * np.sin((self.east - self.east[point]) / 2) ** 2
+        half_chord = np.sqrt(np.minimum(np.sin((self.north - self.north[point]) / 2) ** 2 + across, 1))
+        distances = np.floor(2 * EARTH_RADIUS_KM * 100 * np.arcsin(half_chord) + 0.5).tolist()
+        if len(self._distances) * len(distances) < REMEMBERED_DISTANCES:
+            self._distances[point] = distances
+        return distances
 
 
 def _as_rows(batch: pa.RecordBatch) -> Iterator[dict]:

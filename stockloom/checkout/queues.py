@@ -21,6 +21,7 @@ from stockloom.operators.frames import stack
 from stockloom.operators.graph import component_roots
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.operators.ordering import BLOCK, bounded_blocks
+from stockloom.operators.parallel import run_together
 from stockloom.settings import rows_per_group
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize, scratch_path, temporary_scratch
@@ -47,14 +48,15 @@ def serve_in_turn(sources: Extracts, requests: DataFrame, whole_bags: bool) -> D
     hold it. With `whole_bags`, the lines of a bag choose one pickup point together and take all or nothing.
     """
     spark, result = sources.spark, scratch_path(sources.spark, "served")
+    unserved = requests.selectExpr("*", *(f"{value} AS {name}" for name, value in FINDINGS.items()))
+    stores = sources["store_codes"].where("source_system = 'ONLINE'").select("store_no")
     with temporary_scratch(spark):
-        points = materialize(point_table(sources).select("point", "store_no", "position.*"))
-        counter = Counter([point[1:] for point in sorted(points.collect())])
-        waiting = materialize(requests.selectExpr("*", *(f"{value} AS {name}" for name, value in FINDINGS.items())))
-        items = waiting.select("item_no").distinct()
-        stock = sources["store_stock"].where("in_store_quantity > 0").join(items, "item_no")
-        stock = lookup(stock, points, ["store_no"], "left_semi", max_bytes=FIXED_TABLE_BYTES)
-        shelves = materialize(stock.selectExpr(*STOCK_KEY, "bigint(in_store_quantity) AS units"))
+        points = point_table(sources).select("point", "store_no", "position.*")
+        points, waiting = run_together(spark, points.collect, lambda: materialize(unserved))
+        counter = Counter([point[1:] for point in sorted(points)])
+        stock = lookup(sources["store_stock"], stores, ["store_no"], "left_semi", max_bytes=FIXED_TABLE_BYTES)
+        stock = stock.where("in_store_quantity > 0").join(waiting.select("item_no").distinct(), "item_no", "left_semi")
+        shelves = stock.selectExpr(*STOCK_KEY, "bigint(in_store_quantity) AS units")
         waiting = _with_contests(waiting, shelves) if whole_bags else waiting.withColumn("contest", F.col("item_no"))
         settled = materialize(_settle(waiting, shelves, counter, whole_bags), result)
     return settled.withColumn("points", point_array(sources)).selectExpr(

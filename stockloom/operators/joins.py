@@ -18,6 +18,7 @@ MAX_STORES = 250_000
 FIXED_TABLE_BYTES = 8 << 20
 
 STORES_PER_BLOCK = 5_000
+LEAST_ROW_BYTES = 8
 BINS_PER_INTERVAL = 4
 
 
@@ -118,7 +119,8 @@ def for_every_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
     One block of stores travels with the tasks, and nothing is shuffled. More are joined to the rows block by block.
     """
-    blocks = ceil(stores.count() / STORES_PER_BLOCK)
+    is_tiny = fits_broadcast(stores, STORES_PER_BLOCK * LEAST_ROW_BYTES)
+    blocks = 1 if is_tiny else ceil(stores.count() / STORES_PER_BLOCK)
     if blocks <= 1:
         return rows.withColumn("_stores", store_array(stores)).select(*rows.columns, F.inline("_stores"))
     in_blocks = stores.withColumn("_stores", F.pmod(F.xxhash64(*stores.columns), F.lit(blocks)).cast("int"))

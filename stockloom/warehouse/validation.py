@@ -15,7 +15,9 @@ from stockloom.functions.clock import business_date, start_of_business_day
 from stockloom.functions.text import fill_in, translate_code
 from stockloom.operators.frames import side_by_side
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
+from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
+from stockloom.sources.scratch import materialize
 from stockloom.warehouse.dimensions import FIRST_DATE, LAST_DATE, physical
 
 UNKNOWN_ITEM_NOTE = "Unknown item {item_no}: not on the warehouse product list"
@@ -72,10 +74,15 @@ def validate(records: DataFrame, sources: Extracts, products: DataFrame, stores:
 
     Surrogate keys come along if the dimensions have them.
     """
-    sites = _store_standing(sources["store_codes"], stores)
+    # Stored once, these cost a scan each time the result is computed, and not their whole plans.
+    items, sites = run_together(
+        sources.spark,
+        lambda: materialize(_item_standing(sources["item_list"], products)),
+        lambda: materialize(_store_standing(sources["store_codes"], stores)),
+    )
     pickups = sites.withColumnsRenamed({name: f"pickup_{name}" for name in sites.columns if name != "source_system"})
 
-    placed = lookup(records, _item_standing(sources["item_list"], products), ["item_no"], spread_by=["source_ref"])
+    placed = lookup(records, items, ["item_no"], spread_by=["source_ref"])
     for codes, code in ((sites, "source_code"), (pickups, "pickup_source_code")):
         placed = lookup(placed, codes, ["source_system", code], spread_by=["source_ref"], max_bytes=FIXED_TABLE_BYTES)
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
@@ -38,29 +38,31 @@ def refresh_numbers(operations: Operations, as_of: datetime, triggered_by: str =
         F.col("available_quantity").cast("long").alias("before_qty"),
         or_zero("shelf_total").alias("after_qty"),
     )
-    lines = put_in_force(operations, run, lines, triggered_by).withColumn("run_at", F.lit(as_of))
+    run_at = F.lit(as_of)
+    lines = put_in_force(operations, run, lines, triggered_by, (sync_no, run_at)).withColumn("run_at", run_at)
     return lines.selectExpr("item_no", "sync_no", "run_at", "before_qty", "after_qty", f"{CHANGED} AS changed")
 
 
-def put_in_force(operations: Operations, runs: DataFrame, lines: DataFrame, triggered_by: str) -> DataFrame:
-    """Log refreshes (`sync_no`, `run_at`) with their lines, and give the website the last one's numbers.
+def put_in_force(
+    operations: Operations, runs: DataFrame, lines: DataFrame, triggered_by: str, last: tuple[int, Column]
+) -> DataFrame:
+    """Log refreshes (`sync_no`, `run_at`) with their lines, and give the website the numbers of the `last` of them.
 
     All three are committed together, so a stop leaves the old numbers in force. Returns the lines as logged.
     """
-    web_products = operations.sources["web_products"]
-    lines = operations.append("sync_lines", lines)
-    last_no, last_at = runs.agg(F.max("sync_no"), F.unix_micros(F.max("run_at"))).first()
+    web_products, (last_no, last_at) = operations.sources["web_products"], last
     website = web_products.join(lines.where(F.col("sync_no") == last_no), "item_no").withColumns(
-        {"available_quantity": F.col("after_qty"), "last_synced_at": F.timestamp_micros(F.lit(last_at))}
+        {"available_quantity": F.col("after_qty"), "last_synced_at": last_at}
+    )
+    lines, _ = run_together(
+        runs.sparkSession,
+        lambda: operations.append("sync_lines", lines),
+        lambda: operations.tables.replace("web_products", website.select(web_products.columns)),
     )
     changes = lines.where(CHANGED).groupBy("sync_no").count()
     finished = runs.join(changes, "sync_no", "left").withColumns(
         {"triggered_by": F.lit(triggered_by), "status": F.lit("done"), "products_changed": or_zero("count")}
     )
-    run_together(
-        runs.sparkSession,
-        lambda: operations.tables.replace("web_products", website.select(web_products.columns)),
-        lambda: operations.append("sync_runs", finished, extra_columns=["products_changed"]),
-    )
+    operations.append("sync_runs", finished, extra_columns=["products_changed"])
     operations.tables.commit()
     return lines
