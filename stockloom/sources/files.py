@@ -106,11 +106,18 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def point_link(spark: SparkSession, path: str, target: str) -> None:
-    """On a mounted file system, make a symbolic link or turn it to a new target, in one step."""
+def make_link(spark: SparkSession, path: str, target: str) -> None:
+    """On a mounted file system, make a symbolic link unless it is there. Nothing else at the path is touched."""
+    link = _locate(spark, path)[1].toUri().getPath()
+    if not os.path.lexists(link):
+        os.symlink(target, link)
+    elif not os.path.islink(link) or os.readlink(link) != target:
+        raise ValueError(f"{path} is taken by something other than a link to {target}")
+
+
+def turn_link(spark: SparkSession, path: str, target: str) -> None:
+    """On a mounted file system, make a symbolic link lead to a new target in one step."""
     link = _locate(spark, path)[1].toUri().getPath()
-    if os.path.lexists(link) and not os.path.islink(link):
-        raise ValueError(f"{path} is taken by something that is not a link")
     draft = f"{link}.{uuid4().hex}.draft"
     os.symlink(target, draft)
     os.replace(draft, link)

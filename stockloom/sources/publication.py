@@ -37,10 +37,11 @@ class Publication:
     def release(self, members: Iterable[str]) -> None:
         """Make the next version the current one, unless another job has released one meanwhile."""
         pointer = {"version": self._next, "members": sorted(members)}
+        has_links = files.is_mounted(self.spark, self.root)
+        for member in pointer["members"] if has_links else ():
+            files.make_link(self.spark, f"{self.root}/{member}", f"{self._versions}/current/{member}")
         if not files.create_json(self.spark, files.numbered_file(self._folder, self._number + 1), pointer):
             raise ConcurrentWriteError(f"Another job published to {self._folder} after version {self._number}")
         self._number += 1
-        if files.is_mounted(self.spark, self.root):
-            for member in pointer["members"]:
-                files.point_link(self.spark, f"{self.root}/{member}", f"{self._versions}/current/{member}")
-            files.point_link(self.spark, f"{self._folder}/current", self._next)
+        if has_links:
+            files.turn_link(self.spark, f"{self._folder}/current", self._next)
