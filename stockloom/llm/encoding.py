@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +24,11 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 CALL_BYTES = 32 << 10
 MEMO_BYTES = 32 << 20
 
-# A byte's kind: white space, a mark that ends a clause, or an ASCII letter or digit.
-BLANK, MARK, ALPHANUMERIC = 1, 2, 3
-KINDS = bytes(
-    BLANK if byte in b" \t\n\v\f\r" else MARK if byte in b".,;:!?" else ALPHANUMERIC * bytes([byte]).isalnum()
-    for byte in range(256)
-)
+# A byte's kind, if it has one: an ASCII letter or digit, a mark that ends a clause, or one of two kinds of white space.
+# Some vocabularies join a carriage return to the mark before it.
+ALPHANUMERIC, MARK, RETURN, BLANK = 1, 2, 3, 4
+MEMBERS = {ALPHANUMERIC: ascii_letters + digits, MARK: ".,;:!?", RETURN: "\r", BLANK: " \t\n\v\f"}
+KINDS = bytes(sum(kind for kind, members in MEMBERS.items() if chr(byte) in members) for byte in range(256))
 
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 
@@ -86,14 +86,14 @@ class Encoder:
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before white space that follows anything else, and before a mark that follows an ASCII letter or digit.
+    """Cut before a blank that follows no white space, and before a mark that follows an ASCII letter or digit.
 
     Returns the pieces and how many come before each text.
     """
     data, offsets = raw_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(KINDS), np.uint8)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (kinds[1:] == BLANK) & (kinds[:-1] != BLANK) | (kinds[1:] == MARK) & (kinds[:-1] == ALPHANUMERIC)
+    cuts[1:-1] = (kinds[1:] == BLANK) & (kinds[:-1] < RETURN) | (kinds[1:] == MARK) & (kinds[:-1] == ALPHANUMERIC)
 
     # All white space beyond ASCII is encoded with one of these lead bytes.
     cuts[2:-1] &= data[:-2] != 0xC2
