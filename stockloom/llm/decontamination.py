@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.alignment import MATCH, align
 from stockloom.llm.arrays import GOLDEN, by_bytes, even_slices, flat, list_array, offsets_of, owners, runs
-from stockloom.llm.corpus import spread, stored, text_key, texts, without
+from stockloom.llm.corpus import join_by_document, spread, stored, text_key, texts, without
 from stockloom.llm.units import Words
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 
@@ -74,8 +74,7 @@ def leaks(
     )
     passages = lookup(passages, items, ["item"], "inner", spread_by=["doc_id"], max_bytes=FIXED_TABLE_BYTES)
     wanted = F.collect_list(F.struct("item", "item_id", "words", "low", "high")).alias("passages")
-    per_document = stored(passages.groupBy("doc_id", "text_key").agg(wanted))
-    aligned = docs.join(per_document, ["doc_id", "text_key"]).mapInArrow(
+    aligned = join_by_document(docs, passages.groupBy("doc_id", "text_key").agg(wanted), "inner").mapInArrow(
         _align_passages, "doc_id long, text_key long, item_id long, item_words long, score long, start long, end long"
     )
 
