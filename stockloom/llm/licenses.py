@@ -8,6 +8,7 @@ the template's distinct words. Candidates come from the prefix, length and posit
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +32,14 @@ def scan(
 
     Returns `doc_id`, `n_words`, the number of places `n_base` where a phrase stands, the `first_word` and `last_word`
     at which one starts (null for none), their `base_labels`, all `labels`, and a `score`: 1 for a phrase, else the
-    best containment of a matched template, else 0. Labels are sorted arrays. Within a block and a family, the best
-    containment gives the label; ties go to the larger overlap, then to the earlier template.
+    best containment of a matched template, else 0. Labels are sorted arrays. Of a family's templates that match a
+    block, the one whose word order it follows best gives the label, so a stray word nearby cannot turn a license into
+    its sibling. Ties go to the better containment, then to the larger overlap, then to the earlier template.
 
     A null or empty text has no words and no labels. Repeated rows each get a result; those without an id get none.
     """
     scanned = _scanned(docs, templates, phrases)
-    fit = F.struct("containment", "overlap", -F.col("template"))
+    fit = F.struct("in_order", "containment", "overlap", -F.col("template"))
     best = _matches(scanned, templates, threshold).groupBy("row", "first_word", "family")
     best = best.agg(F.max_by("label", fit).alias("label"), F.max("containment").alias("containment"))
     found = best.groupBy("row").agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
@@ -72,22 +74,38 @@ def block_stride(templates: Sequence[Template]) -> int:
     return max([1, *(len(words_of(template.text)) for template in templates)])
 
 
+def _pairs_of(text: str) -> list[str]:
+    """The distinct pairs of neighbouring words of a template."""
+    return sorted({" ".join(pair) for pair in pairwise(words_of(text))})
+
+
 def _scanned(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str]) -> DataFrame:
-    """The one pass over the texts. Of a block it keeps the words that some template has, as no other can count."""
-    words, stride = F.col("words"), block_stride(templates)
+    """The one pass over the texts. Of a block it keeps the words and pairs that some template has; no others count."""
+    words, known, stride = F.col("words"), F.col("known"), block_stride(templates)
     vocabulary = sorted({word for template in templates for word in words_of(template.text)})
+    template_pairs = sorted({pair for template in templates for pair in _pairs_of(template.text)})
 
     def block(number: Column) -> Column:
-        return F.array_distinct(F.filter(F.slice(words, number * stride + 1, 2 * stride), lambda w: w.isin(vocabulary)))
+        own = F.array_compact(F.slice(known, number * stride + 1, 2 * stride))
+        pairs = F.filter(F.slice("pairs", number * stride + 1, 2 * stride - 1), lambda pair: pair.isin(template_pairs))
+        return F.struct(F.array_distinct(own).alias("words"), pairs.alias("pairs"))
+
+    split = (
+        spread(texts(docs))
+        .withColumn("words", F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0))
+        .withColumn("known", F.transform(words, lambda word: F.when(word.isin(vocabulary), word)))
+        .withColumn("pairs", F.transform(known, lambda word, at: F.concat(word, F.lit(" "), F.get(known, at + 1))))
+    )
 
-    split = spread(texts(docs)).withColumn("words", F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0))
+    # Naming `pairs` a second time keeps Spark from inlining it, which would compute it anew for every block.
+    n_blocks = F.ceil(F.size("pairs") / stride).cast("int")
     return stored(
         split.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size(words).cast("long").alias("n_words"),
             _phrase_places(words, phrases).alias("places"),
-            F.transform(indexes(F.ceil(F.size(words) / stride).cast("int")), block).alias("blocks"),
+            F.transform(indexes(n_blocks), block).alias("blocks"),
         )
     )
 
@@ -107,7 +125,8 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
 def _matches(scanned: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold is a share above 0 and up to 1")
-    blocks = scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
+    blocks = scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "content"))
+    blocks = blocks.select("row", "doc_id", "block", "content.*")
 
     # One count per word of the templates, whatever the size of the corpus.
     counts = dict(blocks.select(F.explode("words")).groupBy("col").count().collect())
@@ -117,19 +136,20 @@ def _matches(scanned: DataFrame, templates: Sequence[Template], threshold: float
     indexed = [
         template._asdict()
         | {"template": number, "wanted": sorted(map(rank.get, words)), "needed": ceil(round(threshold * len(words), 9))}
+        | {"wanted_pairs": _pairs_of(template.text)}
         for number, (template, words) in enumerate(zip(templates, word_sets))
         if words
     ]
     fewest = min((template["needed"] for template in indexed), default=1)
 
     held, wanted, needed = F.col("held"), F.col("wanted"), F.col("needed")
-    schema = "template: int, label: string, family: string, wanted: array<long>, needed: int"
+    schema = "template int, label string, family string, wanted array<long>, needed int, wanted_pairs array<string>"
     postings = literal_table(scanned.sparkSession, indexed, schema).select("*", _prefix(wanted, needed, "wanted_at"))
     order = F.lit(rarest_first).cast("array<string>")
     probes = (
         blocks.where(F.size("words") >= fewest)
         .withColumn("held", F.sort_array(F.transform("words", lambda word: F.array_position(order, word))))
-        .select("row", "doc_id", "block", "held", _prefix(held, F.lit(fewest), "held_at"))
+        .select("row", "doc_id", "block", "held", "pairs", _prefix(held, F.lit(fewest), "held_at"))
     )
     long_enough = F.size(held) >= needed
     enough_follow = F.least(F.size(held) - F.col("held_at"), F.size(wanted) - F.col("wanted_at")) >= needed
@@ -138,6 +158,8 @@ def _matches(scanned: DataFrame, templates: Sequence[Template], threshold: float
     # A pair meets once per shared word of its prefixes, and is verified at the rarest only.
     shared = F.array_intersect(held, wanted)
     verified = (F.array_min(shared) == F.col("rank")) & (F.size(shared) >= needed)
+    pairs_missing = F.size(F.array_except("wanted_pairs", "pairs"))
+    pairs_found = F.size("wanted_pairs") - pairs_missing
     return candidates.where(long_enough & enough_follow & verified).select(
         "row",
         "doc_id",
@@ -147,6 +169,7 @@ def _matches(scanned: DataFrame, templates: Sequence[Template], threshold: float
         "family",
         F.size(shared).alias("overlap"),
         (F.size(shared) / F.size(wanted)).alias("containment"),
+        (pairs_found - pairs_missing).alias("in_order"),
     )
 
 

@@ -45,6 +45,17 @@ def test_phrases_are_located_and_templates_add_their_best_label(spark):
     ]
 
 
+def test_a_stray_word_does_not_turn_a_license_into_its_sibling_wherever_the_blocks_are_cut(spark):
+    notices = {
+        "Licensed under CC BY 4.0. Lani nc sa": ("cc-by",),
+        "nd lani. Licensed under CC BY-NC 4.0.": ("cc-by", "cc-by-nc"),
+        "sa. Licensed under CC BY-NC-ND 4.0.": ("cc-by", "cc-by-nc-nd"),
+    }
+    cases = [(f"{prose(n, n)} {text} {prose(n, 70)}", labels) for text, labels in notices.items() for n in range(100)]
+    found = licenses.scan(documents(spark, enumerate(text for text, _ in cases)))
+    assert rows(found, "doc_id", "labels") == list(enumerate(labels for _, labels in cases))
+
+
 def test_odd_rows_and_empty_tables(spark):
     found = rows(licenses.scan(with_clashing_columns(documents(spark, odd_rows()))))
     counts = sorted((doc_id, len(licenses.words_of(text))) for doc_id, text in with_ids(odd_rows()))
