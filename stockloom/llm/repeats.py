@@ -14,7 +14,6 @@ Documents are handled in slabs of a few megabytes, and a position is the number
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -27,7 +26,6 @@ from pyspark.sql.types import StructType
 from stockloom.llm.arrays import (
     GOLDEN,
     MIX_A,
-    binary_array,
     flat,
     list_array,
     mix,
@@ -39,6 +37,7 @@ from stockloom.llm.arrays import (
     struct_array,
 )
 from stockloom.llm.corpus import stored, texts
+from stockloom.llm.parcels import Parcels
 from stockloom.llm.units import Bytes, Words
 from stockloom.operators.joins import lookup
 
@@ -84,9 +83,10 @@ class Repeats:
     def __init__(self, docs: DataFrame, windows: Windows, slab_bytes: int = SLAB_BYTES):
         self.docs, self.windows = docs, windows
         size = texts(docs).agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-        self.slab = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ceil(size / slab_bytes))).alias("slab")
+        n_slabs, buckets = ceil(size / slab_bytes), ceil(size / TEXT_BYTES_PER_BUCKET)
+        self.slab = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n_slabs)).alias("slab")
 
-        found = stored(self._passages(buckets=ceil(size / TEXT_BYTES_PER_BUCKET)))
+        found = stored(self._passages(n_slabs, buckets))
         distinct = stored(found.groupBy("shard", "digest", "passage", "units").agg(*_occurrences()))
         sizes = distinct.groupBy("shard").agg(F.sum("units").alias("units"))
         too_large = F.col("units") > windows.shard_units
@@ -99,16 +99,15 @@ class Repeats:
             self.reference = lookup(distinct, crowded, ["shard"], "left_anti", spread_by=["digest"])
             self._crowded = stored(lookup(found, crowded, ["shard"], "left_semi", spread_by=["slab", "digest"]))
 
-    def _passages(self, buckets: int) -> DataFrame:
+    def _passages(self, n_slabs: int, buckets: int) -> DataFrame:
         windows, slabs = self.windows, texts(self.docs, self.slab)
-        anchors = slabs.groupBy("slab").applyInArrow(
-            lambda slab: _list_anchors(windows, buckets, slab),
-            "bucket long, from_slab long, keys binary, counts binary, segments binary",
-        )
-        routes = anchors.groupBy("bucket").applyInArrow(_route_anchors, "to_slab long, anchors binary, shards binary")
-        passages = slabs.groupBy("slab").cogroup(routes.groupBy("to_slab"))
+        out = Parcels(buckets, keys=np.uint32, counts=np.uint8, segments=np.uint16)
+        back = Parcels(n_slabs, keys=np.uint32, shards=np.int64)
+        listed = slabs.groupBy("slab").applyInArrow(lambda slab: _list_anchors(windows, buckets, out, slab), out.schema)
+        routes = out.deliver(listed).applyInArrow(lambda bucket: _route_anchors(out, back, bucket), back.schema)
+        passages = slabs.groupBy("slab").cogroup(back.deliver(routes))
         return passages.applyInArrow(
-            lambda slab, routed: _cut_passages(windows, buckets, slab, routed),
+            lambda slab, routed: _cut_passages(windows, buckets, back, slab, routed),
             "slab long, shard long, passage binary, units long, first_doc long, places array<long>",
         ).withColumn("digest", _digest("passage"))
 
@@ -236,33 +235,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _list_anchors(windows: Windows, buckets: int, slab: pa.Table) -> pa.Table:
-    """A slab's distinct anchors, with how often and where first they occur, packed into one row per bucket."""
+def _list_anchors(windows: Windows, buckets: int, out: Parcels, slab: pa.Table) -> pa.Table:
+    """Send a slab's distinct anchors to their buckets, with how often and where first they occur."""
     first, _, anchor, occurrences = _anchor_runs(windows.units(_in_order(slab)["text"]), windows.length, buckets)
     order = np.argsort(anchor)
     same, _ = runs(anchor[order])
     distinct = anchor[order[same]]
     counts = np.minimum(np.add.reduceat(occurrences[order], same), BUSY_ANCHOR + 1)
     segments = np.minimum.reduceat(first[order], same) // SEGMENT_UNITS
-    rows, sizes = runs(distinct >> 32)
-    packed = partial(binary_array, offsets=offsets_of(sizes))
-    return pa.table(
-        {
-            "bucket": distinct[rows] >> 32,
-            "from_slab": np.full(len(rows), slab["slab"][0].as_py()),
-            "keys": packed(distinct.astype(np.uint32)),
-            "counts": packed(counts.astype(np.uint8)),
-            "segments": packed(segments.astype(np.uint16)),
-        }
-    )
+    return out.pack(slab["slab"][0].as_py(), distinct >> 32, keys=distinct, counts=counts, segments=segments)
 
 
-def _route_anchors(bucket: pa.Table) -> pa.Table:
+def _route_anchors(out: Parcels, back: Parcels, bucket: pa.Table) -> pa.Table:
     """Tell each slab which of its anchors in this bucket occur more than once, and their shards."""
-    counts, offsets = raw_bytes(bucket["counts"])
-    keys = raw_bytes(bucket["keys"])[0].view(np.uint32)
-    slabs = bucket["from_slab"].to_numpy().repeat(np.diff(offsets))
-    segments = slabs << 16 | raw_bytes(bucket["segments"])[0].view(np.uint16)
+    slabs, listed = out.unpack(bucket)
+    keys, counts, segments = listed["keys"], listed["counts"], slabs << 16 | listed["segments"]
 
     order = np.argsort(keys, kind="stable")
     same, sizes = runs(keys[order])
@@ -270,19 +257,16 @@ def _route_anchors(bucket: pa.Table) -> pa.Table:
     shards, repeated = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
     shards[order] = np.where(total > BUSY_ANCHOR, OWN_SHARD, np.minimum.reduceat(segments[order], same)).repeat(sizes)
     repeated[order] = (total > 1).repeat(sizes)
-
-    rows, sizes = runs(slabs[repeated])
-    packed = partial(binary_array, offsets=offsets_of(sizes))
-    anchors = bucket["bucket"][0].as_py() << 32 | keys[repeated].astype(np.int64)
-    return pa.table({"to_slab": slabs[repeated][rows], "anchors": packed(anchors), "shards": packed(shards[repeated])})
+    return back.pack(bucket["receiver"][0].as_py(), slabs[repeated], keys=keys[repeated], shards=shards[repeated])
 
 
-def _cut_passages(windows: Windows, buckets: int, slab: pa.Table, routes: pa.Table) -> pa.Table:
+def _cut_passages(windows: Windows, buckets: int, back: Parcels, slab: pa.Table, routes: pa.Table) -> pa.Table:
     """Join neighbouring windows of one shard into passages, and list each distinct passage of the slab once."""
     slab = _in_order(slab)
     units = windows.units(slab["text"])
     first, count, anchor, _ = _anchor_runs(units, windows.length, buckets)
-    routed, shards = (raw_bytes(routes[name])[0].view(np.int64) for name in ("anchors", "shards"))
+    from_bucket, told = back.unpack(routes)
+    routed, shards = from_bucket << 32 | told["keys"], told["shards"]
     route = pc.index_in(anchor, pa.array(routed)).fill_null(-1).to_numpy()
     first, count, anchor, route = (values[route >= 0] for values in (first, count, anchor, route))
     shard = np.where(shards[route] == OWN_SHARD, ~anchor, shards[route])

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockloom.llm import queries, substring_dedup, suffix_array_dedup
+from stockloom.llm import parcels, queries, repeats, substring_dedup, suffix_array_dedup
 from stockloom.llm.definitions import REPEATED_WORDS_SQL
 from stockloom.llm.lyndon_sort import suffix_array
 from stockloom.llm.repeats import Repeats, Windows, removed_units
@@ -98,6 +98,15 @@ def test_matching_statistics_equal_a_search_of_all_substrings(passages, texts):
     assert automaton.matching_statistics(as_words(texts)).tolist() == expected
 
 
+def test_anchors_that_go_through_relays_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_RECEIVERS", 2)
+    monkeypatch.setattr(repeats, "TEXT_BYTES_PER_BUCKET", 30_000)
+    docs = tangled_corpus()
+    cut = suffix_array_dedup.cut_repeats(documents(spark, docs), 50, slab_bytes=20_000)
+    found = rows(cut, "doc_id", "n_bytes", removed_units(), F.size("spans"), "kept")
+    assert found == sorted(without_earlier_bytes(docs, 50))
+
+
 @pytest.mark.parametrize(
     "length, sizes",
     [
