@@ -2,7 +2,8 @@
 
 From each word of an item on, its seed is the shortest n-gram that is rare: one whose words, at their frequencies in
 the whole corpus, would seldom come together by chance. An item that has leaked into very many documents therefore
-keeps its seeds. Where a document has a seed, the passage around it is aligned with the item.
+keeps its seeds. Where a document has a seed, the passage around it is aligned with the item. Documents that may have
+one are set aside as they are read, so no other text is ever shuffled to be aligned.
 
 Words are compared in lower case and without punctuation.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.alignment import MATCH, align
-from stockloom.llm.arrays import GOLDEN, by_bytes, even_slices, flat, list_array, offsets_of, owners, runs
+from stockloom.llm.arrays import GOLDEN, by_bytes, even_slices, flat, list_array, offsets_of, owners, runs, struct_array
 from stockloom.llm.corpus import join_by_document, spread, stored, text_key, texts, without
 from stockloom.llm.units import Words
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
@@ -31,9 +32,10 @@ SEED_WORDS = range(2, 7)
 # Frequencies are smoothed as if the corpus had this many more words, so that in a small one no word seems common.
 UNSEEN_WORDS = 100_000
 
-# A sieve is a bitmap with so many bits per hash, up to 32 MB. A fuller one only lets more through to the exact join.
+# A sieve is a Bloom filter with so many bits per hash, up to 32 MB. A fuller one only lets more on to the exact join.
 SIEVE_BITS_PER_HASH = 1 << 12
 MAX_SIEVE_BITS = 28
+PROBE_SHIFTS = (0, MAX_SIEVE_BITS)
 
 CELLS_AT_ONCE = 1 << 16
 
@@ -64,8 +66,9 @@ def leaks(
     items = stored(items.withColumn("item", F.monotonically_increasing_id()))
 
     seeds = stored(_seeds(docs, items, seed_bits))
-    hits = docs.mapInArrow(partial(_hits, _sieve(seeds, "seed")), "doc_id long, text_key long, seed long, at long")
-    seeded = lookup(stored(hits), seeds, ["seed"], "inner", max_bytes=FIXED_TABLE_BYTES)
+    suspects = stored(_suspects(docs, seeds))
+    hits = suspects.select("doc_id", "text_key", F.inline("hits"))
+    seeded = lookup(hits, seeds, ["seed"], "inner", max_bytes=FIXED_TABLE_BYTES)
 
     # Seeds that put the item at about the same place share a passage, which leaves an item's length for insertions.
     origin, size = F.col("at") - F.col("item_at"), F.col("item_words")
@@ -74,7 +77,8 @@ def leaks(
     )
     passages = lookup(passages, items, ["item"], "inner", spread_by=["doc_id"], max_bytes=FIXED_TABLE_BYTES)
     wanted = F.collect_list(F.struct("item", "item_id", "words", "low", "high")).alias("passages")
-    aligned = join_by_document(docs, passages.groupBy("doc_id", "text_key").agg(wanted), "inner").mapInArrow(
+    passages = passages.groupBy("doc_id", "text_key").agg(wanted)
+    aligned = join_by_document(suspects.drop("hits"), passages, "inner").mapInArrow(
         _align_passages, "doc_id long, text_key long, item_id long, item_words long, score long, start long, end long"
     )
 
@@ -110,10 +114,17 @@ def _seeds(docs: DataFrame, items: DataFrame, seed_bits: float) -> DataFrame:
     return weighed.mapInArrow(partial(_rare_grams, seed_bits), "item long, item_words long, item_at long, seed long")
 
 
+def _suspects(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The documents with grams that may be seeds, each with those `hits`."""
+    with_hits = docs.withColumn("hits", F.lit(None).cast("array<struct<seed: long, at: long>>")).schema
+    return docs.mapInArrow(partial(_with_hits, _sieve(seeds, "seed")), with_hits)
+
+
 def _sieve(rows: DataFrame, hashes: str) -> Broadcast:
-    """A bitmap of bounded size with a bit set for the leading bits of each hash."""
+    """A bitmap of bounded size in which each hash sets a bit per probe, chosen by a stretch of its own bits."""
     bits = min(MAX_SIEVE_BITS, ((rows.count() + 1) * SIEVE_BITS_PER_HASH).bit_length())
-    slots = rows.select(F.shiftrightunsigned(hashes, 64 - bits).alias("slot"))
+    probes = (F.shiftrightunsigned(F.shiftleft(hashes, shift), 64 - bits) for shift in PROBE_SHIFTS)
+    slots = rows.select(F.explode(F.array(*probes)).alias("slot"))
     cells = slots.groupBy(F.shiftright("slot", 6).alias("cell"))
     cells = cells.agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << bits - 6, "<i8")
@@ -122,9 +133,13 @@ def _sieve(rows: DataFrame, hashes: str) -> Broadcast:
 
 
 def _passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = (hashes >> 62 - len(sieve).bit_length()).view(np.int64)
-    near = np.flatnonzero(sieve[slots >> 3])
-    return near[sieve[slots[near] >> 3] >> (slots[near] & 7) & 1 == 1]
+    passing = np.arange(len(hashes))
+    for shift in PROBE_SHIFTS:
+        slots = (hashes << shift >> 62 - len(sieve).bit_length()).view(np.int64)
+        near = np.flatnonzero(sieve[slots >> 3])
+        near = near[sieve[slots[near] >> 3] >> (slots[near] & 7) & 1 == 1]
+        passing, hashes = passing[near], hashes[near]
+    return passing
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -172,16 +187,20 @@ def _rare_grams(seed_bits: float, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(list(seeds), names=["item", "item_words", "item_at", "seed"])
 
 
-def _hits(sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_hits(sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text"):
         words, starts = _words(batch["text"])
+        found = []
         for n, hashes in _grams(words):
             first = _passing(sieve.value, hashes)
             first = first[first + n <= starts[owners(starts, first) + 1]]
-            row = owners(starts, first)
-            hits = batch.select(["doc_id", "text_key"]).take(row)
-            hits = hits.append_column("seed", pa.array(hashes[first].view(np.int64)))
-            yield hits.append_column("at", pa.array(first - starts[row]))
+            found.append((first, hashes[first].view(np.int64)))
+        first, seeds = map(np.concatenate, zip(*found))
+        order = np.argsort(first)
+        row = owners(starts, first[order])
+        hits = struct_array(seed=seeds[order], at=first[order] - starts[row])
+        opens, counts = runs(row)
+        yield batch.take(row[opens]).append_column("hits", list_array(hits, counts))
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

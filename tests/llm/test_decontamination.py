@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
-from stockloom.llm import decontamination, queries
+from stockloom.llm import corpus, decontamination, queries
 from stockloom.llm.alignment import GAP, MATCH, MISMATCH, align
 from tests.llm.corpora import documents, edited, frame, odd_rows, prose, table_rows, with_clashing_columns, with_ids
 from tests.support import rows
@@ -60,6 +60,22 @@ def test_an_item_keeps_its_seeds_when_most_documents_have_it_or_its_words_are_co
     assert rows(found, "doc_id", "item_id") == [*((n, 1) for n in range(3000)), (5001, 2)]
 
 
+def test_only_texts_with_a_seed_are_shuffled_when_the_passages_are_too_many_to_broadcast(
+    spark, as_if_large, monkeypatch
+):
+    item, joined = prose("item", 40), []
+
+    def recording_join(docs, findings, how):
+        joined.append(docs.count())
+        return corpus.join_by_document(docs, findings, how)
+
+    monkeypatch.setattr(corpus, "FINDINGS_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "join_by_document", recording_join)
+    docs = documents(spark, [(n, f"{prose(n, 500)} {item * (n < 3)}") for n in range(300)])
+    assert rows(decontamination.leaks(docs, benchmark(spark, [(1, item)])), "doc_id") == [(0,), (1,), (2,)]
+    assert joined == [3]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     items = [(1, None), (2, ""), (3, "byte"), (None, prose("long", 30)), (5, prose("one", 60)), (4, prose("one", 60))]
