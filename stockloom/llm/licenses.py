@@ -19,7 +19,7 @@ from stockloom.llm.license_templates import PHRASES, TEMPLATES, Template
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 
 # In lower-cased text: a run of digits, letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def scan(
