@@ -146,8 +146,12 @@ def _matches(scanned: DataFrame, templates: Sequence[Template], threshold: float
     schema = "template int, label string, family string, wanted array<long>, needed int, wanted_pairs array<string>"
     postings = literal_table(scanned.sparkSession, indexed, schema).select("*", _prefix(wanted, needed, "wanted_at"))
     order = F.lit(rarest_first).cast("array<string>")
+
+    # Most blocks hold only common words, which are in no template's prefix, and need not be put in order.
+    prefix_ranks = {number for each in indexed for number in each["wanted"][: len(each["wanted"]) - each["needed"] + 1]}
+    prefix_words = [word for word in rarest_first if rank[word] in prefix_ranks]
     probes = (
-        blocks.where(F.size("words") >= fewest)
+        blocks.where((F.size("words") >= fewest) & F.exists("words", lambda word: word.isin(prefix_words)))
         .withColumn("held", F.sort_array(F.transform("words", lambda word: F.array_position(order, word))))
         .select("row", "doc_id", "block", "held", "pairs", _prefix(held, F.lit(fewest), "held_at"))
     )
