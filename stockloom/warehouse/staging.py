@@ -219,9 +219,10 @@ def _stage_feed(tables: TableSet, sources: Extracts, feed: str) -> dict:
             seen = seen.union(tables.read(REFUSED_DOCKETS).select(*key))
         new = first_copies(sources, feed).join(overlapping(seen, sources[feed], key[0]), list(key), "left_anti")
         sources = sources.replacing(**{feed: new})
+    writes = [lambda: tables.append(staging.table, staging.records(sources).sortWithinPartitions("captured_at"))]
     if has_quarantine:
-        tables.append(REFUSED_DOCKETS, refused_dockets(sources))
-    tables.append(staging.table, staging.records(sources).sortWithinPartitions("captured_at"))
+        writes.append(lambda: tables.append(REFUSED_DOCKETS, refused_dockets(sources)))
+    run_together(tables.spark, *writes)
     return {"table": staging.table, "folder": tables.folders(staging.table)[-1], "read_before": None}
 
 
