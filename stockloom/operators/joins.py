@@ -66,7 +66,7 @@ def _salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, row_hash: Column, salt: Column) -> DataFrame:
-        typed = side.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
+        typed = side.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in key})
         hashed = typed.withColumn("_key_hash", key_hash)
         if fits_broadcast(busy, BUSY_KEYS_BYTES):
             marked = hashed.join(F.broadcast(busy), "_key_hash", "left")

@@ -55,6 +55,11 @@ class TestWithBusyKeys:
         assert rows(actual, "id", "sum", "last") == rows(expected)
         assert largest_share(blocks, "key", ordering.BLOCK) < 0.2
 
+    def test_a_computed_struct_key_joins_its_stored_copy(self, skewed):
+        keyed = skewed.select("id", "key", F.struct(F.xxhash64("key").alias("hash")).alias("digest"))
+        table = keyed.select("digest", F.col("key").alias("found")).distinct()
+        assert rows(joins.lookup(keyed, table, ["digest"]), "id", "found") == rows(skewed, "id", "key")
+
     def test_blocks_never_exceed_the_bound(self, skewed):
         blocks, is_cut = ordering.bounded_blocks(skewed, ["key"], ["time", "id"], limit=20)
         assert is_cut
