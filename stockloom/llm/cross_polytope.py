@@ -1,7 +1,7 @@
 """Cross-polytope hashing with fast Hadamard rotations and multiprobe (Andoni et al., 2015)."""
 
 from dataclasses import dataclass
-from math import ceil, log
+from math import acos, ceil, comb, log, pi
 
 import numpy as np
 
@@ -14,6 +14,9 @@ HADAMARD_ROUNDS = 3
 BUCKETS_PER_VECTOR = 16
 TRIAL_PAIRS = 2_000
 
+# The share of pairs right at the cosine whose sketches may differ in more bits than `sketch_distance`.
+SKETCH_MISSES = 1e-6
+
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
@@ -42,8 +45,7 @@ class CrossPolytopeHash:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For unit vectors of one length, the buckets per vector, table and probe. Probe 0 is the vector's home."""
         n, length = vectors.shape
-        padded = np.zeros((max(AXES, 1 << (length - 1).bit_length()), n), np.float32)
-        padded[:length] = vectors.T
+        padded = _as_columns(vectors)
         shape = self.tables, self.polytopes, HADAMARD_ROUNDS, len(padded), 1
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
 
@@ -59,6 +61,19 @@ class CrossPolytopeHash:
             found.append(codes)
         return np.stack(found, axis=1).view(np.int64)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For unit vectors of one length, a bit per axis: the sign after a rotation that no table uses."""
+        padded = _as_columns(vectors)
+        signs = np.random.default_rng([self.seed, 1]).choice(np.float32([-1, 1]), (HADAMARD_ROUNDS, len(padded), 1))
+        return np.packbits(rotate(padded, signs)[:AXES].T > 0).view(np.uint64)
+
+
+def sketch_distance(cosine: float) -> int:
+    """The most bits in which the sketches of a pair at the cosine differ. Each does with a chance of angle over pi."""
+    chance = max(acos(cosine) / pi, 1 / AXES)
+    shares = [comb(AXES, bits) * chance**bits * (1 - chance) ** (AXES - bits) for bits in range(AXES + 1)]
+    return int(np.searchsorted(np.cumsum(shares), 1 - SKETCH_MISSES))
+
 
 def reaches(visitor: np.ndarray, resident: np.ndarray) -> np.ndarray:
     """For pairs of vectors, given by their probes in one table, whether the first probes the home of the second."""
@@ -82,8 +97,19 @@ def rotate(columns: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return columns
 
 
+def _as_columns(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as columns, padded with zeros to a power of two."""
+    n, length = vectors.shape
+    padded = np.zeros((max(AXES, 1 << (length - 1).bit_length()), n), np.float32)
+    padded[:length] = vectors.T
+    return padded
+
+
 def _nearest_vertices(rotated: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vertices nearest to each row, and their squared gaps to the nearest."""
-    axes = np.argsort(-np.abs(rotated), axis=1)[:, :count]
+    """The vertices nearest to each row, and their squared gaps to the nearest. Ties fall to the first axis."""
+    left, axes = np.abs(rotated, order="C"), np.empty((len(rotated), min(count, AXES)), np.int64)
+    for nearest in axes.T:
+        nearest[:] = left.argmax(axis=1)
+        left[np.arange(len(left)), nearest] = -1
     along = np.take_along_axis(rotated, axes, 1)
     return (2 * axes + (along < 0)).astype(np.uint64), (np.abs(along[:, :1]) - np.abs(along)) ** 2

@@ -1,6 +1,6 @@
 """Near-duplicate vectors: candidates from cross-polytope buckets, each verified by its exact cosine."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import even_slices, flat, list_array, offsets_of, runs
 from stockloom.llm.components import with_component_ids
-from stockloom.llm.corpus import spread, stored
-from stockloom.llm.cross_polytope import CrossPolytopeHash, reaches, unit_rows
+from stockloom.llm.corpus import stored
+from stockloom.llm.cross_polytope import CrossPolytopeHash, reaches, sketch_distance, unit_rows
+from stockloom.llm.screening import Screen
 from stockloom.llm.tiles import TILE_ROWS, tiles
 from stockloom.operators.graph import local_roots
 from stockloom.operators.joins import lookup
@@ -56,6 +57,7 @@ def near_duplicates(
 
     No link is below the threshold. A pair right at it is found with probability `recall`, closer ones more surely,
     and identical vectors always. Links are counted where they are verified, in tiles of bounded size, and never listed.
+    A vector goes only to the buckets in which its sketch meets a similar one (see `screening`).
 
     Returns `vec_id`, `n_links` (other rows linked directly), `component_id` (the smallest id reachable) and `kept`.
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and neither do vectors
@@ -67,28 +69,35 @@ def near_duplicates(
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = embeddings.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "embedding")
 
-    vectors = rows.where(usable)
-    distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-    nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    # Results return to the copies of a vector by 128 bits of hash, so that the vectors need not travel again.
+    digest = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
+    vectors = rows.where(usable).withColumn("digest", digest)
+    copies = vectors.groupBy("digest", "embedding").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+    nodes = stored(copies.withColumn("node", F.monotonically_increasing_id()))
     hashing = CrossPolytopeHash.for_recall(nodes.count(), min_cosine, recall, probes, seed)
-    links = stored(_links(nodes.drop("least_id"), hashing, min_cosine, tile_rows))
+    links = stored(_links(nodes.select("node", "copies", "embedding"), hashing, min_cosine, tile_rows))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     edges = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     settled = with_component_ids(nodes, edges).join(degrees, "node", "left")
-    settled = stored(settled.select("embedding", n_links.alias("n_links"), "component_id"))
-    linked = lookup(vectors, settled, ["embedding"], "inner", spread_by=["vec_id"]).drop("embedding")
+    settled = stored(settled.select("digest", n_links.alias("n_links"), "component_id"))
+    linked = lookup(vectors.select("vec_id", "digest"), settled, ["digest"], "inner").drop("digest")
     alone = rows.where(~usable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def _links(nodes: DataFrame, hashing: CrossPolytopeHash, min_cosine: float, tile_rows: int) -> DataFrame:
-    """Rows of a `node`, some number of its `links`, and a `root` to which those connect it."""
-    with_buckets = nodes.withColumn("buckets", F.lit(None).cast("array<long>")).schema
-    hashed = stored(spread(nodes).mapInArrow(partial(_hash_vectors, hashing), with_buckets))
-    probed = hashed.select("node", F.posexplode("buckets").alias("probe", "bucket"))
-    entries = probed.select("bucket", "node", (F.col("probe") % hashing.probes == 0).alias("at_home"))
+    """Rows of a `node`, some number of its `links`, and a `root` to which those connect it.
+
+    The nodes are a stored table, so a task that is run again packs the same batches. Those that pass the screen are
+    hashed a second time, which saves keeping the buckets of all others.
+    """
+    screen = Screen(nodes.count() * hashing.tables * hashing.probes, sketch_distance(min_cosine))
+    entries = stored(screen.entries(nodes.mapInArrow(partial(_probe, hashing, screen), screen.parcels.schema)))
+    suspects = nodes.join(entries.select("node"), "node", "left_semi")
+    with_buckets = suspects.withColumn("buckets", F.lit(None).cast("array<long>")).schema
+    hashed = suspects.mapInArrow(partial(_with_buckets, hashing), with_buckets)
     met = tiles(entries, hashed, tile_rows).where((F.size("visitors") > 0) & (F.size("residents") > 0))
     met = met.withColumn("length", F.size(F.get("residents", 0)["embedding"]))
     return met.mapInArrow(partial(_verify, hashing, min_cosine), "node long, root long, links long")
@@ -100,13 +109,25 @@ def _of_one_length(batch: pa.RecordBatch, lengths: np.ndarray) -> Iterator[pa.Re
         yield batch if count == len(batch) else batch.take(order[first : first + count])
 
 
-def _hash_vectors(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows at a time, whose vectors have the same length, and those vectors scaled to 1."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for some in even_slices(lengths, NUMBERS_AT_ONCE):
             for rows in _of_one_length(batch[some], lengths[some]):
-                buckets = hashing.buckets(unit_rows(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)))
-                yield rows.append_column("buckets", list_array(buckets.ravel(), np.full(len(rows), buckets[0].size)))
+                yield rows, unit_rows(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
+
+
+def _probe(hashing: CrossPolytopeHash, screen: Screen, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        parts = [(rows["node"], hashing.buckets(unit), hashing.sketches(unit)) for rows, unit in _unit_vectors([batch])]
+        yield from screen.pack(*map(np.concatenate, zip(*parts))).to_batches()
+
+
+def _with_buckets(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, unit in _unit_vectors(batches):
+        buckets = hashing.buckets(unit)
+        yield rows.append_column("buckets", list_array(buckets.ravel(), np.full(len(rows), buckets[0].size)))
 
 
 def _verify(
