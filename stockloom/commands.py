@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.catalog import named_queries
 from stockloom.checkout import in_turn, options
-from stockloom.forecasting import block_risk, demand
+from stockloom.forecasting import block_risk, demand, replenishment
 from stockloom.operators.frames import one_row
 from stockloom.orders import actions, board
 from stockloom.plans import build, onboarding, publish
@@ -167,7 +167,11 @@ COMMANDS = {
         "cancel-overdue": actions.cancel_overdue,
     },
     ("publish", "Hand reports to their readers"): {"reports": publish.publish, "stock-csv": publish.export_stock},
-    ("learn", "Train and apply the models"): {"demand": forecast_demand, "block-risk": score_block_risk},
+    ("learn", "Train and apply the models"): {
+        "demand": forecast_demand,
+        "replenishment": replenishment.suggest_orders,
+        "block-risk": score_block_risk,
+    },
     ("stream", "Start, stop and watch the streams"): {
         "load": events.load_warehouse,
         "balances": events.keep_balances,

@@ -83,6 +83,11 @@ def _features(weeks: DataFrame) -> DataFrame:
     return rated.withColumn("rate_with_trend", F.col("season_rate") * now / usually)
 
 
+def shelf_features(events: DataFrame, history_end: date) -> DataFrame:
+    """What the model learns from and is applied to: a stored row per shelf and week up to `history_end`."""
+    return materialize(_features(materialize(weekly_units(events, history_end))))
+
+
 def train(tables: TableSet, features: DataFrame) -> None:
     """Learn from every week of every shelf that has a week before it, and save the model, if there is such a week.
 
@@ -97,17 +102,22 @@ def train(tables: TableSet, features: DataFrame) -> None:
         save_model(tables, MODEL, pipeline.fit(examples))
 
 
+def weekly_rates(tables: TableSet, features: DataFrame) -> DataFrame:
+    """Each shelf's latest features, with the saved model's `weekly_rate` for the week to come, else the season's."""
+    model = load_model(tables, MODEL)
+    current = features.where("week = 0")
+    rates = model.transform(current) if model else current.withColumn("prediction", F.col("season_rate"))
+    return rates.withColumn("weekly_rate", F.greatest("prediction", F.lit(0.0)))
+
+
 def forecast(tables: TableSet, features: DataFrame) -> DataFrame:
     """The saved model's forecast for each shelf, next to last week's units as a baseline and the actual units.
 
     The model gives a rate of sale. The forecast is the median count at that rate, which has the least absolute error.
     """
-    model = load_model(tables, MODEL)
-    current = features.where("week = 0")
-    rates = model.transform(current) if model else current.withColumn("prediction", F.col("season_rate"))
-    return rates.selectExpr(
+    return weekly_rates(tables, features).selectExpr(
         *SHELF,
-        "double(floor(greatest(prediction, 0) + 1 / 3)) AS forecast_units",
+        "double(floor(weekly_rate + 1 / 3)) AS forecast_units",
         "units AS baseline_units",
         "next_units AS actual_units",
     )
@@ -115,7 +125,7 @@ def forecast(tables: TableSet, features: DataFrame) -> DataFrame:
 
 def train_and_forecast(tables: TableSet, events: DataFrame, history_end: date) -> DataFrame:
     """Store a new model, its forecast and its error next to the baseline's in one commit; return the forecast."""
-    features = materialize(_features(materialize(weekly_units(events, history_end))))
+    features = shelf_features(events, history_end)
     train(tables, features)
     forecasts = tables.replace(FORECAST, forecast(tables, features))
     errors = forecasts.agg(

@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.forecasting import block_risk, demand
+from stockloom.forecasting import block_risk, demand, replenishment
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse.staging import checkout_records
@@ -19,6 +19,13 @@ def demand_forecast(
     return demand.train_and_forecast(TableSet.open(spark, output_dir), events, history_end)
 
 
+def replenishment_orders(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, history_end: date = date(2026, 4, 29)
+) -> DataFrame:
+    """The cartons that each store should order of each product, at the rates of sale learned up to `history_end`."""
+    return replenishment.suggest_orders(TableSet.open(spark, output_dir), from_extracts(spark, source_dir), history_end)
+
+
 def checkout_block_risk(
     spark: SparkSession,
     source_dir: str,

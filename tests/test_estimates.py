@@ -15,7 +15,6 @@ from stockloom.reports.queries import capture_lag_quantiles, distinct_receipts_e
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse.state import from_extracts
 from tests.chain import sale, stock_check
-from tests.chain import sale
 from tests.support import defined_rows, rows
 
 HISTORY_END = date(2026, 4, 22)
