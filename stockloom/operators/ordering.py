@@ -1,7 +1,9 @@
 """Row numbers and running values without a window over a whole table or a whole busy key."""
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ PLACE_BITS = 33
 
 BLOCK = "_block"
 
+# A range that one task sorts holds about so many groups' worth of rows, and is judged by so many sampled keys.
+GROUPS_PER_RANGE = 5
+SAMPLES_PER_RANGE = 50
+LEAST_SAMPLES_PER_RANGE = 5
+
 
 def _placed(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort by range and write each row with a place that rises in that order, so no later failure can change it."""
@@ -35,6 +42,45 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     return placed.withColumn(name, F.lit(list(starts))[partition] + F.col(name).bitwiseAND((1 << PLACE_BITS) - 1))
 
 
+def number_in_ranges(
+    rows: DataFrame, order: Sequence[Column], name: str, after: int = 0, census: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """Like `number_rows`, but with no stored copy, for rows that are cheap to compute and used once. Also counts them.
+
+    The order is ascending, over whole numbers and texts. It is cut into ranges of bounded size at keys that are fixed
+    beforehand, so the ranges can be counted without a shuffle, and a task that is run again gives the same numbers.
+    A cheaper `census` may be counted in place of the rows: per key, its `weight` must add up to their number.
+    """
+    census = rows.withColumn("weight", F.lit(1)) if census is None else census
+    key, passed = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(order))), F.col("_range")
+    cuts = _range_cuts(census, key)
+    listed = F.from_json(F.lit(json.dumps(cuts)), rows.select(F.array(key)).schema[0].dataType)
+
+    def ranged(frame: DataFrame) -> DataFrame:
+        """A binary search for the number of cuts at or below each key."""
+        frame = frame.withColumns({"_key": key, "_range": F.lit(0)})
+        for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+            is_beyond = F.get(listed, passed + (step - 1)) <= F.col("_key")
+            frame = frame.withColumn("_range", F.when(is_beyond, passed + step).otherwise(passed))
+        return frame.drop("_key")
+
+    sizes = dict(ranged(census).groupBy("_range").sum("weight").collect())
+    starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=after + 1))
+    in_order = ranged(rows).repartitionById(len(starts), passed).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1)
+    return in_order.withColumn(name, F.lit(starts)[passed] + place).drop("_range"), sum(sizes.values())
+
+
+def _range_cuts(rows: DataFrame, key: Column) -> list[dict]:
+    """Evenly spaced keys of a thin sample: enough to bound the ranges and, if there are the rows, to use all cores."""
+    spark = rows.sparkSession
+    share = min(1.0, SAMPLES_PER_RANGE / (GROUPS_PER_RANGE * rows_per_group(spark)))
+    [sample] = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(key))).first()
+    for_cores = min(spark.sparkContext.defaultParallelism, len(sample) // LEAST_SAMPLES_PER_RANGE)
+    ranges = max(ceil(len(sample) / SAMPLES_PER_RANGE), for_cores)
+    return [sample[index * len(sample) // ranges].asDict() for index in range(1, ranges)]
+
+
 def number_within(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], name: str, count_name: str | None = None
 ) -> DataFrame:

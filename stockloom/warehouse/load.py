@@ -3,7 +3,6 @@
 Everything that a pass writes becomes visible in one commit. After a stop the same records are simply still waiting.
 """
 
-from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -14,10 +13,10 @@ from stockloom.functions.clock import DAY, tick_at_or_before
 from stockloom.operators.dedup import first_per_key
 from stockloom.operators.frames import no_rows, one_row, stack
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
-from stockloom.operators.ordering import number_rows
+from stockloom.operators.ordering import number_in_ranges
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
-from stockloom.sources.scratch import temporary_scratch
+from stockloom.sources.scratch import materialize, temporary_scratch
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import staging
 from stockloom.warehouse.dimensions import DIM_PRODUCT, DIM_STORE, upsert_products, upsert_stores, write_calendar
@@ -160,25 +159,28 @@ def _prepare(tables: TableSet, sources: Extracts) -> None:
     run_together(tables.spark, *steps)
 
 
-def _judge_waiting(
-    tables: TableSet, sources: Extracts, earliest: Column, captured_before: datetime | None
-) -> DataFrame:
-    """Validate the unread and the rejected records, and give the valid ones the next event ids.
+def _waiting(tables: TableSet, unread: DataFrame) -> DataFrame:
+    """The unread and the rejected records. The latter have no `entered_at`."""
+    retried = [tables.read(REJECTED).select(unread.columns)] if REJECTED in tables else []
+    return stack([unread.withColumn("entered_at", F.col("captured_at")), *retried])
+
+
+def _append_events(tables: TableSet, judged: DataFrame, census: DataFrame, earliest: Column, run_id: int) -> int:
+    """Give the valid records the next event ids and write them as they are sorted; return how many they are.
 
     Retried records all arrive as the pass starts, so they come first and go by their own time.
     """
-    waiting = staging.take_unread_records(tables, captured_before)
-    retried = [tables.read(REJECTED).select(waiting.columns)] if REJECTED in tables else []
-    waiting = stack([waiting.withColumn("entered_at", F.col("captured_at")), *retried])
-
-    judged = validate(waiting, sources, tables.read(DIM_PRODUCT), tables.read(DIM_STORE))
-    loaded_first = [~has_status("loaded"), F.asc_nulls_first("entered_at"), "event_ts", "source_ref"]
-    return number_rows(judged, loaded_first, "event_id", after=last_event_id(tables)).withColumns(
-        {
-            "event_id": F.when(has_status("loaded"), F.col("event_id")),
-            "entered_at": F.when(has_status("loaded"), F.greatest("entered_at", earliest)),
-        }
-    )
+    order = [F.unix_micros("entered_at"), F.unix_micros("event_ts"), F.col("source_ref")]
+    valid = judged.where(has_status("loaded"))
+    numbered, count = number_in_ranges(valid, order, "event_id", last_event_id(tables), census)
+    # Stated anew, the status need not travel through the sort.
+    stamps = {"load_status": F.lit("loaded"), "entered_at": F.greatest("entered_at", earliest)}
+    events = to_events(numbered.withColumns(stamps | {"etl_run_id": F.lit(run_id)}))
+    written = tables.append(FACT, enforce_event_rules(events), partition_by=["business_month"])
+    if count:
+        latest = written.where(F.col("event_id") == last_event_id(tables) + count)
+        [tables.marks[ENTERED_THROUGH]] = latest.agg(F.unix_micros(F.max("entered_at"))).first()
+    return count
 
 
 def load_waiting(
@@ -196,30 +198,31 @@ def load_waiting(
     started_at, run_id = datetime.now(UTC), tables.marks.get("last_run_id", 0) + 1
     previous = F.timestamp_micros(F.lit(tables.marks.get(ENTERED_THROUGH)).cast("long"))
     with temporary_scratch(tables.spark):
-        judged = _judge_waiting(tables, sources, F.greatest(previous, F.lit(starts_at)), captured_before)
-        judged = judged.withColumn("etl_run_id", F.lit(run_id))
-        per_status = judged.groupBy("load_status").agg(F.count("*"), F.unix_micros(F.max("entered_at")))
-        totals, *_ = run_together(
+        waiting = _waiting(tables, staging.take_unread_records(tables, captured_before))
+        judged = validate(waiting, sources, tables.read(DIM_PRODUCT), tables.read(DIM_STORE), reused=True)
+        left_out = materialize(judged.where(~has_status("loaded")))
+        # The events are the waiting records less those left out, which can be counted without judging them again.
+        census = stack([waiting.withColumn("weight", F.lit(1)), left_out.withColumn("weight", F.lit(-1))])
+        no_event = {"entered_at": F.lit(None).cast("timestamp"), "event_id": F.lit(None).cast("long")}
+        left_out = left_out.withColumns(no_event | {"etl_run_id": F.lit(run_id)})
+        loaded, skipped, rejected = run_together(
             tables.spark,
-            per_status.collect,
-            lambda: tables.append(FACT, enforce_event_rules(to_events(judged)), partition_by=["business_month"]),
-            lambda: tables.append(SKIPPED, judged.where(has_status("skipped"))),
-            lambda: tables.replace(REJECTED, judged.where(has_status("rejected"))),
+            lambda: _append_events(tables, judged, census, F.greatest(previous, F.lit(starts_at)), run_id),
+            lambda: tables.append(SKIPPED, left_out.where(has_status("skipped"))).count(),
+            lambda: tables.replace(REJECTED, left_out.where(has_status("rejected"))).count(),
         )
-    counts = Counter({status: count for status, count, _ in totals})
-    tables.marks.update({ENTERED_THROUGH: latest for status, _, latest in totals if status == "loaded"})
-    if not counts:
+    if not loaded + skipped + rejected:
         return None
     run = LoadRun(
         etl_run_id=run_id,
         triggered_by=triggered_by,
         started_at=started_at,
         captured_before=captured_before,
-        rows_read=counts.total(),
-        rows_loaded=counts["loaded"],
-        rows_rejected=counts["rejected"],
-        rows_skipped=counts["skipped"],
-        last_event_id=last_event_id(tables) + counts["loaded"],
+        rows_read=loaded + skipped + rejected,
+        rows_loaded=loaded,
+        rows_rejected=rejected,
+        rows_skipped=skipped,
+        last_event_id=last_event_id(tables) + loaded,
     )
     tables.append(RUN_LOG, one_row(tables.spark, asdict(run), RUN_SCHEMA))
     tables.marks.update(last_run_id=run_id, last_event_id=run.last_event_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.clock import business_date, start_of_business_day
 from stockloom.functions.text import fill_in, translate_code
 from stockloom.operators.frames import side_by_side
-from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, catalogue_bytes, fits_broadcast, lookup
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize
@@ -69,10 +69,13 @@ def _store_standing(store_codes: DataFrame, stores: DataFrame) -> DataFrame:
     return store_codes.select("source_system", "source_code", "store_code").join(known, "store_code", "left")
 
 
-def validate(records: DataFrame, sources: Extracts, products: DataFrame, stores: DataFrame) -> DataFrame:
+def validate(
+    records: DataFrame, sources: Extracts, products: DataFrame, stores: DataFrame, reused: bool = False
+) -> DataFrame:
     """Add the warehouse's store codes, the business date, `load_status`, `reason` and `note` to staged records.
 
-    Surrogate keys come along if the dimensions have them.
+    Surrogate keys come along if the dimensions have them. If the result is to be `reused` and the items are too many
+    to broadcast, their join is stored, so that the records are shuffled only once.
     """
     # Stored once, these cost a scan each time the result is computed, and not their whole plans.
     items, sites = run_together(
@@ -82,7 +85,10 @@ def validate(records: DataFrame, sources: Extracts, products: DataFrame, stores:
     )
     pickups = sites.withColumnsRenamed({name: f"pickup_{name}" for name in sites.columns if name != "source_system"})
 
-    placed = lookup(records, items, ["item_no"], spread_by=["source_ref"])
+    item_bytes = catalogue_bytes(sources.spark)
+    placed = lookup(records, items, ["item_no"], spread_by=["source_ref"], max_bytes=item_bytes)
+    if reused and not fits_broadcast(items, item_bytes):
+        placed = materialize(placed)
     for codes, code in ((sites, "source_code"), (pickups, "pickup_source_code")):
         placed = lookup(placed, codes, ["source_system", code], spread_by=["source_ref"], max_bytes=FIXED_TABLE_BYTES)
 

@@ -7,8 +7,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from stockloom.operators import dedup
-from stockloom.warehouse import staging
+from stockloom.operators import dedup, ordering
+from stockloom.settings import ROWS_PER_GROUP
+from stockloom.warehouse import load, staging
 from tests.chain import at
 from tests.support import rows, settings
 from tests.test_increments import rows_read
@@ -68,3 +69,29 @@ def test_first_arrivals_are_exact_however_many_keys_repeat(spark, as_if_large, m
     history = spark.range(40).selectExpr("id % 20 + 20 AS key")
     firsts = dedup.first_arrivals(arrivals, ["key"], ["time"], history)
     assert rows(firsts) == [(key, key) for key in range(100) if not 20 <= key < 40]
+
+
+def test_a_load_writes_each_record_to_staging_and_to_the_fact_and_nowhere_else(trade, reopen, work):
+    tables = reopen()
+    with work() as done:
+        load.load_pass(tables, trade)
+    assert tables.read(load.FACT).where("event_id = sale_no + 1").count() == SALES
+    assert done["rows_written"] < 2.2 * SALES
+
+
+def test_ranges_are_numbered_without_gaps_and_split_a_crowded_instant(spark, as_if_large):
+    records = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN -id END AS time", "string(id) AS ref")
+    numbered, count = ordering.number_in_ranges(records, [F.col("time"), F.col("ref")], "n", after=2**40)
+    in_order = sorted(rows(records), key=lambda row: (row[0] is not None, row))
+    assert count == 900
+    assert rows(numbered, "n", "time", "ref") == [(n, *row) for n, row in enumerate(in_order, 2**40 + 1)]
+    assert max(Counter(rows(numbered, F.spark_partition_id())).values()) < 200
+
+
+def test_rejected_records_in_every_range_leave_no_gap_in_the_event_ids(spark, trade, reopen):
+    sales = trade["till_lines"].withColumn("item_no", F.expr("if(sale_no % 2 = 0, item_no, 'P003')"))
+    tables = reopen()
+    with settings(spark, {ROWS_PER_GROUP: "2000"}):
+        run = load.load_pass(tables, trade.replacing(till_lines=sales))
+    assert (run.rows_loaded, run.rows_rejected) == (SALES // 2, SALES // 2)
+    assert tables.read(load.FACT).where("event_id = sale_no div 2 + 1").count() == SALES // 2
