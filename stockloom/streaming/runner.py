@@ -107,7 +107,7 @@ class Stream:
         """
 
         def apply_to_feeds(tables: TableSet, batch: DataFrame) -> None:
-            batch = materialize(batch)
+            batch = materialize(batch, compact=True)
             feeds = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_KEYS}
             apply(tables, master_data().replacing(**feeds))
 

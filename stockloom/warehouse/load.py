@@ -200,7 +200,7 @@ def load_waiting(
     with temporary_scratch(tables.spark):
         waiting = _waiting(tables, staging.take_unread_records(tables, captured_before))
         judged = validate(waiting, sources, tables.read(DIM_PRODUCT), tables.read(DIM_STORE), reused=True)
-        left_out = materialize(judged.where(~has_status("loaded")))
+        left_out = materialize(judged.where(~has_status("loaded")), compact=True)
         # The events are the waiting records less those left out, which can be counted without judging them again.
         census = stack([waiting.withColumn("weight", F.lit(1)), left_out.withColumn("weight", F.lit(-1))])
         no_event = {"entered_at": F.lit(None).cast("timestamp"), "event_id": F.lit(None).cast("long")}

@@ -88,7 +88,7 @@ def validate(
     item_bytes = catalogue_bytes(sources.spark)
     placed = lookup(records, items, ["item_no"], spread_by=["source_ref"], max_bytes=item_bytes)
     if reused and not fits_broadcast(items, item_bytes):
-        placed = materialize(placed)
+        placed = materialize(placed, compact=True)
     for codes, code in ((sites, "source_code"), (pickups, "pickup_source_code")):
         placed = lookup(placed, codes, ["source_system", code], spread_by=["source_ref"], max_bytes=FIXED_TABLE_BYTES)
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stockloom.operators import dedup, ordering
 from stockloom.settings import ROWS_PER_GROUP
+from stockloom.sources.schemas import FEED_KEYS
+from stockloom.streaming.replay import replay
+from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, staging
 from tests.chain import at
 from tests.support import rows, settings
@@ -95,3 +98,15 @@ def test_rejected_records_in_every_range_leave_no_gap_in_the_event_ids(spark, tr
         run = load.load_pass(tables, trade.replacing(till_lines=sales))
     assert (run.rows_loaded, run.rows_rejected) == (SALES // 2, SALES // 2)
     assert tables.read(load.FACT).where("event_id = sale_no div 2 + 1").count() == SALES // 2
+
+
+def test_a_stream_keeps_compact_copies_of_its_batches(spark, trade, output_dir, work):
+    stream, sizes = Stream(spark, f"{output_dir}/inbox", output_dir, once=True), []
+
+    def catch_up():
+        stream.run_on_feeds("count", trade.reread, lambda _, batch: sizes.append(batch["till_lines"].count()))
+
+    with work() as done:
+        replay(trade, list(FEED_KEYS), stream.inbox, catch_up, batches=2)
+    assert sum(sizes) == SALES
+    assert done["bytes_written"] < 30 * SALES
