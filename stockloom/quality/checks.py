@@ -33,7 +33,7 @@ def run_checks(warehouse: StoredWarehouse) -> DataFrame:
 
     converted = F.struct("units", "event_ts")
     staged = warehouse.staged("delivery_dockets").select("source_ref", converted.alias("as_staged"))
-    deliveries = events.where(is_type("supplier_delivery")).join(staged, "source_ref", "left")
+    deliveries = events.where(is_type("supplier_delivery")).join(staged.hint("merge"), "source_ref", "left")
 
     sales = side_by_side(
         daily_sales(warehouse).agg(total("units_sold").alias("by_category")),

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.operators.dedup import first_per_key
 from stockloom.sources import files
-from stockloom.sources.scratch import scratch_path
+from stockloom.sources.scratch import COMPACT_PARQUET, scratch_path
 
 BATCHES_BEFORE_COMPACTION = 16
 SMALL_FOLDER_BYTES = 256 << 20
@@ -167,6 +167,6 @@ class TableSet:
         loose_batches: int = 0,
     ) -> DataFrame:
         folder = self.new_folder(table)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        rows.write.options(**COMPACT_PARQUET).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         self._tables[table] = _Table(rows.schema.jsonValue(), [*kept, folder], [*key], [*partition_by], loose_batches)
         return self.read(table, [folder])

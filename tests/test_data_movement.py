@@ -110,3 +110,11 @@ def test_a_stream_keeps_compact_copies_of_its_batches(spark, trade, output_dir,
         replay(trade, list(FEED_KEYS), stream.inbox, catch_up, batches=2)
     assert sum(sizes) == SALES
     assert done["bytes_written"] < 30 * SALES
+
+
+def test_rising_numbers_and_their_references_take_little_room_in_a_table(spark, reopen, work):
+    events = spark.range(SALES, numPartitions=1).selectExpr("id", "concat('STORE:receipt ', id, ' line 1') AS ref")
+    with work() as done:
+        stored = reopen().append("events", events)
+    assert rows(stored) == rows(events)
+    assert done["bytes_written"] < 2 * SALES
