@@ -17,7 +17,7 @@ from stockloom.sources.schemas import SOURCE_SCHEMAS
 from stockloom.sources.scratch import materialize, temporary_scratch
 from stockloom.sources.tables import TableSet
 
-# How each system delivers its feed. The files of a feed lie in `<landing folder>/<feed>`.
+# How each system delivers its feed. The files of a feed lie in `<landing folder>/<feed>`, plain or gzipped.
 FEED_FORMATS = {
     "till_lines": "csv",
     "delivery_dockets": "json",
@@ -65,8 +65,8 @@ def ingest_feeds(tables: TableSet, landing_dir: str) -> DataFrame:
     def ingest_batch(batch: DataFrame, number: int | None = None) -> None:
         with temporary_scratch(spark):
             # Spark parses only the fields that a query reads, so every field is parsed once before anything is judged.
-            # A CSV file with line breaks in its fields cannot be split, so its records are dealt out after parsing.
-            batch = materialize(batch.hint("rebalance"))
+            # A CSV file with line breaks in its fields cannot be split, but this copy of its records can.
+            batch = materialize(batch, compact=True)
             feeds = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_FORMATS}
             new_files.extend(run_together(spark, *(partial(_ingest, tables, *feed) for feed in feeds.items())))
         tables.commit()
