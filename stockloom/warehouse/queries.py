@@ -111,8 +111,10 @@ def add_items_and_retry(
     tables.commit()
     waiting = tables.read(load.REJECTED).select("source_ref", F.col("reason").alias("previous_reason"))
     missing = load.unlisted_items(load.with_steward_changes(tables, sources))
-    load.add_items(tables, sources, missing, "steward", as_of)
-    return waiting.join(load.latest_outcomes(tables), "source_ref").select(
+    retry = load.add_items(tables, sources, missing, "steward", as_of)
+    # The retry judged every waiting record, so the events of earlier passes need not be read.
+    outcomes = load.latest_outcomes(tables).where(F.col("etl_run_id") == F.lit(retry and retry.etl_run_id))
+    return waiting.join(outcomes.hint("merge"), "source_ref").select(
         "source_ref", "item_no", "previous_reason", "load_status", "reason", "event_id"
     )
 

@@ -12,8 +12,8 @@ from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
-from stockloom.warehouse import load, staging
-from tests.chain import at
+from stockloom.warehouse import load, queries, staging
+from tests.chain import at, sale
 from tests.support import rows, settings
 from tests.test_increments import rows_read
 
@@ -118,3 +118,11 @@ def test_rising_numbers_and_their_references_take_little_room_in_a_table(spark,
         stored = reopen().append("events", events)
     assert rows(stored) == rows(events)
     assert done["bytes_written"] < 2 * SALES
+
+
+def test_the_outcomes_of_a_retry_are_found_without_reading_earlier_events(spark, extracts, work):
+    sales = [sale(number, "A", "P001" if number else "P003", 1, 0) for number in range(2000)]
+    retried = queries.add_items_and_retry(spark, extracts(till_lines=sales).folder)
+    with work() as done:
+        assert rows(retried, "item_no", "load_status", "event_id") == [("P003", "loaded", 2000)]
+    assert done["rows_read"] < 100
