@@ -16,7 +16,7 @@ from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.operators.ordering import number_in_ranges
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
-from stockloom.sources.scratch import materialize, temporary_scratch
+from stockloom.sources.scratch import COMPACT_PARQUET, materialize, scratch_path, temporary_scratch
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import staging
 from stockloom.warehouse.dimensions import DIM_PRODUCT, DIM_STORE, upsert_products, upsert_stores, write_calendar
@@ -111,16 +111,23 @@ def load_week_by_week(tables: TableSet, sources: Extracts) -> None:
     """Backfill history as it would have been loaded: one committed pass per week of capture, Monday to Monday UTC.
 
     Each pass knows only the items listed by the end of its week. A new call resumes at the first week not loaded.
+    The records are dealt into one scratch folder per week beforehand, so a pass reads only its own.
     """
     sources = with_steward_changes(tables, sources)
     _prepare(tables, sources)
     tables.commit()
     monday = F.unix_seconds(tick_at_or_before("captured_at", WEEK.days * DAY, FIRST_MONDAY))
-    for (week_start,) in sorted(staging.unread_records(tables).select(monday).distinct().collect()):
-        week_end = datetime.fromtimestamp(week_start, UTC) + WEEK
-        known_then = sources.replacing(item_list=sources["item_list"].where(F.col("added_at") < week_end))
-        load_waiting(tables, known_then, "backfill", starts_at=week_end - WEEK, captured_before=week_end)
-        tables.commit()
+    records = staging.unread_records(tables).withColumn("week", monday)
+    with temporary_scratch(tables.spark):
+        folder = scratch_path(tables.spark, "weeks")
+        records.write.options(**COMPACT_PARQUET).partitionBy("week").parquet(folder)
+        records = tables.spark.read.schema(records.schema).parquet(folder)
+        for (week_start,) in sorted(records.select("week").distinct().collect()):
+            week_end = datetime.fromtimestamp(week_start, UTC) + WEEK
+            known_then = sources.replacing(item_list=sources["item_list"].where(F.col("added_at") < week_end))
+            of_week = records.where(F.col("week") == week_start).drop("week")
+            load_waiting(tables, known_then, "backfill", week_end - WEEK, captured_before=week_end, unread=of_week)
+            tables.commit()
 
 
 def unlisted_items(sources: Extracts) -> DataFrame:
@@ -189,16 +196,19 @@ def load_waiting(
     triggered_by: str,
     starts_at: datetime | None = None,
     captured_before: datetime | None = None,
+    unread: DataFrame | None = None,
 ) -> LoadRun | None:
     """Judge what is staged or rejected by the master data in `sources`, load it and log the pass. The caller commits.
 
     An event's `entered_at` is when it was captured, but never before the pass `starts_at` or before an earlier event
     entered. So it rises with the ids, also where a record was retried or delivered late.
+    A caller that has a copy of just the staged records due in this pass may give it as `unread`.
     """
     started_at, run_id = datetime.now(UTC), tables.marks.get("last_run_id", 0) + 1
     previous = F.timestamp_micros(F.lit(tables.marks.get(ENTERED_THROUGH)).cast("long"))
     with temporary_scratch(tables.spark):
-        waiting = _waiting(tables, staging.take_unread_records(tables, captured_before))
+        staged = staging.take_unread_records(tables, captured_before)
+        waiting = _waiting(tables, staged if unread is None else unread)
         judged = validate(waiting, sources, tables.read(DIM_PRODUCT), tables.read(DIM_STORE), reused=True)
         left_out = materialize(judged.where(~has_status("loaded")), compact=True)
         # The events are the waiting records less those left out, which can be counted without judging them again.

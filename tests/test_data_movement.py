@@ -126,3 +126,13 @@ def test_the_outcomes_of_a_retry_are_found_without_reading_earlier_events(spark,
     with work() as done:
         assert rows(retried, "item_no", "load_status", "event_id") == [("P003", "loaded", 2000)]
     assert done["rows_read"] < 100
+
+
+def test_a_weekly_pass_reads_only_its_own_week(trade, extracts, reopen, work):
+    tables = reopen()
+    staging.stage_feeds(tables, trade)
+    with work() as done:
+        load.load_week_by_week(tables, extracts())
+    in_place = "event_id = sale_no + 1 AND etl_run_id = sale_no div (7 * 24 * 60) + 1"
+    assert tables.read(load.FACT).where(in_place).count() == SALES
+    assert done["rows_read"] < 8 * SALES
