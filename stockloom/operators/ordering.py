@@ -24,18 +24,21 @@ SAMPLES_PER_RANGE = 50
 LEAST_SAMPLES_PER_RANGE = 5
 
 
-def _placed(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def _placed(rows: DataFrame, order: Sequence[Column | str], name: str, compact: bool = False) -> DataFrame:
     """Sort by range and write each row with a place that rises in that order, so no later failure can change it."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+    return materialize(ranged.withColumn(name, F.monotonically_increasing_id()), compact=compact)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, compact: bool = False
+) -> DataFrame:
     """Number all rows without gaps, from `after + 1`, in an order that has no ties.
 
     The sort is distributed. Only one count per partition is collected, to close the gaps between the partitions.
+    The sorted rows are stored, `compact` or not as in `materialize`.
     """
-    placed = _placed(rows, order, name)
+    placed = _placed(rows, order, name, compact)
     partition = F.shiftright(name, PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)

@@ -170,7 +170,7 @@ class DerivedWarehouse(Warehouse):
 
     def _number_events(self) -> DataFrame:
         if self._numbered is None:
-            self._numbered = number_rows(self.events, ARRIVAL_ORDER, "event_id")
+            self._numbered = number_rows(self.events, ARRIVAL_ORDER, "event_id", compact=True)
         return self._numbered
 
     @property

@@ -13,6 +13,7 @@ from stockloom.sources.schemas import FEED_KEYS
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, queries, staging
+from stockloom.warehouse.state import DerivedWarehouse
 from tests.chain import at, sale
 from tests.support import rows, settings
 from tests.test_increments import rows_read
@@ -136,3 +137,10 @@ def test_a_weekly_pass_reads_only_its_own_week(trade, extracts, reopen, work):
     in_place = "event_id = sale_no + 1 AND etl_run_id = sale_no div (7 * 24 * 60) + 1"
     assert tables.read(load.FACT).where(in_place).count() == SALES
     assert done["rows_read"] < 8 * SALES
+
+
+def test_the_history_that_reports_share_is_stored_compactly(trade, work):
+    with work() as done:
+        events = DerivedWarehouse(trade).numbered_events
+    assert events.where("event_id = sale_no + 1").count() == SALES
+    assert done["bytes_written"] < 20 * SALES
