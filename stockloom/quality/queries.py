@@ -56,7 +56,8 @@ def overdraw_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replay_till_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The receipts that tills would really have refused for lack of stock, given that a refused one takes nothing."""
-    return replay.refused_receipts(from_extracts(spark, source_dir).numbered_events)
+    warehouse = from_extracts(spark, source_dir).narrowed("event_type", "sale_no")
+    return replay.refused_receipts(warehouse.numbered_events)
 
 
 def warehouse_checks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

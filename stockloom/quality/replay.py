@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.amounts import or_zero, total
 from stockloom.operators.frames import stack
 from stockloom.operators.joins import lookup
-from stockloom.operators.ordering import BLOCK, blocks_by_number, bounded_blocks, running
+from stockloom.operators.ordering import BLOCK, blocks_of_busy_keys, bounded_blocks, running
 from stockloom.settings import rows_per_group
 from stockloom.sources.scratch import materialize
 from stockloom.warehouse.events import SHELF, is_type
@@ -64,7 +64,7 @@ def _receipt_lines(events: DataFrame) -> DataFrame:
     )
     others = events.where(~is_type("store_sale") & (F.col("quantity_change") != 0))
     moves = stack([materialize(lines), others.select(*SHELF, F.col("event_id").alias(TURN), "quantity_change")])
-    levels = running(blocks_by_number(moves, TURN), SHELF, [TURN], totals={"shelf": F.col("quantity_change")})
+    levels = running(blocks_of_busy_keys(moves, SHELF, TURN), SHELF, [TURN], totals={"shelf": F.col("quantity_change")})
     return materialize(
         levels.where("sale_no IS NOT NULL").selectExpr(
             *RECEIPT, TURN, "product_code", "line_count", "-quantity_change AS units", "-shelf AS deficit"

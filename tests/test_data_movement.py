@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators import dedup, ordering
+from stockloom.quality.replay import _receipt_lines
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.streaming.replay import replay
@@ -144,3 +145,26 @@ def test_the_history_that_reports_share_is_stored_compactly(trade, work):
         events = DerivedWarehouse(trade).numbered_events
     assert events.where("event_id = sale_no + 1").count() == SALES
     assert done["bytes_written"] < 20 * SALES
+
+
+@pytest.fixture
+def quiet_shelves(spark):
+    """Numbered sales from a thousand empty shelves, none of which has two in one block of ids."""
+    with settings(spark, {ROWS_PER_GROUP: "1000"}):
+        yield spark.range(SALES, numPartitions=2).selectExpr(
+            "id + 1 AS event_id",
+            "string(id) AS source_ref",
+            "'store_sale' AS event_type",
+            "id div 500 AS sale_no",
+            "'SA' AS store_code",
+            "string(id % 1000) AS product_code",
+            "1L AS units",
+            "-1L AS quantity_change",
+        )
+
+
+def test_deficits_on_quiet_shelves_need_no_summary_rows(quiet_shelves, work):
+    with work() as done:
+        lines = _receipt_lines(quiet_shelves)
+    assert lines.where("deficit = sale_no div 2 + 1").count() == SALES
+    assert done["rows_shuffled"] < 2.5 * SALES
