@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators.joins import lookup
-from stockloom.operators.ordering import blocks_by_number, running
+from stockloom.operators.ordering import blocks_of_busy_keys, running
 from stockloom.sources.scratch import materialize
 from stockloom.warehouse.events import SHELF
 from stockloom.warehouse.state import Warehouse
@@ -16,9 +16,10 @@ def overdrawn_events(warehouse: Warehouse) -> DataFrame:
     Every event stays in the running total. `quality.replay` works out what refusing them would have changed.
     """
     columns = ["event_id", "source_ref", "event_type", "sale_no", *SHELF, "units"]
-    moves = blocks_by_number(warehouse.numbered_events.where(F.col("quantity_change") != 0), "event_id")
+    events = warehouse.narrowed("event_type", "sale_no", "units").numbered_events
+    moves = blocks_of_busy_keys(events.where(F.col("quantity_change") != 0), SHELF, "event_id")
     levels = running(moves, SHELF, ["event_id"], totals={"shelf_after": F.col("quantity_change")})
-    takings = materialize(levels.where(F.col("quantity_change") < 0).select(*columns, "shelf_after"))
+    takings = materialize(levels.where(F.col("quantity_change") < 0).select(*columns, "shelf_after"), compact=True)
 
     overdrawn = F.col("shelf_after") < 0
     receipts = takings.where(overdrawn).select("sale_no", F.lit(True).alias("refused")).distinct()

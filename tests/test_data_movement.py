@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators import dedup, ordering
+from stockloom.quality.overdraw import overdrawn_events
 from stockloom.quality.replay import _receipt_lines
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, queries, staging
-from stockloom.warehouse.state import DerivedWarehouse
+from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse
 from tests.chain import at, sale
 from tests.support import rows, settings
 from tests.test_increments import rows_read
@@ -168,3 +169,12 @@ def test_deficits_on_quiet_shelves_need_no_summary_rows(quiet_shelves, work):
         lines = _receipt_lines(quiet_shelves)
     assert lines.where("deficit = sale_no div 2 + 1").count() == SALES
     assert done["rows_shuffled"] < 2.5 * SALES
+
+
+def test_overdraws_on_quiet_shelves_need_no_summary_rows(quiet_shelves, extracts, reopen, work):
+    tables = reopen()
+    tables.append(load.FACT, quiet_shelves)
+    with work() as done:
+        overdrawn = overdrawn_events(StoredWarehouse(tables, extracts()))
+    assert overdrawn.where("shelf_after = -(sale_no div 2 + 1)").count() == SALES
+    assert done["rows_shuffled"] < 1.5 * SALES
