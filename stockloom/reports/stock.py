@@ -157,7 +157,8 @@ def stockout_spells(warehouse: Warehouse) -> DataFrame:
     A shelf's crossings of zero alternate between filled and emptied, so a spell ends at the next crossing.
     """
     order, blocked = ["event_ts", "event_id"], is_type("checkout_blocked").cast("long").alias("blocked")
-    events = blocks_by_range(warehouse.numbered_events.select(*SHELF, *order, "quantity_change", blocked), SHELF, order)
+    history = warehouse.narrowed("event_type").numbered_events
+    events = blocks_by_range(history.select(*SHELF, *order, "quantity_change", blocked), SHELF, order)
     levels = running(events, SHELF, order, totals={"shelf": F.col("quantity_change"), "so_far": F.col("blocked")})
     has_stock, had_stock = F.col("shelf") > 0, F.col("shelf") - F.col("quantity_change") > 0
     crossings = number_rows(levels.where(has_stock != had_stock), [*SHELF, *order], "crossing")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from stockloom.operators import dedup, ordering
 from stockloom.quality.overdraw import overdrawn_events
 from stockloom.quality.replay import _receipt_lines
+from stockloom.reports.stock import stockout_spells
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
-from stockloom.warehouse import load, queries, staging
+from stockloom.warehouse import load, queries, staging, state
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse
-from tests.chain import at, sale
+from tests.chain import at, docket, sale
 from tests.support import rows, settings
 from tests.test_increments import rows_read
 
@@ -178,3 +179,17 @@ def test_overdraws_on_quiet_shelves_need_no_summary_rows(quiet_shelves, extracts
         overdrawn = overdrawn_events(StoredWarehouse(tables, extracts()))
     assert overdrawn.where("shelf_after = -(sale_no div 2 + 1)").count() == SALES
     assert done["rows_shuffled"] < 1.5 * SALES
+
+
+def test_stockout_spells_sort_no_document_details(extracts, monkeypatch):
+    sorted_columns = []
+
+    def number_rows(events, *args, **options):
+        sorted_columns.extend(events.columns)
+        return ordering.number_rows(events, *args, **options)
+
+    monkeypatch.setattr(state, "number_rows", number_rows)
+    sources = extracts(delivery_dockets=[docket(1, "A", {"P001": 1}, 0)], till_lines=[sale(1, "A", "P001", 4, 1)])
+    assert rows(stockout_spells(DerivedWarehouse(sources)), "start_event_id", "started_at") == [(2, at(1))]
+    assert "event_ts" in sorted_columns
+    assert not {"supplier_name", "order_ref", "sale_no"}.intersection(sorted_columns)
