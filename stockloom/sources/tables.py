@@ -55,6 +55,7 @@ class TableSet:
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/_commits"
         self._writes = count(1)
+        self._options: dict[str, dict[str, str]] = {}
         self.version = files.last_file_number(spark, self._commits)
         manifest = files.read_json(spark, files.numbered_file(self._commits, self.version)) if self.version else {}
         self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
@@ -83,8 +84,9 @@ class TableSet:
         untouched = self._scan(table, folders[:1]).join(newest, entry.key, "left_anti")
         return untouched.unionByName(newest).select(columns)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table and return them as written."""
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), dense: bool = False) -> DataFrame:
+        """Add rows to a table and return them as written. A `dense` table, a long history, gets compact encodings."""
+        self._options[table] = COMPACT_PARQUET if dense else {}
         return self._add_batch(table, rows, (), partition_by)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -167,6 +169,6 @@ class TableSet:
         loose_batches: int = 0,
     ) -> DataFrame:
         folder = self.new_folder(table)
-        rows.write.options(**COMPACT_PARQUET).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        rows.write.options(**self._options.get(table, {})).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         self._tables[table] = _Table(rows.schema.jsonValue(), [*kept, folder], [*key], [*partition_by], loose_batches)
         return self.read(table, [folder])

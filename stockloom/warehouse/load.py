@@ -183,7 +183,7 @@ def _append_events(tables: TableSet, judged: DataFrame, census: DataFrame, earli
     # Stated anew, the status need not travel through the sort.
     stamps = {"load_status": F.lit("loaded"), "entered_at": F.greatest("entered_at", earliest)}
     events = to_events(numbered.withColumns(stamps | {"etl_run_id": F.lit(run_id)}))
-    written = tables.append(FACT, enforce_event_rules(events), partition_by=["business_month"])
+    written = tables.append(FACT, enforce_event_rules(events), partition_by=["business_month"], dense=True)
     if count:
         latest = written.where(F.col("event_id") == last_event_id(tables) + count)
         [tables.marks[ENTERED_THROUGH]] = latest.agg(F.unix_micros(F.max("entered_at"))).first()
@@ -218,7 +218,7 @@ def load_waiting(
         loaded, skipped, rejected = run_together(
             tables.spark,
             lambda: _append_events(tables, judged, census, F.greatest(previous, F.lit(starts_at)), run_id),
-            lambda: tables.append(SKIPPED, left_out.where(has_status("skipped"))).count(),
+            lambda: tables.append(SKIPPED, left_out.where(has_status("skipped")), dense=True).count(),
             lambda: tables.replace(REJECTED, left_out.where(has_status("rejected"))).count(),
         )
     if not loaded + skipped + rejected:

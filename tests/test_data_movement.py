@@ -119,7 +119,7 @@ def test_a_stream_keeps_compact_copies_of_its_batches(spark, trade, output_dir,
 def test_rising_numbers_and_their_references_take_little_room_in_a_table(spark, reopen, work):
     events = spark.range(SALES, numPartitions=1).selectExpr("id", "concat('STORE:receipt ', id, ' line 1') AS ref")
     with work() as done:
-        stored = reopen().append("events", events)
+        stored = reopen().append("events", events, dense=True)
     assert rows(stored) == rows(events)
     assert done["bytes_written"] < 2 * SALES
 
