@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators import dedup, ordering
+from stockloom.quality.checks import check_loaded_once
 from stockloom.quality.overdraw import overdrawn_events
 from stockloom.quality.replay import _receipt_lines
 from stockloom.reports.stock import stockout_spells
@@ -193,3 +194,21 @@ def test_stockout_spells_sort_no_document_details(extracts, monkeypatch):
     assert rows(stockout_spells(DerivedWarehouse(sources)), "start_event_id", "started_at") == [(2, at(1))]
     assert "event_ts" in sorted_columns
     assert not {"supplier_name", "order_ref", "sale_no"}.intersection(sorted_columns)
+
+
+def test_checking_for_double_loads_shuffles_far_fewer_rows_than_records(spark, work):
+    references = spark.range(SALES).selectExpr("concat('STORE:receipt ', id, ' line 1') AS source_ref")
+    with work() as done:
+        assert rows(check_loaded_once(references, references)) == [("loaded_once", SALES, 0, "PASS")]
+    assert done["rows_shuffled"] < SALES / 10
+
+
+def test_lost_doubled_and_stray_outcomes_among_neighbours_are_each_counted(spark):
+    def references(*numbers):
+        texts = [f"receipt {number} line 1" if isinstance(number, int) else number for number in numbers]
+        return spark.createDataFrame([(text,) for text in texts], "source_ref string")
+
+    staged = references(100, 101, 200, 200, 300, 400, 401, 500, 7, "", None)
+    outcomes = references(100, 100, 200, 200, 350, 400, 401, "receipt 5 line 1", 7, "", None)
+    assert rows(check_loaded_once(staged, outcomes)) == [("loaded_once", 14, 10, "FAIL")]
+    assert rows(check_loaded_once(references(), references())) == [("loaded_once", 0, 0, "PASS")]
