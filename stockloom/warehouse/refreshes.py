@@ -13,7 +13,7 @@ from stockloom.functions.amounts import or_zero
 from stockloom.functions.text import fill_in
 from stockloom.operators.dedup import overlapping, unseen
 from stockloom.operators.frames import stack
-from stockloom.operators.joins import FIXED_TABLE_BYTES, join_intervals, lookup
+from stockloom.operators.joins import FIXED_TABLE_BYTES, catalogue_bytes, join_intervals, lookup
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize
@@ -70,7 +70,8 @@ def finished_lines(sources: Extracts) -> DataFrame:
 def judge_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Mark each refresh line `loaded`, or `skipped` with a note if the warehouse does not know its item."""
     known = products.select(F.col("product_code").alias("item_no"), F.lit("loaded").alias("load_status"))
-    return lookup(lines, known, ["item_no"], spread_by=["sync_no"]).select(
+    item_bytes = catalogue_bytes(lines.sparkSession)
+    return lookup(lines, known, ["item_no"], spread_by=["sync_no"], max_bytes=item_bytes).select(
         *lines.columns,
         F.coalesce("load_status", F.lit("skipped")).alias("load_status"),
         F.when(F.isnull("load_status"), fill_in(UNKNOWN_ITEM_NOTE)).alias("note"),

@@ -17,6 +17,7 @@ from stockloom.sources.schemas import FEED_KEYS
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, queries, staging, state
+from stockloom.warehouse.refreshes import judge_lines
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse
 from tests.chain import at, docket, sale
 from tests.support import rows, settings
@@ -212,3 +213,12 @@ def test_lost_doubled_and_stray_outcomes_among_neighbours_are_each_counted(spark
     outcomes = references(100, 100, 200, 200, 350, 400, 401, "receipt 5 line 1", 7, "", None)
     assert rows(check_loaded_once(staged, outcomes)) == [("loaded_once", 14, 10, "FAIL")]
     assert rows(check_loaded_once(references(), references())) == [("loaded_once", 0, 0, "PASS")]
+
+
+def test_refresh_lines_are_not_shuffled_to_meet_a_catalogue_above_the_broadcast_threshold(spark, work):
+    products = spark.range(15_000, numPartitions=1).selectExpr("concat('P', id) AS product_code")
+    lines = spark.range(SALES).selectExpr("id div 20000 AS sync_no", "concat('P', id % 20000) AS item_no")
+    with work() as done:
+        statuses = rows(judge_lines(lines, products).groupBy("load_status").count())
+    assert statuses == [("loaded", 45_000), ("skipped", 15_000)]
+    assert done["rows_shuffled"] < 1000
