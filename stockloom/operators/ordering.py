@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
 from stockloom.operators.joins import lookup
+from stockloom.operators.shuffle import repartition_packed
 from stockloom.settings import rows_per_group
 from stockloom.sources.scratch import materialize
 
@@ -53,6 +54,7 @@ def number_in_ranges(
     The order is ascending, over whole numbers and texts. It is cut into ranges of bounded size at keys that are fixed
     beforehand, so the ranges can be counted without a shuffle, and a task that is run again gives the same numbers.
     A cheaper `census` may be counted in place of the rows: per key, its `weight` must add up to their number.
+    More rows than one range holds are shuffled packed, with all their columns, so drop those that are not needed.
     """
     census = rows.withColumn("weight", F.lit(1)) if census is None else census
     key, passed = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(order))), F.col("_range")
@@ -69,9 +71,13 @@ def number_in_ranges(
 
     sizes = dict(ranged(census).groupBy("_range").sum("weight").collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=after + 1))
-    in_order = ranged(rows).repartitionById(len(starts), passed).sortWithinPartitions(*order)
+    count = sum(sizes.values())
+    if count > GROUPS_PER_RANGE * rows_per_group(rows.sparkSession):
+        dealt = repartition_packed(ranged(rows), len(starts), "_range")
+    else:
+        dealt = ranged(rows).repartitionById(len(starts), passed)
     place = F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1)
-    return in_order.withColumn(name, F.lit(starts)[passed] + place).drop("_range"), sum(sizes.values())
+    return dealt.sortWithinPartitions(*order).withColumn(name, F.lit(starts)[passed] + place).drop("_range"), count
 
 
 def _range_cuts(rows: DataFrame, key: Column) -> list[dict]:

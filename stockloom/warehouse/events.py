@@ -28,6 +28,9 @@ SHELF = ["store_code", "product_code"]
 # Events are numbered as they reached the warehouse, so a late record gets a late id.
 ARRIVAL_ORDER = ("captured_at", "event_ts", "source_ref")
 
+# The columns of a validated record that its event does not keep.
+JUDGING_COLUMNS = ("source_code", "pickup_source_code", "load_status", "reason", "note")
+
 EVENT_COLUMNS = (
     "source_ref",
     "source_system",
@@ -79,7 +82,7 @@ def to_events(outcomes: DataFrame) -> DataFrame:
         outcomes.where(has_status("loaded"))
         .withColumns(_signed_changes() | _date_keys())
         .withColumnRenamed("item_no", "product_code")
-        .drop("source_code", "pickup_source_code", "load_status", "reason", "note")
+        .drop(*JUDGING_COLUMNS)
     )
 
 

@@ -20,7 +20,7 @@ from stockloom.sources.scratch import COMPACT_PARQUET, materialize, scratch_path
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import staging
 from stockloom.warehouse.dimensions import DIM_PRODUCT, DIM_STORE, upsert_products, upsert_stores, write_calendar
-from stockloom.warehouse.events import enforce_event_rules, to_events
+from stockloom.warehouse.events import JUDGING_COLUMNS, enforce_event_rules, to_events
 from stockloom.warehouse.validation import has_status, validate
 
 FACT = "fact_stock_event"
@@ -178,7 +178,7 @@ def _append_events(tables: TableSet, judged: DataFrame, census: DataFrame, earli
     Retried records all arrive as the pass starts, so they come first and go by their own time.
     """
     order = [F.unix_micros("entered_at"), F.unix_micros("event_ts"), F.col("source_ref")]
-    valid = judged.where(has_status("loaded"))
+    valid = judged.where(has_status("loaded")).drop(*JUDGING_COLUMNS)
     numbered, count = number_in_ranges(valid, order, "event_id", last_event_id(tables), census)
     # Stated anew, the status need not travel through the sort.
     stamps = {"load_status": F.lit("loaded"), "entered_at": F.greatest("entered_at", earliest)}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators import dedup, ordering
+from stockloom.operators.shuffle import repartition_packed
 from stockloom.quality.checks import check_loaded_once
 from stockloom.quality.overdraw import overdrawn_events
 from stockloom.quality.replay import _receipt_lines
@@ -222,3 +223,25 @@ def test_refresh_lines_are_not_shuffled_to_meet_a_catalogue_above_the_broadcast_
         statuses = rows(judge_lines(lines, products).groupBy("load_status").count())
     assert statuses == [("loaded", 45_000), ("skipped", 15_000)]
     assert done["rows_shuffled"] < 1000
+
+
+@pytest.mark.parametrize("partitions", [3, 12])
+def test_a_packed_shuffle_delivers_every_row_to_its_partition_in_parcels_or_loose(spark, partitions):
+    records = spark.range(2400, numPartitions=2).selectExpr(
+        "id",
+        "if(id % 7 = 0, NULL, concat('é', id)) AS text",
+        "if(id % 5 = 0, NULL, xxhash64(id)) AS number",
+        "timestamp_micros(id * 1000003) AS time",
+        f"int(if(id % 2 = 0, 0, id % {partitions})) AS target",
+    )
+    dealt = repartition_packed(records, partitions, "target")
+    assert rows(dealt, "*", F.spark_partition_id()) == [(*row, row[-1]) for row in rows(records)]
+
+
+def test_a_long_load_shuffles_few_bytes_per_event(spark, trade, extracts, reopen, work):
+    tables = reopen()
+    staging.stage_feeds(tables, trade, ["till_lines"])
+    with settings(spark, {ROWS_PER_GROUP: "4000"}), work() as done:
+        load.load_pass(tables, extracts())
+    assert tables.read(load.FACT).where("event_id = sale_no + 1").count() == SALES
+    assert done["bytes_shuffled"] < 10 * SALES
