@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.operators.dedup import first_per_key
 from stockloom.sources import files
-from stockloom.sources.scratch import COMPACT_PARQUET, scratch_path
+from stockloom.sources.scratch import scratch_path, write_compact
 
 BATCHES_BEFORE_COMPACTION = 16
 SMALL_FOLDER_BYTES = 256 << 20
@@ -55,7 +55,7 @@ class TableSet:
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/_commits"
         self._writes = count(1)
-        self._options: dict[str, dict[str, str]] = {}
+        self._is_dense: dict[str, bool] = {}
         self.version = files.last_file_number(spark, self._commits)
         manifest = files.read_json(spark, files.numbered_file(self._commits, self.version)) if self.version else {}
         self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
@@ -86,7 +86,7 @@ class TableSet:
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), dense: bool = False) -> DataFrame:
         """Add rows to a table and return them as written. A `dense` table, a long history, gets compact encodings."""
-        self._options[table] = COMPACT_PARQUET if dense else {}
+        self._is_dense[table] = dense
         return self._add_batch(table, rows, (), partition_by)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -169,6 +169,9 @@ class TableSet:
         loose_batches: int = 0,
     ) -> DataFrame:
         folder = self.new_folder(table)
-        rows.write.options(**self._options.get(table, {})).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        if self._is_dense.get(table):
+            write_compact(rows, f"{self.root}/{folder}", partition_by)
+        else:
+            rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         self._tables[table] = _Table(rows.schema.jsonValue(), [*kept, folder], [*key], [*partition_by], loose_batches)
         return self.read(table, [folder])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockloom.operators.frames import stack
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
-from stockloom.sources.scratch import COMPACT_PARQUET
+from stockloom.sources.scratch import write_compact
 
 REPLAY_BATCHES = 3
 
@@ -33,8 +33,7 @@ def replay(
 
     def deliver(table: str, number: int) -> None:
         cuts_passed = sum(((_arrival(table) > cut).cast("int") for cut in cuts or []), F.lit(0))
-        batch = sources[table].where(cuts_passed == number)
-        batch.write.mode("append").options(**COMPACT_PARQUET).parquet(f"{inbox}/{table}")
+        write_compact(sources[table].where(cuts_passed == number), f"{inbox}/{table}", mode="append")
 
     for number in range(batches):
         run_together(sources.spark, *(partial(deliver, table, number) for table in tables))

@@ -16,7 +16,7 @@ from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
 from stockloom.operators.ordering import number_in_ranges
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
-from stockloom.sources.scratch import COMPACT_PARQUET, materialize, scratch_path, temporary_scratch
+from stockloom.sources.scratch import materialize, scratch_path, temporary_scratch, write_compact
 from stockloom.sources.tables import TableSet
 from stockloom.warehouse import staging
 from stockloom.warehouse.dimensions import DIM_PRODUCT, DIM_STORE, upsert_products, upsert_stores, write_calendar
@@ -120,7 +120,7 @@ def load_week_by_week(tables: TableSet, sources: Extracts) -> None:
     records = staging.unread_records(tables).withColumn("week", monday)
     with temporary_scratch(tables.spark):
         folder = scratch_path(tables.spark, "weeks")
-        records.write.options(**COMPACT_PARQUET).partitionBy("week").parquet(folder)
+        write_compact(records, folder, partition_by=["week"])
         records = tables.spark.read.schema(records.schema).parquet(folder)
         for (week_start,) in sorted(records.select("week").distinct().collect()):
             week_end = datetime.fromtimestamp(week_start, UTC) + WEEK

@@ -15,6 +15,7 @@ from stockloom.quality.replay import _receipt_lines
 from stockloom.reports.stock import stockout_spells
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.schemas import FEED_KEYS
+from stockloom.sources.scratch import TIMESTAMP_TYPE
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, queries, staging, state
@@ -245,3 +246,16 @@ def test_a_long_load_shuffles_few_bytes_per_event(spark, trade, extracts, reopen
         load.load_pass(tables, extracts())
     assert tables.read(load.FACT).where("event_id = sale_no + 1").count() == SALES
     assert done["bytes_shuffled"] < 10 * SALES
+
+
+def test_times_take_little_room_in_a_history_and_the_session_is_left_as_it_was(spark, reopen, work):
+    events = spark.range(SALES, numPartitions=1).selectExpr("timestamp_micros(id * 1000003) AS entered_at")
+    with settings(spark, {TIMESTAMP_TYPE: "INT96"}):
+        reopen().append("as_configured", events, dense=True)
+        assert spark.conf.get(TIMESTAMP_TYPE, None) == "INT96"
+        spark.conf.unset(TIMESTAMP_TYPE)
+        with work() as done:
+            stored = reopen().append("events", events, dense=True)
+        assert spark.conf.get(TIMESTAMP_TYPE, None) is None
+    assert rows(stored) == rows(events)
+    assert done["bytes_written"] < SALES
