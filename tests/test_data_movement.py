@@ -21,7 +21,7 @@ from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, queries, staging, state
 from stockloom.warehouse.refreshes import judge_lines
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse
-from tests.chain import at, docket, sale
+from tests.chain import at, docket, product, sale
 from tests.support import rows, settings
 from tests.test_increments import rows_read
 
@@ -259,3 +259,14 @@ def test_times_take_little_room_in_a_history_and_the_session_is_left_as_it_was(s
         assert spark.conf.get(TIMESTAMP_TYPE, None) is None
     assert rows(stored) == rows(events)
     assert done["bytes_written"] < SALES
+
+
+def test_docket_lines_are_not_shuffled_to_meet_a_catalogue_above_the_broadcast_threshold(extracts, work):
+    items = [f"P{number}" for number in range(15_000)]
+    sources = extracts(
+        product_changes=[product(item_no) for item_no in items],
+        delivery_dockets=[docket(number, "A", dict.fromkeys(items[:300], 1), 0) for number in range(SALES // 300)],
+    )
+    with work() as done:
+        assert rows(staging.delivery_records(sources).agg(F.sum("units"))) == [(4 * SALES,)]
+    assert done["rows_shuffled"] < SALES / 2
