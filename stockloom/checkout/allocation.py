@@ -18,6 +18,5 @@ def allocate(sources: Extracts) -> DataFrame:
     """
     nearest = F.slice(by_distance(F.col("points"), F.col("customer"))["point"], 1, 1).alias("candidates")
     lines = bag_lines(sources["baskets"]).withColumn("points", point_array(sources))
-    unknown_holders = F.array().cast("array<int>").alias("holders")
-    requests = lines.select(*TURN, "item_no", "quantity", nearest, F.lit(False).alias("insists"), unknown_holders)
+    requests = lines.select(*TURN, "item_no", "quantity", nearest, F.lit(False).alias("insists"))
     return serve_in_turn(sources, requests, whole_bags=False).select(*DECISION_COLUMNS, "taken_from")

@@ -1,9 +1,15 @@
-"""What one task does with its queues: it serves their bags one after another from the shelves."""
+"""What one task does with its queues: it serves their bags one after another from the shelves.
+
+A set of points is a whole number with one bit per point, and travels between tasks in hexadecimal. The `tiers` of a
+bag are such sets: its candidates, those that hold at least one of its lines, those that hold two, and so on.
+"""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections import deque, namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,99 +17,149 @@ from pyspark import cloudpickle
 
 from stockloom.functions.geo import EARTH_RADIUS_KM
 
-ROWS_PER_BATCH = 2_000
-REMEMBERED_DISTANCES = 1_000_000
+REMEMBERED_POINTS = 1_000_000
+
+SERVED = ("holders", "pickup", "source", "taken_from", "shelf_left", "holders_changed", "taking_changed")
+INFORMED = ("other_tiers", "others_available", "is_due")
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Shelves:
+    """The units of one item in each store. Who holds a quantity is remembered until a shelf may have dropped out."""
+
+    def __init__(self, units: Iterable[tuple[str, int]], points_of: dict[str, list[int]]):
+        self.units, self._points_of = dict(units), points_of
+        self._holders: dict[int, int] = {}
+        self._most_asked = 0
+
+    def holders(self, quantity: int) -> int:
+        """The set of points whose store has the quantity."""
+        if quantity not in self._holders:
+            stores = (store_no for store_no, units in self.units.items() if units >= quantity)
+            self._holders[quantity] = sum(1 << point for store in stores for point in self._points_of.get(store, ()))
+            self._most_asked = max(self._most_asked, quantity)
+        return self._holders[quantity]
+
+    def take(self, store_no: str, quantity: int) -> int:
+        """Take units off a shelf and return what is left on it."""
+        self.units[store_no] -= quantity
+        if self.units[store_no] < self._most_asked:
+            self._holders, self._most_asked = {}, 0
+        return self.units[store_no]
+
+
 class Counter:
     """Knows each collection point's store and its position in radians."""
 
     def __init__(self, points: Sequence[tuple[str, float, float]]):
         self.store_nos = [store_no for store_no, _, _ in points]
         self.north, self.east = np.array([position for _, *position in points]).reshape(-1, 2).T
-        self._distances: dict[int, list[float]] = {}
+        self.points_of: dict[str, list[int]] = {}
+        for point, store_no in enumerate(self.store_nos):
+            self.points_of.setdefault(store_no, []).append(point)
 
     def serve_queues(self, queue: Sequence[str], bag: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator:
         """Serve rows that are sorted by the `queue` columns, with each queue's shelves ahead of its bags in turn."""
-        schemas = []
-
-        def rows() -> Iterator[dict]:
-            for batch in batches:
-                schemas[:] = [batch.drop_columns("shelves").schema]
-                yield from _as_rows(batch)
-
-        def served() -> Iterator[dict]:
-            for _, members in groupby(rows(), itemgetter(*queue)):
-                stock = {}
-                for _, lines in groupby(members, itemgetter(*bag)):
-                    lines = list(lines)
-                    if lines[0]["shelves"] is None:
-                        yield from self.serve_bag(stock, lines)
-                    else:
-                        stock |= {line["item_no"]: dict(line["shelves"]) for line in lines}
-
-        results = served()
-        while chunk := list(islice(results, ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schemas[0])
-
-    def serve_bag(self, stock: dict[str, dict[str, int]], lines: list[dict]) -> Iterator[dict]:
+        for batch in _rewritten(batches, SERVED, partial(self._served, attrgetter(*queue), attrgetter(*bag))):
+            yield batch.drop_columns("shelves").filter(batch["shelves"].is_null())
+
+    def inform_lines(self, bag: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator:
+        """Tell each of the rows, sorted by the `bag` columns, about its bag's other lines, and if that is news."""
+        return _rewritten(batches, INFORMED, partial(self._informed, attrgetter(*bag)))
+
+    def _served(self, queue_of: Callable, bag_of: Callable, rows: Iterator[tuple]) -> Iterator[tuple]:
+        decide = partial(self._serve_bag, self._remembered(_candidates), self._remembered(self._asking_order))
+        nothing = Shelves((), self.points_of)
+        for _, members in groupby(rows, queue_of):
+            stock = {}
+            for bag, group in groupby(members, lambda row: bag_of(row) if row.shelves is None else None):
+                lines = list(group)
+                if bag is None:
+                    stock |= {line.item_no: Shelves(line.shelves, self.points_of) for line in lines}
+                    yield from [(None,) * len(SERVED)] * len(lines)
+                else:
+                    yield from decide(lines, [stock.get(line.item_no, nothing) for line in lines])
+
+    def _serve_bag(self, candidates: Callable, asking_order: Callable, lines: list, shelves: list[Shelves]) -> Iterator:
         """Decide the lines that a bag has in one queue, given what is known of those that it has in others."""
-        bag, shelves = lines[0], [stock.get(line["item_no"], {}) for line in lines]
-        held_at = [
-            [point for point, store_no in enumerate(self.store_nos) if shelf.get(store_no, 0) >= line["quantity"]]
-            for line, shelf in zip(lines, shelves)
-        ]
-        scores = dict(zip(bag["candidates"], bag["lines_held"], strict=True))
-        for point in (point for holders in held_at for point in holders if point in scores):
-            scores[point] += 1
-        pickup = max(scores, key=scores.get, default=None)
-        if bag["insists"] and not scores.get(pickup):
-            pickup = None
-        pays = pickup is not None and bag["others_available"] and all(held_at)
+        bag, held_at = lines[0], [shelf.holders(line.quantity) for line, shelf in zip(lines, shelves)]
+        nearest_first, offered = candidates(bag.candidates)
+        tiers = _raised([int(tier, 16) for tier in bag.other_tiers.split()] or [offered], held_at)
+        pickup = None if bag.insists and len(tiers) == 1 else _first_of(nearest_first, tiers[-1])
+        pays = pickup is not None and bag.others_available and all(held_at)
 
         for line, shelf, holders in zip(lines, shelves, held_at):
-            source = self._nearest(pickup, holders) if holders and pickup is not None else None
+            source = _first_of(asking_order(pickup), holders) if holders and pickup is not None else None
             taken_from = self.store_nos[source] if pays else None
-            if pays:
-                shelf[taken_from] -= line["quantity"]
-            yield line | {
-                "holders": holders,
-                "pickup": pickup,
-                "source": source,
-                "taken_from": taken_from,
-                "shelf_left": shelf.get(taken_from),
-                "holders_changed": holders != line["holders"],
-                "taking_changed": taken_from != line["taken_from"],
-            }
-
-    def _nearest(self, point: int, holders: list[int]) -> int:
-        """The point itself, or else the first of the nearest by `geo.distance`."""
-        if point in holders:
-            return point
-        distances = self._distances.get(point) or self._distances_from(point)
-        return min(holders, key=distances.__getitem__)
-
-    def _distances_from(self, point: int) -> list[float]:
+            left, found = shelf.take(taken_from, line.quantity) if pays else None, f"{holders:x}"
+            yield found, pickup, source, taken_from, left, found != line.holders, taken_from != line.taken_from
+
+    def _informed(self, bag_of: Callable, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """One line lifts a point by one tier at most, so only the two highest tiers of the others matter to it."""
+        candidates = self._remembered(_candidates)
+        for _, group in groupby(rows, bag_of):
+            lines = list(group)
+            held_at = [int(line.holders, 16) for line in lines]
+            tiers, unavailable = _raised([candidates(lines[0].candidates)[1]], held_at)[-3:], held_at.count(0)
+            for line, own in zip(lines, held_at):
+                without = [tier & ~own | above for tier, above in zip(tiers, [*tiers[1:], 0])]
+                known = " ".join([f"{tier:x}" for tier in without if tier][-2:]), unavailable == (own == 0)
+                yield *known, known != (line.other_tiers, line.others_available)
+
+    def _asking_order(self, point: int) -> list[int]:
+        """The point itself, and then all from the nearest by `geo.distance`."""
         across = np.cos(self.north[point]) * np.cos(self.north) * np.sin((self.east - self.east[point]) / 2) ** 2
         half_chord = np.sqrt(np.minimum(np.sin((self.north - self.north[point]) / 2) ** 2 + across, 1))
-        distances = np.floor(2 * EARTH_RADIUS_KM * 100 * np.arcsin(half_chord) + 0.5).tolist()
-        if len(self._distances) * len(distances) < REMEMBERED_DISTANCES:
-            self._distances[point] = distances
-        return distances
-
-
-def _as_rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    def values(column: pa.Array) -> list:
-        if pa.types.is_timestamp(column.type):
-            return column.cast(pa.int64()).to_pylist()
-        if pa.types.is_list(column.type):
-            return [None if entry is None else entry.tolist() for entry in column.to_numpy(zero_copy_only=False)]
-        return column.to_pylist()
+        distances = np.floor(2 * EARTH_RADIUS_KM * 100 * np.arcsin(half_chord) + 0.5)
+        return [point, *np.argsort(distances, kind="stable").tolist()]
+
+    def _remembered(self, list_points: Callable) -> Callable:
+        return lru_cache(REMEMBERED_POINTS // (len(self.store_nos) + 1))(list_points)
+
 
-    names = batch.schema.names
-    for start in range(0, len(batch), ROWS_PER_BATCH):
-        columns = map(values, batch.slice(start, ROWS_PER_BATCH).columns)
-        yield from (dict(zip(names, row)) for row in zip(*columns))
+def _candidates(listed: str) -> tuple[list[int], int]:
+    points = [int(point) for point in listed.split()]
+    return points, sum(1 << point for point in points)
+
+
+def _raised(tiers: list[int], held_at: Iterable[int]) -> list[int]:
+    """The tiers after more lines, each of which lifts its holders by one."""
+    for holders in held_at:
+        tiers = [tier | below & holders for tier, below in zip([*tiers, 0], [0, *tiers])]
+        if not tiers[-1]:
+            tiers.pop()
+    return tiers
+
+
+def _first_of(points: Iterable[int], among: int) -> int | None:
+    for point in points:
+        if among >> point & 1:
+            return point
+    return None
+
+
+def _rewritten(batches: Iterator[pa.RecordBatch], columns: Sequence[str], work: Callable) -> Iterator[pa.RecordBatch]:
+    """The batches with new values in some columns. `work` gives one tuple of them per row, and may read ahead."""
+    unanswered = deque()
+
+    def rows() -> Iterator[tuple]:
+        for batch in filter(len, batches):
+            unanswered.append(batch)
+            yield from map(namedtuple("Row", batch.schema.names)._make, zip(*map(_values, batch.columns)))
+
+    results = work(rows())
+    for first in results:
+        batch = unanswered.popleft()
+        found = dict(zip(columns, zip(first, *islice(results, len(batch) - 1))))
+        yield pa.RecordBatch.from_pydict(dict(zip(batch.schema.names, batch.columns)) | found, batch.schema)
+
+
+def _values(column: pa.Array) -> list:
+    """Null numbers become 0, or NumPy would round all the others to floats."""
+    if pa.types.is_map(column.type):
+        return column.to_pylist()
+    if pa.types.is_timestamp(column.type) or pa.types.is_integer(column.type):
+        column = column.cast(pa.int64()).fill_null(0)
+    return column.to_numpy(zero_copy_only=False).tolist()

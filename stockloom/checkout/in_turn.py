@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.checkout.options import item_result, lines_with_holders
+from stockloom.checkout.bags import bag_lines
+from stockloom.checkout.options import item_result
 from stockloom.checkout.points import by_distance, point_array
 from stockloom.checkout.queues import TURN, serve_in_turn
 from stockloom.functions.amounts import or_zero
@@ -27,7 +28,7 @@ def decide_in_turn(sources: Extracts, choices: DataFrame | None = None) -> DataF
     With `choices` (`basket_id`, `chosen_cp_code`, `chosen_at`), only those bags check out, in the order of choosing.
     A bag is `refused` if its chosen point holds none of it by then; without a code it gets the best point as usual.
     """
-    lines = lines_with_holders(sources)
+    lines = bag_lines(sources["baskets"])
     if choices is None:
         lines = lines.withColumn("chosen_cp_code", F.lit(None).cast("string"))
     else:
@@ -36,7 +37,7 @@ def decide_in_turn(sources: Extracts, choices: DataFrame | None = None) -> DataF
     nearest_first = by_distance(F.col("points"), F.col("customer"))
     candidates = F.filter(nearest_first, lambda site: ~insists | (site["cp_code"] == F.col("chosen_cp_code")))["point"]
     requests = lines.withColumn("points", point_array(sources)).select(
-        *TURN, "item_no", "quantity", candidates.alias("candidates"), insists.alias("insists"), "holders"
+        *TURN, "item_no", "quantity", candidates.alias("candidates"), insists.alias("insists")
     )
     outcome = F.when(F.col("insists") & F.isnull("pickup"), "refused").when(F.isnull("taken_from"), "blocked")
     served = serve_in_turn(sources, requests, whole_bags=True)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.checkout import counter, queues
 from stockloom.operators import dedup, ordering
 from stockloom.operators.shuffle import repartition_packed
 from stockloom.quality.checks import check_loaded_once
@@ -270,3 +271,23 @@ def test_docket_lines_are_not_shuffled_to_meet_a_catalogue_above_the_broadcast_t
     with work() as done:
         assert rows(staging.delivery_records(sources).agg(F.sum("units"))) == [(4 * SALES,)]
     assert done["rows_shuffled"] < SALES / 2
+
+
+def test_a_sweep_shuffles_only_the_bags_in_which_a_line_changed(spark, work):
+    lines = spark.range(SALES).selectExpr(
+        "timestamp_seconds(0) AS created_at",
+        "id div 2 AS basket_id",
+        "string(id) AS item_no",
+        "'1 0' AS candidates",
+        "if(id = 10, '0', '3') AS holders",
+        "id = 10 AS holders_changed",
+        "'3 3' AS other_tiers",
+        "true AS others_available",
+        "false AS is_due",
+    )
+    with work() as done:
+        informed = queues._with_rest_of_bag(lines, counter.Counter([("0A", 0, 0), ("0B", 0, 1)]))
+        found = rows(informed, "is_due", "others_available", "item_no")
+    assert len(found) == SALES
+    assert [line for line in found if line[0]] == [(True, False, "11")]
+    assert done["rows_shuffled"] < 10
