@@ -1,20 +1,24 @@
 """Reading the feeds as streams, and applying each micro-batch to a set of tables exactly once."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.operators.frames import stack
+from stockloom.operators.frames import no_rows, stack
 from stockloom.settings import MAX_FILE_AGE, REFRESH_SECONDS
 from stockloom.sources import files
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.schemas import FEED_KEYS, SOURCE_SCHEMAS
-from stockloom.sources.scratch import materialize, temporary_scratch
+from stockloom.sources.scratch import temporary_scratch
 from stockloom.sources.tables import ConcurrentWriteError, TableSet
 from stockloom.streaming.schedule import HEARTBEAT_SECONDS, Schedule
 
+GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+
 
 class LostCheckpointError(RuntimeError):
     """The output was made by a stream whose state was in a checkpoint that is gone."""
@@ -39,6 +43,14 @@ class Stream:
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFileAge", MAX_FILE_AGE)
         return reader.parquet(f"{self.inbox}/{table}")
 
+    def _read_files(self, table: str, urls: Sequence[str]) -> DataFrame:
+        """The rows that `read` gives for some of a table's files."""
+        if not urls:
+            return no_rows(self.spark, SOURCE_SCHEMAS[table])
+        options = {} if GLOB_SIGN.search(self.inbox) else {"basePath": f"{self.inbox}/{table}"}
+        paths = (GLOB_SIGN.sub(r"\\\g<0>", unquote(url)) for url in sorted(urls))
+        return self.spark.read.schema(SOURCE_SCHEMAS[table]).options(**options).parquet(*paths)
+
     def tables(self) -> TableSet:
         """The output as last committed."""
         return TableSet(self.spark, self.output_dir)
@@ -103,15 +115,17 @@ class Stream:
     ) -> None:
         """Like `run`, for all four feeds together. `apply` gets the current master data with the batch as feeds.
 
+        A job goes over a batch several times, mostly for a few columns. So the feeds are read from the very files that
+        the stream put into the batch, which needs no copy of it.
         With `even_if_idle` a running stream has a batch at every trigger, whether or not anything has arrived.
         """
 
         def apply_to_feeds(tables: TableSet, batch: DataFrame) -> None:
-            batch = materialize(batch, compact=True)
-            feeds = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_KEYS}
+            arrived = dict(batch.distinct().groupBy("feed").agg(F.collect_list("file_path")).collect())
+            feeds = {feed: self._read_files(feed, arrived.get(feed, ())) for feed in FEED_KEYS}
             apply(tables, master_data().replacing(**feeds))
 
-        wrapped = [self.read(feed).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed)) for feed in FEED_KEYS]
+        wrapped = [self.read(feed).select(F.lit(feed).alias("feed"), "_metadata.file_path") for feed in FEED_KEYS]
         if even_if_idle:
             wrapped.append(self.spark.readStream.format("rate").load().select(F.lit("clock").alias("feed")))
         self.run(name, stack(wrapped), apply_to_feeds)

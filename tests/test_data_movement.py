@@ -291,3 +291,16 @@ def test_a_sweep_shuffles_only_the_bags_in_which_a_line_changed(spark, work):
     assert len(found) == SALES
     assert [line for line in found if line[0]] == [(True, False, "11")]
     assert done["rows_shuffled"] < 10
+
+
+def test_a_stream_hands_on_just_the_new_rows_without_copying_them(spark, trade, output_dir, work):
+    stream, batches = Stream(spark, f"{output_dir}/in box 100%+", output_dir, once=True), []
+    for feed in FEED_KEYS:
+        trade[feed].limit(0).write.parquet(f"{stream.inbox}/{feed}")
+    halves = [trade["till_lines"].where(f"sale_no < 100 AND sale_no % 2 = {half}") for half in range(2)]
+    for half in halves:
+        half.write.mode("append").parquet(f"{stream.inbox}/till_lines")
+        with work() as done:
+            stream.run_on_feeds("copy", trade.reread, lambda _, batch: batches.append(rows(batch["till_lines"])))
+        assert done["rows_written"] == 0
+    assert batches == [rows(half) for half in halves]
