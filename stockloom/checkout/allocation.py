@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.checkout.bags import bag_lines
-from stockloom.checkout.points import by_distance, point_array
+from stockloom.checkout.points import by_distance, with_candidates
 from stockloom.checkout.queues import TURN, serve_in_turn
 from stockloom.sources.extracts import Extracts
 
@@ -16,7 +16,7 @@ def allocate(sources: Extracts) -> DataFrame:
 
     Returns the `DECISION_COLUMNS` and the store that the units were `taken_from`.
     """
-    nearest = F.slice(by_distance(F.col("points"), F.col("customer"))["point"], 1, 1).alias("candidates")
-    lines = bag_lines(sources["baskets"]).withColumn("points", point_array(sources))
-    requests = lines.select(*TURN, "item_no", "quantity", nearest, F.lit(False).alias("insists"))
+    nearest = F.slice(by_distance(F.col("points"), F.col("customer"))["point"], 1, 1)
+    lines = with_candidates(bag_lines(sources["baskets"]), sources, nearest, "customer")
+    requests = lines.select(*TURN, "item_no", "quantity", "candidates", F.lit(False).alias("insists"))
     return serve_in_turn(sources, requests, whole_bags=False).select(*DECISION_COLUMNS, "taken_from")

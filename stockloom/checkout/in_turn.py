@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom.checkout.bags import bag_lines
 from stockloom.checkout.options import item_result
-from stockloom.checkout.points import by_distance, point_array
+from stockloom.checkout.points import by_distance, with_candidates
 from stockloom.checkout.queues import TURN, serve_in_turn
 from stockloom.functions.amounts import or_zero
 from stockloom.operators.dedup import first_per_key
@@ -36,9 +36,8 @@ def decide_in_turn(sources: Extracts, choices: DataFrame | None = None) -> DataF
     insists = F.isnotnull("chosen_cp_code")
     nearest_first = by_distance(F.col("points"), F.col("customer"))
     candidates = F.filter(nearest_first, lambda site: ~insists | (site["cp_code"] == F.col("chosen_cp_code")))["point"]
-    requests = lines.withColumn("points", point_array(sources)).select(
-        *TURN, "item_no", "quantity", candidates.alias("candidates"), insists.alias("insists")
-    )
+    lines = with_candidates(lines, sources, candidates, "customer", "chosen_cp_code")
+    requests = lines.select(*TURN, "item_no", "quantity", "candidates", insists.alias("insists"))
     outcome = F.when(F.col("insists") & F.isnull("pickup"), "refused").when(F.isnull("taken_from"), "blocked")
     served = serve_in_turn(sources, requests, whole_bags=True)
     return served.select("*", item_result(), outcome.otherwise("paid").alias("outcome"))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.geo import distance, in_kilometres, position
-from stockloom.operators.joins import store_array
+from stockloom.operators.joins import lookup, store_array
 from stockloom.sources.extracts import Extracts
+from stockloom.sources.scratch import materialize
 
 
 def point_array(sources: Extracts) -> Column:
@@ -34,6 +35,14 @@ def by_distance(points: Column, origin: Column) -> Column:
     return F.sort_array(F.transform(points, measured))
 
 
+def with_candidates(lines: DataFrame, sources: Extracts, candidates: Column, *inputs: str) -> DataFrame:
+    """Add `candidates`, worked out from the `points` and the columns `inputs` once for all lines that share those."""
+    keyed = materialize(lines).withColumn("_wish", F.struct(*inputs))
+    wishes = keyed.select("_wish").distinct().select("_wish", "_wish.*").withColumn("points", point_array(sources))
+    ranked = wishes.select("_wish", candidates.alias("candidates"))
+    return lookup(keyed, materialize(ranked), ["_wish"], spread_by=["basket_id"]).drop("_wish")
+
+
 def pickup_distances(sources: Extracts) -> DataFrame:
     """The distance from every area with customers to every point, numbered from the nearest."""
     area = ["customer_postcode", "latitude", "longitude"]

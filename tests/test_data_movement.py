@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.checkout import counter, queues
+from stockloom.checkout.points import with_candidates
 from stockloom.operators import dedup, ordering
 from stockloom.operators.shuffle import repartition_packed
 from stockloom.quality.checks import check_loaded_once
@@ -304,3 +305,12 @@ def test_a_stream_hands_on_just_the_new_rows_without_copying_them(spark, trade,
             stream.run_on_feeds("copy", trade.reread, lambda _, batch: batches.append(rows(batch["till_lines"])))
         assert done["rows_written"] == 0
     assert batches == [rows(half) for half in halves]
+
+
+def test_points_are_ranked_once_for_all_lines_with_the_same_wish(spark, extracts):
+    rankings = spark.sparkContext.accumulator(0)
+    rank = F.udf(lambda area, code: rankings.add(1) or f"{area} {code}", "string")
+    lines = spark.range(600).selectExpr("id AS basket_id", "id % 3 AS area", "if(id % 2 = 0, NULL, 'CP-A') AS code")
+    found = rows(with_candidates(lines, extracts(), rank("area", "code"), "area", "code"))
+    assert found == [(basket_id, area, code, f"{area} {code}") for basket_id, area, code in rows(lines)]
+    assert rankings.value == 6
