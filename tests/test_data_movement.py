@@ -18,6 +18,7 @@ from stockloom.reports.stock import stockout_spells
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.sources.scratch import TIMESTAMP_TYPE
+from stockloom.streaming.events import LIVE_BALANCES, keep_balances
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load, queries, staging, state
@@ -314,3 +315,13 @@ def test_points_are_ranked_once_for_all_lines_with_the_same_wish(spark, extracts
     found = rows(with_candidates(lines, extracts(), rank("area", "code"), "area", "code"))
     assert found == [(basket_id, area, code, f"{area} {code}") for basket_id, area, code in rows(lines)]
     assert rankings.value == 6
+
+
+def test_live_balances_write_each_record_only_to_staging(spark, trade, output_dir, work):
+    stream = Stream(spark, f"{output_dir}/inbox", output_dir, once=True)
+    for feed in FEED_KEYS:
+        trade[feed].write.parquet(f"{stream.inbox}/{feed}")
+    with work() as done:
+        keep_balances(stream, trade)
+    assert rows(stream.tables().read(LIVE_BALANCES), "event_count") == [(SALES // 6,)] * 6
+    assert done["rows_written"] < 1.1 * SALES
