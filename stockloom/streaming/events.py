@@ -15,7 +15,7 @@ from stockloom.warehouse import load, staging
 from stockloom.warehouse.balances import add_to_stored
 from stockloom.warehouse.dimensions import current_products, current_stores
 from stockloom.warehouse.events import SHELF, shelf_balances, to_events
-from stockloom.warehouse.validation import validate
+from stockloom.warehouse.validation import validate_for_totals
 
 UNIQUE_TILL_LINES = "unique_till_lines"
 LIVE_BALANCES = "live_balances"
@@ -26,11 +26,15 @@ def load_warehouse(stream: Stream, master_data: Extracts) -> None:
     stream.run_on_feeds("load", master_data.reread, partial(load.load_pass, triggered_by="stream"))
 
 
-def new_events(tables: TableSet, sources: Extracts) -> DataFrame:
-    """The events of a batch whose records have never been seen. The staging tables are the memory of what was."""
+def new_events(tables: TableSet, sources: Extracts) -> tuple[DataFrame, DataFrame]:
+    """The events of a batch whose records have never been seen, and the codes of the products whose events count.
+
+    The staging tables are the memory of what was seen.
+    """
     staging.stage_feeds(tables, sources)
     records = staging.take_unread_records(tables)
-    return to_events(validate(records, sources, current_products(sources), current_stores(sources)))
+    judged, accepted = validate_for_totals(records, sources, current_products(sources), current_stores(sources))
+    return to_events(judged), accepted
 
 
 def keep_balances(stream: Stream, master_data: Extracts) -> None:
@@ -38,8 +42,9 @@ def keep_balances(stream: Stream, master_data: Extracts) -> None:
 
     def add_batch(tables: TableSet, sources: Extracts) -> None:
         activity = F.count("*").alias("event_count"), F.max("event_ts").alias("last_event_at")
-        batch = shelf_balances(new_events(tables, sources), *activity)
-        balances = add_to_stored(tables, LIVE_BALANCES, batch, latest=["last_event_at"])
+        events, accepted = new_events(tables, sources)
+        totals = add_to_stored(tables, LIVE_BALANCES, shelf_balances(events, *activity), latest=["last_event_at"])
+        balances = totals.join(accepted, "product_code").select(totals.columns)
         tables.upsert(LIVE_BALANCES, balances.withColumn("low_stock", is_low()), SHELF)
 
     stream.run_on_feeds("balances", master_data.reread, add_batch)

@@ -44,17 +44,20 @@ def _refresh(tables: TableSet, sources: Extracts, interval_seconds: int) -> None
     """
     due = F.unix_seconds(tick_at_or_before("captured_at", interval_seconds * SECOND)) + interval_seconds
     refresh_at = F.timestamp_seconds(F.greatest(due, F.lit(tables.marks.get(LATEST_REFRESH_AT)))).alias("refresh_at")
-    changes = new_events(tables, sources).select(
+    events, accepted = new_events(tables, sources)
+    changes = events.select(
         refresh_at,
         "product_code",
-        F.lit(1).alias("event_count"),
-        F.col("quantity_change").alias("change"),
+        F.lit(0).alias("open_count"),
+        F.lit(0).alias("open_change"),
+        F.lit(1).alias("new_count"),
         F.col("quantity_change").alias("new_change"),
     )
     web_products = sources["web_products"].selectExpr("item_no AS product_code")
+    web_products = web_products.join(accepted.withColumn("is_accepted", F.lit(True)), "product_code", "left")
     if LATEST_REFRESH in tables:
-        still_open = tables.read(LATEST_REFRESH)
-        changes = changes.union(still_open.selectExpr(*changes.columns[:3], "after_qty - previous_qty", "0"))
+        still_open = "refresh_at", "product_code", "event_count", "after_qty - previous_qty", "0", "0"
+        changes = changes.union(tables.read(LATEST_REFRESH).selectExpr(*still_open))
         web_products = web_products.join(tables.read(WEBSITE_NUMBERS), "product_code", "left")
     else:
         web_products = web_products.withColumn("available_quantity", F.lit(0))
@@ -63,13 +66,16 @@ def _refresh(tables: TableSet, sources: Extracts, interval_seconds: int) -> None
     so_far = Window.partitionBy("product_code").orderBy("refresh_at").rowsBetween(Window.unboundedPreceding, 0)
     log = materialize(
         changes.groupBy("refresh_at", "product_code")
-        .agg(*(F.sum(name).alias(name) for name in ("event_count", "change", "new_change")))
+        .agg(*(F.sum(name).alias(name) for name in ("open_count", "open_change", "new_count", "new_change")))
         .join(web_products, "product_code")
+        .where("is_accepted OR open_count > 0")
+        .withColumns({name: F.expr(f"if(is_accepted, {name}, 0)") for name in ("new_count", "new_change")})
+        .withColumn("change", F.col("open_change") + F.col("new_change"))
         .withColumn("after_qty", or_zero("available_quantity") + F.sum("new_change").over(so_far))
         .selectExpr(
             "refresh_at",
             "product_code",
-            "event_count",
+            "open_count + new_count AS event_count",
             "after_qty - change AS previous_qty",
             "after_qty",
             "change <> 0 AS changed",

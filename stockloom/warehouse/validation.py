@@ -56,6 +56,9 @@ REJECTIONS = {
     ),
 }
 
+# The reasons that depend on nothing but a record's item.
+ITEM_REASONS = ("unknown_item", "item_not_in_dimension")
+
 
 def _item_standing(item_list: DataFrame, products: DataFrame) -> DataFrame:
     key = {"product_key"}.intersection(products.columns)
@@ -83,12 +86,30 @@ def validate(
         lambda: materialize(_item_standing(sources["item_list"], products)),
         lambda: materialize(_store_standing(sources["store_codes"], stores)),
     )
-    pickups = sites.withColumnsRenamed({name: f"pickup_{name}" for name in sites.columns if name != "source_system"})
-
     item_bytes = catalogue_bytes(sources.spark)
     placed = lookup(records, items, ["item_no"], spread_by=["source_ref"], max_bytes=item_bytes)
     if reused and not fits_broadcast(items, item_bytes):
         placed = materialize(placed, compact=True)
+    return _judge(placed, sites)
+
+
+def validate_for_totals(
+    records: DataFrame, sources: Extracts, products: DataFrame, stores: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """`validate` in two parts: the records judged on all but their item, and the codes of the products that pass.
+
+    A job that adds records up by product joins its totals to those codes. Then no record is shuffled to meet its item,
+    however large the catalogue.
+    """
+    is_refused = " OR ".join(REJECTIONS[reason].applies for reason in ITEM_REASONS)
+    accepted = _item_standing(sources["item_list"], products).where(f"NOT ({is_refused})")
+    sites = materialize(_store_standing(sources["store_codes"], stores))
+    judged = _judge(records.selectExpr("*", "true AS is_listed", "true AS is_product"), sites)
+    return judged, accepted.selectExpr("item_no AS product_code")
+
+
+def _judge(placed: DataFrame, sites: DataFrame) -> DataFrame:
+    pickups = sites.withColumnsRenamed({name: f"pickup_{name}" for name in sites.columns if name != "source_system"})
     for codes, code in ((sites, "source_code"), (pickups, "pickup_source_code")):
         placed = lookup(placed, codes, ["source_system", code], spread_by=["source_ref"], max_bytes=FIXED_TABLE_BYTES)
 

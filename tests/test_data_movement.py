@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,10 +22,11 @@ from stockloom.sources.scratch import TIMESTAMP_TYPE
 from stockloom.streaming.events import LIVE_BALANCES, keep_balances
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
+from stockloom.streaming.website import refresh_log, run_refreshes
 from stockloom.warehouse import load, queries, staging, state
 from stockloom.warehouse.refreshes import judge_lines
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse
-from tests.chain import at, docket, product, sale
+from tests.chain import at, docket, product, sale, web_item
 from tests.support import rows, settings
 from tests.test_increments import rows_read
 
@@ -325,3 +327,60 @@ def test_live_balances_write_each_record_only_to_staging(spark, trade, output_di
         keep_balances(stream, trade)
     assert rows(stream.tables().read(LIVE_BALANCES), "event_count") == [(SALES // 6,)] * 6
     assert done["rows_written"] < 1.1 * SALES
+
+
+@pytest.mark.parametrize(
+    ("job", "output"), [(keep_balances, lambda tables: tables.read(LIVE_BALANCES)), (run_refreshes, refresh_log)]
+)
+def test_live_totals_shuffle_no_records_even_if_the_catalogue_is_too_large_to_broadcast(
+    spark, trade, extracts, output_dir, work, job, output
+):
+    master_data = extracts(web_products=[web_item("P001", 0), web_item("P002", 0)])
+    more_items = spark.range(12_000).selectExpr("md5(string(id)) AS item_no")
+    listed = master_data["item_list"].unionByName(more_items, allowMissingColumns=True)
+    pq.write_table(listed.toArrow(), f"{master_data.folder}/item_list.parquet")
+    arrived = trade.replacing(till_lines=trade["till_lines"].withColumn("captured_at", F.lit(at(0))))
+    stream = Stream(spark, f"{output_dir}/inbox", output_dir, once=True)
+    for feed in FEED_KEYS:
+        arrived[feed].write.parquet(f"{stream.inbox}/{feed}")
+    with work() as done:
+        job(stream, master_data)
+    assert rows(output(stream.tables()).agg(F.sum("event_count"))) == [(SALES,)]
+    assert done["rows_shuffled"] < SALES / 2
+
+
+@pytest.mark.parametrize("document", ["number", "concat('PO-', number)"])
+def test_finding_copies_shuffles_far_fewer_rows_than_keys(spark, work, document):
+    numbers = spark.range(SALES + 100).selectExpr("id AS time", f"id % {SALES} AS number")
+    arrivals = numbers.selectExpr("time", f"{document} AS document")
+    with work() as done:
+        firsts = rows(dedup.first_arrivals(arrivals, ["document"], ["time"], arrivals.where("time < 50")), "time")
+    assert firsts == [(time,) for time in range(50, SALES)]
+    assert done["rows_shuffled"] < SALES / 10
+
+
+@pytest.mark.parametrize(
+    ("kind", "documents"),
+    [
+        ("bigint", [None, -(2**63), 2**63 - 1, *range(-70, 200)]),
+        ("string", [None, "", "7", "07", "007", " 7", "12\n", "-1", "é", "PO-abc", *map(str, range(900, 1150))]),
+    ],
+)
+@pytest.mark.parametrize("most_copies", [2, 3, 5])
+def test_first_arrivals_are_exact_for_any_number_of_copies_among_neighbours(
+    spark, as_if_large, kind, documents, most_copies
+):
+    keys = [(document, line) for line in (1, 2) for document in documents]
+    copies = [(*key, time) for place, key in enumerate(keys) for time in range(1 if place % 3 else most_copies)]
+    known = [key for key in keys[::7] if key[0] is not None]
+    arrivals = spark.createDataFrame(copies, f"document {kind}, line int, time int")
+    history = spark.createDataFrame(known, f"document {kind}, line int")
+    firsts = dedup.first_arrivals(arrivals, ["document", "line"], ["time"], history)
+    assert Counter(rows(firsts)) == Counter((*key, 0) for key in keys if key not in known)
+
+
+def test_one_very_late_copy_in_a_large_batch_does_not_bring_in_the_whole_history(spark):
+    history = spark.range(SALES)
+    arrivals = spark.range(SALES, 2 * SALES).union(spark.range(1))
+    assert dedup.overlapping(history, arrivals, "id").count() < SALES / 10
+    assert rows(dedup.unseen(arrivals, history, ["id"])) == [(number,) for number in range(SALES, 2 * SALES)]

@@ -240,3 +240,17 @@ def test_a_running_schedule_refreshes_although_nothing_arrives(spark, stream, ex
     assert (seen.scheduler_status, seen.interval_seconds) == ("running", 1) and seen.next_sync_at
     times = [run_at for (run_at,) in rows(stream.tables().read("refresh_runs"), "run_at")]
     assert len(times) > 2 and times == [started + timedelta(seconds=tick) for tick in range(len(times))]
+
+
+def test_live_totals_count_only_the_records_whose_item_was_listed_when_they_came(stream, extracts, tmp_path):
+    balances = replace(stream, output_dir=str(tmp_path / "balances"))
+    items = ["P001", "P002", "P003", "P004"]
+    for batch, item_list in enumerate([["P001", "P004"], ["P002", "P004"]]):
+        sources = extracts(item_list=list(map(listed, item_list)), web_products=[web_item(item, 0) for item in items])
+        deliver(stream, "till_lines", *(sale(batch, "A", item, batch + 1, 0, line) for line, item in enumerate(items)))
+        events.keep_balances(balances, sources)
+        website.run_refreshes(stream, sources)
+    counted = [("P001", 1, -1), ("P002", 1, -2)]
+    stored = balances.tables().read(events.LIVE_BALANCES)
+    assert rows(stored, "product_code", "event_count", "in_store_quantity") == counted
+    assert rows(website.refresh_log(stream.tables()), "product_code", "event_count", "after_qty") == counted
