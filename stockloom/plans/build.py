@@ -24,7 +24,9 @@ def _unreconciled(warehouse: StoredWarehouse) -> DataFrame:
 def record_refreshes(warehouse: StoredWarehouse) -> None:
     """Record the newly finished refreshes, if any, and add the new events to the balances. The caller commits."""
     tables, sources = warehouse.tables, warehouse.sources
-    steps = [lambda: balances.apply_events(tables, warehouse.events)]
+    steps = []
+    if tables.marks.get(balances.APPLIED_THROUGH) != load.last_event_id(tables):
+        steps.append(lambda: balances.apply_events(tables, warehouse.events))
     with temporary_scratch(tables.spark):
         if refreshes.has_unrecorded(tables, sources):
             coverage = refreshes.cover_stored_events(tables, refreshes.finished_runs(sources), warehouse.events)

@@ -17,7 +17,7 @@ from stockloom.operators.frames import stack
 from stockloom.plans.build import record_refreshes
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.operations import Operations
-from stockloom.sources.scratch import materialize, temporary_scratch
+from stockloom.sources.scratch import temporary_scratch
 from stockloom.sources.tables import TableSet
 from stockloom.streaming.runner import Stream
 from stockloom.warehouse import load
@@ -98,7 +98,7 @@ def refresh_until(operations: Operations, events: DataFrame, now: datetime, inte
 
     operations.tables.marks[LAST_SCHEDULED] = last_no + due
     with temporary_scratch(sources.spark):
-        lines = materialize(lines.select(sync_no, "item_no", "before_qty", "after_qty"))
+        lines = lines.select(sync_no, "item_no", "before_qty", "after_qty")
         last = last_no + due, F.timestamp_micros(F.lit(last_at + due * interval))
         put_in_force(operations, runs, lines, "scheduled", last)
 

@@ -206,6 +206,17 @@ def append_changes(tables: TableSet, changes: DataFrame) -> DataFrame:
     return _append_new(tables, REFRESH_CHANGES, changes, ["sync_no", *SHELF, "measure"])
 
 
+def _changes_to_count(tables: TableSet) -> DataFrame:
+    """One row per changed line or store number, with a 1 in each count that it adds to.
+
+    The website's rows of the change table repeat the loaded lines, so their files need not be read.
+    """
+    lines = tables.read(REFRESH_LINES).where("changed")
+    marks = F.lit(1).alias("products_changed"), F.when(has_status("loaded"), 1).alias("numbers_changed")
+    in_stores = tables.read(REFRESH_CHANGES).where("changed").where(F.col("measure") != WEBSITE_MEASURE)
+    return stack([lines.select("sync_no", *marks), in_stores.select("sync_no", F.lit(1).alias("numbers_changed"))])
+
+
 def record(
     tables: TableSet, sources: Extracts, products: DataFrame, coverage: Coverage, store_mismatches: int | None = None
 ) -> DataFrame:
@@ -217,11 +228,7 @@ def record(
         tables.spark, lambda: stage_lines(tables, sources, products), lambda: materialize(coverage.runs)
     )
     append_changes(tables, store_changes(coverage.movements).unionByName(website_changes(lines)))
-    changed = stack(
-        tables.read(table).where("changed").select("sync_no", F.lit(1).alias(name))
-        for table, name in ((REFRESH_LINES, "products_changed"), (REFRESH_CHANGES, "numbers_changed"))
-    )
-    counted = ["products_changed", "numbers_changed"]
+    changed, counted = _changes_to_count(tables), ["products_changed", "numbers_changed"]
     counts = overlapping(changed, runs, "sync_no").groupBy("sync_no").agg(*(F.count(n).alias(n) for n in counted))
     mismatches = F.lit(store_mismatches).cast("long").alias("store_mismatches")
     summary = runs.join(counts, "sync_no", "left").fillna(0, counted).select(*RUN_COLUMNS, *counted, mismatches)

@@ -48,21 +48,22 @@ def put_in_force(
 ) -> DataFrame:
     """Log refreshes (`sync_no`, `run_at`) with their lines, and give the website the numbers of the `last` of them.
 
-    All three are committed together, so a stop leaves the old numbers in force. Returns the lines as logged.
+    All three are committed together, so a stop leaves the old numbers in force. The lines are computed only once,
+    into the log, and are returned as logged.
     """
     web_products, (last_no, last_at) = operations.sources["web_products"], last
+    lines = operations.append("sync_lines", lines)
     website = web_products.join(lines.where(F.col("sync_no") == last_no), "item_no").withColumns(
         {"available_quantity": F.col("after_qty"), "last_synced_at": last_at}
     )
-    lines, _ = run_together(
-        runs.sparkSession,
-        lambda: operations.append("sync_lines", lines),
-        lambda: operations.tables.replace("web_products", website.select(web_products.columns)),
-    )
     changes = lines.where(CHANGED).groupBy("sync_no").count()
     finished = runs.join(changes, "sync_no", "left").withColumns(
         {"triggered_by": F.lit(triggered_by), "status": F.lit("done"), "products_changed": or_zero("count")}
     )
-    operations.append("sync_runs", finished, extra_columns=["products_changed"])
+    run_together(
+        runs.sparkSession,
+        lambda: operations.append("sync_runs", finished, extra_columns=["products_changed"]),
+        lambda: operations.tables.replace("web_products", website.select(web_products.columns)),
+    )
     operations.tables.commit()
     return lines

@@ -12,21 +12,25 @@ from stockloom.checkout import counter, queues
 from stockloom.checkout.points import with_candidates
 from stockloom.operators import dedup, ordering
 from stockloom.operators.shuffle import repartition_packed
+from stockloom.plans import build
 from stockloom.quality.checks import check_loaded_once
 from stockloom.quality.overdraw import overdrawn_events
 from stockloom.quality.replay import _receipt_lines
 from stockloom.reports.stock import stockout_spells
 from stockloom.settings import ROWS_PER_GROUP
+from stockloom.sources.operations import Operations
 from stockloom.sources.schemas import FEED_KEYS
 from stockloom.sources.scratch import TIMESTAMP_TYPE
 from stockloom.streaming.events import LIVE_BALANCES, keep_balances
+from stockloom.streaming.refreshes import refresh_until
 from stockloom.streaming.replay import replay
 from stockloom.streaming.runner import Stream
 from stockloom.streaming.website import refresh_log, run_refreshes
 from stockloom.warehouse import load, queries, staging, state
+from stockloom.warehouse.balances import BALANCES
 from stockloom.warehouse.refreshes import judge_lines
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse
-from tests.chain import at, docket, product, sale, web_item
+from tests.chain import at, docket, listed, product, sale, shelf, sync_line, sync_run, web_item
 from tests.support import rows, settings
 from tests.test_increments import rows_read
 
@@ -384,3 +388,60 @@ def test_one_very_late_copy_in_a_large_batch_does_not_bring_in_the_whole_history
     arrivals = spark.range(SALES, 2 * SALES).union(spark.range(1))
     assert dedup.overlapping(history, arrivals, "id").count() < SALES / 10
     assert rows(dedup.unseen(arrivals, history, ["id"])) == [(number,) for number in range(SALES, 2 * SALES)]
+
+
+def test_the_ranges_of_a_large_batch_are_found_in_one_scan(spark, trade, work):
+    history = spark.range(SALES - 10, SALES + 10).toDF("sale_no")
+    with work() as done:
+        touched = rows(dedup.overlapping(history, trade["till_lines"], "sale_no"))
+    assert touched == [(number,) for number in range(SALES - 10, SALES)]
+    assert done["rows_read"] < 1.1 * SALES
+
+
+def test_the_lines_of_due_refreshes_are_written_only_to_the_log(spark, extracts, reopen, work):
+    items = [web_item(f"P{number:03d}", 9) for number in range(100)]
+    sources = extracts(sync_runs=[sync_run(1, 0)], web_products=items, store_stock=[shelf("A", "P001", 5)])
+    operations = Operations(reopen(), sources)
+    columns = "product_code string, event_type string, units bigint, quantity_change bigint, captured_at timestamp"
+    with work() as done:
+        refresh_until(operations, spark.createDataFrame([], columns), at(5), 180)
+    assert operations.sources["sync_lines"].count() == 10_000
+    assert rows(operations.sources["web_products"].where("available_quantity > 0"), "item_no") == [("P001",)]
+    assert done["rows_written"] < 11_000
+
+
+def test_recording_refreshes_does_not_read_back_the_website_numbers_that_it_wrote(extracts, reopen, work):
+    items = [f"P{number:04d}" for number in range(1000)]
+    lines = [sync_line(number, item_no, 0, place % 2) for number in range(20) for place, item_no in enumerate(items)]
+    tables, sources = reopen(), extracts(
+        product_changes=list(map(product, items)),
+        item_list=list(map(listed, items)),
+        sync_runs=[sync_run(number, number) for number in range(20)],
+        sync_lines=lines,
+    )
+    load.load_pass(tables, sources)
+    warehouse = StoredWarehouse(tables, sources)
+    with work() as done:
+        build.record_refreshes(warehouse)
+    assert rows(warehouse.refresh_runs, "products_changed", "numbers_changed") == [(500, 500)] * 20
+    assert done["rows_read"] < 3.5 * len(lines)
+
+
+def test_repeated_unknown_and_incomplete_lines_count_as_the_change_table_has_them(extracts, reopen):
+    lines = [sync_line(1, "P001", 4, 3)] * 2 + [sync_line(1, "P002", None, 3), sync_line(1, "P003", 0, 1)]
+    lines += [sync_line(1, None, 0, 1), sync_line(None, "P001", 0, 1), sync_line(2, "P002", 3, 3)]
+    runs = [sync_run(number, number) for number in (1, 2, 3)]
+    sources = extracts(till_lines=[sale(1, "A", "P001", 1, 0)], sync_runs=runs, sync_lines=lines)
+    warehouse = build.update(reopen(), sources)
+    counts = rows(warehouse.refresh_runs, "sync_no", "products_changed", "numbers_changed")
+    assert counts == [(1, 3, 2), (2, 0, 0), (3, 0, 0)]
+    assert warehouse.refresh_changes(1).where("changed").count() == 2
+
+
+def test_balances_are_left_alone_while_no_event_is_new(extracts, reopen):
+    tables = reopen()
+    warehouse = build.update(tables, extracts(till_lines=[sale(1, "A", "P001", 1, 0)]))
+    build.record_refreshes(warehouse)
+    assert len(tables.folders(BALANCES)) == 1
+    build.update(tables, extracts(till_lines=[sale(2, "A", "P001", 2, 1)]))
+    assert rows(tables.read(BALANCES), "in_store_quantity") == [(-3,)]
