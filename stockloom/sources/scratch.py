Write partitioned histories without sorting them first

Symptom: In load_in_passes a task held up to 235 MB for splits of at most 16 MB, so fuller splits would spill.
Evidence: Spark sorted each task's whole split by week just to deal it into folders, and sorted the already sorted events again by month.
Fix: Keep one file open per partition in compact writes. A task that meets 32 partitions sorts the rest as before, and a session's own setting is respected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5296 -> 4969 s, shuffle 1.67 -> 1.66 GB, spill 1.08 -> 0.00 GB, read 10.42 -> 9.79 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 872 -> 185 MB; at 6 GB of input CPU 21418 -> 21092 s, shuffle 10.50 -> 10.12 GB, spill 9.40 -> 0.00 GB, read 61.52 -> 55.03 GB, longest task 57 -> 55 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 4384 -> 4922 s, shuffle 1.67 -> 1.65 GB, spill 1.07 -> 0.00 GB, read 10.24 -> 9.62 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 872 -> 185 MB.

@@ -3,7 +3,7 @@
 import tempfile
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from threading import Lock
@@ -15,6 +15,10 @@ from stockloom.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each open file has buffers that cannot spill. A task that meets so many partitions sorts the rest of its rows.
+MAX_OPEN_FILES = 32
 
 # Delta encodings suit rising numbers and references that share a long prefix.
 COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
@@ -24,7 +28,7 @@ PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
-_compact_writes: Counter[SparkSession] = Counter()
+_compact_writes: Counter[tuple[SparkSession, str]] = Counter()
 _compact_writes_lock = Lock()
 
 
@@ -62,29 +66,40 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _times_as_numbers(spark: SparkSession) -> Iterator[None]:
-    """Unless the session names a type for times, write them as microseconds until the last such block has ended.
-
-    Spark's default, INT96, has neither a delta encoding nor statistics, and no option of a single write changes it.
-    """
+def _unless_configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a value to a setting that the session leaves open, until the last such block has ended."""
+    place = spark, setting
     with _compact_writes_lock:
-        if is_ours := spark in _compact_writes or spark.conf.get(TIMESTAMP_TYPE, None) is None:
-            spark.conf.set(TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
-            _compact_writes[spark] += 1
+        if is_ours := place in _compact_writes or spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+            _compact_writes[place] += 1
     try:
         yield
     finally:
         if is_ours:
             with _compact_writes_lock:
-                _compact_writes[spark] -= 1
-                if not _compact_writes[spark]:
-                    del _compact_writes[spark]
-                    spark.conf.unset(TIMESTAMP_TYPE)
+                _compact_writes[place] -= 1
+                if not _compact_writes[place]:
+                    del _compact_writes[place]
+                    spark.conf.unset(setting)
+
+
+def _times_as_numbers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Unless the session names a type for times, write them as microseconds.
+
+    Spark's default, INT96, has neither a delta encoding nor statistics, and no option of a single write changes it.
+    """
+    return _unless_configured(spark, TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
 
 
 def write_compact(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
-    """Write a long history as Parquet that takes little room."""
-    with _times_as_numbers(rows.sparkSession):
+    """Write a long history as Parquet that takes little room.
+
+    A task keeps a file open per partition. By default it would first sort all its rows by partition, and in that sort
+    they take many times the room that they do in a file.
+    """
+    spark = rows.sparkSession
+    with _times_as_numbers(spark), _unless_configured(spark, OPEN_FILES, str(MAX_OPEN_FILES)):
         rows.write.mode(mode).options(**COMPACT_PARQUET).partitionBy(*partition_by).parquet(path)
 
 

@@ -20,7 +20,7 @@ from stockloom.reports.stock import stockout_spells
 from stockloom.settings import ROWS_PER_GROUP
 from stockloom.sources.operations import Operations
 from stockloom.sources.schemas import FEED_KEYS
-from stockloom.sources.scratch import TIMESTAMP_TYPE
+from stockloom.sources.scratch import MAX_OPEN_FILES, OPEN_FILES, TIMESTAMP_TYPE
 from stockloom.streaming.events import LIVE_BALANCES, keep_balances
 from stockloom.streaming.refreshes import refresh_until
 from stockloom.streaming.replay import replay
@@ -53,6 +53,7 @@ def work(spark, tmp_path_factory):
                 sums["bytes_written"] += task["Output Metrics"]["Bytes Written"]
                 sums["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 sums["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                sums["bytes_held"] += task["Peak Execution Memory"]
 
     return measured
 
@@ -445,3 +446,19 @@ def test_balances_are_left_alone_while_no_event_is_new(extracts, reopen):
     assert len(tables.folders(BALANCES)) == 1
     build.update(tables, extracts(till_lines=[sale(2, "A", "P001", 2, 1)]))
     assert rows(tables.read(BALANCES), "in_store_quantity") == [(-3,)]
+
+
+def test_a_history_is_dealt_into_folders_without_holding_its_rows_for_a_sort(spark, trade, reopen, work):
+    sales = trade["till_lines"].withColumn("week", F.expr("sale_no % 6"))
+    with work() as done:
+        stored = reopen().append("sales", sales, partition_by=["week"], dense=True)
+    assert rows(stored) == rows(sales)
+    assert done["bytes_held"] == 0
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+@pytest.mark.parametrize("weeks", [0, 3, MAX_OPEN_FILES + 5])
+def test_repeated_and_undated_rows_reach_their_folders_however_many_there_are(spark, reopen, weeks):
+    once = spark.range(4 * weeks).selectExpr("nullif(string(id), '1') AS ref", f"nullif(id % {weeks}, 0) AS week")
+    records = once.union(once).coalesce(1)
+    assert rows(reopen().append("records", records, partition_by=["week"], dense=True)) == rows(records)
