@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.amounts import or_zero
@@ -47,18 +47,24 @@ def number_rows(
 
 
 def number_in_ranges(
-    rows: DataFrame, order: Sequence[Column], name: str, after: int = 0, census: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    after: int = 0,
+    census: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Like `number_rows`, but with no stored copy, for rows that are cheap to compute and used once. Also counts them.
 
     The order is ascending, over whole numbers and texts. It is cut into ranges of bounded size at keys that are fixed
     beforehand, so the ranges can be counted without a shuffle, and a task that is run again gives the same numbers.
     A cheaper `census` may be counted in place of the rows: per key, its `weight` must add up to their number.
+    A caller that has kept its rows `in_range_sample` saves a scan by giving them as `sample`. It only places the cuts.
     More rows than one range holds are shuffled packed, with all their columns, so drop those that are not needed.
     """
     census = rows.withColumn("weight", F.lit(1)) if census is None else census
     key, passed = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(order))), F.col("_range")
-    cuts = _range_cuts(census, key)
+    cuts = _range_cuts(census.sample(_sample_share(rows.sparkSession), seed=0) if sample is None else sample, key)
     listed = F.from_json(F.lit(json.dumps(cuts)), rows.select(F.array(key)).schema[0].dataType)
 
     def ranged(frame: DataFrame) -> DataFrame:
@@ -80,11 +86,19 @@ def number_in_ranges(
     return dealt.sortWithinPartitions(*order).withColumn(name, F.lit(starts)[passed] + place).drop("_range"), count
 
 
-def _range_cuts(rows: DataFrame, key: Column) -> list[dict]:
+def _sample_share(spark: SparkSession) -> float:
+    return min(1.0, SAMPLES_PER_RANGE / (GROUPS_PER_RANGE * rows_per_group(spark)))
+
+
+def in_range_sample(spark: SparkSession, identity: str) -> Column:
+    """Whether a row belongs in a `sample` for `number_in_ranges`, by the hash of a column that tells rows apart."""
+    return F.xxhash64(identity) % round(1 / _sample_share(spark)) == 0
+
+
+def _range_cuts(sampled: DataFrame, key: Column) -> list[dict]:
     """Evenly spaced keys of a thin sample: enough to bound the ranges and, if there are the rows, to use all cores."""
-    spark = rows.sparkSession
-    share = min(1.0, SAMPLES_PER_RANGE / (GROUPS_PER_RANGE * rows_per_group(spark)))
-    [sample] = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(key))).first()
+    spark = sampled.sparkSession
+    [sample] = sampled.agg(F.sort_array(F.collect_list(key))).first()
     for_cores = min(spark.sparkContext.defaultParallelism, len(sample) // LEAST_SAMPLES_PER_RANGE)
     ranges = max(ceil(len(sample) / SAMPLES_PER_RANGE), for_cores)
     return [sample[index * len(sample) // ranges].asDict() for index in range(1, ranges)]

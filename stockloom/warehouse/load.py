@@ -13,7 +13,7 @@ from stockloom.functions.clock import DAY, tick_at_or_before
 from stockloom.operators.dedup import first_per_key
 from stockloom.operators.frames import no_rows, one_row, stack
 from stockloom.operators.joins import FIXED_TABLE_BYTES, lookup
-from stockloom.operators.ordering import number_in_ranges
+from stockloom.operators.ordering import in_range_sample, number_in_ranges
 from stockloom.operators.parallel import run_together
 from stockloom.sources.extracts import Extracts
 from stockloom.sources.scratch import materialize, scratch_path, temporary_scratch, write_compact
@@ -172,14 +172,21 @@ def _waiting(tables: TableSet, unread: DataFrame) -> DataFrame:
     return stack([unread.withColumn("entered_at", F.col("captured_at")), *retried])
 
 
-def _append_events(tables: TableSet, judged: DataFrame, census: DataFrame, earliest: Column, run_id: int) -> int:
+def _census(records: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The events are the records less those left out, which can be counted without judging them again."""
+    return stack([records.withColumn("weight", F.lit(1)), left_out.withColumn("weight", F.lit(-1))])
+
+
+def _append_events(
+    tables: TableSet, judged: DataFrame, census: DataFrame, sample: DataFrame, earliest: Column, run_id: int
+) -> int:
     """Give the valid records the next event ids and write them as they are sorted; return how many they are.
 
     Retried records all arrive as the pass starts, so they come first and go by their own time.
     """
     order = [F.unix_micros("entered_at"), F.unix_micros("event_ts"), F.col("source_ref")]
     valid = judged.where(has_status("loaded")).drop(*JUDGING_COLUMNS)
-    numbered, count = number_in_ranges(valid, order, "event_id", last_event_id(tables), census)
+    numbered, count = number_in_ranges(valid, order, "event_id", last_event_id(tables), census, sample)
     # Stated anew, the status need not travel through the sort.
     stamps = {"load_status": F.lit("loaded"), "entered_at": F.greatest("entered_at", earliest)}
     events = to_events(numbered.withColumns(stamps | {"etl_run_id": F.lit(run_id)}))
@@ -210,14 +217,16 @@ def load_waiting(
         staged = staging.take_unread_records(tables, captured_before)
         waiting = _waiting(tables, staged if unread is None else unread)
         judged = validate(waiting, sources, tables.read(DIM_PRODUCT), tables.read(DIM_STORE), reused=True)
-        left_out = materialize(judged.where(~has_status("loaded")), compact=True)
-        # The events are the waiting records less those left out, which can be counted without judging them again.
-        census = stack([waiting.withColumn("weight", F.lit(1)), left_out.withColumn("weight", F.lit(-1))])
+        # The scan that finds the records left out also keeps the few by which the events are cut into ranges.
+        is_left_out, is_sampled = ~has_status("loaded"), in_range_sample(tables.spark, "source_ref")
+        kept = materialize(judged.where(is_left_out | is_sampled), compact=True)
+        left_out = kept.where(is_left_out)
+        census, sample = _census(waiting, left_out), _census(kept, left_out).where(is_sampled)
         no_event = {"entered_at": F.lit(None).cast("timestamp"), "event_id": F.lit(None).cast("long")}
         left_out = left_out.withColumns(no_event | {"etl_run_id": F.lit(run_id)})
         loaded, skipped, rejected = run_together(
             tables.spark,
-            lambda: _append_events(tables, judged, census, F.greatest(previous, F.lit(starts_at)), run_id),
+            lambda: _append_events(tables, judged, census, sample, F.greatest(previous, F.lit(starts_at)), run_id),
             lambda: tables.append(SKIPPED, left_out.where(has_status("skipped")), dense=True).count(),
             lambda: tables.replace(REJECTED, left_out.where(has_status("rejected"))).count(),
         )

@@ -30,7 +30,7 @@ from stockloom.warehouse import load, queries, staging, state
 from stockloom.warehouse.balances import BALANCES
 from stockloom.warehouse.refreshes import judge_lines
 from stockloom.warehouse.state import DerivedWarehouse, StoredWarehouse
-from tests.chain import at, docket, listed, product, sale, shelf, sync_line, sync_run, web_item
+from tests.chain import at, docket, listed, product, sale, shelf, stock_check, sync_line, sync_run, web_item
 from tests.support import rows, settings
 from tests.test_increments import rows_read
 
@@ -462,3 +462,37 @@ def test_repeated_and_undated_rows_reach_their_folders_however_many_there_are(sp
     once = spark.range(4 * weeks).selectExpr("nullif(string(id), '1') AS ref", f"nullif(id % {weeks}, 0) AS week")
     records = once.union(once).coalesce(1)
     assert rows(reopen().append("records", records, partition_by=["week"], dense=True)) == rows(records)
+
+
+def test_a_pass_reads_its_records_only_to_judge_count_and_sort_them(trade, extracts, reopen, work):
+    tables = reopen()
+    staging.stage_feeds(tables, trade, ["till_lines"])
+    with work() as done:
+        load.load_pass(tables, extracts())
+    assert tables.read(load.FACT).where("event_id = sale_no + 1").count() == SALES
+    assert done["rows_read"] < 3.7 * SALES
+
+
+def test_new_dockets_are_compared_with_the_history_once(extracts, reopen, work):
+    items = dict.fromkeys((f"P{number}" for number in range(100)), 1)
+    tables, earlier = reopen(), [docket(number, "A", items, 0) for number in range(100)]
+    staging.stage_feeds(tables, extracts(delivery_dockets=earlier), ["delivery_dockets"])
+    new = [docket(100, "A", {"P001": 1, None: None}, 1), docket(101, "A", {}, 1)]
+    with work() as done:
+        staging.stage_feeds(tables, extracts(delivery_dockets=earlier + 2 * new), ["delivery_dockets"])
+    assert tables.read("staged_delivery_lines").count() == 10_002
+    assert rows(tables.read(staging.REFUSED_DOCKETS), "delivery_no", "reason") == [(101, "no_items")]
+    assert done["rows_read"] < 15_000
+
+
+def test_records_that_place_the_cuts_keep_their_own_outcome(spark, extracts, reopen):
+    sales = [sale(number, "A", "P001", 1, 0) for number in (1, 1, 2)]
+    sales += [sale(3, "A", None, 1, 0), sale(4, "A", "P001", 1, 0, sold_at=None), sale(None, "A", "P001", 1, 0)]
+    checks = [stock_check(1, "A", "P001", 1, 0, item_result=None)]
+    tables, batches = reopen(), [extracts(), extracts(till_lines=sales, checkout_items=checks), extracts()]
+    with settings(spark, {ROWS_PER_GROUP: "2"}):
+        for batch in batches:
+            load.load_pass(tables, batch)
+    counts = rows(load.run_log(tables), "etl_run_id", "rows_loaded", "rows_rejected", "rows_skipped")
+    assert counts == [(1, 2, 2, 1), (2, 0, 2, 0)]
+    assert rows(tables.read(load.FACT), "event_id", "sale_no") == [(1, 1), (2, 2)]
